@@ -12,7 +12,7 @@ from duebook.functions.keys import team_hash
 from duebook.functions.ordering import LoadOrder, nulls_last
 from duebook.functions.parsing import sale_date
 from duebook.model import CONTRACT, TEAM, Dimension
-from duebook.operators.numbering import highest_key, with_new_keys
+from duebook.operators.numbering import kept_or_new_key
 
 
 def member_rows(staged: DataFrame, dimension: Dimension) -> DataFrame:
@@ -38,35 +38,22 @@ def merge_dimension(
 ) -> DataFrame:
     """The dimension after loading the staged slices in ``order``.
 
-    Stored members keep their key. New members get keys above all stored ones, rising in the order
-    in which they were first loaded. Merging the same rows again changes nothing.
+    Stored members keep their key, and new members get keys above all stored ones. Merging the same
+    rows again changes nothing. Each side is shuffled once, with one row per member and task.
     """
-    natural_key, overwritten = dimension.natural_key, dimension.overwritten
-    keeps_first_values = len(overwritten) < len(dimension.attributes)
-    picks = {"first": F.min(F.struct(order.oldest_first.alias("position")))}
-    if keeps_first_values:
-        picks["first"] = deciding_row(dimension, order.oldest_first)
-    if overwritten:
-        picks["last"] = deciding_row(dimension, order.newest_first)
-    members = (
-        member_rows(staged, dimension)
-        .groupBy(natural_key)
-        .agg(*(pick.alias(name) for name, pick in picks.items()))
-    )
-
-    added = with_new_keys(
-        members.join(stored, natural_key, "left_anti"),
-        dimension.key,
-        above=highest_key(stored, dimension.key),
-        order_by=["first.position", natural_key],
-    ).select(
-        dimension.key,
-        natural_key,
-        *(f"{'last' if name in overwritten else 'first'}.{name}" for name in dimension.attributes),
-    )
-    if overwritten:
-        # A staged null erases a stored value, so presence decides and not coalesce.
-        is_staged = F.isnotnull("first")
-        latest = {n: F.when(is_staged, F.col(f"last.{n}")).otherwise(F.col(n)) for n in overwritten}
-        stored = stored.join(members, natural_key, "left").withColumns(latest)
-    return stored.select(*dimension.columns).unionByName(added)
+    kept = [name for name in dimension.attributes if name not in dimension.overwritten]
+    picks = [F.lit(True).alias("is_staged")]
+    if kept:
+        picks.append(deciding_row(dimension, order.oldest_first).alias("oldest"))
+    if dimension.overwritten:
+        picks.append(deciding_row(dimension, order.newest_first).alias("newest"))
+    members = member_rows(staged, dimension).groupBy(dimension.natural_key).agg(*picks)
+
+    # Null is a value like any other here, so a row's presence decides and not coalesce.
+    values = {
+        dimension.key: kept_or_new_key(stored, dimension.key),
+        **{n: F.expr(f"if({dimension.key} IS NULL, oldest.{n}, {n})") for n in kept},
+        **{n: F.expr(f"if(is_staged, newest.{n}, {n})") for n in dimension.overwritten},
+    }
+    merged = stored.join(members, dimension.natural_key, "full")
+    return merged.withColumns(values).select(*dimension.columns)

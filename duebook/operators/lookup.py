@@ -1,10 +1,12 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.session import side_by_side
 from duebook.sizing import estimated_bytes, fits_broadcast, pin
 
 _SAMPLE_BYTES = 64 << 20
@@ -24,21 +26,32 @@ class Lookup:
         return "inner" if self.mandatory else "left"
 
 
-def attach(rows: DataFrame, *lookups: Lookup, spread_by: tuple[str, ...]) -> DataFrame:
+def attach(
+    rows: DataFrame,
+    *lookups: Lookup,
+    spread_by: tuple[str, ...],
+    regroup_by: tuple[str, ...] = (),
+) -> DataFrame:
     """Add the columns of each lookup table to ``rows``.
 
     A table that passes the size check is broadcast. The others are joined by shuffle, and first,
     while the rows are still narrow; rows of a frequent key are then dealt out over several tasks by
     their ``spread_by`` columns.
+
+    Shuffling scatters rows that lay together, and a partitioned write would then make a small file
+    per task and partition. ``regroup_by`` names the columns by which to gather them again in that
+    case; a large group is still split over many tasks.
     """
-    small = [lookup for lookup in lookups if fits_broadcast(lookup.table)]
-    joined = rows
+    large = [lookup for lookup in lookups if not fits_broadcast(lookup.table)]
+    samples = (partial(frequent_keys, rows, lookup.key) for lookup in large)
+    for lookup, frequent in zip(large, side_by_side(rows.sparkSession, *samples), strict=True):
+        rows = _salted_join(rows, lookup, frequent, spread_by)
+    if large and regroup_by:
+        rows = rows.hint("rebalance", *regroup_by)
     for lookup in lookups:
-        if lookup not in small:
-            joined = _salted_join(joined, lookup, frequent_keys(rows, lookup.key), spread_by)
-    for lookup in small:
-        joined = joined.join(F.broadcast(lookup.table), lookup.key, lookup.how)
-    return joined
+        if lookup not in large:
+            rows = rows.join(F.broadcast(lookup.table), lookup.key, lookup.how)
+    return rows
 
 
 def frequent_keys(rows: DataFrame, key: str) -> DataFrame:

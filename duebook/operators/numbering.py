@@ -1,11 +1,11 @@
-"""Row numbers and surrogate keys, assigned in parallel over a range-partitioned sort."""
+"""Row numbers and surrogate keys, assigned by all tasks in parallel."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.sizing import pin
+from duebook.sizing import broadcast_if_small, pin
 from duebook.sources.scratch import materialize
 
 
@@ -28,22 +28,21 @@ def number_rows(
         F.count("*").alias("_size"), F.max("_row").alias("_last_row")
     )
     last_number = F.sum("_size").over(Window.partitionBy(*within).orderBy("_block"))
-    shifts = pin(sizes.select(*within, "_block", (last_number - F.col("_last_row")).alias("_shift")))
-    number = F.col("_row") + F.col("_shift")
-    numbered = blocks.join(F.broadcast(shifts), [*within, "_block"])
-    return numbered.select(*rows.columns, number.alias(name))
+    shift = (last_number - F.col("_last_row")).alias("_shift")
+    shifts = pin(sizes.select(*within, "_block", shift))
+    numbered = blocks.join(broadcast_if_small(shifts), [*within, "_block"])
+    return numbered.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(name))
 
 
 def highest_key(stored: DataFrame, key: str) -> Column:
     """The greatest stored key as a scalar, and at least 0, so that keys above it are positive."""
-    return stored.agg(F.greatest(F.max(key), F.lit(0))).scalar()
+    return F.greatest(stored.select(key).orderBy(F.desc(key)).limit(1).scalar(), F.lit(0))
 
 
-def with_new_keys(
-    rows: DataFrame, key: str, above: Column, order_by: Sequence[Column | str]
-) -> DataFrame:
-    """Add distinct keys that exceed ``above`` and rise with ``order_by``, with gaps between tasks.
+def kept_or_new_key(stored: DataFrame, key: str) -> Column:
+    """A row's own ``key``, or where that is null a distinct new one above all ``stored`` keys.
 
-    Their values depend on the partitioning, so write the rows before anything refers to the keys.
+    Each task hands out keys from a range of its own, so there are gaps but no coordination. The
+    values depend on the partitioning: write the rows before anything refers to their keys.
     """
-    return rows.orderBy(*order_by).withColumn(key, above + 1 + F.monotonically_increasing_id())
+    return F.coalesce(key, highest_key(stored, key) + 1 + F.monotonically_increasing_id())

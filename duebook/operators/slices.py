@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.sizing import pin
+from duebook.sizing import broadcast_if_small, pin
 
 
 def in_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
@@ -12,6 +12,6 @@ def in_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
     The days go into the scan as constants, so that the files of other days are never opened.
     """
     listed = pin(slices)
-    days = {row.fecha_carga for row in listed.collect()}
+    days = {day for (day,) in listed.select("fecha_carga").collect()}
     on_days = rows.where(F.col("fecha_carga").isin(days))
-    return on_days.join(F.broadcast(listed), listed.columns, "left_semi")
+    return on_days.join(broadcast_if_small(listed), listed.columns, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.keys import team_hash
 from duebook.functions.labels import with_labels
-from duebook.model import COMPANY, DIMENSIONS, FACT, TEAM, Dimension
+from duebook.model import COMPANY, DIMENSIONS, FACT, SLICE, TEAM, Dimension
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.slices import in_slices
 from duebook.sources.warehouse import Tables, open_tables
@@ -17,7 +17,9 @@ from duebook.sources.warehouse import Tables, open_tables
 ROW_IDENTITY = ("numero_contrato", "fecha_carga")
 
 
-def with_surrogate_keys(staged: DataFrame, tables: Tables) -> DataFrame:
+def with_surrogate_keys(
+    staged: DataFrame, tables: Tables, regroup_by: tuple[str, ...] = ()
+) -> DataFrame:
     """Add the six surrogate keys to staged rows.
 
     Rows whose company or contract is not stored are dropped; the other keys may stay null.
@@ -29,20 +31,24 @@ def with_surrogate_keys(staged: DataFrame, tables: Tables) -> DataFrame:
         keys = members.agg(F.min(dimension.key).alias(dimension.key))
         lookups.append(Lookup(keys, dimension.natural_key, dimension.mandatory))
     rows = staged.withColumn(TEAM.natural_key, team_hash())
-    return attach(rows, *lookups, spread_by=ROW_IDENTITY)
+    return attach(rows, *lookups, spread_by=ROW_IDENTITY, regroup_by=regroup_by)
 
 
 def fact_rows(staged: DataFrame, tables: Tables) -> DataFrame:
     """The labelled fact rows for staged rows whose members the dimensions already hold."""
-    return with_labels(with_surrogate_keys(staged, tables)).select(*FACT.columns)
+    return with_labels(with_surrogate_keys(staged, tables, regroup_by=SLICE)).select(*FACT.columns)
 
 
 @dataclass(frozen=True)
 class Star:
-    """Labelled fact rows, all or a selection of them, with the dimensions they refer to."""
+    """Labelled fact rows, all or a selection of them, with the dimensions they refer to.
+
+    ``regroup_by`` is for rows that are going to be written in partitions; see ``attach``.
+    """
 
     fact: DataFrame
     tables: Tables
+    regroup_by: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, tables: Tables) -> "Star":
@@ -61,7 +67,7 @@ class Star:
             Lookup(self.tables.read(dim).select(dim.key, *wanted), dim.key, dim.mandatory)
             for dim, wanted in {COMPANY: ["empresa"], **(columns or {})}.items()
         )
-        return attach(self.fact, *lookups, spread_by=ROW_IDENTITY)
+        return attach(self.fact, *lookups, spread_by=ROW_IDENTITY, regroup_by=self.regroup_by)
 
     def last_day(self) -> date | None:
         """The latest reported day of any company; ``None`` for an empty fact."""
@@ -74,6 +80,11 @@ class Star:
         """Only the slices that are listed by ``fecha_carga`` and ``empresa_key``."""
         return self.with_fact(in_slices(self.fact, slices))
 
+    def in_named_slices(self, slices: DataFrame) -> "Star":
+        """Only the slices that are listed by ``fecha_carga`` and ``empresa``."""
+        keyed = slices.join(self.tables.read(COMPANY), "empresa")
+        return self.in_slices(keyed.select(*FACT.slice_by))
+
     def last_slices(self, *periods: Column) -> DataFrame:
         """Each company's last slice, overall or in each of the given periods."""
         last = F.max("fecha_carga").alias("fecha_carga")

@@ -1,14 +1,17 @@
 """Moving old months out of the live tables, into an archive that is a warehouse of its own."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import total
-from duebook.model import Table
-from duebook.sizing import pin
-from duebook.sources.warehouse import Warehouse
+from duebook.model import FACT, STAGING, Table
+from duebook.session import side_by_side
+from duebook.sources.warehouse import Warehouse, Write
 
 
 class ArchiveMismatchError(RuntimeError):
@@ -21,38 +24,58 @@ def archived(table: Table) -> Table:
 
 
 def archive_months(
-    warehouse: Warehouse, archive: Warehouse, table: Table, keep_from: date | None = None
-) -> int:
-    """Move the months before that of ``keep_from`` to the archive; returns the rows moved.
+    warehouse: Warehouse,
+    archive: Warehouse,
+    tables: Sequence[Table] = (STAGING, FACT),
+    keep_from: date | None = None,
+) -> dict[str, int]:
+    """Move the months before that of ``keep_from`` to the archive; returns the rows moved by table.
 
-    By default only the table's own latest month stays. The copy is read back and checked before
-    the live table changes. It replaces what the archive holds of the same slices, so neither a
+    By default only each table's own latest month stays. The copies are read back and checked before
+    any live table changes. They replace what the archive holds of the same slices, so neither a
     repeated job nor a day that was sent again is archived twice.
     """
+    jobs = (partial(_prepare_move, warehouse, archive, table, keep_from) for table in tables)
+    if moves := [move for move in side_by_side(warehouse.spark, *jobs) if move]:
+        archive.commit(*(move.copy for move in moves))
+        warehouse.commit(*(move.remainder for move in moves))
+    return {move.copy.table: move.rows for move in moves}
+
+
+@dataclass(frozen=True)
+class _Move:
+    """A table's checked copy in the archive and what stays live, both still to be committed."""
+
+    copy: Write
+    remainder: Write
+    rows: int
+
+
+def _prepare_move(
+    warehouse: Warehouse, archive: Warehouse, table: Table, keep_from: date | None
+) -> _Move | None:
     live = warehouse.read(table)
     stored = _control_totals(live, table)
-    if not stored:
-        return 0
-    cut_off = (keep_from or max(day for day, _ in stored)).replace(day=1)
+    cut_off = (keep_from or max((day for day, _ in stored), default=date.min)).replace(day=1)
     leaving = {key: totals for key, totals in stored.items() if key[0] < cut_off}
     if not leaving:
-        return 0
+        return None
 
-    is_old = F.col("fecha_carga") < cut_off
-    target = archived(table)
+    is_old, target = F.col("fecha_carga") < cut_off, archived(table)
     old_rows = live.where(is_old).withColumn("mes", F.trunc("fecha_carga", "month"))
-    copy = archive.write(target, old_rows, leaving, clustered=True)
+    copy, remainder = side_by_side(
+        warehouse.spark,
+        lambda: archive.write(target, old_rows, leaving),
+        lambda: warehouse.write_without(table, leaving),
+    )
     months = {day.replace(day=1) for day, _ in leaving}
     read_back = archive.preview(copy).read(target).where(F.col("mes").isin(months))
     if differing := leaving.items() - _control_totals(read_back, table).items():
         raise ArchiveMismatchError(f"{table.name}: the copy of {len(differing)} slices differs")
-
-    archive.commit(copy)
-    warehouse.commit(warehouse.write(table, live.where(~is_old)))
-    return sum(rows for rows, _ in leaving.values())
+    return _Move(copy, remainder, sum(rows for rows, _ in leaving.values()))
 
 
 def _control_totals(rows: DataFrame, table: Table) -> dict[tuple, tuple]:
-    """Row count and total balance by slice."""
+    """Row count and total balance of each slice."""
     totals = rows.groupBy(*table.slice_by).agg(F.count("*"), total("monto_por_cobrar"))
-    return {row[:2]: row[2:] for row in pin(totals).collect()}
+    return {row[:2]: row[2:] for row in totals.collect()}

@@ -78,7 +78,7 @@ def write_staging(warehouse: Warehouse, intake: Intake) -> Write:
     """Write each slice's last readable file to staging, even if the star will refuse it."""
     readable = ~has_outcome(SKIPPED) & (F.isnull("fallo") | F.col("fallo").isin(*STAR_FAULTS))
     slices = intake.last_per_slice(readable)
-    return warehouse.write(STAGING, intake.rows_of(slices.values()), slices, clustered=True)
+    return warehouse.write(STAGING, intake.rows_of(slices.values()), slices)
 
 
 def stage_files(warehouse: Warehouse, files: Sequence[InboxFile]) -> DataFrame:

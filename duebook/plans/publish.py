@@ -1,4 +1,4 @@
-"""Publishing: the flat tables that analysts and dashboards import."""
+"""Publishing: the flat tables that analysts and dashboards read, as views or as files."""
 
 from collections.abc import Collection
 from datetime import date
@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.model import Table
+from duebook.model import FACT, Table
 from duebook.operators.star import Star
 from duebook.reports.calendar import CALENDAR, calendar
 from duebook.reports.detail import DETAIL, MASKED_DETAIL, contract_detail, masked_detail
@@ -23,20 +23,33 @@ PUBLISHED = {
 }
 
 
+def publish_view(star: Star, table: Table) -> DataFrame:
+    """Register one of ``PUBLISHED`` as a SQL view of the session, and return it.
+
+    Nothing is copied, which suits the detail: it is larger than the fact itself, and any load can
+    change its dimension columns. A condition on the day reaches the fact's partitions.
+    """
+    view = PUBLISHED[table](star)
+    view.createOrReplaceTempView(table.name)
+    return view
+
+
 def publish(
     warehouse: Warehouse, *tables: Table, days: Collection[date] | None = None
 ) -> list[DataFrame]:
-    """Refresh published tables from the star, in one commit, and return them as stored.
+    """Write tables of ``PUBLISHED`` from the star, in one commit, and return them as stored.
 
-    With ``days``, the tables that are stored by day are refreshed for those days only; their other
-    days keep showing the dimensions as they were when last published.
+    Files suit tools that import Parquet, and readers who may not see the star. With ``days``, the
+    tables that are stored by day are refreshed for those days only; their other days keep showing
+    the dimensions as they were when last published.
     """
-    star = Star.of(warehouse)
+    fact = warehouse.read(FACT)
 
     def write(table: Table) -> Write:
+        star = Star(fact, warehouse, regroup_by=table.partition_by)
         if days is None or not table.slice_by:
             return warehouse.write(table, PUBLISHED[table](star))
-        chosen = star.with_fact(star.fact.where(F.col("fecha_carga").isin(list(days))))
+        chosen = star.with_fact(fact.where(F.col("fecha_carga").isin(list(days))))
         return warehouse.write(table, PUBLISHED[table](chosen), [(day,) for day in days])
 
     warehouse.commit(*side_by_side(warehouse.spark, *(partial(write, table) for table in tables)))

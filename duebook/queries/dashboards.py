@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.model import STAGING
 from duebook.operators.star import open_star
-from duebook.plans.publish import publish
+from duebook.plans.publish import publish, publish_view
 from duebook.reports import detail, estimates, portfolio, rankings
 from duebook.sources.warehouse import Warehouse, open_tables
 
 
 def detail_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the flat contract detail, stored by day, and return it."""
-    return publish(Warehouse.trial(spark, folder), detail.DETAIL)[0]
+    """Publish the flat contract detail as a view that can be read by day, and return it."""
+    return publish_view(open_star(spark, folder), detail.DETAIL)
 
 
 def masked_detail_view(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,12 +29,11 @@ from duebook.plans.archive import archive_months, archived
 from duebook.plans.core_load import load_staged, rebuild_star
 from duebook.plans.daily_load import Load
 from duebook.plans.intake import stage_files, take_in
-from duebook.plans.publish import publish
+from duebook.plans.publish import publish, publish_view
 from duebook.plans.replay import delivered, load_delivered, load_deliveries
 from duebook.reports.detail import DETAIL
 from duebook.reports.portfolio import SUMMARY
 from duebook.reports.reconciliation import load_effects
-from duebook.sizing import pin
 from duebook.sources.inbox import list_files
 from duebook.sources.warehouse import Warehouse, open_tables
 
@@ -45,7 +44,8 @@ def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivered report into staging and star, and tell each file's outcome."""
     report = load_deliveries(Warehouse.trial(spark, folder), folder)
     loaded = F.when(has_outcome(SUCCESS), F.col("registros")).alias("filas")
-    return report.select("archivo_id", "empresa", "nombre_archivo", "fecha_carga", "resultado", loaded)
+    file = ("archivo_id", "empresa", "nombre_archivo", "fecha_carga")
+    return report.select(*file, "resultado", loaded)
 
 
 def daily_load_to_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,11 +56,10 @@ def daily_load_to_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_load_to_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the daily load, then publish and return the contract detail of the loaded slices."""
+    """Run the daily load, publish the contract detail, and return that of the loaded slices."""
     warehouse = Warehouse.trial(spark, folder)
-    slices = pin(load_deliveries(warehouse, folder).where(has_outcome(SUCCESS)).select(*SLICE))
-    days = {row.fecha_carga for row in slices.collect()}
-    return in_slices(publish(warehouse, DETAIL, days=days)[0], slices)
+    loaded = load_deliveries(warehouse, folder).where(has_outcome(SUCCESS)).select(*SLICE)
+    return in_slices(publish_view(Star.of(warehouse), DETAIL), loaded)
 
 
 def daily_load_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,8 +141,7 @@ def core_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staged slices into the star, and read the new fact rows back through their keys."""
     warehouse = Warehouse.trial(spark, folder)
     accepted = load_staged(warehouse).where(F.isnull("fallo"))
-    star = Star.of(warehouse)
-    loaded = star.in_slices(accepted.join(warehouse.read(COMPANY), "empresa").select(*FACT.slice_by))
+    loaded = Star.of(warehouse).in_named_slices(accepted)
     others = (CONTRACT, CLIENT, DEVICE, DISTRIBUTOR, TEAM)
     # Two natural keys are also fact columns, so each travels under its dimension's name.
     rows = loaded.rows({dim: [F.col(dim.natural_key).alias(dim.name)] for dim in others})
@@ -162,15 +160,17 @@ def core_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the star from staging alone, publish detail and summary, and return the detail."""
     warehouse = Warehouse.trial(spark, folder)
     rebuild_star(warehouse)
-    return publish(warehouse, DETAIL, SUMMARY)[0]
+    star = Star.of(warehouse)
+    publish_view(star, SUMMARY)
+    return publish_view(star, DETAIL)
 
 
 def archive_old_months(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all but the latest month of staging and fact, and tell where each month is."""
     warehouse, archive = Warehouse.trial(spark, folder), Warehouse.trial(spark)
+    archive_months(warehouse, archive)
     parts = []
     for table in (STAGING, FACT):
-        archive_months(warehouse, archive, table)
         parts.append(_months(warehouse.read(table), table, "live"))
         parts.append(_months(archive.read(archived(table)), table, "archive"))
     return reduce(DataFrame.unionByName, parts)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from duebook.model import CLIENT, SLICE, STAGING
 from duebook.operators.audit import SUCCESS, has_outcome
-from duebook.operators.slices import in_slices
 from duebook.operators.star import Star
 from duebook.plans.replay import delivered
-from duebook.reports.portfolio import summary_measures
+from duebook.reports.portfolio import class_summary
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming import clients, contracts, summary
 from duebook.streaming.backfill import backfill, backfill_files
@@ -24,13 +23,10 @@ def stream_inbox_load(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(*SLICE)
         .agg(F.max_by("archivo_id", "run_id").alias("archivo_id"))
     )
-    rows = Star.of(Warehouse(spark, warehouse.root)).rows()
-    classes = in_slices(rows, last_files.select(*SLICE)).groupBy(*SLICE, "clasificacion")
-    return (
-        classes.agg(*summary_measures())
-        .join(last_files, list(SLICE))
-        .select(*SLICE, "clasificacion", "archivo_id", "contratos", "total_por_cobrar", "total_mora")
-    )
+    loaded = Star.of(Warehouse(spark, warehouse.root)).in_named_slices(last_files)
+    classes = class_summary(loaded).join(last_files, list(SLICE))
+    measures = ("contratos", "total_por_cobrar", "total_mora")
+    return classes.select(*SLICE, "clasificacion", "archivo_id", *measures)
 
 
 def stream_class_summary(spark: SparkSession, folder: str) -> DataFrame:

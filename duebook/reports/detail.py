@@ -75,14 +75,16 @@ def masked_detail(star: Star) -> DataFrame:
     masks = {name: mask_number(F.col(name)) for name in ("cedula", *PHONE_COLUMNS)}
     masks["direccion_cliente"] = mask_text(F.col("direccion_cliente"))
     masks["correo_cliente"] = mask_email(F.col("correo_cliente"))
-    return star.rows({CLIENT: tuple(masks)}).withColumns(masks).select(*MASKED_DETAIL.columns)
+    masked = [mask.alias(name) for name, mask in masks.items()]
+    return star.rows({CLIENT: masked}).select(*MASKED_DETAIL.columns)
 
 
 def day_listing(star: Star, day: date | None) -> DataFrame:
     """One day's contracts with labels and distributor, numbered by contract and company."""
     rows = star.on_day(day).rows({CONTRACT: (), DISTRIBUTOR: ("distribuidor",)})
     identity, details = (*SLICE, "numero_contrato"), (*RULE_INPUTS, *LABELS, "distribuidor")
-    numbered = number_rows(rows.select(*identity, *details), "orden", ["numero_contrato", "empresa"])
+    order = ["numero_contrato", "empresa"]
+    numbered = number_rows(rows.select(*identity, *details), "orden", order)
     return numbered.select(*identity, "orden", *details)
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.sources.scratch import materialize
+
 BROADCAST_BYTES_SETTING = "spark.duebook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 MAX_PINNED_ROWS = 200_000
@@ -29,14 +31,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def pin(rows: DataFrame) -> DataFrame:
-    """Compute bookkeeping rows, one per file or slice, once and keep them as a local relation.
+    """Compute bookkeeping rows, one per file or slice, once and keep them for repeated use.
 
-    Such rows steer a job and are read many times; locally they cost no further Spark jobs and
-    their exact size is known. Raises rather than hold more than ``MAX_PINNED_ROWS``.
+    Up to ``MAX_PINNED_ROWS`` become a local relation, which costs no further Spark jobs and whose
+    exact size is known. Any more are written to the shared folder instead.
     """
     table = rows.limit(MAX_PINNED_ROWS + 1).toArrow()
     if table.num_rows > MAX_PINNED_ROWS:
-        raise ValueError(f"expected at most {MAX_PINNED_ROWS} files or slices in one job")
+        return materialize(rows)
     return rows.sparkSession.createDataFrame(table, rows.schema)
 
 

@@ -103,33 +103,35 @@ class Warehouse:
         """A table's committed rows; none if it was never written."""
         writes = [write for write in self._writes if write.table == table.name]
         parts = [self._read_writes(table, writes)] if writes else []
-        if all(write.slices is not None for write in writes) and self._inherits(table):
+        if self._inherits(table):
             inherited = self._origin_tables.read(table)
             replaced = {name for write in writes for name in write.slices}
             parts.append(inherited.where(~_in_slices(table, replaced)) if replaced else inherited)
         return reduce(DataFrame.unionByName, parts) if parts else no_rows(self.spark, table)
 
-    def write(
-        self,
-        table: Table,
-        rows: DataFrame,
-        slices: Iterable[tuple] | None = None,
-        clustered: bool = False,
-    ) -> Write:
+    def write(self, table: Table, rows: DataFrame, slices: Iterable[tuple] | None = None) -> Write:
         """Write the rows that, once committed, replace the given slices or else the whole table.
 
         ``slices`` hold values of the table's ``slice_by`` columns and must cover all rows; a slice
-        without rows is emptied. Unless each task has rows of only a few partitions (``clustered``),
-        they are first regrouped to avoid small files, with large partitions split over many tasks.
+        without rows is emptied. Rows are written by the tasks that hold them, without a shuffle.
         """
         names = None if slices is None else sorted({"/".join(map(str, key)) for key in slices})
         write = Write(table.name, f"v{self.version}-{uuid.uuid4().hex[:12]}", names)
         rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in table.types.items()))
-        if table.partition_by and not clustered:
-            rows = rows.hint("rebalance", *table.partition_by)
         rows.write.partitionBy(*table.partition_by).parquet(self._folder_of(write))
         return write
 
+    def write_without(self, table: Table, slices: Iterable[tuple]) -> Write:
+        """Write the table as it is without the given slices, so that their files can be let go.
+
+        Slices that lie in folders of their own are just emptied. A table that still rests on the
+        origin has to be written out, because the origin's files cannot be split.
+        """
+        emptied = self.write(table, no_rows(self.spark, table), slices)
+        if not self._inherits(table):
+            return emptied
+        return self.write(table, self.preview(emptied).read(table))
+
     def preview(self, *writes: Write) -> Tables:
         """The tables as they would be after committing ``writes``."""
         ahead = copy.copy(self)
@@ -175,7 +177,8 @@ class Warehouse:
         return open_tables(self.spark, self._origin)
 
     def _inherits(self, table: Table) -> bool:
-        return self._origin is not None and self._origin_tables.holds(table)
+        replaced = any(w.table == table.name and w.slices is None for w in self._writes)
+        return not replaced and self._origin is not None and self._origin_tables.holds(table)
 
     def _read_writes(self, table: Table, writes: Sequence[Write]) -> DataFrame:
         rows = (

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from duebook.functions.ordering import LoadOrder
 from duebook.model import CLIENT, SLICE, Table
 from duebook.operators.dimensions import deciding_row, member_rows
-from duebook.operators.numbering import highest_key, with_new_keys
+from duebook.operators.numbering import kept_or_new_key
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.sinks import maintain
 
@@ -34,7 +34,7 @@ def upsert_clients(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def _merged(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     stored = warehouse.read(TRACED_CLIENTS if warehouse.holds(TRACED_CLIENTS) else CLIENT)
     streamed_first = F.struct(F.isnull("fecha_carga"), LoadOrder.by_slice().newest_first)
-    clients = (
+    return (
         stored.unionByName(batch, allowMissingColumns=True)
         .groupBy(CLIENT.natural_key)
         .agg(
@@ -42,11 +42,5 @@ def _merged(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
             deciding_row(CLIENT, streamed_first, *SLICE).alias("row"),
         )
         .select(*CLIENT.columns[:2], *(f"row.{name}" for name in (*CLIENT.attributes, *_ORIGIN)))
+        .withColumn(CLIENT.key, kept_or_new_key(stored, CLIENT.key))
     )
-    added = with_new_keys(
-        clients.where(F.isnull(CLIENT.key)),
-        CLIENT.key,
-        above=highest_key(stored, CLIENT.key),
-        order_by=[CLIENT.natural_key],
-    )
-    return clients.where(F.isnotnull(CLIENT.key)).unionByName(added)
