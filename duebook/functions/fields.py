@@ -25,21 +25,22 @@ def dialect(delimiter: Column) -> Column:
 
 
 def split_fields(record: Column, patterns: Column) -> Column:
-    """A record's fields with their quotes still on; null if its quoting is broken.
+    """A record's values as an array; null if its quoting is broken.
 
     A field is either enclosed in quotes, with inner quotes doubled, or free of quotes and line
-    breaks. Most records have no quotes at all and take a plain split.
+    breaks. An empty field is null unless it is quoted. Most records have no quotes at all and take
+    a plain split.
     """
     delimiter = patterns["delimiter"]
     bare = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
     matched = F.regexp_extract_all(F.concat(record, delimiter), patterns["field"], 1)
     # Matching stops at a broken field, and then the fields do not add up to the record.
     complete = F.filter(F.array(matched), lambda fields: _joined(fields, delimiter) == record)
-    return F.when(bare, F.split(record, patterns["separator"])).otherwise(F.get(complete, 0))
+    fields = F.when(bare, F.split(record, patterns["separator"])).otherwise(F.get(complete, 0))
+    return F.transform(fields, _unquoted)
 
 
-def unquote(field: Column) -> Column:
-    """A field's value. An empty field is null unless it is quoted."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)
 

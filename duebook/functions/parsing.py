@@ -23,12 +23,17 @@ def is_left_out(text: Column) -> Column:
     return text.rlike(_LEFT_OUT)
 
 
+def is_genuine(text: Column) -> Column:
+    """Whether a phone or serial number is more than a placeholder of zeros or no digits at all."""
+    return text.rlike("[1-9]")
+
+
 def european_number(text: Column) -> Column:
     """Read a number with thousands dots and a decimal comma: ``1.234,56`` is 1234.56.
 
     Dots are dropped wherever they stand, so ``1234.56`` is 123456.
     """
-    digits = F.translate(F.trim(text), ",.", ".")
+    digits = F.replace(F.replace(F.trim(text), F.lit(".")), F.lit(","), F.lit("."))
     exact = digits.try_cast(NUMBER)
     # The decimal cast would expand an exponent such as E-999999999 digit by digit.
     vanishes = F.abs(digits.try_cast("double")) < 1e-9

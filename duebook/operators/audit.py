@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from duebook.model import FILE_IDENTITY, RUN_LOG
 from duebook.operators.numbering import highest_key
-from duebook.sizing import broadcast_if_small
 from duebook.operators.validation import FAULTS
+from duebook.sizing import broadcast_if_small
 
 # Outcomes of a file and states of a run, as the logs spell them.
 SKIPPED, RUNNING, SUCCESS, FAILED = ("omitido", "running", "success", "failed")
@@ -48,6 +48,7 @@ def with_outcomes(files: DataFrame) -> DataFrame:
 
 
 def has_outcome(outcome: str) -> Column:
+    """Whether a file's ``resultado`` is ``outcome``."""
     return F.col("resultado") == outcome
 
 

@@ -1,10 +1,12 @@
 """Connected components of a graph whose nodes are 64-bit integers.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", ICDE 2020): each node merges into whichever of itself and its neighbours has
-the smallest hash. Every pass removes a constant share of the nodes in expectation, so chains of any
-length take logarithmically many passes. A pass is one ``min`` aggregation and two lookups; no step
-gathers the neighbours of a node.
+component analysis", ICDE 2020): each node merges into the nearby node with the smallest hash. Every
+pass removes a constant share of the nodes in expectation, so chains of any length take
+logarithmically many passes. "Nearby" is widened here from a node's neighbours to everything that a
+task's own edges connect it with, which only makes the graph shrink faster.
+
+Edges are spread over tasks regardless of their ends, so no step gathers the neighbours of a node.
 """
 
 from collections.abc import Iterator
@@ -17,32 +19,28 @@ from pyspark.sql import functions as F
 from duebook.operators.lookup import Lookup, attach
 from duebook.sources.scratch import materialize
 
-# Once this few edges remain (16 MB), one task finishes sooner than further passes would.
-FINAL_EDGES = 1_000_000
+# The edges that a task holds in memory at a time: 64 MB with their hashes.
+BLOCK_EDGES = 2_000_000
 
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Map each ``node`` of the undirected edges (``a``, ``b``) to its ``component``.
 
     A component is named after one of its nodes. Nodes that are only linked to themselves are left
     out.
     """
-    edges = _simplified(edges)
-    merges = []
-    while edges.count() > final_edges:
-        merges.append(_merge_targets(edges, seed=len(merges)))
-        ends = (Lookup(merges[-1].toDF(end, f"merged_{end}"), end) for end in "ab")
+    edges, passes = _simplified(edges), []
+    while not passes or not edges.isEmpty():
+        passes.append(_merge_targets(edges, len(passes), block_edges))
+        ends = (Lookup(passes[-1].toDF(end, f"merged_{end}"), end) for end in "ab")
         merged = attach(edges, *ends, spread_by=("a", "b"))
         edges = _simplified(merged.selectExpr("merged_a AS a", "merged_b AS b"))
 
-    components = materialize(_finish(edges))
-    for merge in reversed(merges):
-        known = Lookup(components.withColumnRenamed("node", "target"), "target")
-        rows = attach(merge, known, spread_by=("node",))
-        components = materialize(
-            rows.select("node", F.coalesce("component", "target").alias("component"))
-        )
-    return components
+    final = passes.pop()
+    for earlier in reversed(passes):
+        rows = attach(earlier, Lookup(final.toDF("target", "end"), "target"), spread_by=("node",))
+        final = materialize(rows.select("node", F.coalesce("end", "target").alias("target")))
+    return final.toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -50,29 +48,38 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("target"))
-        for end in "ab"
-    )
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["target"].alias("target")))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Components of the counted remainder, by hooking roots together and shortening paths."""
+def _merge_targets(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
+    """Each ``node`` with its ``target``: the smallest by hash that a block of edges links it to."""
 
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-        if not ends:
-            return
-        nodes, positions = np.unique(np.hstack(ends), return_inverse=True)
-        a, b = positions.reshape(2, -1)
+    def offers(block: list[pa.RecordBatch]) -> pa.RecordBatch:
+        a, b, draw_a, draw_b = (ends.to_numpy() for ends in pa.Table.from_batches(block).columns)
+        nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        draws = np.r_[draw_a, draw_b][first]
+        by_draw = np.argsort(draws, kind="stable")
+        a, b = np.argsort(by_draw)[ends].reshape(2, -1)
+        # Hook each root under the smallest root next to it, then shorten all paths.
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(solve, "node bigint, component bigint")
+        nodes, draws = nodes[by_draw], draws[by_draw]
+        return pa.record_batch({"node": nodes, "target": nodes[root], "draw": draws[root]})
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = []
+        for batch in batches:
+            block.append(batch)
+            if sum(map(len, block)) >= block_edges:
+                yield offers(block)
+                block = []
+        if block:
+            yield offers(block)
+
+    draws = (F.xxhash64(F.lit(seed), end).alias(f"draw_{end}") for end in "ab")
+    return materialize(
+        edges.select("a", "b", *draws)
+        .mapInArrow(in_blocks, "node bigint, target bigint, draw bigint")
+        .groupBy("node")
+        .agg(F.min_by("target", "draw").alias("target"))
+    )

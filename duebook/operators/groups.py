@@ -1,10 +1,13 @@
 """Per-group figures on every row, and ranks, without bringing a group into one task."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.sizing import fits_broadcast
+from duebook.sources.scratch import materialize
+
 _GROUP_PARTS = 512
 
 
@@ -31,6 +34,19 @@ def with_group_totals(
     return parted.join(whole, [key, "_part"]).drop("_part")
 
 
+def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose ``key`` occurs more than once, and perhaps others.
+
+    Repeats are normally rare, so finding them on a hash of the key spares a shuffle of the whole
+    rows. If there are too many to broadcast, all rows are returned.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    if not fits_broadcast(repeated):
+        return rows
+    return hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")
+
+
 def with_rank_by_count(groups: DataFrame, count: str, name: str) -> DataFrame:
     """Rank groups by a row count, the largest first; equal counts share a rank.
 

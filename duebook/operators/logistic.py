@@ -35,6 +35,7 @@ def fit_log_odds(examples: DataFrame, features: Sequence[str], outcome: str) ->
 
 
 def probability(log_odds: Column) -> Column:
+    """The probability, from 0 to 1, that log-odds stand for."""
     return 1 / (1 + F.exp(-log_odds))
 
 

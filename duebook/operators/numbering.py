@@ -10,7 +10,7 @@ from duebook.sources.scratch import materialize
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[str], within: Sequence[str] = ()
+    rows: DataFrame, name: str, order_by: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Number rows from 1 without gaps, starting again for each value of the ``within`` columns.
 

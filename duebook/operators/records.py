@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.fields import dialect, split_fields, unquote
+from duebook.functions.fields import dialect, split_fields
 from duebook.functions.headers import base_names, with_repeats_numbered
 from duebook.functions.parsing import european_number, is_bad_number
 from duebook.model import NUMBER_COLUMNS, REPORT_COLUMNS
@@ -31,16 +31,18 @@ def with_layout(files: DataFrame) -> DataFrame:
     """
     header = F.regexp_replace("encabezado", r"\A\uFEFF", "")
     fields = split_fields(header, dialect(F.col("delimitador")))
-    titles = F.transform(fields, lambda field: F.coalesce(unquote(field), F.lit("")))
-    named = _computed_once(files.withColumn("titles", titles), names=base_names(F.col("titles")))
+    titles = F.transform(fields, lambda field: F.coalesce(field, F.lit("")))
     names = F.col("names")
     usable = (
         (F.array_size(F.array_distinct(names)) == F.array_size(names))
         & ~F.array_contains(names, "")
         & F.arrays_overlap(names, known_names())
     )
-    return named.withColumn("names", with_repeats_numbered(names)).withColumn(
-        "usable", F.coalesce(usable, F.lit(False))
+    return (
+        files.withColumn("titles", titles)
+        .withColumn("names", _computed_once(base_names(F.col("titles"))))
+        .withColumn("names", with_repeats_numbered(names))
+        .withColumn("usable", F.coalesce(usable, F.lit(False)))
     )
 
 
@@ -55,41 +57,34 @@ def split_records(
     Columns that a file lacks are null, and so are all columns of a record that is not well formed.
     ``file_columns`` are copied from each record's file.
     """
-    wanted = F.split(F.lit(",".join(columns)), ",")
     readers = layouts.where("usable").select(
         "archivo_id",
         *file_columns,
         dialect(F.col("delimitador")).alias("_dialect"),
         F.array_size("names").alias("_width"),
-        F.transform(wanted, lambda name: F.array_position("names", name) - 1).alias("_positions"),
+        *(F.expr(f"int(array_position(names, '{name}') - 1) AS _at_{name}") for name in columns),
     )
     rows = attach(records, Lookup(readers, "archivo_id", mandatory=True), spread_by=("texto",))
-    rows = _computed_once(rows, _fields=split_fields(F.col("texto"), F.col("_dialect")))
-    well_formed = F.array_size("_fields").eqNullSafe(F.col("_width"))
-    values = F.transform("_positions", lambda position: unquote(F.get("_fields", position)))
-    return rows.withColumns(
-        {"well_formed": well_formed, "_values": F.when(well_formed, values)}
-    ).selectExpr(
+    split = F.array(split_fields(F.col("texto"), F.col("_dialect")))
+    fitting = F.get(F.filter(split, lambda values: F.array_size(values) == F.col("_width")), 0)
+    return rows.withColumn("_values", _computed_once(fitting)).selectExpr(
         *records.columns,
         *file_columns,
-        "well_formed",
-        *(f"_values[{index}] AS {name}" for index, name in enumerate(columns)),
+        "_values IS NOT NULL AS well_formed",
+        *(f"get(_values, _at_{name}) AS {name}" for name in columns),
     )
 
 
 def with_numbers(rows: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:
-    """Replace numeric text by decimals, and list what was unreadable in ``bad_numbers``.
-
-    Each entry of the list is a struct of ``columna`` and the original ``valor``.
-    """
-    texts = F.array(*columns)
-    rows = _computed_once(rows, _numbers=F.transform(texts, european_number))
-    labelled = F.expr(
-        "array({})".format(", ".join(f"struct('{n}' AS columna, {n} AS valor)" for n in columns))
+    """Replace numeric text by decimals, and count the unreadable fields in ``invalidos``."""
+    texts, numbers = F.array(*columns), F.col("_numbers")
+    bad = F.filter(texts, lambda text, index: is_bad_number(text, numbers[index]))
+    parsed = {name: numbers[index] for index, name in enumerate(columns)}
+    return (
+        rows.withColumn("_numbers", F.transform(texts, european_number))
+        .withColumns({"invalidos": F.array_size(bad), **parsed})
+        .drop("_numbers")
     )
-    bad = F.filter(labelled, lambda field, i: is_bad_number(field["valor"], F.col("_numbers")[i]))
-    parsed = {name: F.expr(f"_numbers[{index}]") for index, name in enumerate(columns)}
-    return rows.withColumns({"bad_numbers": bad, **parsed}).drop("_numbers")
 
 
 def judge_files(layouts: DataFrame, rows: DataFrame) -> DataFrame:
@@ -99,7 +94,7 @@ def judge_files(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     for a file without a usable layout.
     """
     verdicts = judge_rows(
-        rows, ["archivo_id"], record=~F.col("well_formed"), number=F.array_size("bad_numbers") > 0
+        rows, ["archivo_id"], record=~F.col("well_formed"), number=F.col("invalidos") > 0
     )
     unreadable = first_fault(date=F.isnull("fecha_carga"), header=~F.col("usable"))
     return layouts.join(verdicts, "archivo_id", "left").withColumns(
@@ -107,7 +102,6 @@ def judge_files(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns. A plain projection would be copied into every later filter on them."""
-    fields = (value.alias(name) for name, value in columns.items())
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+def _computed_once(value: Column) -> Column:
+    """A costly value as a generator. A plain projection would be copied into every later filter."""
+    return F.explode(F.array(value))

@@ -52,11 +52,17 @@ class Star:
 
     @classmethod
     def of(cls, tables: Tables) -> "Star":
+        """The whole star."""
         return cls(tables.read(FACT), tables)
 
     def with_fact(self, fact: DataFrame) -> "Star":
+        """The same dimensions around other fact rows."""
         return replace(self, fact=fact)
 
+    def where(self, condition: Column) -> "Star":
+        """Only the fact rows that meet a condition."""
+        return self.with_fact(self.fact.where(condition))
+
     def rows(self, columns: Mapping[Dimension, Sequence[Column | str]] | None = None) -> DataFrame:
         """The fact rows with ``empresa`` and the wanted columns of other dimensions.
 
@@ -73,9 +79,6 @@ class Star:
         """The latest reported day of any company; ``None`` for an empty fact."""
         return self.fact.agg(F.max("fecha_carga")).first()[0]
 
-    def on_day(self, day: date | None) -> "Star":
-        return self.with_fact(self.fact.where(F.col("fecha_carga") == day))
-
     def in_slices(self, slices: DataFrame) -> "Star":
         """Only the slices that are listed by ``fecha_carga`` and ``empresa_key``."""
         return self.with_fact(in_slices(self.fact, slices))

@@ -1,7 +1,8 @@
 """From staging to the star: validate slices, merge the dimensions, replace the fact slices."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
@@ -25,8 +26,9 @@ def load_staged(
 ) -> DataFrame:
     """Load staged slices into the star, by day and company: all, or those of a company or day.
 
-    A slice that repeats a contract or has an unreadable sale date is refused whole. Returns one row
-    per slice with ``registros`` and ``fallo``, the reason for refusing it.
+    A slice that repeats a contract or has an unreadable sale date is refused whole. Dimensions and
+    fact change in one commit. Returns one row per slice with ``registros`` and ``fallo``, the
+    reason for refusing it.
     """
     staged = warehouse.read(STAGING)
     if company is not None:
@@ -37,8 +39,10 @@ def load_staged(
     verdicts = _judged(staged)
     if slices := verdicts.where(F.isnull("fallo")).select(*SLICE).collect():
         rows = accepted_rows(staged, verdicts)
-        warehouse.commit(*write_dimensions(warehouse, rows, LoadOrder.by_slice()))
-        warehouse.commit(write_fact_slices(warehouse, rows, slices))
+        sources = dict.fromkeys(DIMENSIONS, rows)
+        dimensions = write_dimensions(warehouse, sources, LoadOrder.by_slice())
+        fact = write_fact_slices(warehouse.preview(*dimensions), rows, slices)
+        warehouse.commit(*dimensions, fact)
     return verdicts
 
 
@@ -50,7 +54,8 @@ def rebuild_star(warehouse: Warehouse) -> DataFrame:
     staged = warehouse.read(STAGING)
     verdicts = _judged(staged)
     rows = accepted_rows(staged, verdicts)
-    dimensions = write_dimensions(warehouse, rows, LoadOrder.by_slice(), from_empty=True)
+    sources = dict.fromkeys(DIMENSIONS, rows)
+    dimensions = write_dimensions(warehouse, sources, LoadOrder.by_slice(), from_empty=True)
     fact = warehouse.write(FACT, fact_rows(rows, warehouse.preview(*dimensions)))
     warehouse.commit(*dimensions, fact)
     return verdicts
@@ -58,18 +63,17 @@ def rebuild_star(warehouse: Warehouse) -> DataFrame:
 
 def write_dimensions(
     warehouse: Warehouse,
-    staged: DataFrame,
+    sources: Mapping[Dimension, DataFrame],
     order: LoadOrder,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
     from_empty: bool = False,
 ) -> list[Write]:
-    """Write each dimension with the staged rows merged in. Each reads only its own columns."""
+    """Write each dimension with its staged rows merged in. Each reads only its own columns."""
 
-    def write(dimension: Dimension) -> Write:
+    def write(dimension: Dimension, staged: DataFrame) -> Write:
         stored = no_rows(warehouse.spark, dimension) if from_empty else warehouse.read(dimension)
         return warehouse.write(dimension, merge_dimension(stored, staged, dimension, order))
 
-    return side_by_side(warehouse.spark, *(partial(write, dimension) for dimension in dimensions))
+    return side_by_side(warehouse.spark, *(partial(write, *source) for source in sources.items()))
 
 
 def write_fact_slices(
@@ -77,13 +81,15 @@ def write_fact_slices(
 ) -> Write:
     """Write the fact rows that replace ``slices``, once the dimensions hold their members."""
     companies = warehouse.read(COMPANY).where(F.col("empresa").isin({name for _, name in slices}))
-    keys = {row.empresa: row.empresa_key for row in companies.collect()}
-    replaced = [(day, keys[name]) for day, name in slices if name in keys]
+    keys = defaultdict(list)
+    for company in companies.collect():
+        keys[company.empresa].append(company.empresa_key)
+    replaced = [(day, key) for day, name in slices for key in keys[name]]
     return warehouse.write(FACT, fact_rows(staged, warehouse), replaced)
 
 
 def _judged(staged: DataFrame) -> DataFrame:
     verdicts = pin(judge_slices(staged))
-    for refused in verdicts.where(F.isnotnull("fallo")).collect():
-        log.warning("%s %s refused: %s", refused.empresa, refused.fecha_carga, FAULTS[refused.fallo])
+    for day, company, fault in verdicts.select(*SLICE, "fallo").dropna().collect():
+        log.warning("%s %s refused: %s", company, day, FAULTS[fault])
     return verdicts

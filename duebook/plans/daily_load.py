@@ -10,19 +10,18 @@ so a load that stopped anywhere is finished by simply running it again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from duebook.functions.ordering import LoadOrder
 from duebook.model import COMPANY, DIMENSIONS, LEDGER, RUN_LOG
 from duebook.operators import audit
 from duebook.operators.audit import SKIPPED, SUCCESS, has_outcome
 from duebook.plans.core_load import write_dimensions, write_fact_slices
-from duebook.plans.intake import Intake, take_in, write_staging
+from duebook.plans.intake import ORDERED_STAGING, Intake, take_in, write_staging
 from duebook.session import side_by_side
-from duebook.sizing import pin
+from duebook.sizing import compacted, pin
 from duebook.sources.inbox import InboxFile, put_away
 from duebook.sources.warehouse import Warehouse, Write
 
@@ -32,18 +31,18 @@ log = logging.getLogger(__name__)
 def load_files(
     warehouse: Warehouse,
     files: Sequence[InboxFile],
-    processed: str,
+    processed: str | None = None,
     marks: dict[str, int] | None = None,
 ) -> DataFrame:
-    """Load ``files`` in the given order, and move the loaded ones under the URI ``processed``.
+    """Load ``files`` in the given order, and move the loaded ones under ``processed``, if given.
 
     A file that the ledger knows is skipped; a faulty one fails alone and stays in its inbox.
     ``marks`` are committed together with the ledger. Returns one row per file, with the columns of
     ``FILE_REPORT`` and its ``run_id``.
     """
-    with take_in(warehouse.spark, files, warehouse.read(LEDGER)) as intake:
+    with take_in(warehouse, files) as intake:
         load = Load(warehouse, intake)
-        if intake.numbers(~has_outcome(SKIPPED)):
+        if any(file.resultado != SKIPPED for file in load.files):
             load.start()
             try:
                 load.stage_and_merge()
@@ -51,61 +50,73 @@ def load_files(
             except Exception as error:
                 load.abort(error)
                 raise
-    for file in load.report.collect():
-        log.info("%s %s: %s", file.empresa, file.nombre_archivo, file.resultado)
-        if file.resultado == SUCCESS:
-            put_away(files[file.orden - 1], processed)
+    for file, outcome in zip(files, load.files, strict=True):
+        log.info("%s %s: %s", file.empresa, file.nombre_archivo, outcome.resultado)
+        if processed and outcome.resultado == SUCCESS:
+            put_away(file, processed)
     return load.report
 
 
+def forget_file(warehouse: Warehouse, company: str, file_name: str) -> int:
+    """Take a file name out of the ledger, for an intended reload; returns its number of entries."""
+    ledger = warehouse.read(LEDGER)
+    named = (ledger["empresa"] == company) & (ledger["nombre_archivo"] == file_name)
+    if entries := ledger.where(named).count():
+        warehouse.replace(LEDGER, ledger.where(~named))
+    return entries
+
+
 class Load:
     """The steps of one load. Each ends with a commit."""
 
     def __init__(self, warehouse: Warehouse, intake: Intake):
         self._warehouse = warehouse
         self._intake = intake
-        self._accepted = intake.numbers(has_outcome(SUCCESS))
         self._earlier_runs = warehouse.read(RUN_LOG)
-        self._started_at = audit.utc_now()
+        self._staged: dict[int, Write] = {}
         self.report = pin(audit.with_run_ids(intake.files, self._earlier_runs))
+        self.files: list[Row] = sorted(self.report.collect(), key=lambda file: file.orden)
+        self._accepted = [file for file in self.files if file.resultado == SUCCESS]
 
     def start(self) -> None:
         """Log every file that is not skipped as running."""
-        self._warehouse.commit(self._write_runs(audit.started_runs(self.report, self._started_at)))
+        running = audit.started_runs(self.report, self._intake.started_at)
+        self._warehouse.commit(self._write_runs(running))
 
     def stage_and_merge(self) -> None:
         """Replace the staging slices, and merge every accepted file into the dimensions."""
-        warehouse, intake, order = self._warehouse, self._intake, LoadOrder.by_position("orden")
-        jobs = [lambda: [write_staging(warehouse, intake)]]
+        self._staged = write_staging(self._warehouse, self._intake)
+        sources = {}
         if self._accepted:
+            sources = dict.fromkeys(DIMENSIONS, self._rows_of(self._accepted))
             # Companies come from the files, since even a file without records introduces one.
-            files = intake.files.where(F.col("orden").isin(self._accepted))
-            others = [dimension for dimension in DIMENSIONS if dimension is not COMPANY]
-            jobs += [
-                lambda: write_dimensions(warehouse, files, order, [COMPANY]),
-                lambda: write_dimensions(warehouse, intake.rows_of(self._accepted), order, others),
-            ]
-        written = side_by_side(warehouse.spark, *jobs)
-        warehouse.commit(*(write for writes in written for write in writes))
+            sources[COMPANY] = self.report.where(has_outcome(SUCCESS))
+        dimensions = write_dimensions(self._warehouse, sources, LoadOrder.by_position("orden"))
+        self._warehouse.commit(*self._staged.values(), *dimensions)
 
     def finish(self, marks: dict[str, int] | None = None) -> None:
         """Replace the fact slices, enter the loaded files in the ledger and log the outcomes."""
         warehouse, report = self._warehouse, self.report
         writes = []
-        logs = [lambda: self._write_runs(audit.finished_runs(report, self._started_at))]
-        if slices := self._intake.last_per_slice(has_outcome(SUCCESS)):
-            writes.append(write_fact_slices(warehouse, self._intake.rows_of(slices.values()), slices))
+        logs = [lambda: self._write_runs(audit.finished_runs(report, self._intake.started_at))]
+        if last_files := {(file.fecha_carga, file.empresa): file for file in self._accepted}:
+            rows = self._rows_of(last_files.values())
+            writes.append(write_fact_slices(warehouse, rows, last_files.keys()))
             ledger = audit.extend_ledger(warehouse.read(LEDGER), report)
-            logs.append(lambda: warehouse.write(LEDGER, ledger))
+            logs.append(lambda: warehouse.write(LEDGER, compacted(ledger)))
         warehouse.commit(*writes, *side_by_side(warehouse.spark, *logs), marks=marks)
 
     def abort(self, error: Exception) -> None:
         """Log all attempts as failed. If even that is impossible they stay running."""
         try:
-            failed = audit.aborted_runs(self.report, self._started_at, error)
+            failed = audit.aborted_runs(self.report, self._intake.started_at, error)
             self._warehouse.commit(self._write_runs(failed))
         except Exception:
             log.exception("could not log the failure of the load")
 
+    def _rows_of(self, files: Iterable[Row]) -> DataFrame:
+        writes = [self._staged[file.orden] for file in files]
+        return self._warehouse.read_writes(ORDERED_STAGING, writes)
+
     def _write_runs(self, runs: DataFrame) -> Write:
-        return self._warehouse.write(RUN_LOG, self._earlier_runs.unionByName(runs))
+        return self._warehouse.write(RUN_LOG, compacted(self._earlier_runs.unionByName(runs)))

@@ -1,23 +1,27 @@
-"""Reading and judging a set of inbox files, before anything in the warehouse changes."""
+"""Reading and checking a set of inbox files, before any table of the warehouse changes.
+
+Records are parsed once and written once, in staging's layout with a folder per file. The checks
+read a few columns of that. Staging a file then only moves its folder, and the dimensions and the
+fact are built from the same rows.
+"""
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
-from datetime import date
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.parsing import reported_day
 from duebook.model import LEDGER, SLICE, STAGING
-from duebook.operators.audit import SKIPPED, has_outcome, with_ledger_match, with_outcomes
+from duebook.operators.audit import SKIPPED, utc_now, with_ledger_match, with_outcomes
 from duebook.operators.records import judge_files, split_records, with_layout, with_numbers
 from duebook.operators.validation import STAR_FAULTS
 from duebook.sizing import pin
+from duebook.sources.folders import Folder
 from duebook.sources.inbox import InboxFile
 from duebook.sources.report_files import inspect_files, read_records
-from duebook.sources.scratch import materialize, scratch
 from duebook.sources.warehouse import Warehouse, Write, no_rows
 
 log = logging.getLogger(__name__)
@@ -34,57 +38,59 @@ FILE_REPORT = (
     "fallo",
     "resultado",
 )
+# Staging as a load writes it: each row also has its file's place in the loading order.
+ORDERED_STAGING = replace(STAGING, types={**STAGING.types, "orden": "bigint"})
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Judged ``files`` (see ``FILE_REPORT``), and their typed ``rows`` with the file's ``orden``."""
+    """Checked ``files`` (see ``FILE_REPORT``), and the ``folder`` where their typed rows wait."""
 
     files: DataFrame
-    rows: DataFrame
-
-    def numbers(self, which: Column) -> list[int]:
-        """The ``orden`` of the files that meet a condition."""
-        return [file.orden for file in self.files.where(which).collect()]
-
-    def last_per_slice(self, which: Column) -> dict[tuple[date, str], int]:
-        """For each slice, the ``orden`` of its last file among those that meet a condition."""
-        files = sorted(self.files.where(which).collect(), key=lambda file: file.orden)
-        return {(file.fecha_carga, file.empresa): file.orden for file in files}
-
-    def rows_of(self, numbers: Iterable[int]) -> DataFrame:
-        return self.rows.where(F.col("orden").isin(list(numbers)))
+    folder: str
+    started_at: Column
 
 
 @contextmanager
-def take_in(spark: SparkSession, files: Sequence[InboxFile], ledger: DataFrame) -> Iterator[Intake]:
-    """Parse and judge ``files``, given in loading order. Those in the ledger are only hashed.
+def take_in(
+    warehouse: Warehouse, files: Sequence[InboxFile], skip_known: bool = True
+) -> Iterator[Intake]:
+    """Parse and check ``files``, given in loading order. Those in the ledger are only hashed.
 
-    The records are parsed once, into Parquet in the shared folder, which every later step reads
-    and which is removed when the block ends.
+    Rows that have not been staged when the block ends are removed.
     """
+    spark, started_at = warehouse.spark, utc_now()
+    ledger = warehouse.read(LEDGER) if skip_known else no_rows(spark, LEDGER)
     inspected = with_layout(inspect_files(spark, files)).withColumn(
         "fecha_carga", reported_day(F.col("nombre_archivo"), F.col("fecha_recibido"))
     )
     layouts = pin(with_ledger_match(inspected, ledger, "in_ledger"))
     wanted = layouts.where("usable AND NOT in_ledger AND fecha_carga IS NOT NULL")
     fields = split_records(read_records(wanted), wanted, file_columns=("orden", *SLICE))
-    with scratch(spark).temporary_entry("intake") as path:
-        rows = materialize(with_numbers(fields).drop("texto"), path)
-        yield Intake(pin(with_outcomes(judge_files(layouts, rows)).select(*FILE_REPORT)), rows)
+    rows = with_numbers(fields).drop("texto")
+    with Folder(spark, warehouse.root).temporary_entry("_intake") as folder:
+        rows.write.partitionBy("archivo_id", *STAGING.partition_by).parquet(folder)
+        verdicts = judge_files(layouts, spark.read.schema(rows.schema).parquet(folder))
+        yield Intake(pin(with_outcomes(verdicts).select(*FILE_REPORT)), folder, started_at)
+
 
+def write_staging(warehouse: Warehouse, intake: Intake) -> dict[int, Write]:
+    """Move every readable file's rows into staging, even if the star will refuse them.
 
-def write_staging(warehouse: Warehouse, intake: Intake) -> Write:
-    """Write each slice's last readable file to staging, even if the star will refuse it."""
-    readable = ~has_outcome(SKIPPED) & (F.isnull("fallo") | F.col("fallo").isin(*STAR_FAULTS))
-    slices = intake.last_per_slice(readable)
-    return warehouse.write(STAGING, intake.rows_of(slices.values()), slices)
+    Returns the writes by ``orden`` and in that order, so committing them leaves each slice's last.
+    """
+    writes = {}
+    for file in sorted(intake.files.collect(), key=lambda file: file.orden):
+        if file.resultado != SKIPPED and file.fallo in (None, *STAR_FAULTS):
+            rows = Folder(warehouse.spark, f"{intake.folder}/archivo_id={file.orden}")
+            writes[file.orden] = warehouse.adopt(STAGING, rows, [(file.fecha_carga, file.empresa)])
+    return writes
 
 
 def stage_files(warehouse: Warehouse, files: Sequence[InboxFile]) -> DataFrame:
     """Load files into staging only, whatever the ledger says. Returns the ``FILE_REPORT``."""
-    with take_in(warehouse.spark, files, no_rows(warehouse.spark, LEDGER)) as intake:
-        warehouse.commit(write_staging(warehouse, intake))
+    with take_in(warehouse, files, skip_known=False) as intake:
+        warehouse.commit(*write_staging(warehouse, intake).values())
     for file in intake.files.collect():
         log.info("%s %s: %d records read", file.empresa, file.nombre_archivo, file.registros)
     return intake.files

@@ -49,7 +49,7 @@ def publish(
         star = Star(fact, warehouse, regroup_by=table.partition_by)
         if days is None or not table.slice_by:
             return warehouse.write(table, PUBLISHED[table](star))
-        chosen = star.with_fact(fact.where(F.col("fecha_carga").isin(list(days))))
+        chosen = star.where(F.col("fecha_carga").isin(list(days)))
         return warehouse.write(table, PUBLISHED[table](chosen), [(day,) for day in days])
 
     warehouse.commit(*side_by_side(warehouse.spark, *(partial(write, table) for table in tables)))

@@ -26,7 +26,7 @@ def delivered(spark: SparkSession, folder: str) -> Iterator[Delivered]:
 
 
 def load_delivered(warehouse: Warehouse, deliveries: Delivered) -> DataFrame:
-    """Run the daily load on what waits in the inboxes; its report has each file's ``archivo_id``."""
+    """Run the daily load on the inboxes; its report has each file's ``archivo_id``."""
     report = load_files(warehouse, list_files(deliveries.inboxes), f"{deliveries.root}/processed")
     return report.join(deliveries.files, "uri")
 

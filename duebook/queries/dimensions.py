@@ -86,10 +86,12 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def _merged(spark: SparkSession, folder: str, *dimensions: Dimension) -> list[DataFrame]:
     """Merge all of staging into the dimensions, and read them back with new members marked."""
     warehouse = Warehouse.trial(spark, folder)
-    is_new = {dim: F.col(dim.key) > highest_key(warehouse.read(dim), dim.key) for dim in dimensions}
-    staged = warehouse.read(STAGING)
-    warehouse.commit(*write_dimensions(warehouse, staged, LoadOrder.by_slice(), dimensions))
+    highest = {dim: highest_key(warehouse.read(dim), dim.key) for dim in dimensions}
+    sources = dict.fromkeys(dimensions, warehouse.read(STAGING))
+    warehouse.commit(*write_dimensions(warehouse, sources, LoadOrder.by_slice()))
     return [
-        warehouse.read(dim).select(dim.natural_key, dim.key, *dim.attributes, is_new[dim].alias("nuevo"))
+        warehouse.read(dim)
+        .select(dim.natural_key, dim.key, *dim.attributes)
+        .withColumn("nuevo", F.col(dim.key) > highest[dim])
         for dim in dimensions
     ]

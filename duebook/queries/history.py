@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.model import STAGING
 from duebook.operators.star import open_star
 from duebook.reports import history, risk
+from duebook.sources.warehouse import open_tables
 
 
 def contract_daily_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +23,16 @@ def arrears_spells(spark: SparkSession, folder: str) -> DataFrame:
     return history.spells(open_star(spark, folder))
 
 
+def cure_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon each company's spells of arrears end, and what share of them lasts longer."""
+    return history.cures(open_star(spark, folder))
+
+
+def contract_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each staged contract changed its collection group or its phone was locked or freed."""
+    return history.state_versions(open_tables(spark, folder).read(STAGING))
+
+
 def portfolio_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Each day's change in balance, explained by contracts that came, left, paid or grew."""
     return history.movement(open_star(spark, folder))

@@ -44,6 +44,35 @@ SELECT empresa, numero_contrato, desde, hasta,
     snapshots, mora_maxima, salida
 FROM spells LEFT JOIN exits USING (empresa, numero_contrato, hasta)"""
 
+CURE_CURVE = f"""WITH {SNAPSHOTS},
+entries AS (SELECT empresa, numero_contrato, min(fecha_carga) AS desde FROM snapshots GROUP BY ALL),
+begun AS (FROM ({ARREARS_SPELLS}) ANTI JOIN entries USING (empresa, numero_contrato, desde)),
+endings AS (
+    SELECT empresa, snapshots, count(*) FILTER (salida = 'PREVENTIVA') AS curados,
+        count(*) FILTER (salida = 'EXCLUIDO') AS saldados
+    FROM begun WHERE salida IS NOT NULL GROUP BY ALL),
+risks AS (
+    SELECT empresa, snapshots, curados + saldados + (
+            SELECT count(*) FROM begun b WHERE b.empresa = e.empresa AND b.snapshots > e.snapshots)
+        AS en_riesgo, curados, saldados
+    FROM endings e)
+SELECT *, 100 * product(1 - (curados + saldados) / en_riesgo)
+    OVER (PARTITION BY empresa ORDER BY snapshots) AS pct_sigue_en_mora
+FROM risks"""
+
+CONTRACT_STATE_HISTORY = """WITH days AS (
+    SELECT DISTINCT ON (empresa, numero_contrato, fecha_carga) * FROM staging_reporte
+    WHERE numero_contrato IS NOT NULL ORDER BY grupo, estado_dispositivo),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY empresa, numero_contrato ORDER BY fecha_carga)
+        - row_number() OVER (PARTITION BY empresa, numero_contrato, grupo, estado_dispositivo
+            ORDER BY fecha_carga) AS island
+    FROM days)
+SELECT empresa, numero_contrato, (row_number() OVER versions)::INT AS version, grupo,
+    estado_dispositivo, min(fecha_carga) AS desde, lead(min(fecha_carga)) OVER versions AS hasta
+FROM islands GROUP BY empresa, numero_contrato, grupo, estado_dispositivo, island
+WINDOW versions AS (PARTITION BY empresa, numero_contrato ORDER BY min(fecha_carga))"""
+
 PORTFOLIO_MOVEMENT = f"""WITH {SNAPSHOTS},
 balances AS (
     SELECT empresa, fecha_carga AS reported, numero_contrato, ifnull(monto_por_cobrar, 0) AS balance

@@ -62,7 +62,8 @@ records AS MATERIALIZED (
         row_number() OVER (PARTITION BY archivo_id ORDER BY registro_id) AS posicion
     FROM inbox_registro JOIN reports USING (archivo_id) JOIN layouts USING (archivo_id)
     WHERE usable),
-unified AS (SELECT registro_id, archivo_id, empresa, {_TEXT_COLUMNS} FROM records WHERE well_formed),
+unified AS (
+    SELECT registro_id, archivo_id, empresa, {_TEXT_COLUMNS} FROM records WHERE well_formed),
 number_fields AS (
     SELECT registro_id, columna, valor,
         replace(replace(trim(valor, ' '), '.', ''), ',', '.') AS digits,

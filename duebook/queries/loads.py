@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from duebook.functions.money import or_zero, total
 from duebook.model import (
     CLIENT,
-    COMPANY,
     CONTRACT,
     DEVICE,
     DISTRIBUTOR,
@@ -66,7 +65,7 @@ def daily_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Abandon a load after its dimensions, run it again, and count each slice's stored rows."""
     first = Warehouse.trial(spark, folder)
     with delivered(spark, folder) as deliveries:
-        with take_in(spark, list_files(deliveries.inboxes), first.read(LEDGER)) as intake:
+        with take_in(first, list_files(deliveries.inboxes)) as intake:
             abandoned = Load(first, intake)
             abandoned.start()
             abandoned.stage_and_merge()

@@ -50,6 +50,11 @@ def check_table_keys(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.key_check(open_tables(spark, folder))
 
 
+def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the columns that may never be null are filled, in every table."""
+    return integrity.required_check(open_tables(spark, folder))
+
+
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every key in the fact has its dimension row."""
     return integrity.foreign_key_check(open_tables(spark, folder))
@@ -76,6 +81,11 @@ def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.row_count_trail(ledger, *_staged_and_star(spark, folder))
 
 
+def slice_volume_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each staged slice has about as many contracts and as much balance as usual."""
+    return reconciliation.volume_changes(*_staged_and_star(spark, folder))
+
+
 def resent_slice_diff(spark: SparkSession, folder: str) -> DataFrame:
     """The contracts that each re-sent day would add, remove or change."""
     return reconciliation.resent_changes(*_staged_and_star(spark, folder))

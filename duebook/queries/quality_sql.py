@@ -155,3 +155,39 @@ SELECT fecha_carga, empresa, numero_contrato,
 FROM a FULL JOIN b USING (fecha_carga, empresa, numero_contrato)
 WHERE cambio <> 'changed' OR por_cobrar_antes IS DISTINCT FROM por_cobrar_despues
     OR mora_antes IS DISTINCT FROM mora_despues OR dias_antes IS DISTINCT FROM dias_despues"""
+
+_REQUIRED = {
+    **{dimension.name: " ".join(dimension.columns[:2]) for dimension in DIMENSIONS},
+    "fact_snapshot": "fecha_carga empresa_key contrato_key numero_contrato clasificacion "
+    "estado_dias",
+    "staging_reporte": "fecha_carga empresa",
+    "job_run": "run_id job_name started_at status",
+    "archivo_procesado": "id empresa nombre_archivo hash_archivo procesado_at",
+}
+_LABELLED = {"fact_snapshot": f"(SELECT *, {LABELS} FROM fact_snapshot)"}
+
+CHECK_REQUIRED_COLUMNS = _UNION.join(
+    f"""SELECT '{table}' AS tabla, '{column}' AS columna, count(*) AS filas,
+        count(*) - count({column}) AS nulos, count(*) = count({column}) AS cumple
+    FROM {_LABELLED.get(table, table)}"""
+    for table, columns in _REQUIRED.items()
+    for column in columns.split()
+)
+
+SLICE_VOLUME_ALERT = f"""WITH {SNAPSHOTS},
+volumes AS (
+    SELECT empresa, fecha_carga, is_staged, count(numero_contrato) AS contratos,
+        coalesce(sum(monto_por_cobrar) FILTER (numero_contrato IS NOT NULL), 0) AS total_por_cobrar
+    FROM (SELECT *, true AS is_staged FROM staging_reporte UNION ALL BY NAME
+          FROM snapshots ANTI JOIN staging_reporte USING (empresa, fecha_carga))
+    GROUP BY ALL),
+compared AS (
+    SELECT *, median(contratos::DOUBLE) OVER earlier AS usual_contracts,
+        median(total_por_cobrar::DOUBLE) OVER earlier AS usual_balance
+    FROM volumes WINDOW earlier AS (
+        PARTITION BY empresa ORDER BY fecha_carga ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT empresa, fecha_carga, contratos, total_por_cobrar,
+    100 * (contratos - usual_contracts) / nullif(usual_contracts, 0) AS pct_contratos,
+    100 * (total_por_cobrar - usual_balance) / nullif(usual_balance, 0) AS pct_por_cobrar,
+    (abs(pct_contratos) > 20 OR abs(pct_por_cobrar) > 20) IS TRUE AS alerta
+FROM compared WHERE is_staged"""

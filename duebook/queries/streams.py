@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.model import CLIENT, SLICE, STAGING
+from duebook.model import CLIENT, FACT, SLICE, STAGING
 from duebook.operators.audit import SUCCESS, has_outcome
 from duebook.operators.star import Star
 from duebook.plans.replay import delivered
@@ -47,5 +47,5 @@ def stream_client_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def stream_contract_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each contract's current state and arrears record after all snapshots have streamed in."""
     warehouse = Warehouse.trial(spark, folder)
-    snapshots = Star.of(warehouse).rows().select(*contracts.INPUT_COLUMNS)
+    snapshots = warehouse.read(FACT).select(*contracts.INPUT_COLUMNS)
     return backfill(snapshots, contracts.track_contracts, warehouse).read(contracts.CONTRACT_STATE)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from duebook.functions.labels import ARREARS, EXCLUDED, PREVENTIVE, in_arrears, is_active, is_ahead
 from duebook.functions.money import or_zero, total
+from duebook.functions.parsing import is_genuine
 from duebook.model import CLIENT, NAME_COLUMNS, PHONE_COLUMNS
-from duebook.operators.components import FINAL_EDGES, connected_components
+from duebook.operators.components import connected_components
 from duebook.operators.groups import with_group_totals
 from duebook.operators.star import Star
 
@@ -56,16 +57,16 @@ def phone_links(clients: DataFrame) -> DataFrame:
     edges, not trillions.
     """
     listed = clients.select(CLIENT.key, F.explode(F.array(*PHONE_COLUMNS)).alias("phone"))
-    phones = listed.where(F.col("phone").rlike("[1-9]")).select(
+    phones = listed.where(is_genuine(F.col("phone"))).select(
         F.col(CLIENT.key).alias("a"), F.regexp_replace("phone", "[^0-9]", "").alias("phone")
     )
     return with_group_totals(phones, "phone", spread_by="a", b=(F.min, "a")).select("a", "b")
 
 
-def households(star: Star, final_edges: int = FINAL_EDGES) -> DataFrame:
+def households(star: Star) -> DataFrame:
     """Each client's group of clients connected through shared phones, with its overdue amount."""
     clients = star.tables.read(CLIENT)
-    components = connected_components(phone_links(clients), final_edges)
+    components = connected_components(phone_links(clients))
     overdue = star.current().fact.groupBy(CLIENT.key).agg(F.sum("valor_en_mora").alias("overdue"))
     members = (
         clients.select(CLIENT.key, "cedula")

@@ -81,7 +81,8 @@ def masked_detail(star: Star) -> DataFrame:
 
 def day_listing(star: Star, day: date | None) -> DataFrame:
     """One day's contracts with labels and distributor, numbered by contract and company."""
-    rows = star.on_day(day).rows({CONTRACT: (), DISTRIBUTOR: ("distribuidor",)})
+    on_day = star.where(F.col("fecha_carga") == day)
+    rows = on_day.rows({CONTRACT: (), DISTRIBUTOR: ("distribuidor",)})
     identity, details = (*SLICE, "numero_contrato"), (*RULE_INPUTS, *LABELS, "distribuidor")
     order = ["numero_contrato", "empresa"]
     numbered = number_rows(rows.select(*identity, *details), "orden", order)
@@ -98,7 +99,7 @@ def newest_detail(star: Star, limit: int = 100) -> DataFrame:
     days = sorted(day for (day,) in pin(star.fact.select("fecha_carga").distinct()).collect())
     reach = 1
     while True:
-        recent = star.with_fact(star.fact.where(F.col("fecha_carga").isin(days[-reach:])))
+        recent = star.where(F.col("fecha_carga").isin(days[-reach:]))
         head = pin(recent.rows({CONTRACT: ()}).orderBy(*order).limit(limit).select(*FACT.columns))
         if reach >= len(days) or len(head.collect()) == limit:
             return contract_detail(star.with_fact(head)).orderBy(*order).limit(limit)

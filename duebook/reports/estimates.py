@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.functions.labels import in_arrears
 from duebook.model import NUMBER
 from duebook.operators.star import Star
-from duebook.sizing import pin
+from duebook.sizing import broadcast_if_small, pin
 
 # 2^15 registers give a standard error of about 0.6 %.
 _LOG_REGISTERS = 15
@@ -18,7 +18,7 @@ _EXACT_AS_DOUBLE = 10**7
 
 
 def monthly_reach(star: Star) -> DataFrame:
-    """Per company and month: rows, and estimated distinct clients, clients in arrears and devices."""
+    """Rows and estimated distinct clients, clients in arrears and devices by company and month."""
     client = F.col("cliente_key")
     # The sketch passes over empty text, but an empty serial number is a value.
     device = F.concat(F.lit("#"), "imei")
@@ -44,11 +44,12 @@ def arrears_quantiles(star: Star) -> DataFrame:
     value = F.col("value")
     rows = star.rows().where(in_arrears())
     values = rows.unpivot(group[:2], ["dias_impago", "valor_en_mora"], "medida", "value").dropna()
+    sketch = F.percentile_approx(value.cast("double"), list(QUANTILES.values()), _RANK_ACCURACY)
     sketched = pin(
         values.groupBy(*group).agg(
             F.count("*").alias("n"),
             F.max(value).alias("maximo"),
-            F.percentile_approx(value.cast("double"), list(QUANTILES.values()), _RANK_ACCURACY).alias("cuts"),
+            sketch.alias("cuts"),
             (F.max(F.abs(value)) < _EXACT_AS_DOUBLE).alias("exact"),
         )
     )
@@ -58,7 +59,7 @@ def arrears_quantiles(star: Star) -> DataFrame:
         *figures, *(cut.cast(NUMBER).alias(name) for name, cut in cuts.items())
     )
     stored = (F.min(F.when(value.cast("double") == cut, value)).alias(n) for n, cut in cuts.items())
-    too_long = F.broadcast(sketched.where("NOT exact"))
+    too_long = broadcast_if_small(sketched.where("NOT exact"))
     return direct.unionByName(values.join(too_long, group).groupBy(*figures).agg(*stored))
 
 

@@ -7,12 +7,21 @@ window over a contract is bounded by the calendar, however large the portfolio.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from duebook.functions.labels import ARREARS, CLASSES, aging_band, in_arrears, is_active
+from duebook.functions.labels import (
+    ARREARS,
+    CLASSES,
+    EXCLUDED,
+    PREVENTIVE,
+    aging_band,
+    in_arrears,
+    is_active,
+)
 from duebook.functions.money import difference, or_zero, percent, total
+from duebook.functions.ordering import nulls_last
 from duebook.model import CONTRACT, SLICE
 from duebook.operators.star import Star
 from duebook.reports.portfolio import arrears_measures
-from duebook.sizing import pin
+from duebook.sizing import broadcast_if_small, pin
 
 CONTRACT_ID = ("empresa", "numero_contrato")
 
@@ -43,23 +52,61 @@ def transitions(star: Star) -> DataFrame:
 
 def spells(star: Star) -> DataFrame:
     """Each unbroken run of a contract's snapshots in arrears, and the class that followed it."""
-    neighbours = star.rows().withColumns(
-        {"before": _previous("clasificacion"), "after": F.lead("clasificacion").over(contract_days())}
+    figures = ("desde", "hasta", "episodio", "snapshots", "mora_maxima", "salida")
+    return _spells(star).select(*CONTRACT_ID, *figures)
+
+
+def cures(star: Star) -> DataFrame:
+    """Per company and length of a spell of arrears: how many end there, and the share that lasts.
+
+    ``pct_sigue_en_mora`` is the Kaplan-Meier estimate, in which a spell that is still open counts
+    for as long as it was seen to go on. Spells that were under way on a contract's first snapshot
+    are left out, since their length is unknown.
+    """
+    ending = F.col("salida")
+    observed = F.col("snapshots") - ending.isNull().cast("int")
+    lengths = (
+        _spells(star)
+        .where("seen_opening")
+        .groupBy("empresa", observed.alias("snapshots"))
+        .agg(
+            F.count("*").alias("spells"),
+            F.count_if(ending == PREVENTIVE).alias("curados"),
+            F.count_if(ending == EXCLUDED).alias("saldados"),
+        )
     )
-    opens = ~F.col("before").eqNullSafe(ARREARS)
-    spell = F.count_if(opens).over(contract_days().rowsBetween(Window.unboundedPreceding, 0))
+    company = Window.partitionBy("empresa")
+    ended = F.col("curados") + F.col("saldados")
+    lasting = F.product(1 - ended / F.col("en_riesgo")).over(company.orderBy("snapshots"))
     return (
-        neighbours.where(in_arrears())
-        .withColumn("episodio", spell.cast("int"))
-        .groupBy(*CONTRACT_ID, "episodio")
-        .agg(
-            F.min("fecha_carga").alias("desde"),
-            F.max("fecha_carga").alias("hasta"),
-            F.count("*").alias("snapshots"),
-            F.max("valor_en_mora").alias("mora_maxima"),
-            F.max(F.when(F.col("after") != ARREARS, F.col("after"))).alias("salida"),
+        lengths.withColumn("en_riesgo", F.sum("spells").over(company.orderBy(F.desc("snapshots"))))
+        .where(ended > 0)
+        .select("empresa", "snapshots", "en_riesgo", "curados", "saldados")
+        .withColumn("pct_sigue_en_mora", lasting * 100)
+    )
+
+
+def state_versions(staged: DataFrame) -> DataFrame:
+    """Each contract's groups and device states over time, which its dimension row overwrites.
+
+    A version holds from ``desde`` until the day before ``hasta``; the current one has no ``hasta``.
+    Of several rows in one slice the smallest values count.
+    """
+    tracked = CONTRACT.overwritten
+    state = F.col("state")
+    return (
+        staged.where(F.isnotnull("numero_contrato"))
+        .groupBy(*CONTRACT_ID, "fecha_carga")
+        .agg(F.min(F.struct(*nulls_last(tracked))).alias("state"))
+        .withColumn("changed", ~state.eqNullSafe(_previous(state)))
+        .where("changed")
+        .select(
+            *CONTRACT_ID,
+            F.row_number().over(contract_days()).alias("version"),
+            *(f"state.{name}" for name in tracked),
+            F.col("fecha_carga").alias("desde"),
+            _next("fecha_carga").alias("hasta"),
         )
-        .select(*CONTRACT_ID, "desde", "hasta", "episodio", "snapshots", "mora_maxima", "salida")
     )
 
 
@@ -124,11 +171,11 @@ def roll_rates(star: Star) -> DataFrame:
     rows = (
         star.in_slices(closings)
         .rows()
-        .join(F.broadcast(closings.withColumn("next_closing", following)), closings.columns)
+        .join(broadcast_if_small(closings.withColumn("next_closing", following)), closings.columns)
         .withColumn("origen", band)
     )
-    reappears = F.lead("fecha_carga").over(contract_days()) == F.col("next_closing")
-    later_band = F.when(reappears, F.lead("origen").over(contract_days())).otherwise("ausente")
+    reappears = _next("fecha_carga") == F.col("next_closing")
+    later_band = F.when(reappears, _next("origen")).otherwise("ausente")
     rolls = (
         rows.withColumn("destino", later_band)
         .where(F.isnotnull("next_closing"))
@@ -179,11 +226,13 @@ def forecast(star: Star, steps: int = 30) -> DataFrame:
         return F.sum(F.when(condition, F.col("contratos")).otherwise(0)).cast("double")
 
     def rate(source: str, sink: str) -> Column:
-        seen = F.try_divide(contracts((origin == source) & (target == sink)), contracts(origin == source))
+        moved = contracts((origin == source) & (target == sink))
+        seen = F.try_divide(moved, contracts(origin == source))
         return F.coalesce(seen, F.lit(float(source == sink)))
 
     def advance(counts: Column, _: Column) -> Column:
-        return F.transform("rates_into", lambda rates: sum(counts[i] * rates[i] for i in range(3)))
+        sources = range(len(CLASSES))
+        return F.transform("rates_into", lambda rates: sum(counts[i] * rates[i] for i in sources))
 
     is_last = F.col("fecha_carga") == F.max("fecha_carga").over(Window.partitionBy("empresa"))
     start = [contracts(F.col("is_last") & (target == name)) for name in CLASSES]
@@ -204,6 +253,31 @@ def _previous(value: Column | str) -> Column:
     return F.lag(value).over(contract_days())
 
 
+def _next(value: Column | str) -> Column:
+    return F.lead(value).over(contract_days())
+
+
+def _spells(star: Star) -> DataFrame:
+    neighbours = star.rows().withColumns(
+        {"before": _previous("clasificacion"), "after": _next("clasificacion")}
+    )
+    opens = ~F.col("before").eqNullSafe(ARREARS)
+    spell = F.count_if(opens).over(contract_days().rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        neighbours.where(in_arrears())
+        .withColumn("episodio", spell.cast("int"))
+        .groupBy(*CONTRACT_ID, "episodio")
+        .agg(
+            F.min("fecha_carga").alias("desde"),
+            F.max("fecha_carga").alias("hasta"),
+            F.count("*").alias("snapshots"),
+            F.max("valor_en_mora").alias("mora_maxima"),
+            F.max(F.when(F.col("after") != ARREARS, F.col("after"))).alias("salida"),
+            F.bool_and(F.isnotnull("before")).alias("seen_opening"),
+        )
+    )
+
+
 def _closings(star: Star) -> DataFrame:
     return star.last_slices(F.trunc("fecha_carga", "month"))
 

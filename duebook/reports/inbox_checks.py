@@ -4,11 +4,14 @@
 as the daily load, so they predict it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.labels import with_labels
-from duebook.model import LABELS, NUMBER_COLUMNS, REPORT_COLUMNS, RULE_INPUTS
+from duebook.functions.parsing import european_number, is_bad_number
+from duebook.model import FILE_IDENTITY, LABELS, NUMBER_COLUMNS, REPORT_COLUMNS, RULE_INPUTS
 from duebook.operators.audit import with_ledger_match
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.numbering import number_rows
@@ -21,6 +24,7 @@ from duebook.operators.records import (
 )
 from duebook.operators.validation import has_bad_sale_date
 from duebook.session import side_by_side
+from duebook.sizing import pin, spread_if_small
 from duebook.sources.deliveries import LOADING_ORDER, fingerprints
 from duebook.sources.scratch import materialize
 
@@ -40,15 +44,15 @@ def unknown_to_ledger(files: DataFrame, records: DataFrame, ledger: DataFrame) -
     hashed = with_ledger_match(hashed, ledger, "known_name", ("empresa", "nombre_archivo"))
     hashed = with_ledger_match(hashed, ledger, "known_content", ("empresa", "hash_archivo"))
     reason = F.when(F.col("known_name"), "changed").when(F.col("known_content"), "renamed")
-    return hashed.where("NOT known").select(
-        "archivo_id", "empresa", "nombre_archivo", "hash_archivo", reason.otherwise("new").alias("motivo")
-    )
+    pending = hashed.where("NOT known")
+    return pending.select("archivo_id", *FILE_IDENTITY, reason.otherwise("new").alias("motivo"))
 
 
 def header_fields(files: DataFrame) -> DataFrame:
     """Every field of every readable header, its canonical name and whether staging has it."""
     pairs = F.posexplode(F.arrays_zip("titles", "names")).alias("index", "field")
-    return with_layout(files).select("archivo_id", pairs).select(
+    fields = with_layout(files).select("archivo_id", pairs)
+    return fields.select(
         "archivo_id",
         (F.col("index") + 1).alias("posicion"),
         F.col("field.titles").alias("original"),
@@ -65,7 +69,8 @@ def layout_changes(files: DataFrame) -> DataFrame:
 
     arrivals = Window.partitionBy("empresa").orderBy(*LOADING_ORDER)
     names, earlier = F.col("names"), F.lag("names").over(arrivals)
-    return with_layout(files).where(names.isNotNull()).select(
+    readable = with_layout(files).where(names.isNotNull())
+    return readable.select(
         "archivo_id",
         "empresa",
         F.lag("archivo_id").over(arrivals).alias("anterior_id"),
@@ -78,29 +83,28 @@ def layout_changes(files: DataFrame) -> DataFrame:
 
 def unified_records(files: DataFrame, records: DataFrame) -> DataFrame:
     """The well-formed records of all usable layouts, as the report's columns in text."""
-    rows = split_records(records, with_layout(files), file_columns=["empresa"])
-    return rows.where("well_formed").select("registro_id", "archivo_id", "empresa", *REPORT_COLUMNS)
+    rows = _split(with_layout(files), records, REPORT_COLUMNS).where("well_formed")
+    return rows.select("registro_id", "archivo_id", "empresa", *REPORT_COLUMNS)
 
 
 def parsed_numbers(files: DataFrame, records: DataFrame) -> DataFrame:
     """Each well-formed record's numeric fields as decimals, and how many were unreadable."""
-    rows = split_records(records, with_layout(files), NUMBER_COLUMNS).where("well_formed")
-    invalid = F.array_size("bad_numbers").alias("invalidos")
-    return with_numbers(rows).select("registro_id", *NUMBER_COLUMNS, invalid)
+    rows = _split(with_layout(files), records, NUMBER_COLUMNS).where("well_formed")
+    return with_numbers(rows).select("registro_id", *NUMBER_COLUMNS, "invalidos")
 
 
 def lenient_labels(files: DataFrame, records: DataFrame) -> DataFrame:
     """Labels of raw records, with unreadable numbers taken as missing and flagged ``dudoso``."""
-    rows = split_records(records, with_layout(files), ("numero_contrato", *RULE_INPUTS))
+    rows = _split(with_layout(files), records, ("numero_contrato", *RULE_INPUTS))
     labelled = with_labels(with_numbers(rows.where("well_formed"), RULE_INPUTS))
-    doubtful = (F.array_size("bad_numbers") > 0).alias("dudoso")
+    doubtful = (F.col("invalidos") > 0).alias("dudoso")
     return labelled.select("registro_id", "archivo_id", "numero_contrato", *LABELS, doubtful)
 
 
 def verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to dated files their records (``registros``) and the check that stops them (``fallo``)."""
-    layouts = with_layout(files)
-    rows = with_numbers(split_records(records, layouts, _CHECKED_COLUMNS))
+    """Add each dated file's records (``registros``) and the check that stops it (``fallo``)."""
+    layouts = pin(with_layout(files))
+    rows = with_numbers(_split(layouts, records, _CHECKED_COLUMNS))
     return with_record_counts(judge_files(layouts, rows).select(*files.columns, "fallo"), records)
 
 
@@ -110,33 +114,41 @@ def record_faults(files: DataFrame, records: DataFrame) -> DataFrame:
     Records are parsed once, into a narrow table of ids, contract numbers and faults. Positions and
     repeated contracts both come from that table.
     """
-
-    def fault(kind: str, name: Column, value: Column) -> Column:
-        return F.struct(name.alias("columna"), F.lit(kind).alias("fallo"), value.alias("valor"))
-
-    def fault_in(kind: str, column: str) -> Column:
-        return fault(kind, F.lit(column), F.col(column))
-
-    rows = with_numbers(split_records(records, with_layout(files), _CHECKED_COLUMNS))
-    own_faults = F.concat(
-        F.transform("bad_numbers", lambda bad: fault("number", bad["columna"], bad["valor"])),
-        F.array(
-            F.when(~F.col("well_formed"), fault_in("record", "texto")),
-            F.when(has_bad_sale_date(), fault_in("sale_date", "fecha_venta")),
-        ),
-    )
+    rows = _split(with_layout(files), records, _CHECKED_COLUMNS).withColumn("faults", _own_faults())
+    checked = materialize(rows.select("archivo_id", "registro_id", "numero_contrato", "faults"))
     contract = F.struct("archivo_id", "numero_contrato").alias("contract")
-    checked = materialize(
-        rows.select("archivo_id", "registro_id", "numero_contrato", F.array_compact(own_faults).alias("faults"))
-    )
     copies = checked.where(F.isnotnull("numero_contrato")).groupBy(contract).count()
     repeated, numbered = side_by_side(
         records.sparkSession,
-        lambda: materialize(copies.where("count > 1")),
+        lambda: Lookup(materialize(copies.where("count > 1")), "contract"),
         lambda: number_rows(checked, "posicion", ["registro_id"], within=["archivo_id"]),
     )
-    marked = attach(numbered.select("*", contract), Lookup(repeated, "contract"), spread_by=("registro_id",))
-    duplicate = F.when(F.isnotnull("count"), fault_in("duplicate", "numero_contrato"))
-    return marked.select("*", F.inline(F.array_compact(F.array_append("faults", duplicate)))).select(
-        "registro_id", "columna", "archivo_id", "posicion", "fallo", "valor"
+    duplicate = F.when(F.isnotnull("count"), _fault("duplicate", "numero_contrato"))
+    return (
+        attach(numbered.select("*", contract), repeated, spread_by=("registro_id",))
+        .select("*", F.inline(F.array_compact(F.array_append("faults", duplicate))))
+        .select("registro_id", "columna", "archivo_id", "posicion", "fallo", "valor")
+    )
+
+
+def _split(layouts: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return split_records(spread_if_small(records, "registro_id"), layouts, columns, ["empresa"])
+
+
+def _own_faults() -> Column:
+    """The faults that a split record has by itself, whatever else its file holds."""
+    bad_numbers = F.filter(
+        F.array(*(_fault("number", name) for name in NUMBER_COLUMNS)),
+        lambda field: is_bad_number(field["valor"], european_number(field["valor"])),
+    )
+    others = F.array(
+        F.when(~F.col("well_formed"), _fault("record", "texto")),
+        F.when(has_bad_sale_date(), _fault("sale_date", "fecha_venta")),
+    )
+    return F.concat(bad_numbers, F.array_compact(others))
+
+
+def _fault(kind: str, column: str) -> Column:
+    return F.struct(
+        F.lit(column).alias("columna"), F.lit(kind).alias("fallo"), F.col(column).alias("valor")
     )

@@ -5,7 +5,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.model import DIMENSIONS, FACT, FOREIGN_KEYS, STAGING, Table
+from duebook.model import (
+    DIMENSIONS,
+    FACT,
+    FILE_IDENTITY,
+    FOREIGN_KEYS,
+    LABELS,
+    LEDGER,
+    RUN_LOG,
+    STAGING,
+    Table,
+)
 from duebook.sources.warehouse import Tables
 
 # The columns that should identify a row. Staging has no key, and is held to the fact's.
@@ -14,6 +24,26 @@ TABLE_KEYS = {
     FACT: (*FACT.slice_by, "numero_contrato"),
     STAGING: (*STAGING.slice_by, "numero_contrato"),
 }
+REQUIRED_COLUMNS = {
+    **{dimension: (dimension.key, dimension.natural_key) for dimension in DIMENSIONS},
+    FACT: (*TABLE_KEYS[FACT], "contrato_key", *LABELS),
+    STAGING: STAGING.slice_by,
+    RUN_LOG: ("run_id", "job_name", "started_at", "status"),
+    LEDGER: ("id", *FILE_IDENTITY, "procesado_at"),
+}
+
+
+def required_check(tables: Tables) -> DataFrame:
+    """Per column of ``REQUIRED_COLUMNS``: its table's rows, and those in which it is null."""
+
+    def measure(table: Table) -> DataFrame:
+        nulls = (F.count_if(F.isnull(name)).alias(name) for name in REQUIRED_COLUMNS[table])
+        size = (F.lit(table.name).alias("tabla"), F.count("*").alias("filas"))
+        counts = tables.read(table).agg(*size, *nulls)
+        return counts.unpivot(["tabla", "filas"], None, "columna", "nulos")
+
+    checks = reduce(DataFrame.unionByName, map(measure, REQUIRED_COLUMNS))
+    return checks.selectExpr("tabla", "columna", "filas", "nulos", "nulos = 0 AS cumple")
 
 
 def key_check(tables: Tables) -> DataFrame:
@@ -90,11 +120,10 @@ def _key_usage(tables: Tables) -> DataFrame:
     parts = [
         fact.select(F.posexplode(F.array(*FOREIGN_KEYS)).alias("dimension", "key"), "fecha_carga"),
         fact.sparkSession.range(0, len(DIMENSIONS), 1, 1).selectExpr("int(id) AS dimension"),
-        *(
-            tables.read(dimension).selectExpr(f"{i} AS dimension", f"{dimension.key} AS key", "1 AS member")
-            for i, dimension in enumerate(DIMENSIONS)
-        ),
     ]
+    for position, dimension in enumerate(DIMENSIONS):
+        member = (f"{position} AS dimension", f"{dimension.key} AS key", "true AS member")
+        parts.append(tables.read(dimension).selectExpr(*member))
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return rows.groupBy("dimension", "key").agg(
         F.count("member").alias("members"),

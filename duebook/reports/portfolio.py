@@ -113,25 +113,52 @@ def arrears_changes(star: Star) -> DataFrame:
 
 
 def subtotals(star: Star) -> DataFrame:
-    """Each day's figures by company and class, by either, and in total, with distinct clients."""
-    # In the order of grouping_id over company and class.
-    levels = {
-        "empresa_clase": ("empresa", "clasificacion"),
-        "empresa": ("empresa",),
-        "clase": ("clasificacion",),
-        "total": (),
-    }
-    sets = [("fecha_carga", *columns) for columns in levels.values()]
-    measures = {
-        "contratos": F.count("*"),
-        "clientes": F.count_distinct("cliente_key"),
-        "total_por_cobrar": total("monto_por_cobrar"),
-        "total_mora": total("valor_en_mora"),
-    }
-    level = F.get(F.lit(list(levels)), F.grouping_id().cast("int"))
+    """Each day's figures by company and class, by either, and in total, with distinct clients.
+
+    Counts and amounts are rolled up from the class summary. Only the clients need a large shuffle,
+    and it carries no amounts.
+    """
+    group = (*SLICE, "clasificacion")
+    levels = [group, SLICE, ("fecha_carga", "clasificacion"), ("fecha_carga",)]
+    sums = (
+        class_summary(star)
+        .groupingSets(levels, *group)
+        .agg(
+            F.sum("contratos").alias("contratos"),
+            total("total_por_cobrar").alias("total_por_cobrar"),
+            total("total_mora").alias("total_mora"),
+        )
+    )
+    by_company, by_class = F.isnotnull("empresa"), F.isnotnull("clasificacion")
+    level = (
+        F.when(by_company & by_class, "empresa_clase")
+        .when(by_company, "empresa")
+        .when(by_class, "clase")
+        .otherwise("total")
+    )
+    measures = ("contratos", "clientes", "total_por_cobrar", "total_mora")
     return (
+        sums.unionByName(_distinct_clients(star), allowMissingColumns=True)
+        .groupBy("fecha_carga", level.alias("nivel"), "empresa", "clasificacion")
+        .agg(*(F.max(name).alias(name) for name in measures))
+        .fillna(0, ["clientes"])
+    )
+
+
+def _distinct_clients(star: Star) -> DataFrame:
+    """Clients per day, company and class; a null company or class stands for all of them."""
+    client_day = ("fecha_carga", "cliente_key")
+    clients = (
         star.rows()
-        .groupingSets(sets, *SLICE, "clasificacion")
-        .agg(level.alias("nivel"), *(measure.alias(name) for name, measure in measures.items()))
-        .select("fecha_carga", "nivel", "empresa", "clasificacion", *measures)
+        .where(F.isnotnull("cliente_key"))
+        .groupingSets([(*client_day, "empresa"), client_day], *client_day, "empresa")
+        .agg(*(F.bool_or(in_class(name)).alias(name) for name in CLASSES))
+    )
+    counts = clients.groupBy(*SLICE).agg(
+        F.count("*").alias("any"), *(F.count_if(name).alias(name) for name in CLASSES)
+    )
+    return (
+        counts.unpivot(list(SLICE), None, "clasificacion", "clientes")
+        .replace("any", None, "clasificacion")
+        .where("clientes > 0")
     )

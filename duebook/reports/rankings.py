@@ -4,6 +4,8 @@ Fact rows are counted by surrogate key first. Names are joined to those counts,
 with a large share of the rows is a single row by the time it meets its dimension.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def _measures() -> list[Column]:
     return [F.count("*").alias("contratos"), *arrears_measures()]
 
 
-def _ranked_by_rows(star: Star, dimension: Dimension, names: tuple[str, ...], how: str) -> DataFrame:
+def _ranked_by_rows(star: Star, dimension: Dimension, names: Sequence[str], how: str) -> DataFrame:
     by_key = star.rows({CONTRACT: ()}).groupBy(dimension.key).count()
     named = by_key.join(star.tables.read(dimension), dimension.key, how)
     counts = named.groupBy(*names).agg(F.sum("count").alias("contratos"))
@@ -55,5 +57,6 @@ def _ranked_by_rows(star: Star, dimension: Dimension, names: tuple[str, ...], ho
 def _most_overdue(parts: DataFrame, group: str, name: str, limit: int) -> DataFrame:
     measures = ("contratos", "en_mora", "total_mora")
     totals = parts.groupBy(group, name).agg(*(F.sum(column).alias(column) for column in measures))
-    top = top_per_group(totals.where("en_mora > 0"), group, [F.desc("total_mora"), F.asc(name)], limit)
+    order = [F.desc("total_mora"), F.asc(name)]
+    top = top_per_group(totals.where("en_mora > 0"), group, order, limit)
     return top.select(group, name, "puesto", *measures)

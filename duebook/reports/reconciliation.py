@@ -1,12 +1,12 @@
 """Following slices from the ledger through staging to the fact."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.labels import with_labels
-from duebook.functions.money import difference, or_zero, total
+from duebook.functions.money import difference, or_zero, percent, total
 from duebook.functions.ordering import nulls_last
-from duebook.model import FACT, RULE_INPUTS, SLICE, STAGING
+from duebook.model import FACT, RULE_INPUTS, SLICE, STAGING, Table
 from duebook.operators.slices import in_slices
 from duebook.operators.star import Star
 from duebook.sizing import pin
@@ -16,12 +16,14 @@ _COMPANY_DAY = ["empresa", "fecha_carga"]
 
 def slice_sizes(staged: DataFrame, star: Star) -> DataFrame:
     """The slices of staging and fact, with their rows and the month in which each is archived."""
-    counts = [
-        rows.groupBy(F.lit(table.name).alias("tabla"), *_COMPANY_DAY).agg(F.count("*").alias("filas"))
-        for table, rows in ((STAGING, staged), (FACT, star.rows()))
-    ]
+
+    def sizes(rows: DataFrame, table: Table) -> DataFrame:
+        slices = rows.groupBy(F.lit(table.name).alias("tabla"), *_COMPANY_DAY)
+        return slices.agg(F.count("*").alias("filas"))
+
     month = F.trunc("fecha_carga", "month")
-    return DataFrame.unionByName(*counts).withColumns(
+    both = sizes(staged, STAGING).unionByName(sizes(star.rows(), FACT))
+    return both.withColumns(
         {"periodo": F.date_format(month, "yyyyMM"), "desde": month, "hasta": F.add_months(month, 1)}
     )
 
@@ -44,12 +46,13 @@ def distribution_gaps(staged: DataFrame, star: Star) -> DataFrame:
 
     expected = pin(side(with_labels(staged), "esperados"))
     published = side(in_slices(star.rows(), expected.select(*SLICE)), "publicados")
+    agrees = F.expr("esperados = publicados AND dif_por_cobrar = 0 AND dif_mora = 0")
     return (
         expected.join(published, group, "full")
         .fillna(0, ["esperados", "publicados"])
         .where("esperados + publicados > 0")
         .select(*group, "esperados", "publicados", gap("por_cobrar"), gap("mora"))
-        .selectExpr("*", "esperados = publicados AND dif_por_cobrar = 0 AND dif_mora = 0 AS coincide")
+        .withColumn("coincide", agrees)
     )
 
 
@@ -76,7 +79,45 @@ def row_count_trail(ledger: DataFrame, staged: DataFrame, star: Star) -> DataFra
         in_staging.join(in_fact, _COMPANY_DAY, "full")
         .fillna(0, counts)
         .join(reported, _COMPANY_DAY, "left")
-        .select(*_COMPANY_DAY, "filas_ledger", *counts, state.alias("estado"), gap.alias("dif_ledger"))
+        .select(*_COMPANY_DAY, "filas_ledger", *counts)
+        .withColumns({"estado": state, "dif_ledger": gap})
+    )
+
+
+def volume_changes(
+    staged: DataFrame, star: Star, lookback: int = 7, tolerance_pct: float = 20.0
+) -> DataFrame:
+    """Each staged slice's contracts and balance against the median of the slices before it.
+
+    A truncated export, or one with decimal points in place of commas, passes every check of the
+    load; it shows here as an ``alerta``. The ``lookback`` slices come from staging, else the fact.
+    """
+
+    def volumes(rows: DataFrame, is_staged: bool) -> DataFrame:
+        return rows.groupBy(*_COMPANY_DAY).agg(
+            F.struct(
+                F.lit(is_staged).alias("is_staged"),
+                F.count("numero_contrato").alias("contratos"),
+                total("monto_por_cobrar", F.isnotnull("numero_contrato")).alias("total_por_cobrar"),
+            ).alias("volume")
+        )
+
+    def change(name: str) -> Column:
+        earlier = Window.partitionBy("empresa").orderBy("fecha_carga").rowsBetween(-lookback, -1)
+        usual = F.percentile(F.col(name).cast("double"), 0.5).over(earlier)
+        return percent(F.col(name) - usual, usual)
+
+    changes = {"pct_contratos": change("contratos"), "pct_por_cobrar": change("total_por_cobrar")}
+    return (
+        volumes(staged, is_staged=True)
+        .unionByName(volumes(star.rows(), is_staged=False))
+        .groupBy(*_COMPANY_DAY)
+        .agg(F.max("volume").alias("volume"))
+        .select(*_COMPANY_DAY, "volume.*")
+        .withColumns(changes)
+        .withColumn("alerta", F.greatest(F.lit(0.0), *map(F.abs, changes)) > tolerance_pct)
+        .where("is_staged")
+        .drop("is_staged")
     )
 
 
@@ -84,7 +125,8 @@ def resent_changes(staged: DataFrame, star: Star) -> DataFrame:
     """The contracts that staged slices would add to, remove from or change in stored ones."""
     key = [*SLICE, "numero_contrato"]
     stored = star.rows()
-    resent = pin(staged.select(*SLICE).distinct().join(stored.select(*SLICE).distinct(), list(SLICE)))
+    staged_slices, stored_slices = (rows.select(*SLICE).distinct() for rows in (staged, stored))
+    resent = pin(staged_slices.join(stored_slices, list(SLICE)))
     before = in_slices(stored, resent).select(*key, F.struct(*RULE_INPUTS).alias("antes"))
     after = (
         in_slices(staged, resent)

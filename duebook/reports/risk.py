@@ -11,12 +11,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.labels import PREVENTIVE, in_arrears, in_class, is_active
+from duebook.functions.labels import in_arrears, is_active
 from duebook.model import CLIENT, CONTRACT
 from duebook.operators.logistic import fit_log_odds, probability, scaled
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.star import ROW_IDENTITY, Star
-from duebook.reports.history import CONTRACT_ID, contract_days
+from duebook.reports.history import CONTRACT_ID
 from duebook.sources.scratch import materialize
 
 # The score scale: 600 points at odds of ten to one against arrears, 50 more for twice the odds.
@@ -37,14 +37,9 @@ def arrears_risk(star: Star, horizon_days: int = 7, backtest: bool = True) -> Da
     today = last_day - horizon if backtest else last_day
 
     features = _contract_features(horizon_days)
-    later = contract_days().orderBy(F.unix_date("fecha_carga")).rangeBetween(horizon.days, horizon.days)
-    preventive = (
-        _with_payment_record(star.rows())
-        .withColumn("en_mora", F.bool_or(in_arrears()).over(later))
-        .where(in_class(PREVENTIVE) & (F.col("fecha_carga") <= today))
-    )
     cases = materialize(
-        attach(preventive, _fixed_contract_facts(star), spread_by=ROW_IDENTITY)
+        _contract_records(star, horizon_days)
+        .where(F.col("active") & ~F.col("behind") & (F.col("fecha_carga") <= today))
         .withColumns(features)
         .select(*CONTRACT_ID, "fecha_carga", "en_mora", *features)
     )
@@ -76,27 +71,40 @@ def client_scores(star: Star, horizon_days: int = 14) -> DataFrame:
     features = _client_features()
     examples = _client_records(star, cut).where("activos > 0").join(outcomes, CLIENT.key)
     examples = materialize(examples.withColumns(features).select("fell_behind", *features))
-    log_odds = F.when(F.isnotnull("contratos"), fit_log_odds(examples, list(features), "fell_behind"))
-
-    points = BASE_SCORE + POINTS_TO_DOUBLE * (-log_odds - math.log(BASE_ODDS)) / math.log(2)
-    lowest, highest = SCORE_RANGE
-    score = F.when(points < lowest, lowest).when(points > highest, highest).otherwise(F.round(points))
-    band = F.when(F.isnull("puntaje"), "sin_historial")
-    for name, least in SCORE_BANDS.items():
-        band = band.when(F.col("puntaje") >= least, name)
+    fitted = fit_log_odds(examples, list(features), "fell_behind")
 
+    log_odds = F.col("log_odds")
+    rating = {
+        "puntaje": _score(log_odds),
+        "banda": _band(_score(log_odds)),
+        "probabilidad": probability(log_odds),
+    }
     counts = ["empresas", "contratos", "activos", "en_mora", "snapshots", "snapshots_mora"]
     return (
         star.tables.read(CLIENT)
         .join(_client_records(star, last_day), CLIENT.key, "left")
         .withColumns(features)
-        .withColumns({"puntaje": score.cast("int"), "probabilidad": probability(log_odds)})
-        .withColumn("banda", band.otherwise("E"))
-        .select(CLIENT.key, "cedula", "puntaje", "banda", "probabilidad", *counts, "max_dias_impago")
+        .withColumn("log_odds", F.when(F.isnotnull("contratos"), fitted))
+        .withColumns(rating)
+        .select(CLIENT.key, "cedula", *rating, *counts, "max_dias_impago")
         .fillna(0, counts)
     )
 
 
+def _score(log_odds: Column) -> Column:
+    points = BASE_SCORE + POINTS_TO_DOUBLE * (-log_odds - math.log(BASE_ODDS)) / math.log(2)
+    lowest, highest = SCORE_RANGE
+    on_scale = F.when(points < lowest, lowest).when(points > highest, highest).otherwise(points)
+    return F.round(on_scale).cast("int")
+
+
+def _band(score: Column) -> Column:
+    band = F.when(score.isNull(), "sin_historial")
+    for name, least in SCORE_BANDS.items():
+        band = band.when(score >= least, name)
+    return band.otherwise("E")
+
+
 def _fixed_contract_facts(star: Star) -> Lookup:
     fixed = [name for name in CONTRACT.attributes if name not in CONTRACT.overwritten]
     return Lookup(star.tables.read(CONTRACT).select(CONTRACT.key, *fixed), CONTRACT.key)
@@ -106,19 +114,35 @@ def _down_payment_share() -> Column:
     return F.try_divide(F.col("entrada").cast("double"), F.col("costo").cast("double"))
 
 
-def _with_payment_record(rows: DataFrame) -> DataFrame:
-    """Add each contract's record up to and including the row's own day."""
-    days = contract_days()
+def _contract_records(star: Star, horizon_days: int) -> DataFrame:
+    """Each snapshot with its contract's record up to that day, and ``en_mora`` a horizon later."""
+    snapshots = attach(star.rows(), _fixed_contract_facts(star), spread_by=ROW_IDENTITY).select(
+        *CONTRACT_ID,
+        F.unix_date("fecha_carga").alias("day"),
+        is_active().alias("active"),
+        in_arrears().alias("behind"),
+        F.col("monto_por_cobrar").cast("double").alias("balance"),
+        F.col("dias_impago").cast("double").alias("dias_impago"),
+        _down_payment_share().alias("down_share"),
+        F.datediff("fecha_carga", "fecha_venta").alias("days_since_sale"),
+    )
+    days = Window.partitionBy(*CONTRACT_ID).orderBy("day")
     so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    was_clear = ~F.lag(in_arrears(), default=False).over(days)
-    paid = F.col("monto_por_cobrar") < F.lag("monto_por_cobrar").over(days)
+    behind = F.col("behind")
+    outcome = F.bool_or(behind).over(days.rangeBetween(horizon_days, horizon_days))
+    was_clear = ~F.lag(behind, default=False).over(days)
+    paid = F.col("balance") < F.lag("balance").over(days)
     events = {
-        "days_active": is_active(),
-        "days_behind": in_arrears(),
-        "payments_missed": was_clear & in_arrears(),
-        "payments_on_time": was_clear & ~in_arrears() & paid,
+        "days_active": F.col("active"),
+        "days_behind": behind,
+        "payments_missed": was_clear & behind,
+        "payments_on_time": was_clear & ~behind & paid,
     }
-    return rows.withColumns(events).withColumns({n: F.count_if(n).over(so_far) for n in events})
+    return (
+        snapshots.withColumns({"en_mora": outcome, **events})
+        .withColumns({name: F.count_if(name).over(so_far) for name in events})
+        .withColumn("fecha_carga", F.date_from_unix_date("day"))
+    )
 
 
 def _contract_features(horizon_days: int) -> dict[str, Column]:
@@ -131,8 +155,8 @@ def _contract_features(horizon_days: int) -> dict[str, Column]:
         # Short records are drawn towards a typical one.
         "share_behind": (F.col("days_behind") + 1) / (F.col("days_active") + 5),
         "share_missed": (missed + 0.5) / (missed + F.col("payments_on_time") + 1.5),
-        "down_payment": scaled(_down_payment_share(), 0, 0.5, missing=0.4),
-        "age": scaled(F.datediff("fecha_carga", "fecha_venta"), 0, 730, missing=0.2),
+        "down_payment": scaled(F.col("down_share"), 0, 0.5, missing=0.4),
+        "age": scaled(F.col("days_since_sale"), 0, 730, missing=0.2),
     }
 
 

@@ -1,6 +1,6 @@
 """What staging holds, and what loading it would lose or trip over."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +21,9 @@ from duebook.model import (
     Dimension,
 )
 from duebook.operators.dimensions import deciding_row, member_rows
+from duebook.operators.groups import possible_repeats
 from duebook.operators.numbering import highest_key, number_rows
-from duebook.sizing import fits_broadcast
-from duebook.sources.scratch import materialize
+from duebook.session import side_by_side
 from duebook.sources.warehouse import Tables
 
 _GROWING_DIMENSIONS = (CLIENT, DEVICE, CONTRACT)
@@ -32,25 +32,19 @@ _GROWING_DIMENSIONS = (CLIENT, DEVICE, CONTRACT)
 def sale_dates(staged: DataFrame) -> DataFrame:
     """Each distinct sale date text: its date, whether it is ok, blank or invalid, and its rows."""
     text = F.col("fecha_venta")
-    state = F.when(is_bad_sale_date(text), "invalid").when(sale_date(text).isNull(), "blank")
+    day = sale_date(text)
+    state = F.when(is_bad_sale_date(text), "invalid").when(day.isNull(), "blank").otherwise("ok")
     return (
         staged.groupBy(text)
         .agg(F.count("*").alias("filas"))
-        .select(text, sale_date(text).alias("fecha"), state.otherwise("ok").alias("estado"), "filas")
+        .select(text, day.alias("fecha"), state.alias("estado"), "filas")
     )
 
 
 def repeated_contracts(staged: DataFrame) -> DataFrame:
-    """Contracts that a slice holds more than once, with their rows and distinct versions.
-
-    Repeats are normally rare, so they are found on the key columns alone and only their rows are
-    compared in full. If there are too many to broadcast, all rows are.
-    """
+    """Contracts that a slice holds more than once, with their rows and distinct versions."""
     key = [*SLICE, "numero_contrato"]
-    rows = staged.where(F.isnotnull("numero_contrato"))
-    repeated = materialize(rows.groupBy(*key).count().where("count > 1").select(*key))
-    if fits_broadcast(repeated):
-        rows = rows.join(F.broadcast(repeated), key, "left_semi")
+    rows = possible_repeats(staged.where(F.isnotnull("numero_contrato")), key)
     versions = rows.groupBy(*STAGING.columns).count()
     return (
         versions.groupBy(*key)
@@ -60,21 +54,26 @@ def repeated_contracts(staged: DataFrame) -> DataFrame:
 
 
 def conflicting_details(staged: DataFrame) -> DataFrame:
-    """Clients, devices and contracts that one day reports with different details."""
+    """Clients, devices and contracts that one day reports with different details.
+
+    The few companies are gathered in a set. A second distinct count would make Spark shuffle every
+    row three times.
+    """
 
     def conflicts(dimension: Dimension) -> DataFrame:
-        versions = staged.where(F.isnotnull(dimension.natural_key)).groupBy(
-            "fecha_carga",
-            F.lit(dimension.natural_key).alias("columna"),
-            F.col(dimension.natural_key).alias("valor"),
+        key = dimension.natural_key
+        rows = possible_repeats(staged.where(F.isnotnull(key)), ["fecha_carga", key])
+        versions = rows.groupBy(
+            "fecha_carga", F.lit(key).alias("columna"), F.col(key).alias("valor")
         )
         return versions.agg(
             F.count_distinct(F.struct(*dimension.attributes)).alias("versiones"),
             F.count("*").alias("filas"),
-            F.count_distinct("empresa").alias("empresas"),
+            F.array_size(F.collect_set("empresa")).cast("bigint").alias("empresas"),
         ).where("versiones > 1")
 
-    return reduce(DataFrame.unionByName, map(conflicts, _GROWING_DIMENSIONS))
+    searches = (partial(conflicts, dimension) for dimension in _GROWING_DIMENSIONS)
+    return reduce(DataFrame.unionByName, side_by_side(staged.sparkSession, *searches))
 
 
 def contacts_at_risk(staged: DataFrame, clients: DataFrame) -> DataFrame:

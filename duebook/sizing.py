@@ -1,4 +1,4 @@
-"""The size checks that stand before every broadcast and every locally held result."""
+"""Choices that depend on the size of the data: what to broadcast, spread out or hold locally."""
 
 from collections.abc import Sequence
 
@@ -12,6 +12,8 @@ from duebook.sources.scratch import materialize
 BROADCAST_BYTES_SETTING = "spark.duebook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 MAX_PINNED_ROWS = 200_000
+_FILE_BYTES = 128 << 20
+_SPREAD_BYTES = range(1 << 20, _FILE_BYTES)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -30,6 +32,22 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out over all cores if they are few enough to lie in one Parquet row group.
+
+    A single task would read them, which matters before costly work per row. Larger tables are
+    split by their scan, and are left as they are.
+    """
+    if estimated_bytes(rows) not in _SPREAD_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """Rows in as few partitions as their size calls for, so that a log is written as few files."""
+    return rows.coalesce(1 + estimated_bytes(rows) // _FILE_BYTES)
+
+
 def pin(rows: DataFrame) -> DataFrame:
     """Compute bookkeeping rows, one per file or slice, once and keep them for repeated use.
 

@@ -8,6 +8,7 @@ This module imports nothing from the package and is sent to the executors by val
 """
 
 import hashlib
+import os
 import sys
 from collections.abc import Iterable, Iterator
 
@@ -28,8 +29,10 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a Hadoop-style URI, whose path part is not percent-encoded."""
-    scheme, _, rest = uri.partition(":")
+    """The file system and path of a local path or a Hadoop-style URI, which is not escaped."""
+    scheme, colon, rest = uri.partition(":")
+    if not colon or "/" in scheme:
+        return fs.LocalFileSystem(), os.path.abspath(uri)
     authority, _, path = rest[2:].partition("/") if rest.startswith("//") else ("", "", rest[1:])
     files, root = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
     return files, f"{root.rstrip('/')}/{path}"
@@ -41,11 +44,13 @@ def stamp_of(info: fs.FileInfo) -> str:
 
 
 def current_stamp(uri: str) -> str:
+    """The stamp of whatever lies at ``uri`` now."""
     files, path = locate(uri)
     return stamp_of(files.get_file_info(path))
 
 
 def read_blocks(uri: str) -> Iterator[bytes]:
+    """A file's bytes, ``BLOCK_BYTES`` at a time."""
     files, path = locate(uri)
     with files.open_input_stream(path, compression=None) as stream:
         while block := stream.read(BLOCK_BYTES):

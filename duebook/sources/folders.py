@@ -18,9 +18,11 @@ class Folder:
         self.uri: str = self._path.toString()
 
     def exists(self) -> bool:
+        """Whether the folder is there."""
         return self._files.exists(self._path)
 
     def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
         return self._files.exists(self._path_of(self._path, name))
 
     def names(self) -> list[str]:
@@ -50,12 +52,16 @@ class Folder:
             if self._files.exists(target) or not self._files.rename(draft, target):
                 raise FileExistsError(target.toString())
 
-    def move_entry(self, name: str, folder: "Folder") -> None:
-        """Move an entry into another folder of the same file system."""
-        self._files.mkdirs(folder._path)
-        source, target = (self._path_of(parent, name) for parent in (self._path, folder._path))
-        if not self._files.rename(source, target):
-            raise OSError(f"cannot move {name} from {self.uri} to {folder.uri}")
+    def make(self) -> None:
+        """Create the folder, unless it exists."""
+        self._files.mkdirs(self._path)
+
+    def move_to(self, uri: str) -> None:
+        """Move the folder to a free path of the same file system."""
+        target = self._path_of(uri)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"cannot move {self.uri} to {uri}")
 
     def new_entry(self, label: str) -> str:
         """A path inside the folder that nothing has used before."""

@@ -9,7 +9,7 @@ processed folder can serve as an inbox when everything has to be loaded again.
 import re
 import sys
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from fnmatch import fnmatchcase
 from itertools import count
@@ -50,6 +50,7 @@ class InboxFile(NamedTuple):
     nombre_archivo: str
     copy: int
     uri: str
+    bytes_file: int
     stamp: str
     delimitador: str
     encoding: str
@@ -57,14 +58,14 @@ class InboxFile(NamedTuple):
 
 INBOX_FILE_DDL = (
     "fecha_recibido date, empresa string, nombre_archivo string, copy bigint, uri string, "
-    "stamp string, delimitador string, encoding string"
+    "bytes_file bigint, stamp string, delimitador string, encoding string"
 )
 
 
 def list_files(inboxes: Iterable[Inbox], today: date | None = None) -> list[InboxFile]:
     """The files whose names match their inbox's pattern, by day received, company and name.
 
-    Inbox folders must be full URIs. One that does not exist counts as empty.
+    An inbox folder that does not exist counts as empty.
     """
     today = today or date.today()
     return sorted(file for inbox in inboxes for file in _files_of(inbox, inbox.folder, today, 1))
@@ -81,6 +82,7 @@ def company_folder(root: str, company: str) -> str:
 
 
 def day_folder(parent: str, received: date, copy: int) -> str:
+    """The subfolder for a day's files, or for its further ``copy`` of one name."""
     return f"{parent}/{received}" + (f".{copy}" if copy > 1 else "")
 
 
@@ -111,13 +113,18 @@ def put_away(file: InboxFile, processed: str) -> None:
             continue
 
 
+def processed_inboxes(inboxes: Iterable[Inbox], processed: str) -> list[Inbox]:
+    """The inboxes, each pointed at the files that were put away from it."""
+    return [replace(inbox, folder=company_folder(processed, inbox.company)) for inbox in inboxes]
+
+
 def _files_of(inbox: Inbox, folder: str, received: date, copy: int) -> Iterator[InboxFile]:
     files, path = locate(folder)
     for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
         name = entry.base_name
         uri = f"{folder}/{name}"
         if entry.is_file and fnmatchcase(name, inbox.pattern):
-            place = (received, inbox.company, name, copy)
-            yield InboxFile(*place, uri, stamp_of(entry), inbox.delimiter, inbox.encoding)
+            place = (received, inbox.company, name, copy, uri)
+            yield InboxFile(*place, entry.size, stamp_of(entry), inbox.delimiter, inbox.encoding)
         elif not entry.is_file and folder == inbox.folder and (day := _DAY_FOLDER.fullmatch(name)):
             yield from _files_of(inbox, uri, date.fromisoformat(day[1]), int(day[2] or 1))

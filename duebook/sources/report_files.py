@@ -10,7 +10,8 @@ from duebook.sizing import local_frame
 from duebook.sources import bytes_io
 from duebook.sources.inbox import INBOX_FILE_DDL, InboxFile
 
-PIECE_BYTES = 4 << 20
+# Pieces are as large as still gives each core several of them.
+_MIN_PIECE_BYTES, _MAX_PIECE_BYTES, _PIECES_PER_CORE = 1 << 20, 32 << 20, 8
 _MAX_TASK_BYTES = 128 << 20
 
 _LISTED_DDL = f"{INBOX_FILE_DDL}, orden bigint, archivo_id bigint"
@@ -26,13 +27,17 @@ _FOUND = pa.schema(
 
 
 def inspect_files(
-    spark: SparkSession, files: Sequence[InboxFile], piece_bytes: int = PIECE_BYTES
+    spark: SparkSession, files: Sequence[InboxFile], piece_bytes: int | None = None
 ) -> DataFrame:
-    """Stream each file once, for its hash, size, header and the ``cuts`` between its pieces.
+    """Stream each file once, for its hash, its header and the ``cuts`` between its pieces.
 
     Files are numbered as given, in ``orden`` and ``archivo_id``. The header's line end sets that
     of the file. A file that cannot be opened or decoded has no header.
     """
+    if piece_bytes is None:
+        pieces = spark.sparkContext.defaultParallelism * _PIECES_PER_CORE
+        even_share = sum(file.bytes_file for file in files) // pieces
+        piece_bytes = min(max(even_share, _MIN_PIECE_BYTES), _MAX_PIECE_BYTES)
 
     def inspect(file: dict) -> dict:
         uri = file["uri"]
@@ -54,8 +59,7 @@ def inspect_files(
 
     numbered = [(*file, number, number) for number, file in enumerate(files, start=1)]
     listed = local_frame(spark, numbered, _LISTED_DDL)
-    inspected = listed.mapInArrow(inspect_all, f"{_LISTED_DDL}, {_FOUND_DDL}")
-    return inspected.withColumn("bytes_file", F.element_at("cuts", -1))
+    return listed.mapInArrow(inspect_all, f"{_LISTED_DDL}, {_FOUND_DDL}")
 
 
 def read_records(inspected: DataFrame) -> DataFrame:
@@ -67,16 +71,16 @@ def read_records(inspected: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            start, end, data = piece["start"], piece["end"], None
+            uri, start, end, data = piece["uri"], piece["start"], piece["end"], None
             if end - start <= bytes_io.MAX_RECORD_BYTES:
-                data = bytes_io.read_utf8(piece["uri"], piece["stamp"], piece["encoding"], start, end)
+                data = bytes_io.read_utf8(uri, piece["stamp"], piece["encoding"], start, end)
             texts = bytes_io.to_records(data, piece["crlf"]) if data else pa.nulls(1, pa.string())
             file_ids = pa.repeat(piece["archivo_id"], len(texts))
             yield pa.record_batch({"archivo_id": file_ids, "texto": texts})
 
     bounds = F.expr("transform(cuts, (cut, i) -> struct(get(cuts, i - 1) AS start, cut AS end))")
     pieces = inspected.select("archivo_id", "uri", "stamp", "encoding", "crlf", F.inline(bounds))
-    total_bytes = sum(file.bytes_file or 0 for file in inspected.select("bytes_file").collect())
+    total_bytes = sum(file.bytes_file for file in inspected.select("bytes_file").collect())
     cores = inspected.sparkSession.sparkContext.defaultParallelism
     return (
         pieces.where(F.isnotnull("start"))

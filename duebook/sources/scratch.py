@@ -24,13 +24,12 @@ def scratch(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into Parquet, by default in the shared folder, and read them back.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder, and read them back.
 
     This cuts the lineage, fixes generated keys, and gives later steps the true size of the rows
     and the means to read single columns of them.
     """
-    spark = rows.sparkSession
-    path = path or scratch(spark).new_entry("rows")
+    path = scratch(rows.sparkSession).new_entry("rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

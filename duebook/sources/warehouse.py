@@ -102,7 +102,7 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """A table's committed rows; none if it was never written."""
         writes = [write for write in self._writes if write.table == table.name]
-        parts = [self._read_writes(table, writes)] if writes else []
+        parts = [self._read_current(table, writes)] if writes else []
         if self._inherits(table):
             inherited = self._origin_tables.read(table)
             replaced = {name for write in writes for name in write.slices}
@@ -115,12 +115,31 @@ class Warehouse:
         ``slices`` hold values of the table's ``slice_by`` columns and must cover all rows; a slice
         without rows is emptied. Rows are written by the tasks that hold them, without a shuffle.
         """
-        names = None if slices is None else sorted({"/".join(map(str, key)) for key in slices})
-        write = Write(table.name, f"v{self.version}-{uuid.uuid4().hex[:12]}", names)
+        write = self._new_write(table, slices)
         rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in table.types.items()))
         rows.write.partitionBy(*table.partition_by).parquet(self._folder_of(write))
         return write
 
+    def adopt(self, table: Table, folder: Folder, slices: Iterable[tuple]) -> Write:
+        """Like ``write``, for rows that already lie in ``folder`` in the table's layout.
+
+        The folder is moved, not copied. One that does not exist stands for no rows.
+        """
+        write = self._new_write(table, slices)
+        folder.make()
+        folder.move_to(self._folder_of(write))
+        return write
+
+    def read_writes(self, table: Table, writes: Sequence[Write]) -> DataFrame:
+        """All rows of some writes with their ``write_id``, whether committed, replaced or not."""
+        rows = (
+            self.spark.read.schema(f"{table.ddl}, {_WRITE_ID} string")
+            .option("basePath", f"{self.root}/{table.name}")
+            .parquet(*map(self._folder_of, writes))
+        )
+        # A folder's name cannot tell empty text from null, and partition columns are never null.
+        return rows.fillna("", list(table.partition_by)) if table.partition_by else rows
+
     def write_without(self, table: Table, slices: Iterable[tuple]) -> Write:
         """Write the table as it is without the given slices, so that their files can be let go.
 
@@ -132,8 +151,8 @@ class Warehouse:
             return emptied
         return self.write(table, self.preview(emptied).read(table))
 
-    def preview(self, *writes: Write) -> Tables:
-        """The tables as they would be after committing ``writes``."""
+    def preview(self, *writes: Write) -> "Warehouse":
+        """The warehouse as it would be after committing ``writes``, to build on them."""
         ahead = copy.copy(self)
         ahead._writes = _still_read([*self._writes, *writes])
         return ahead
@@ -180,12 +199,12 @@ class Warehouse:
         replaced = any(w.table == table.name and w.slices is None for w in self._writes)
         return not replaced and self._origin is not None and self._origin_tables.holds(table)
 
-    def _read_writes(self, table: Table, writes: Sequence[Write]) -> DataFrame:
-        rows = (
-            self.spark.read.schema(f"{table.ddl}, {_WRITE_ID} string")
-            .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*map(self._folder_of, writes))
-        )
+    def _new_write(self, table: Table, slices: Iterable[tuple] | None) -> Write:
+        names = None if slices is None else sorted({"/".join(map(str, key)) for key in slices})
+        return Write(table.name, f"v{self.version}-{uuid.uuid4().hex[:12]}", names)
+
+    def _read_current(self, table: Table, writes: Sequence[Write]) -> DataFrame:
+        rows = self.read_writes(table, writes)
         stale = [f"{write.write_id}/{name}" for write, names in _stale(writes) for name in names]
         if stale:
             rows = rows.where(~F.concat_ws("/", _WRITE_ID, *table.slice_by).isin(stale))

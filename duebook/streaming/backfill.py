@@ -14,29 +14,33 @@ from duebook.sources.folders import Folder
 from duebook.sources.inbox import list_files, move_file
 from duebook.sources.scratch import scratch
 from duebook.sources.warehouse import Warehouse
-from duebook.streaming.loads import load_arrivals
+from duebook.streaming.loads import drain, load_arrivals
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
 
-def backfill(rows: DataFrame, job: StreamingJob, warehouse: Warehouse, batches: int = 3) -> Warehouse:
-    """Feed all ``rows`` to ``job`` in batches that each mix all days; returns the changed warehouse.
+def backfill(
+    rows: DataFrame, job: StreamingJob, warehouse: Warehouse, batches: int = 3
+) -> Warehouse:
+    """Feed all ``rows`` to ``job`` in batches that each mix all days; returns the new warehouse.
 
     The stream stops after every batch and resumes from its checkpoint, as it does when a scheduler
     starts it. Without any rows the job gets one empty batch, so that it still writes its table.
     """
     spark = rows.sparkSession
     with scratch(spark).temporary_entry("backfill") as root:
-        waiting, landing = Folder(spark, f"{root}/waiting"), Folder(spark, f"{root}/landing")
+        waiting, landing = f"{root}/waiting", f"{root}/landing"
         batch = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
-        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting.uri)
-        if not (names := [name for name in waiting.names() if name.startswith("batch=")]):
+        rows.withColumn("batch", batch).write.partitionBy("batch").parquet(waiting)
+        names = [name for name in Folder(spark, waiting).names() if name.startswith("batch=")]
+        if not names:
             names = ["batch=0"]
-            rows.write.parquet(f"{waiting.uri}/{names[0]}")
+            rows.write.parquet(f"{waiting}/batch=0")
+        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
         for name in names:
-            waiting.move_entry(name, landing)
-            stream = spark.readStream.schema(rows.schema).parquet(landing.uri, recursiveFileLookup=True)
-            job(stream, warehouse).trigger(availableNow=True).start().awaitTermination()
+            Folder(spark, f"{waiting}/{name}").move_to(f"{landing}/{name}")
+            writer = job(reader.parquet(landing), warehouse)
+            writer.trigger(availableNow=True).start().awaitTermination()
     return Warehouse(spark, warehouse.root)
 
 
@@ -46,26 +50,18 @@ def backfill_files(deliveries: Delivered, warehouse: Warehouse, batches: int = 3
     The stream is stopped after its first batch. The other files arrive while it is down, and it
     resumes from its checkpoint.
     """
-    root = deliveries.root
-    files = list_files(deliveries.inboxes)
+    root, inboxes = deliveries.root, deliveries.inboxes
+    files = list_files(inboxes)
     if not files:
         return load_delivered(warehouse, deliveries)
     batch_size = math.ceil(len(files) / batches)
     held_back = {file.uri: f"{root}/held/{index}" for index, file in enumerate(files[batch_size:])}
     reports: list[DataFrame] = []
-
-    def drain() -> None:
-        query = writer.start()
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-
-    writer = load_arrivals(warehouse, deliveries.inboxes, f"{root}/processed", batch_size, reports.append)
+    writer = load_arrivals(warehouse, inboxes, f"{root}/processed", batch_size, reports.append)
     for uri, aside in held_back.items():
         move_file(uri, aside)
-    drain()
+    drain(writer)
     for uri, aside in held_back.items():
         move_file(aside, uri)
-    drain()
+    drain(writer)
     return reduce(DataFrame.unionByName, reports).join(deliveries.files, "uri")

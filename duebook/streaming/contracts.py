@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.labels import in_arrears, with_labels
-from duebook.model import LABELS, NUMBER, RULE_INPUTS, Table, typed
+from duebook.model import COMPANY, FACT, LABELS, NUMBER, RULE_INPUTS, Table, typed
 from duebook.reports.history import CONTRACT_ID
+from duebook.sizing import broadcast_if_small
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.sinks import maintain
 
-INPUT_COLUMNS = (*CONTRACT_ID, "fecha_carga", *RULE_INPUTS)
+INPUT_COLUMNS = (*FACT.slice_by, "numero_contrato", *RULE_INPUTS)
 CONTRACT_STATE = Table(
     "estado_contrato",
     {
@@ -25,15 +26,17 @@ CONTRACT_STATE = Table(
 
 
 def track_contracts(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep ``CONTRACT_STATE`` current from a stream with one row per contract and day.
+    """Keep ``CONTRACT_STATE`` current from a stream of fact rows, one per contract and day.
 
     The state is a fixed-size aggregate per contract in Spark's state store. All of its parts are
-    independent of order, so late days need no special care.
+    independent of order, so late days need no special care. Companies are named as the warehouse
+    knows them when the stream starts, and the rows of others are left out.
     """
     day = F.col("fecha_carga")
     day_in_arrears = F.when(in_arrears(), day)
     states = (
         with_labels(snapshots)
+        .join(broadcast_if_small(warehouse.read(COMPANY)), COMPANY.key)
         .groupBy(*CONTRACT_ID)
         .agg(
             F.max(day).alias("ultima_fecha"),

@@ -35,3 +35,12 @@ def load_arrivals(
 
     writer = arrivals(warehouse.spark, inboxes, files_per_batch).writeStream.foreachBatch(load)
     return writer.option("checkpointLocation", checkpoint_of(warehouse, STREAM))
+
+
+def drain(writer: DataStreamWriter) -> None:
+    """Run a stream until nothing more is waiting for it, then stop it."""
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -25,4 +25,5 @@ def summarise(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         .groupBy(*SLICE, "clasificacion")
         .agg(*summary_measures(), F.count_if(is_ahead()).alias("adelantados"))
     )
-    return maintain(totals, warehouse, RUNNING_SUMMARY, lambda _, whole: whole).outputMode("complete")
+    writer = maintain(totals, warehouse, RUNNING_SUMMARY, merge=lambda _, whole: whole)
+    return writer.outputMode("complete")

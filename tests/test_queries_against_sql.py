@@ -7,6 +7,8 @@ import pytest
 from duebook.queries import (
     clients,
     clients_sql,
+    collecting,
+    collecting_sql,
     dashboards,
     dashboards_sql,
     dimensions,
@@ -28,6 +30,7 @@ from tests.support import assert_same, run_sql
 
 MODULES = {
     clients: clients_sql,
+    collecting: collecting_sql,
     dashboards: dashboards_sql,
     dimensions: dimensions_sql,
     history: history_sql,
