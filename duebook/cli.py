@@ -132,12 +132,12 @@ def _show_files(report: DataFrame) -> int:
     return int(any(file.resultado == FAILED for file in files))
 
 
-def _show_slices(verdicts: DataFrame) -> int:
-    slices = sorted(verdicts.select(*SLICE, "registros", "fallo").collect())
+def _show_slices(findings: DataFrame) -> int:
+    slices = sorted(findings.select(*SLICE, "registros", "fallo").collect())
     for day, company, rows, fault in slices:
         outcome = f"refused ({fault})" if fault else "loaded"
         print(f"{company}\t{day}\t{rows} rows\t{outcome}")
-    return int(any(verdict.fallo for verdict in slices))
+    return int(any(finding.fallo for finding in slices))
 
 
 def _settings(path: str) -> Settings:

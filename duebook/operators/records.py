@@ -15,7 +15,7 @@ from duebook.functions.headers import base_names, with_repeats_numbered
 from duebook.functions.parsing import european_number, is_bad_number
 from duebook.model import NUMBER_COLUMNS, REPORT_COLUMNS
 from duebook.operators.lookup import Lookup, attach
-from duebook.operators.validation import first_fault, judge_rows
+from duebook.operators.validation import first_fault, validate_rows
 
 
 def known_names() -> Column:
@@ -87,17 +87,17 @@ def with_numbers(rows: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> Da
     )
 
 
-def judge_files(layouts: DataFrame, rows: DataFrame) -> DataFrame:
+def validate_files(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     """Add to each dated file its number of records and ``fallo``, the first check that it fails.
 
     ``rows`` are its records after ``split_records`` and ``with_numbers``, so ``registros`` is 0
     for a file without a usable layout.
     """
-    verdicts = judge_rows(
+    findings = validate_rows(
         rows, ["archivo_id"], record=~F.col("well_formed"), number=F.col("invalidos") > 0
     )
     unreadable = first_fault(date=F.isnull("fecha_carga"), header=~F.col("usable"))
-    return layouts.join(verdicts, "archivo_id", "left").withColumns(
+    return layouts.join(findings, "archivo_id", "left").withColumns(
         {"registros": F.coalesce("registros", F.lit(0)), "fallo": F.coalesce(unreadable, "fallo")}
     )
 

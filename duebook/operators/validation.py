@@ -32,7 +32,7 @@ def first_fault(**conditions: Column) -> Column:
     return F.coalesce(*(F.when(conditions[name], name) for name in FAULTS if name in conditions))
 
 
-def judge_rows(rows: DataFrame, by: Sequence[str], **row_faults: Column) -> DataFrame:
+def validate_rows(rows: DataFrame, by: Sequence[str], **row_faults: Column) -> DataFrame:
     """Per file or slice: its rows (``registros``) and first fault (``fallo``).
 
     The star's own checks always apply; ``row_faults`` adds conditions on single rows. One pass
@@ -51,12 +51,12 @@ def judge_rows(rows: DataFrame, by: Sequence[str], **row_faults: Column) -> Data
     )
 
 
-def judge_slices(staged: DataFrame) -> DataFrame:
+def validate_slices(staged: DataFrame) -> DataFrame:
     """Each staged slice with its rows and the reason (``fallo``) why the star would refuse it."""
-    return judge_rows(staged, SLICE)
+    return validate_rows(staged, SLICE)
 
 
-def accepted_rows(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The staged rows outside the slices that ``judge_slices`` refused."""
-    refused = verdicts.where(F.isnotnull("fallo"))
+def accepted_rows(staged: DataFrame, findings: DataFrame) -> DataFrame:
+    """The staged rows outside the slices that ``validate_slices`` refused."""
+    refused = findings.where(F.isnotnull("fallo"))
     return staged.join(broadcast_if_small(refused), list(SLICE), "left_anti")

@@ -13,7 +13,7 @@ from duebook.functions.ordering import LoadOrder
 from duebook.model import COMPANY, DIMENSIONS, FACT, SLICE, STAGING, Dimension
 from duebook.operators.dimensions import merge_dimension
 from duebook.operators.star import fact_rows
-from duebook.operators.validation import FAULTS, accepted_rows, judge_slices
+from duebook.operators.validation import FAULTS, accepted_rows, validate_slices
 from duebook.session import side_by_side
 from duebook.sizing import pin
 from duebook.sources.warehouse import Warehouse, Write, no_rows
@@ -36,14 +36,14 @@ def load_staged(
     if day is not None:
         staged = staged.where(F.col("fecha_carga") == day)
 
-    verdicts = _judged(staged)
-    if slices := verdicts.where(F.isnull("fallo")).select(*SLICE).collect():
-        rows = accepted_rows(staged, verdicts)
+    findings = _validated(staged)
+    if slices := findings.where(F.isnull("fallo")).select(*SLICE).collect():
+        rows = accepted_rows(staged, findings)
         sources = dict.fromkeys(DIMENSIONS, rows)
         dimensions = write_dimensions(warehouse, sources, LoadOrder.by_slice())
         fact = write_fact_slices(warehouse.preview(*dimensions), rows, slices)
         warehouse.commit(*dimensions, fact)
-    return verdicts
+    return findings
 
 
 def rebuild_star(warehouse: Warehouse) -> DataFrame:
@@ -52,13 +52,13 @@ def rebuild_star(warehouse: Warehouse) -> DataFrame:
     Every key is assigned anew, so dimensions and fact are switched over in a single commit.
     """
     staged = warehouse.read(STAGING)
-    verdicts = _judged(staged)
-    rows = accepted_rows(staged, verdicts)
+    findings = _validated(staged)
+    rows = accepted_rows(staged, findings)
     sources = dict.fromkeys(DIMENSIONS, rows)
     dimensions = write_dimensions(warehouse, sources, LoadOrder.by_slice(), from_empty=True)
     fact = warehouse.write(FACT, fact_rows(rows, warehouse.preview(*dimensions)))
     warehouse.commit(*dimensions, fact)
-    return verdicts
+    return findings
 
 
 def write_dimensions(
@@ -88,8 +88,8 @@ def write_fact_slices(
     return warehouse.write(FACT, fact_rows(staged, warehouse), replaced)
 
 
-def _judged(staged: DataFrame) -> DataFrame:
-    verdicts = pin(judge_slices(staged))
-    for day, company, fault in verdicts.select(*SLICE, "fallo").dropna().collect():
+def _validated(staged: DataFrame) -> DataFrame:
+    findings = pin(validate_slices(staged))
+    for day, company, fault in findings.select(*SLICE, "fallo").dropna().collect():
         log.warning("%s %s refused: %s", company, day, FAULTS[fault])
-    return verdicts
+    return findings

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from duebook.functions.parsing import reported_day
 from duebook.model import LEDGER, SLICE, STAGING
 from duebook.operators.audit import SKIPPED, utc_now, with_ledger_match, with_outcomes
-from duebook.operators.records import judge_files, split_records, with_layout, with_numbers
+from duebook.operators.records import split_records, validate_files, with_layout, with_numbers
 from duebook.operators.validation import STAR_FAULTS
 from duebook.sizing import pin
 from duebook.sources.folders import Folder
@@ -70,8 +70,8 @@ def take_in(
     rows = with_numbers(fields).drop("texto")
     with Folder(spark, warehouse.root).temporary_entry("_intake") as folder:
         rows.write.partitionBy("archivo_id", *STAGING.partition_by).parquet(folder)
-        verdicts = judge_files(layouts, spark.read.schema(rows.schema).parquet(folder))
-        yield Intake(pin(with_outcomes(verdicts).select(*FILE_REPORT)), folder, started_at)
+        findings = validate_files(layouts, spark.read.schema(rows.schema).parquet(folder))
+        yield Intake(pin(with_outcomes(findings).select(*FILE_REPORT)), folder, started_at)
 
 
 def write_staging(warehouse: Warehouse, intake: Intake) -> dict[int, Write]:

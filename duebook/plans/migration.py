@@ -18,7 +18,7 @@ from duebook.model import DISTRIBUTOR, TEAM, TEAM_COLUMNS, Dimension
 from duebook.operators.dimensions import merge_dimension
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.star import ROW_IDENTITY
-from duebook.operators.validation import accepted_rows, judge_slices
+from duebook.operators.validation import accepted_rows, validate_slices
 from duebook.session import side_by_side
 from duebook.sizing import pin
 from duebook.sources.scratch import materialize
@@ -56,7 +56,7 @@ def combined_team_usage(staged: DataFrame) -> DataFrame:
 
 def compare_models(staged: DataFrame) -> DataFrame:
     """Rows and members per company and class, counted through each model's own dimensions."""
-    accepted = accepted_rows(staged, pin(judge_slices(staged)))
+    accepted = accepted_rows(staged, pin(validate_slices(staged)))
 
     def built(dimension: Dimension) -> DataFrame:
         empty = no_rows(staged.sparkSession, dimension)

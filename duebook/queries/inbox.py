@@ -62,8 +62,8 @@ def label_raw_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_validation(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: for each report, the first check that would stop it."""
-    verdicts = inbox_checks.verdicts(*_reports(spark, folder))
-    return verdicts.select("archivo_id", "empresa", "nombre_archivo", "registros", "fallo")
+    findings = inbox_checks.file_faults(*_reports(spark, folder))
+    return findings.select("archivo_id", "empresa", "nombre_archivo", "registros", "fallo")
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,15 +74,15 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ledger with each faultless report entered once, and return it."""
     reports, records = _reports(spark, folder)
-    judged, hashed, ordered = side_by_side(
+    checked, hashed, ordered = side_by_side(
         spark,
-        lambda: pin(inbox_checks.verdicts(reports, records)),
+        lambda: pin(inbox_checks.file_faults(reports, records)),
         lambda: fingerprints(reports, records),
         lambda: number_rows(reports, "orden", LOADING_ORDER).select("archivo_id", "orden"),
     )
     warehouse = Warehouse.trial(spark, folder)
     stored = warehouse.read(LEDGER)
-    files = judged.join(hashed, "archivo_id").join(ordered, "archivo_id")
+    files = checked.join(hashed, "archivo_id").join(ordered, "archivo_id")
     files = with_outcomes(with_ledger_match(files, stored, "in_ledger"))
     is_new = (F.col("id") > highest_key(stored, "id")).alias("nuevo")
     ledger = warehouse.replace(LEDGER, extend_ledger(stored, files))

@@ -84,7 +84,7 @@ faults AS (
         UNION ALL SELECT registro_id, 'numero_contrato', 'duplicate', numero_contrato FROM unified
         QUALIFY count(numero_contrato) OVER (PARTITION BY archivo_id, numero_contrato) > 1
     ) USING (registro_id)),
-verdicts AS (
+findings AS (
     SELECT *, CASE WHEN fecha_carga IS NULL THEN 'date' WHEN usable IS NOT TRUE THEN 'header'
         ELSE first_fault END AS fallo
     FROM reports JOIN fingerprints USING (archivo_id) LEFT JOIN layouts USING (archivo_id)
@@ -135,7 +135,7 @@ FROM numbers JOIN (SELECT registro_id, archivo_id, numero_contrato FROM unified)
 """
 
 FILE_VALIDATION = f"""WITH {FILES}
-SELECT archivo_id, empresa, nombre_archivo, registros, fallo FROM verdicts"""
+SELECT archivo_id, empresa, nombre_archivo, registros, fallo FROM findings"""
 
 REJECTED_RECORDS = f"WITH {FILES} SELECT * FROM faults"
 
@@ -146,5 +146,5 @@ UNION ALL (
     SELECT DISTINCT ON (empresa, nombre_archivo, hash_archivo) empresa, nombre_archivo,
         hash_archivo, orden + (SELECT greatest(max(id), 0) FROM archivo_procesado),
         fecha_carga, registros, true
-    FROM verdicts ANTI JOIN archivo_procesado USING (empresa, nombre_archivo, hash_archivo)
+    FROM findings ANTI JOIN archivo_procesado USING (empresa, nombre_archivo, hash_archivo)
     WHERE fallo IS NULL ORDER BY orden)"""

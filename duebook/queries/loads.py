@@ -151,8 +151,8 @@ def core_load(spark: SparkSession, folder: str) -> DataFrame:
 def fact_slice_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Load the staged slices into the star, and compare every slice before and after."""
     warehouse = Warehouse.trial(spark, folder)
-    verdicts = load_staged(warehouse)
-    return load_effects(Star.of(open_tables(spark, folder)), Star.of(warehouse), verdicts)
+    findings = load_staged(warehouse)
+    return load_effects(Star.of(open_tables(spark, folder)), Star.of(warehouse), findings)
 
 
 def core_rebuild(spark: SparkSession, folder: str) -> DataFrame:

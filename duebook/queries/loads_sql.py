@@ -20,11 +20,11 @@ outcomes AS (
     SELECT *, CASE
         WHEN (empresa, nombre_archivo, hash_archivo)
             IN (SELECT (empresa, nombre_archivo, hash_archivo) FROM ledger) THEN 'omitido'
-        WHEN EXISTS (FROM verdicts e WHERE e.orden < v.orden AND e.fallo IS NULL
+        WHEN EXISTS (FROM findings e WHERE e.orden < v.orden AND e.fallo IS NULL
             AND e.empresa = v.empresa AND e.nombre_archivo = v.nombre_archivo
             AND e.hash_archivo = v.hash_archivo) THEN 'omitido'
         WHEN fallo IS NULL THEN 'success' ELSE 'failed' END AS resultado
-    FROM verdicts v),
+    FROM findings v),
 file_rows AS (
     SELECT *, {LABELS}
     FROM (SELECT * EXCLUDE ({NUMBERS}) FROM unified) JOIN numbers USING (registro_id)

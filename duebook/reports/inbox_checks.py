@@ -16,9 +16,9 @@ from duebook.operators.audit import with_ledger_match
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.numbering import number_rows
 from duebook.operators.records import (
-    judge_files,
     known_names,
     split_records,
+    validate_files,
     with_layout,
     with_numbers,
 )
@@ -101,11 +101,12 @@ def lenient_labels(files: DataFrame, records: DataFrame) -> DataFrame:
     return labelled.select("registro_id", "archivo_id", "numero_contrato", *LABELS, doubtful)
 
 
-def verdicts(files: DataFrame, records: DataFrame) -> DataFrame:
+def file_faults(files: DataFrame, records: DataFrame) -> DataFrame:
     """Add each dated file's records (``registros``) and the check that stops it (``fallo``)."""
     layouts = pin(with_layout(files))
     rows = with_numbers(_split(layouts, records, _CHECKED_COLUMNS))
-    return with_record_counts(judge_files(layouts, rows).select(*files.columns, "fallo"), records)
+    checked = validate_files(layouts, rows).select(*files.columns, "fallo")
+    return with_record_counts(checked, records)
 
 
 def record_faults(files: DataFrame, records: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def resent_changes(staged: DataFrame, star: Star) -> DataFrame:
     )
 
 
-def load_effects(before: Star, after: Star, verdicts: DataFrame) -> DataFrame:
+def load_effects(before: Star, after: Star, findings: DataFrame) -> DataFrame:
     """What a load did to each slice, with the slice's rows and balance before and after it."""
 
     def side(star: Star, name: str) -> DataFrame:
@@ -164,7 +164,7 @@ def load_effects(before: Star, after: Star, verdicts: DataFrame) -> DataFrame:
     )
     return (
         side(before, "antes")
-        .join(verdicts, _COMPANY_DAY, "full")
+        .join(findings, _COMPANY_DAY, "full")
         .join(side(after, "despues"), _COMPANY_DAY, "left")
         .fillna(0, ["filas_antes", "filas_despues"])
         .select(

@@ -9,6 +9,7 @@ processed folder can serve as an inbox when everything has to be loaded again.
 import re
 import sys
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date
 from fnmatch import fnmatchcase
@@ -126,5 +127,13 @@ def _files_of(inbox: Inbox, folder: str, received: date, copy: int) -> Iterator[
         if entry.is_file and fnmatchcase(name, inbox.pattern):
             place = (received, inbox.company, name, copy, uri)
             yield InboxFile(*place, entry.size, stamp_of(entry), inbox.delimiter, inbox.encoding)
-        elif not entry.is_file and folder == inbox.folder and (day := _DAY_FOLDER.fullmatch(name)):
-            yield from _files_of(inbox, uri, date.fromisoformat(day[1]), int(day[2] or 1))
+        elif not entry.is_file and folder == inbox.folder and (backlog := _backlog(name)):
+            yield from _files_of(inbox, uri, *backlog)
+
+
+def _backlog(folder_name: str) -> tuple[date, int] | None:
+    """The day and copy that a ``day_folder`` stands for; ``None`` for any other folder."""
+    with suppress(ValueError):
+        if parts := _DAY_FOLDER.fullmatch(folder_name):
+            return date.fromisoformat(parts[1]), int(parts[2] or 1)
+    return None

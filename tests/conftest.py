@@ -6,8 +6,8 @@ import pytest
 from duebook.session import session_builder
 from duebook.sizing import BROADCAST_BYTES_SETTING
 from duebook.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import export
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,18 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """An export of small tables that are full of edge cases."""
+    return export(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """An export of tables without rows."""
+    return export(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for one test."""
@@ -65,4 +77,5 @@ def as_if_large(settings):
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
+    """A new, empty warehouse."""
     return Warehouse.create(spark, str(tmp_path / "warehouse"))

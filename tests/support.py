@@ -51,8 +51,15 @@ def arrow_table(table: Table, rows: Iterable[dict]) -> pa.Table:
 
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
+    """The rows of ``arrow_table`` as a DataFrame."""
     data = arrow_table(table, rows)
-    return spark.createDataFrame(data, ", ".join(f"{n} {table.types[n]}" for n in data.schema.names))
+    ddl = ", ".join(f"{name} {table.types[name]}" for name in data.schema.names)
+    return spark.createDataFrame(data, ddl)
+
+
+def staged(number: int, company: str, contract: str | None, **values) -> dict:
+    """A staging row of ``day(number)``."""
+    return {"fecha_carga": day(number), "empresa": company, "numero_contrato": contract, **values}
 
 
 def export(folder: Path, rows: dict[Table, Iterable[dict]]) -> str:
@@ -71,11 +78,16 @@ def run_sql(folder: Path | str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows sorted with nulls last."""
+    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """A result's rows as tuples, sorted with nulls last."""
+    """A result's rows as tuples, ``in_order``."""
     data = result.toArrow() if isinstance(result, DataFrame) else result
     values = (data[name].to_pylist() for name in columns or data.schema.names)
-    return sorted(zip(*values, strict=True), key=lambda row: [(v is None, v) for v in row])
+    return in_order(zip(*values, strict=True))
 
 
 def assert_same(result: DataFrame, expected: pa.Table) -> None:

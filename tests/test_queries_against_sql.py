@@ -1,78 +1,62 @@
 """Every query with an exact result, against its statement in DuckDB SQL."""
 
-from collections.abc import Callable
+from importlib import import_module
 
 import pytest
 
-from duebook.queries import (
-    clients,
-    clients_sql,
-    collecting,
-    collecting_sql,
-    dashboards,
-    dashboards_sql,
-    dimensions,
-    dimensions_sql,
-    history,
-    history_sql,
-    inbox,
-    inbox_sql,
-    loads,
-    loads_sql,
-    operations,
-    operations_sql,
-    quality,
-    quality_sql,
-    streams,
-    streams_sql,
-)
+from duebook.queries import dimensions_sql, loads_sql, streams_sql
+from duebook.queries.catalog import named_queries
 from tests.support import assert_same, run_sql
 
-MODULES = {
-    clients: clients_sql,
-    collecting: collecting_sql,
-    dashboards: dashboards_sql,
-    dimensions: dimensions_sql,
-    history: history_sql,
-    inbox: inbox_sql,
-    loads: loads_sql,
-    operations: operations_sql,
-    quality: quality_sql,
-    streams: streams_sql,
-}
+QUERIES = named_queries()
 
 # Queries with a column whose values are open: the SQL for the rest, and that column.
 PARTLY_OPEN = {
-    dimensions.upsert_client_dim: (dimensions_sql.MERGED_CLIENTS, "cliente_key"),
-    dimensions.upsert_device_dim: (dimensions_sql.MERGED_DEVICES, "dispositivo_key"),
-    dimensions.upsert_contract_dim: (dimensions_sql.MERGED_CONTRACTS, "contrato_key"),
-    dimensions.insert_officer_dim: (dimensions_sql.MERGED_TEAMS, "oficial_credito_key"),
-    dimensions.insert_company_distributor_dims: (
-        dimensions_sql.MERGED_COMPANIES_AND_DISTRIBUTORS,
-        "clave",
-    ),
-    dimensions.combined_team_dim: (dimensions_sql.COMBINED_TEAMS, "gestor_key"),
-    loads.run_log_append: (loads_sql.ADDED_RUNS, "error_msg"),
-    streams.stream_client_upsert: (streams_sql.STREAMED_CLIENTS, "cliente_key"),
+    "upsert_client_dim": (dimensions_sql.MERGED_CLIENTS, "cliente_key"),
+    "upsert_device_dim": (dimensions_sql.MERGED_DEVICES, "dispositivo_key"),
+    "upsert_contract_dim": (dimensions_sql.MERGED_CONTRACTS, "contrato_key"),
+    "insert_officer_dim": (dimensions_sql.MERGED_TEAMS, "oficial_credito_key"),
+    "insert_company_distributor_dims": (dimensions_sql.MERGED_COMPANIES_AND_DISTRIBUTORS, "clave"),
+    "combined_team_dim": (dimensions_sql.COMBINED_TEAMS, "gestor_key"),
+    "run_log_append": (loads_sql.ADDED_RUNS, "error_msg"),
+    "stream_client_upsert": (streams_sql.STREAMED_CLIENTS, "cliente_key"),
 }
+# Estimates and models, whose accuracy has tests of its own.
+INEXACT = [
+    "approx_arrears_quantiles",
+    "approx_distinct_clients",
+    "arrears_prediction",
+    "client_scoring",
+]
+
+each_exact_query = pytest.mark.parametrize("name", [n for n in QUERIES if n not in INEXACT])
+
+
+def check(spark, name: str, folder) -> int:
+    """Compare a query with its SQL, and return the number of rows that they agree on."""
+    query = QUERIES[name]
+    statements = import_module(f"{query.__module__}_sql")
+    sql, *open_columns = PARTLY_OPEN.get(name) or [getattr(statements, name.upper())]
+    expected = run_sql(folder, sql)
+    assert_same(query(spark, str(folder)).drop(*open_columns), expected)
+    return expected.num_rows
+
+
+@each_exact_query
+def test_on_the_sample_tables(spark, data_dir, name):
+    assert check(spark, name, data_dir / "sf0.01") > 0
 
-CASES = PARTLY_OPEN | {
-    query: (getattr(statements, name.upper()),)
-    for module, statements in MODULES.items()
-    for name, query in vars(module).items()
-    if getattr(query, "__module__", None) == module.__name__
-    and not name.startswith("_")
-    and hasattr(statements, name.upper())
-}
 
-each_query = pytest.mark.parametrize("query", CASES, ids=lambda query: query.__name__)
+@each_exact_query
+def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_if_large, name):
+    assert check(spark, name, awkward_dir) > 0
 
 
-def check(spark, query: Callable, folder) -> None:
-    sql, *open_columns = CASES[query]
-    assert_same(query(spark, str(folder)).drop(*open_columns), run_sql(folder, sql))
+@each_exact_query
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, name, empty_dir)
 
 
-@each_query
-def test_on_the_sample_tables(spark, data_dir, query):
-    check(spark, query, data_dir / "sf0.01")
+@pytest.mark.parametrize("name", INEXACT)
+def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
