@@ -16,11 +16,15 @@ from duebook.operators.audit import FAILED, fault_message
 from duebook.plans.archive import archive_months
 from duebook.plans.core_load import load_staged, rebuild_star
 from duebook.plans.daily_load import forget_file, load_files
+from duebook.plans.intake import in_loading_order
 from duebook.plans.publish import PUBLISHED, publish
 from duebook.queries.catalog import named_queries
+from duebook.reports.inbox_checks import file_faults, record_faults
 from duebook.session import session_builder
 from duebook.settings import Settings
+from duebook.sizing import pin
 from duebook.sources.inbox import list_files, processed_inboxes
+from duebook.sources.report_files import inspect_files, read_records
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.loads import drain, load_arrivals
 
@@ -40,6 +44,22 @@ def _init(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _check(spark: SparkSession, options: Namespace) -> int:
+    """Tell which waiting files would fail and on which records, without loading anything."""
+    files = pin(inspect_files(spark, list_files(options.settings.inboxes)))
+    checked = pin(file_faults(files, read_records(files)))
+    for file in in_loading_order(checked.withColumn("reason", fault_message())):
+        print(f"{file.empresa}\t{file.nombre_archivo}\t{file.reason or 'sound'}")
+    faulty = checked.where("fallo IS NOT NULL")
+    if faulty.isEmpty():
+        return 0
+    names = faulty.select("archivo_id", "empresa", "nombre_archivo")
+    faults = names.join(record_faults(faulty, read_records(faulty)), "archivo_id")
+    listing = faults.orderBy("archivo_id", "posicion").drop("archivo_id", "registro_id")
+    _show_or_write(listing, options)
+    return 1
+
+
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Load every file that waits in the inboxes."""
     files = list_files(options.settings.inboxes, options.today)
@@ -109,11 +129,7 @@ def _unused(spark: SparkSession, options: Namespace) -> int:
 
 def _query(spark: SparkSession, options: Namespace) -> int:
     """Run a named query on a warehouse or export, which it leaves unchanged."""
-    result = named_queries()[options.name](spark, options.folder)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+    _show_or_write(named_queries()[options.name](spark, options.folder), options)
     return 0
 
 
@@ -124,8 +140,15 @@ def _open(spark: SparkSession, options: Namespace) -> Warehouse:
     return warehouse
 
 
+def _show_or_write(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _show_files(report: DataFrame) -> int:
-    files = sorted(report.withColumn("reason", fault_message()).collect(), key=lambda f: f.orden)
+    files = in_loading_order(report.withColumn("reason", fault_message()))
     for file in files:
         reason = f" ({file.reason})" if file.resultado == FAILED else ""
         print(f"{file.empresa}\t{file.nombre_archivo}\t{file.resultado}{reason}")
@@ -160,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add("init", _init).add_argument("--origin", help="a folder of tables to start from")
+    check = add("check", _check)
     add("load", _load).add_argument("--today", help="the day of undated files", **a_day)
 
     watch = add("watch", _watch)
@@ -188,6 +212,8 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, with_settings=False)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("folder", help="a warehouse, or a folder with one Parquet table per name")
-    query.add_argument("--output", help="write the whole result to this new Parquet folder")
-    query.add_argument("--rows", type=int, default=50, help="rows to show (%(default)s)")
+
+    for lister in (check, query):
+        lister.add_argument("--output", help="write the whole result to this new Parquet folder")
+        lister.add_argument("--rows", type=int, default=50, help="rows to show (%(default)s)")
     return parser

@@ -4,12 +4,13 @@
 loading order, from 1), ``registros`` and ``fallo``.
 """
 
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.model import FILE_IDENTITY, RUN_LOG
+from duebook.model import FILE_IDENTITY
 from duebook.operators.numbering import highest_key
 from duebook.operators.validation import FAULTS
 from duebook.sizing import broadcast_if_small
@@ -64,52 +65,53 @@ def extend_ledger(ledger: DataFrame, files: DataFrame) -> DataFrame:
     return ledger.unionByName(added)
 
 
-def with_run_ids(files: DataFrame, run_log: DataFrame) -> DataFrame:
-    """Reserve a ``run_id`` for each file, above all logged ones and rising in loading order."""
-    return files.withColumn("run_id", highest_key(run_log, "run_id") + F.col("orden"))
-
-
-def started_runs(files: DataFrame, started_at: Column) -> DataFrame:
-    """A running log entry for each file that is not skipped."""
-    return _runs(files, started_at=started_at, status=F.lit(RUNNING))
-
-
-def finished_runs(files: DataFrame, started_at: Column) -> DataFrame:
-    """The log entries of ``started_runs`` with their outcomes."""
-    records = F.when(has_outcome(SUCCESS), F.col("registros"))
-    return _runs(
-        files,
-        started_at=started_at,
-        finished_at=utc_now(),
-        status=F.col("resultado"),
-        rows_read=records,
-        rows_loaded=records,
-        error_msg=fault_message(),
-    )
-
-
-def aborted_runs(files: DataFrame, started_at: Column, error: BaseException) -> DataFrame:
-    """The log entries of ``started_runs``, all failed because the job itself broke down."""
-    reason = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
-    return _runs(
-        files,
-        started_at=started_at,
-        finished_at=utc_now(),
-        status=F.lit(FAILED),
-        error_msg=F.coalesce(fault_message(), F.lit(reason)),
-    )
-
-
 def fault_message() -> Column:
     """What ``fallo`` means, in words; null without a fault."""
     fault = F.col("fallo")
     return F.coalesce(*(F.when(fault == name, f"{name}: {text}") for name, text in FAULTS.items()))
 
 
-def _runs(files: DataFrame, **values: Column) -> DataFrame:
-    values["job_name"] = F.lit(JOB_NAME)
-    for name in ("run_id", "empresa", "fecha_carga", "bytes_file"):
-        values[name] = F.col(name)
-    return files.where(~has_outcome(SKIPPED)).select(
-        *(values.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in RUN_LOG.types.items())
-    )
+@dataclass(frozen=True)
+class Attempts:
+    """One load's entries in the run log. Each state comes as the whole log, earlier runs first."""
+
+    earlier: DataFrame
+    last_run_id: int
+    started_at: Column
+
+    @classmethod
+    def after(cls, run_log: DataFrame) -> "Attempts":
+        """Attempts that start now."""
+        (highest,) = run_log.select("run_id").orderBy(F.desc("run_id")).first() or [0]
+        return cls(run_log, max(highest, 0), utc_now())
+
+    def with_run_ids(self, files: DataFrame) -> DataFrame:
+        """Add each file's ``run_id``, above all earlier ones and rising in loading order."""
+        return files.withColumn("run_id", F.col("orden") + self.last_run_id)
+
+    def running(self, files: DataFrame) -> DataFrame:
+        """The log with ``files`` under way."""
+        return self._log(files, status=F.lit(RUNNING))
+
+    def finished(self, files: DataFrame) -> DataFrame:
+        """The log with the outcomes of ``files``. One that turned out a repeat leaves no entry."""
+        records = F.when(has_outcome(SUCCESS), F.col("registros"))
+        return self._log(
+            files.where(~has_outcome(SKIPPED)),
+            finished_at=utc_now(),
+            status=F.col("resultado"),
+            rows_read=records,
+            rows_loaded=records,
+            error_msg=fault_message(),
+        )
+
+    def aborted(self, files: DataFrame, error: Exception) -> DataFrame:
+        """The log with all ``files`` failed because the job itself broke down."""
+        reason = F.lit(f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH])
+        return self._log(files, finished_at=utc_now(), status=F.lit(FAILED), error_msg=reason)
+
+    def _log(self, files: DataFrame, **state: Column) -> DataFrame:
+        state |= {"job_name": F.lit(JOB_NAME), "started_at": self.started_at}
+        copied = ("run_id", "empresa", "fecha_carga", "bytes_file")
+        entries = self.with_run_ids(files).withColumns(state).select(*copied, *state)
+        return self.earlier.unionByName(entries, allowMissingColumns=True)

@@ -1,16 +1,21 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.session import side_by_side
-from duebook.sizing import estimated_bytes, fits_broadcast, pin
+from duebook.sizing import estimated_bytes, fits_broadcast, pin, shuffle_partitions
+from duebook.sources.scratch import materialize
 
-_SAMPLE_BYTES = 64 << 20
-_MAX_WAYS = 10_000
+# A frequent key is split into pieces, of which this many make up an even shuffle partition.
+_PIECES_PER_PARTITION = 8
+_MAX_PIECES = 50_000
+_SAMPLE_BYTES_PER_PIECE = 4 << 10
+# How often key combinations must repeat before looking up each only once is the cheaper way.
+_MIN_REPEATS = 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -25,6 +30,10 @@ class Lookup:
     def how(self) -> str:
         return "inner" if self.mandatory else "left"
 
+    @cached_property
+    def is_small(self) -> bool:
+        return fits_broadcast(self.table)
+
 
 def attach(
     rows: DataFrame,
@@ -42,31 +51,61 @@ def attach(
     per task and partition. ``regroup_by`` names the columns by which to gather them again in that
     case; a large group is still split over many tasks.
     """
-    large = [lookup for lookup in lookups if not fits_broadcast(lookup.table)]
+    large = [lookup for lookup in lookups if not lookup.is_small]
     samples = (partial(frequent_keys, rows, lookup.key) for lookup in large)
     for lookup, frequent in zip(large, side_by_side(rows.sparkSession, *samples), strict=True):
         rows = _salted_join(rows, lookup, frequent, spread_by)
     if large and regroup_by:
         rows = rows.hint("rebalance", *regroup_by)
     for lookup in lookups:
-        if lookup not in large:
+        if lookup.is_small:
             rows = rows.join(F.broadcast(lookup.table), lookup.key, lookup.how)
     return rows
 
 
+def attach_repeating(
+    rows: DataFrame,
+    *lookups: Lookup,
+    spread_by: tuple[str, ...],
+    regroup_by: tuple[str, ...] = (),
+) -> DataFrame:
+    """``attach`` for rows that may repeat the same keys, as a contract does day after day.
+
+    Each large table costs a shuffle of all rows. If there are several, and the rows do repeat, only
+    the distinct combinations of keys go through those shuffles, and the rows through a single one.
+    """
+    large = [lookup for lookup in lookups if not lookup.is_small]
+    keys = tuple(lookup.key for lookup in large)
+    if len(large) < 3 or not _repeat_often(rows, keys):
+        return attach(rows, *lookups, spread_by=spread_by, regroup_by=regroup_by)
+
+    def packed(side: DataFrame) -> DataFrame:
+        return side.withColumn("_keys", F.struct(*keys)).drop(*keys)
+
+    combinations = attach(materialize(rows.select(*keys).distinct()), *large, spread_by=keys)
+    together = Lookup(materialize(packed(combinations)), "_keys", mandatory=True)
+    small = (lookup for lookup in lookups if lookup.is_small)
+    joined = attach(packed(rows), together, *small, spread_by=spread_by, regroup_by=regroup_by)
+    return joined.select("*", "_keys.*").drop("_keys")
+
+
 def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that would overload a task (``_frequent``), and how many ``_ways`` to split each.
 
-    With P shuffle partitions a key is listed if it holds over 1/2P of a sample, so there are fewer
-    than 2P of them whatever the data. The sample affects only the balance, never the result.
+    A key is listed if it fills more than one piece of a sample, so there are fewer than
+    ``_MAX_PIECES`` whatever the data. The sample affects only the balance, never the result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = min(shuffle_partitions(rows) * _PIECES_PER_PARTITION, _MAX_PIECES)
     keys = rows.select(F.col(key).alias("_frequent"))
-    sample = keys.sample(min(1.0, _SAMPLE_BYTES / max(estimated_bytes(keys), 1)), seed=0)
-    counts = sample.groupBy("_frequent").count()
+    fraction = pieces * _SAMPLE_BYTES_PER_PIECE / max(estimated_bytes(keys), 1)
+    counts = keys.sample(min(fraction, 1.0), seed=0).groupBy("_frequent").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    ways = F.ceil(share * min(2 * partitions, _MAX_WAYS))
-    return pin(counts.select("_frequent", ways.alias("_ways")).where("_ways > 1"))
+    return pin(counts.select("_frequent", F.ceil(share * pieces).alias("_ways")).where("_ways > 1"))
+
+
+def _repeat_often(rows: DataFrame, keys: tuple[str, ...]) -> bool:
+    size, distinct = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys))).first()
+    return size > distinct * _MIN_REPEATS
 
 
 def _salted_join(
@@ -79,5 +118,8 @@ def _salted_join(
     ways = F.coalesce("_ways", F.lit(1))
     dealt = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways))
     copied = with_ways(lookup.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    # Hashing spares the sort of the rows, but a task must be able to hold its part of the table.
+    if fits_broadcast(lookup.table, parts=shuffle_partitions(rows)):
+        copied = copied.hint("shuffle_hash")
     joined = dealt.drop("_ways").join(copied.drop("_ways"), [lookup.key, "_salt"], lookup.how)
     return joined.drop("_salt")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from duebook.functions.keys import team_hash
 from duebook.functions.labels import with_labels
 from duebook.model import COMPANY, DIMENSIONS, FACT, SLICE, TEAM, Dimension
-from duebook.operators.lookup import Lookup, attach
+from duebook.operators.lookup import Lookup, attach, attach_repeating
 from duebook.operators.slices import in_slices
 from duebook.sources.warehouse import Tables, open_tables
 
@@ -73,7 +73,9 @@ class Star:
             Lookup(self.tables.read(dim).select(dim.key, *wanted), dim.key, dim.mandatory)
             for dim, wanted in {COMPANY: ["empresa"], **(columns or {})}.items()
         )
-        return attach(self.fact, *lookups, spread_by=ROW_IDENTITY, regroup_by=self.regroup_by)
+        return attach_repeating(
+            self.fact, *lookups, spread_by=ROW_IDENTITY, regroup_by=self.regroup_by
+        )
 
     def last_day(self) -> date | None:
         """The latest reported day of any company; ``None`` for an empty fact."""

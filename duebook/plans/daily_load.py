@@ -13,15 +13,23 @@ import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from duebook.functions.ordering import LoadOrder
 from duebook.model import COMPANY, DIMENSIONS, LEDGER, RUN_LOG
 from duebook.operators import audit
-from duebook.operators.audit import SKIPPED, SUCCESS, has_outcome
+from duebook.operators.audit import SUCCESS, Attempts, has_outcome
 from duebook.plans.core_load import write_dimensions, write_fact_slices
-from duebook.plans.intake import ORDERED_STAGING, Intake, take_in, write_staging
+from duebook.plans.intake import (
+    ORDERED_STAGING,
+    Intake,
+    all_skipped,
+    identify_files,
+    in_loading_order,
+    take_in,
+)
 from duebook.session import side_by_side
-from duebook.sizing import compacted, pin
+from duebook.sizing import compacted
 from duebook.sources.inbox import InboxFile, put_away
 from duebook.sources.warehouse import Warehouse, Write
 
@@ -40,83 +48,85 @@ def load_files(
     ``marks`` are committed together with the ledger. Returns one row per file, with the columns of
     ``FILE_REPORT`` and its ``run_id``.
     """
-    with take_in(warehouse, files) as intake:
-        load = Load(warehouse, intake)
-        if any(file.resultado != SKIPPED for file in load.files):
-            load.start()
-            try:
-                load.stage_and_merge()
-                load.finish(marks)
-            except Exception as error:
-                load.abort(error)
-                raise
-    for file, outcome in zip(files, load.files, strict=True):
+    load = Load(warehouse, files)
+    intake = load.run(marks)
+    for file, outcome in zip(files, in_loading_order(intake.report), strict=True):
         log.info("%s %s: %s", file.empresa, file.nombre_archivo, outcome.resultado)
         if processed and outcome.resultado == SUCCESS:
             put_away(file, processed)
-    return load.report
+    return load.attempts.with_run_ids(intake.report)
 
 
 def forget_file(warehouse: Warehouse, company: str, file_name: str) -> int:
     """Take a file name out of the ledger, for an intended reload; returns its number of entries."""
     ledger = warehouse.read(LEDGER)
-    named = (ledger["empresa"] == company) & (ledger["nombre_archivo"] == file_name)
+    named = (F.col("empresa") == company) & (F.col("nombre_archivo") == file_name)
     if entries := ledger.where(named).count():
         warehouse.replace(LEDGER, ledger.where(~named))
     return entries
 
 
 class Load:
-    """The steps of one load. Each ends with a commit."""
+    """One load of some files, in three steps that each end with a commit."""
 
-    def __init__(self, warehouse: Warehouse, intake: Intake):
+    def __init__(self, warehouse: Warehouse, files: Sequence[InboxFile]):
         self._warehouse = warehouse
-        self._intake = intake
-        self._earlier_runs = warehouse.read(RUN_LOG)
-        self._staged: dict[int, Write] = {}
-        self.report = pin(audit.with_run_ids(intake.files, self._earlier_runs))
-        self.files: list[Row] = sorted(self.report.collect(), key=lambda file: file.orden)
-        self._accepted = [file for file in self.files if file.resultado == SUCCESS]
+        self.attempts, self._files = side_by_side(
+            warehouse.spark,
+            lambda: Attempts.after(warehouse.read(RUN_LOG)),
+            lambda: identify_files(warehouse.spark, files, warehouse.read(LEDGER)),
+        )
+        self._new_files = self._files.where("NOT in_ledger")
+
+    def run(self, marks: dict[str, int] | None = None) -> Intake:
+        """Take all steps, unless no file is new. A breakdown is logged and then raised."""
+        if self._new_files.isEmpty():
+            return all_skipped(self._files)
+        self.start()
+        try:
+            intake = self.stage_and_merge()
+            self.finish(intake, marks)
+        except Exception as error:
+            self._log_breakdown(error)
+            raise
+        return intake
 
     def start(self) -> None:
-        """Log every file that is not skipped as running."""
-        running = audit.started_runs(self.report, self._intake.started_at)
-        self._warehouse.commit(self._write_runs(running))
+        """Log every file that the ledger lacks as running."""
+        self._warehouse.commit(self._write_runs(self.attempts.running(self._new_files)))
 
-    def stage_and_merge(self) -> None:
+    def stage_and_merge(self) -> Intake:
         """Replace the staging slices, and merge every accepted file into the dimensions."""
-        self._staged = write_staging(self._warehouse, self._intake)
-        sources = {}
-        if self._accepted:
-            sources = dict.fromkeys(DIMENSIONS, self._rows_of(self._accepted))
+        intake, sources = take_in(self._warehouse, self._files), {}
+        accepted = intake.report.where(has_outcome(SUCCESS))
+        if files := in_loading_order(accepted):
             # Companies come from the files, since even a file without records introduces one.
-            sources[COMPANY] = self.report.where(has_outcome(SUCCESS))
+            sources = dict.fromkeys(DIMENSIONS, self._rows_of(intake, files)) | {COMPANY: accepted}
         dimensions = write_dimensions(self._warehouse, sources, LoadOrder.by_position("orden"))
-        self._warehouse.commit(*self._staged.values(), *dimensions)
+        self._warehouse.commit(*intake.writes.values(), *dimensions)
+        return intake
 
-    def finish(self, marks: dict[str, int] | None = None) -> None:
+    def finish(self, intake: Intake, marks: dict[str, int] | None = None) -> None:
         """Replace the fact slices, enter the loaded files in the ledger and log the outcomes."""
-        warehouse, report = self._warehouse, self.report
-        writes = []
-        logs = [lambda: self._write_runs(audit.finished_runs(report, self._intake.started_at))]
-        if last_files := {(file.fecha_carga, file.empresa): file for file in self._accepted}:
-            rows = self._rows_of(last_files.values())
+        warehouse, report = self._warehouse, intake.report
+        accepted = in_loading_order(report.where(has_outcome(SUCCESS)))
+        writes, logs = [], [lambda: self._write_runs(self.attempts.finished(report))]
+        if last_files := {(file.fecha_carga, file.empresa): file for file in accepted}:
+            rows = self._rows_of(intake, last_files.values())
             writes.append(write_fact_slices(warehouse, rows, last_files.keys()))
             ledger = audit.extend_ledger(warehouse.read(LEDGER), report)
             logs.append(lambda: warehouse.write(LEDGER, compacted(ledger)))
         warehouse.commit(*writes, *side_by_side(warehouse.spark, *logs), marks=marks)
 
-    def abort(self, error: Exception) -> None:
-        """Log all attempts as failed. If even that is impossible they stay running."""
+    def _log_breakdown(self, error: Exception) -> None:
         try:
-            failed = audit.aborted_runs(self.report, self._intake.started_at, error)
-            self._warehouse.commit(self._write_runs(failed))
+            self._warehouse.commit(self._write_runs(self.attempts.aborted(self._new_files, error)))
         except Exception:
-            log.exception("could not log the failure of the load")
+            log.exception("could not log the failure of the load, so its attempts stay running")
 
-    def _rows_of(self, files: Iterable[Row]) -> DataFrame:
-        writes = [self._staged[file.orden] for file in files]
+    def _rows_of(self, intake: Intake, files: Iterable[Row]) -> DataFrame:
+        writes = [intake.writes[file.orden] for file in files]
         return self._warehouse.read_writes(ORDERED_STAGING, writes)
 
-    def _write_runs(self, runs: DataFrame) -> Write:
-        return self._warehouse.write(RUN_LOG, compacted(self._earlier_runs.unionByName(runs)))
+    def _write_runs(self, run_log: DataFrame) -> Write:
+        return self._warehouse.write(RUN_LOG, compacted(run_log))

@@ -1,4 +1,4 @@
-"""Reading and checking a set of inbox files, before any table of the warehouse changes.
+"""From inbox files to staging: identify them, parse and check their records, and store those.
 
 Records are parsed once and written once, in staging's layout with a folder per file. The checks
 read a few columns of that. Staging a file then only moves its folder, and the dimensions and the
@@ -6,16 +6,14 @@ fact are built from the same rows.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.functions.parsing import reported_day
 from duebook.model import LEDGER, SLICE, STAGING
-from duebook.operators.audit import SKIPPED, utc_now, with_ledger_match, with_outcomes
+from duebook.operators.audit import SKIPPED, with_ledger_match, with_outcomes
 from duebook.operators.records import split_records, validate_files, with_layout, with_numbers
 from duebook.operators.validation import STAR_FAULTS
 from duebook.sizing import pin
@@ -26,6 +24,7 @@ from duebook.sources.warehouse import Warehouse, Write, no_rows
 
 log = logging.getLogger(__name__)
 
+# What a load tells of each file. ``orden`` is its place in the loading order, from 1.
 FILE_REPORT = (
     "orden",
     "uri",
@@ -38,59 +37,65 @@ FILE_REPORT = (
     "fallo",
     "resultado",
 )
-# Staging as a load writes it: each row also has its file's place in the loading order.
+# Staging as a load writes it: each row also has its file's ``orden``.
 ORDERED_STAGING = replace(STAGING, types={**STAGING.types, "orden": "bigint"})
 
 
 @dataclass(frozen=True)
 class Intake:
-    """Checked ``files`` (see ``FILE_REPORT``), and the ``folder`` where their typed rows wait."""
+    """The ``FILE_REPORT`` of some files, and by ``orden`` the staging writes of the readable ones.
+
+    The writes are in loading order, so committing them leaves each slice with its last file.
+    """
+
+    report: DataFrame
+    writes: dict[int, Write]
 
-    files: DataFrame
-    folder: str
-    started_at: Column
 
+def identify_files(spark: SparkSession, files: Sequence[InboxFile], ledger: DataFrame) -> DataFrame:
+    """One row per file, with its hash, day and layout, and whether it is ``in_ledger``."""
+    return pin(with_ledger_match(with_layout(inspect_files(spark, files)), ledger, "in_ledger"))
 
-@contextmanager
-def take_in(
-    warehouse: Warehouse, files: Sequence[InboxFile], skip_known: bool = True
-) -> Iterator[Intake]:
-    """Parse and check ``files``, given in loading order. Those in the ledger are only hashed.
 
-    Rows that have not been staged when the block ends are removed.
+def take_in(warehouse: Warehouse, identified: DataFrame) -> Intake:
+    """Parse and check the identified files that the ledger lacks, and write them to staging.
+
+    A file is written if it is readable, even if the star will refuse it. Nothing is committed.
     """
-    spark, started_at = warehouse.spark, utc_now()
-    ledger = warehouse.read(LEDGER) if skip_known else no_rows(spark, LEDGER)
-    inspected = with_layout(inspect_files(spark, files)).withColumn(
-        "fecha_carga", reported_day(F.col("nombre_archivo"), F.col("fecha_recibido"))
-    )
-    layouts = pin(with_ledger_match(inspected, ledger, "in_ledger"))
-    wanted = layouts.where("usable AND NOT in_ledger AND fecha_carga IS NOT NULL")
+    spark = warehouse.spark
+    wanted = identified.where("usable AND NOT in_ledger AND fecha_carga IS NOT NULL")
     fields = split_records(read_records(wanted), wanted, file_columns=("orden", *SLICE))
-    rows = with_numbers(fields).drop("texto")
+    rows = with_numbers(fields).drop("registro_id", "texto")
     with Folder(spark, warehouse.root).temporary_entry("_intake") as folder:
         rows.write.partitionBy("archivo_id", *STAGING.partition_by).parquet(folder)
-        findings = validate_files(layouts, spark.read.schema(rows.schema).parquet(folder))
-        yield Intake(pin(with_outcomes(findings).select(*FILE_REPORT)), folder, started_at)
+        checked = validate_files(identified, spark.read.schema(rows.schema).parquet(folder))
+        report = pin(with_outcomes(checked).select(*FILE_REPORT))
+        writes = {}
+        for file in in_loading_order(report):
+            if file.resultado != SKIPPED and file.fallo in (None, *STAR_FAULTS):
+                own_rows = Folder(spark, f"{folder}/archivo_id={file.orden}")
+                own_slice = (file.fecha_carga, file.empresa)
+                writes[file.orden] = warehouse.adopt(STAGING, own_rows, [own_slice])
+    return Intake(report, writes)
 
 
-def write_staging(warehouse: Warehouse, intake: Intake) -> dict[int, Write]:
-    """Move every readable file's rows into staging, even if the star will refuse them.
+def all_skipped(identified: DataFrame) -> Intake:
+    """What ``take_in`` comes to for files that are all in the ledger, without any Spark job."""
+    nothing = {"registros": F.lit(0).cast("bigint"), "fallo": F.lit(None).cast("string")}
+    report = identified.withColumns({**nothing, "resultado": F.lit(SKIPPED)})
+    return Intake(report.select(*FILE_REPORT), {})
 
-    Returns the writes by ``orden`` and in that order, so committing them leaves each slice's last.
-    """
-    writes = {}
-    for file in sorted(intake.files.collect(), key=lambda file: file.orden):
-        if file.resultado != SKIPPED and file.fallo in (None, *STAR_FAULTS):
-            rows = Folder(warehouse.spark, f"{intake.folder}/archivo_id={file.orden}")
-            writes[file.orden] = warehouse.adopt(STAGING, rows, [(file.fecha_carga, file.empresa)])
-    return writes
+
+def in_loading_order(report: DataFrame) -> list[Row]:
+    """The rows of a file report as a list."""
+    return sorted(report.collect(), key=lambda file: file.orden)
 
 
 def stage_files(warehouse: Warehouse, files: Sequence[InboxFile]) -> DataFrame:
     """Load files into staging only, whatever the ledger says. Returns the ``FILE_REPORT``."""
-    with take_in(warehouse, files, skip_known=False) as intake:
-        warehouse.commit(*write_staging(warehouse, intake).values())
-    for file in intake.files.collect():
+    spark = warehouse.spark
+    intake = take_in(warehouse, identify_files(spark, files, no_rows(spark, LEDGER)))
+    warehouse.commit(*intake.writes.values())
+    for file in in_loading_order(intake.report):
         log.info("%s %s: %d records read", file.empresa, file.nombre_archivo, file.registros)
-    return intake.files
+    return intake.report

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.model import DELIVERIES, RECORDS
 from duebook.plans.daily_load import load_files
+from duebook.sizing import pin
 from duebook.sources.deliveries import Delivered, deliver
 from duebook.sources.inbox import list_files
 from duebook.sources.scratch import scratch
@@ -28,7 +29,7 @@ def delivered(spark: SparkSession, folder: str) -> Iterator[Delivered]:
 def load_delivered(warehouse: Warehouse, deliveries: Delivered) -> DataFrame:
     """Run the daily load on the inboxes; its report has each file's ``archivo_id``."""
     report = load_files(warehouse, list_files(deliveries.inboxes), f"{deliveries.root}/processed")
-    return report.join(deliveries.files, "uri")
+    return pin(report.join(deliveries.files, "uri"))
 
 
 def load_deliveries(warehouse: Warehouse, folder: str) -> DataFrame:

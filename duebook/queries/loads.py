@@ -27,7 +27,7 @@ from duebook.operators.star import Star
 from duebook.plans.archive import archive_months, archived
 from duebook.plans.core_load import load_staged, rebuild_star
 from duebook.plans.daily_load import Load
-from duebook.plans.intake import stage_files, take_in
+from duebook.plans.intake import stage_files
 from duebook.plans.publish import publish, publish_view
 from duebook.plans.replay import delivered, load_delivered, load_deliveries
 from duebook.reports.detail import DETAIL
@@ -55,20 +55,20 @@ def daily_load_to_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_load_to_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the daily load, publish the contract detail, and return that of the loaded slices."""
+    """Run the daily load, publish the detail of its days, and return that of the loaded slices."""
     warehouse = Warehouse.trial(spark, folder)
     loaded = load_deliveries(warehouse, folder).where(has_outcome(SUCCESS)).select(*SLICE)
-    return in_slices(publish_view(Star.of(warehouse), DETAIL), loaded)
+    (detail,) = publish(warehouse, DETAIL, days={day for day, _ in loaded.collect()})
+    return in_slices(detail, loaded)
 
 
 def daily_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Abandon a load after its dimensions, run it again, and count each slice's stored rows."""
     first = Warehouse.trial(spark, folder)
     with delivered(spark, folder) as deliveries:
-        with take_in(first, list_files(deliveries.inboxes)) as intake:
-            abandoned = Load(first, intake)
-            abandoned.start()
-            abandoned.stage_and_merge()
+        abandoned = Load(first, list_files(deliveries.inboxes))
+        abandoned.start()
+        abandoned.stage_and_merge()
         warehouse = Warehouse(spark, first.root)
         load_delivered(warehouse, deliveries)
 

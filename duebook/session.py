@@ -9,10 +9,26 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # One load generates more classes than Spark keeps by default, so each would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column slows down the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # State with a row per contract outgrows the executors' heaps.
+    f"{_STATE_STORE}.providerClass": _ROCKSDB,
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def session_builder(name: str = "duebook") -> SparkSession.Builder:
-    """A session builder in UTC. Master, memory and partitions are left to the deployment."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    """A builder with ``SESSION_SETTINGS``, on which no result depends.
+
+    Master, memory and shuffle partitions are left to the deployment.
+    """
+    return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

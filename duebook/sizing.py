@@ -21,10 +21,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the bytes that ``spark.duebook.broadcastBytes`` allows."""
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions into which the session shuffles rows."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether ``rows``, or one of as many even ``parts``, are within the broadcast setting."""
     limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return estimated_bytes(rows) <= int(limit)
+    return estimated_bytes(rows) <= int(limit) * parts
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.parsing import reported_day
+from duebook.model import RECORDS
 from duebook.sizing import local_frame
 from duebook.sources import bytes_io
 from duebook.sources.inbox import INBOX_FILE_DDL, InboxFile
@@ -31,8 +34,8 @@ def inspect_files(
 ) -> DataFrame:
     """Stream each file once, for its hash, its header and the ``cuts`` between its pieces.
 
-    Files are numbered as given, in ``orden`` and ``archivo_id``. The header's line end sets that
-    of the file. A file that cannot be opened or decoded has no header.
+    Files are dated by their names, and numbered as given in ``orden`` and ``archivo_id``. The
+    header's line end sets that of the file. A file that cannot be opened or decoded has no header.
     """
     if piece_bytes is None:
         pieces = spark.sparkContext.defaultParallelism * _PIECES_PER_CORE
@@ -59,11 +62,13 @@ def inspect_files(
 
     numbered = [(*file, number, number) for number, file in enumerate(files, start=1)]
     listed = local_frame(spark, numbered, _LISTED_DDL)
-    return listed.mapInArrow(inspect_all, f"{_LISTED_DDL}, {_FOUND_DDL}")
+    inspected = listed.mapInArrow(inspect_all, f"{_LISTED_DDL}, {_FOUND_DDL}")
+    day = reported_day(F.col("nombre_archivo"), F.col("fecha_recibido"))
+    return inspected.withColumn("fecha_carga", day)
 
 
 def read_records(inspected: DataFrame) -> DataFrame:
-    """The raw records (``archivo_id``, ``texto``) of inspected files, read piece by piece.
+    """The raw records (``texto``) of inspected files; ``registro_id`` orders those of a file.
 
     Pieces are dealt out evenly, so a large file is read by many tasks. A piece that cannot be
     decoded, or whose file changed after it was hashed, gives one null record, which fails the file.
@@ -75,8 +80,8 @@ def read_records(inspected: DataFrame) -> DataFrame:
             if end - start <= bytes_io.MAX_RECORD_BYTES:
                 data = bytes_io.read_utf8(uri, piece["stamp"], piece["encoding"], start, end)
             texts = bytes_io.to_records(data, piece["crlf"]) if data else pa.nulls(1, pa.string())
-            file_ids = pa.repeat(piece["archivo_id"], len(texts))
-            yield pa.record_batch({"archivo_id": file_ids, "texto": texts})
+            ids = [np.arange(len(texts)) + start, pa.repeat(piece["archivo_id"], len(texts))]
+            yield pa.record_batch([*ids, texts], ["registro_id", "archivo_id", "texto"])
 
     bounds = F.expr("transform(cuts, (cut, i) -> struct(get(cuts, i - 1) AS start, cut AS end))")
     pieces = inspected.select("archivo_id", "uri", "stamp", "encoding", "crlf", F.inline(bounds))
@@ -85,5 +90,5 @@ def read_records(inspected: DataFrame) -> DataFrame:
     return (
         pieces.where(F.isnotnull("start"))
         .repartition(max(cores, total_bytes // _MAX_TASK_BYTES))
-        .mapInArrow(read, "archivo_id bigint, texto string")
+        .mapInArrow(read, RECORDS.ddl)
     )

@@ -143,11 +143,11 @@ class Warehouse:
     def write_without(self, table: Table, slices: Iterable[tuple]) -> Write:
         """Write the table as it is without the given slices, so that their files can be let go.
 
-        Slices that lie in folders of their own are just emptied. A table that still rests on the
-        origin has to be written out, because the origin's files cannot be split.
+        Slices that were written one by one are just emptied. A table that rests on the origin, or
+        on a write of the whole table, is written out, since those can only be let go as a whole.
         """
         emptied = self.write(table, no_rows(self.spark, table), slices)
-        if not self._inherits(table):
+        if not (self._inherits(table) or self._was_replaced(table)):
             return emptied
         return self.write(table, self.preview(emptied).read(table))
 
@@ -195,9 +195,13 @@ class Warehouse:
     def _origin_tables(self) -> Tables:
         return open_tables(self.spark, self._origin)
 
+    def _was_replaced(self, table: Table) -> bool:
+        return any(write.table == table.name and write.slices is None for write in self._writes)
+
     def _inherits(self, table: Table) -> bool:
-        replaced = any(w.table == table.name and w.slices is None for w in self._writes)
-        return not replaced and self._origin is not None and self._origin_tables.holds(table)
+        if self._origin is None or self._was_replaced(table):
+            return False
+        return self._origin_tables.holds(table)
 
     def _new_write(self, table: Table, slices: Iterable[tuple] | None) -> Write:
         names = None if slices is None else sorted({"/".join(map(str, key)) for key in slices})

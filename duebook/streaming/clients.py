@@ -14,15 +14,16 @@ from duebook.streaming.sinks import maintain
 _ORIGIN = (*SLICE, *CLIENT.tie_break)
 INPUT_COLUMNS = (CLIENT.natural_key, *CLIENT.attributes, *_ORIGIN)
 
-# The dimension, with the slice and contract that each client's details come from.
+# The dimension as the stream stores it: also with the slice and contract that each client's details
+# come from. Other readers pass over these columns, and they are null where a batch load wrote it.
 TRACED_CLIENTS = Table(
-    "dim_cliente_en_curso",
+    CLIENT.name,
     {**CLIENT.types, "fecha_carga": "date", "empresa": "string", "numero_contrato": "string"},
 )
 
 
 def upsert_clients(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep ``TRACED_CLIENTS``, which starts as the client dimension, current from a stream.
+    """Keep the client dimension current from a stream of staged rows.
 
     A stored client competes with the batch's rows by the same order as in a batch load. So an old
     row that comes late loses, and a repeated row or batch changes nothing.
@@ -32,7 +33,7 @@ def upsert_clients(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def _merged(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    stored = warehouse.read(TRACED_CLIENTS if warehouse.holds(TRACED_CLIENTS) else CLIENT)
+    stored = warehouse.read(TRACED_CLIENTS)
     streamed_first = F.struct(F.isnull("fecha_carga"), LoadOrder.by_slice().newest_first)
     return (
         stored.unionByName(batch, allowMissingColumns=True)

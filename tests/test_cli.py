@@ -84,6 +84,15 @@ def test_a_refused_file_or_slice_gives_exit_code_one(run, tmp_path):
     assert (code, outcomes(lines)) == (1, ["loaded", "refused (duplicate)"])
 
 
+def test_a_dry_run_names_the_faulty_records(run, tmp_path):
+    assert run("check") == (0, ["E1\tRV_E1 30-04-2025.csv\tsound", "E2\tundated.csv\tsound"])
+    (tmp_path / "second/undated.csv").write_text('numero_contrato,costo\n"a\nb",1\n2,free\n3\n')
+    code, lines = run("check", "--output", str(tmp_path / "faults"))
+    assert (code, outcomes(lines)) == (1, ["sound", f"record: {FAULTS['record']}"])
+    faults = rows_of(pq.read_table(tmp_path / "faults"), "posicion", "columna", "valor")
+    assert faults == [(2, "costo", "free"), (3, "texto", "3")]
+
+
 def test_a_missing_warehouse_is_not_started_by_accident(run):
     with pytest.raises(SystemExit, match="duebook init"):
         run("load")

@@ -10,7 +10,7 @@ from duebook import sizing
 from duebook.functions.ordering import reversed_text
 from duebook.operators.components import connected_components
 from duebook.operators.groups import possible_repeats, with_group_totals, with_rank_by_count
-from duebook.operators.lookup import Lookup, attach
+from duebook.operators.lookup import Lookup, attach, attach_repeating
 from duebook.operators.numbering import number_rows
 from duebook.sizing import local_frame
 from tests.support import evaluate, executed_plan, largest_share, rows_of
@@ -37,15 +37,31 @@ def test_a_shuffled_lookup_spreads_its_hot_key(spark, as_if_large, hot):
     assert largest_share(joined) < 0.3 < largest_share(plain_join)
 
 
-def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, as_if_large):
-    lookup = Lookup(spark.range(KEYS).toDF("key"), "key", mandatory=True)
-
+def test_a_lookup_is_held_in_memory_only_within_the_limit(spark, settings, as_if_large):
     def plan(limit: int) -> str:
         settings({sizing.BROADCAST_BYTES_SETTING: limit})
+        lookup = Lookup(spark.range(KEYS).toDF("key"), "key", mandatory=True)
         return executed_plan(attach(skewed(spark), lookup, spread_by=("id",)))
 
-    assert "SortMergeJoin" not in plan(8 * KEYS)
-    assert "SortMergeJoin" in plan(8 * KEYS - 1)
+    assert "Exchange hashpartitioning" not in plan(8 * KEYS)
+    assert "ShuffledHashJoin" in plan(8 * KEYS - 1)
+    assert "SortMergeJoin" in plan(KEYS - 1)
+
+
+def test_repeating_rows_are_shuffled_once_for_several_lookups(spark, as_if_large):
+    keys = ("id % 20 AS a", "nullif(id % 10, 3) AS b", "nullif(id % 4, 0) AS c")
+    rows = spark.range(2000).selectExpr("id", *keys)
+    lookups = [
+        Lookup(spark.range(2, size).selectExpr(f"id AS {key}", f"-id AS of_{key}"), key, key == "a")
+        for key, size in {"a": 15, "b": 8, "c": 9}.items()
+    ]
+    expected = rows
+    for lookup in lookups:
+        expected = expected.join(lookup.table, lookup.key, lookup.how)
+    joined = attach_repeating(rows, *lookups, spread_by=("id",))
+    assert sorted(joined.columns) == sorted(expected.columns)
+    assert rows_of(joined, *expected.columns) == rows_of(expected)
+    assert executed_plan(joined).count("SortMergeJoin") == 1
 
 
 def test_rows_are_numbered_across_tasks(spark, settings):

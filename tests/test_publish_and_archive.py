@@ -56,6 +56,13 @@ def test_a_day_sent_again_replaces_its_archived_copy(spark, warehouse):
     assert rows_of(warehouse.read(STAGING), "numero_contrato") == [("live",)]
 
 
+def test_archived_files_can_be_let_go(spark, warehouse):
+    whole = warehouse.write(STAGING, frame(spark, STAGING, [staged(n, "A", "c") for n in (0, 1)]))
+    warehouse.commit(whole)
+    archive_months(warehouse, Warehouse.trial(spark))
+    assert any(folder.endswith(whole.write_id) for folder in warehouse.unused_folders())
+
+
 def test_nothing_leaves_if_the_copy_is_incomplete(spark, trial, warehouse, monkeypatch):
     write = warehouse.write
     monkeypatch.setattr(warehouse, "write", lambda t, rows, keys: write(t, rows.limit(3), keys))

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from duebook.model import CLIENT, COMPANY, FACT, RUN_LOG, STAGING
 from duebook.sources.inbox import Inbox
 from duebook.sources.warehouse import Warehouse
-from duebook.streaming.clients import TRACED_CLIENTS, upsert_clients
+from duebook.streaming.clients import upsert_clients
 from duebook.streaming.contracts import CONTRACT_STATE, track_contracts
 from duebook.streaming.loads import drain, load_arrivals
 from duebook.streaming.summary import RUNNING_SUMMARY, summarise
@@ -61,8 +61,8 @@ def test_the_summary_counts_a_repeated_batch_once(warehouse, feed, crash_after):
 
 def test_a_late_row_never_overwrites_a_client_and_keys_stay(spark, warehouse, feed):
     def clients_after(*rows: dict) -> list[tuple]:
-        traced = feed(upsert_clients, STAGING, list(rows)).read(TRACED_CLIENTS)
-        return rows_of(traced, CLIENT.key, "cedula", "nombre_cliente")
+        dimension = feed(upsert_clients, STAGING, list(rows)).read(CLIENT)
+        return rows_of(dimension, CLIENT.key, "cedula", "nombre_cliente")
 
     warehouse.replace(CLIENT, frame(spark, CLIENT, [{CLIENT.key: 40, "cedula": "stored"}]))
     first = clients_after(staged(5, "A", "1", cedula="x", nombre_cliente="newer"))
