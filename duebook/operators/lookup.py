@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.session import side_by_side
-from duebook.sizing import estimated_bytes, fits_broadcast, pin, shuffle_partitions
+from duebook.sizing import estimated_bytes, parts_needed, pin, shuffle_partitions
 from duebook.sources.scratch import materialize
 
 # A frequent key is split into pieces, of which this many make up an even shuffle partition.
@@ -20,19 +21,25 @@ _MIN_REPEATS = 10
 
 @dataclass(frozen=True, eq=False)
 class Lookup:
-    """A table with one row per ``key``. Rows without a match are dropped only if ``mandatory``."""
+    """A table with one row per ``key``. Rows without a match are dropped only if ``mandatory``.
+
+    ``sized_by`` may name rows that are no smaller than the table, and cheaper to measure.
+    """
 
     table: DataFrame
     key: str
     mandatory: bool = False
+    sized_by: DataFrame | None = None
 
     @property
     def how(self) -> str:
         return "inner" if self.mandatory else "left"
 
     @cached_property
-    def is_small(self) -> bool:
-        return fits_broadcast(self.table)
+    def parts(self) -> float:
+        """How many tasks it takes to hold the table in memory."""
+        rows = self.table if self.sized_by is None else self.sized_by
+        return parts_needed(rows, at_most=shuffle_partitions(rows))
 
 
 def attach(
@@ -51,14 +58,14 @@ def attach(
     per task and partition. ``regroup_by`` names the columns by which to gather them again in that
     case; a large group is still split over many tasks.
     """
-    large = [lookup for lookup in lookups if not lookup.is_small]
+    large = _too_large_to_broadcast(rows, lookups)
     samples = (partial(frequent_keys, rows, lookup.key) for lookup in large)
     for lookup, frequent in zip(large, side_by_side(rows.sparkSession, *samples), strict=True):
         rows = _salted_join(rows, lookup, frequent, spread_by)
     if large and regroup_by:
         rows = rows.hint("rebalance", *regroup_by)
     for lookup in lookups:
-        if lookup.is_small:
+        if lookup not in large:
             rows = rows.join(F.broadcast(lookup.table), lookup.key, lookup.how)
     return rows
 
@@ -74,7 +81,7 @@ def attach_repeating(
     Each large table costs a shuffle of all rows. If there are several, and the rows do repeat, only
     the distinct combinations of keys go through those shuffles, and the rows through a single one.
     """
-    large = [lookup for lookup in lookups if not lookup.is_small]
+    large = _too_large_to_broadcast(rows, lookups)
     keys = tuple(lookup.key for lookup in large)
     if len(large) < 3 or not _repeat_often(rows, keys):
         return attach(rows, *lookups, spread_by=spread_by, regroup_by=regroup_by)
@@ -84,7 +91,7 @@ def attach_repeating(
 
     combinations = attach(materialize(rows.select(*keys).distinct()), *large, spread_by=keys)
     together = Lookup(materialize(packed(combinations)), "_keys", mandatory=True)
-    small = (lookup for lookup in lookups if lookup.is_small)
+    small = (lookup for lookup in lookups if lookup not in large)
     joined = attach(packed(rows), together, *small, spread_by=spread_by, regroup_by=regroup_by)
     return joined.select("*", "_keys.*").drop("_keys")
 
@@ -103,6 +110,11 @@ def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
     return pin(counts.select("_frequent", F.ceil(share * pieces).alias("_ways")).where("_ways > 1"))
 
 
+def _too_large_to_broadcast(rows: DataFrame, lookups: Sequence[Lookup]) -> list[Lookup]:
+    sizes = side_by_side(rows.sparkSession, *(partial(getattr, each, "parts") for each in lookups))
+    return [lookup for lookup, parts in zip(lookups, sizes, strict=True) if parts > 1]
+
+
 def _repeat_often(rows: DataFrame, keys: tuple[str, ...]) -> bool:
     size, distinct = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys))).first()
     return size > distinct * _MIN_REPEATS
@@ -119,7 +131,7 @@ def _salted_join(
     dealt = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways))
     copied = with_ways(lookup.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     # Hashing spares the sort of the rows, but a task must be able to hold its part of the table.
-    if fits_broadcast(lookup.table, parts=shuffle_partitions(rows)):
+    if lookup.parts <= shuffle_partitions(rows):
         copied = copied.hint("shuffle_hash")
     joined = dealt.drop("_ways").join(copied.drop("_ways"), [lookup.key, "_salt"], lookup.how)
     return joined.drop("_salt")

@@ -27,9 +27,9 @@ def with_surrogate_keys(
     lookups = []
     for dimension in DIMENSIONS:
         # Files do not enforce unique natural keys, and a repeated one must not multiply rows.
-        members = tables.read(dimension).groupBy(dimension.natural_key)
-        keys = members.agg(F.min(dimension.key).alias(dimension.key))
-        lookups.append(Lookup(keys, dimension.natural_key, dimension.mandatory))
+        members = tables.read(dimension).select(dimension.key, dimension.natural_key)
+        keys = members.groupBy(dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
+        lookups.append(Lookup(keys, dimension.natural_key, dimension.mandatory, sized_by=members))
     rows = staged.withColumn(TEAM.natural_key, team_hash())
     return attach(rows, *lookups, spread_by=ROW_IDENTITY, regroup_by=regroup_by)
 

@@ -66,7 +66,7 @@ def take_in(warehouse: Warehouse, identified: DataFrame) -> Intake:
     wanted = identified.where("usable AND NOT in_ledger AND fecha_carga IS NOT NULL")
     fields = split_records(read_records(wanted), wanted, file_columns=("orden", *SLICE))
     rows = with_numbers(fields).drop("registro_id", "texto")
-    with Folder(spark, warehouse.root).temporary_entry("_intake") as folder:
+    with warehouse.draft(STAGING) as folder:
         rows.write.partitionBy("archivo_id", *STAGING.partition_by).parquet(folder)
         checked = validate_files(identified, spark.read.schema(rows.schema).parquet(folder))
         report = pin(with_outcomes(checked).select(*FILE_REPORT))

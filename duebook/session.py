@@ -36,6 +36,8 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -5,15 +5,18 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from duebook.sources.scratch import materialize
 
 BROADCAST_BYTES_SETTING = "spark.duebook.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 << 20
+DEFAULT_BROADCAST_BYTES = 128 << 20
 MAX_PINNED_ROWS = 200_000
+
+# Below this, neither measuring nor spreading rows is worth a job. Spark itself broadcasts ten
+# times as much unseen.
+_TINY_BYTES = 1 << 20
 _FILE_BYTES = 128 << 20
-_SPREAD_BYTES = range(1 << 20, _FILE_BYTES)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -26,10 +29,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
-    """Whether ``rows``, or one of as many even ``parts``, are within the broadcast setting."""
-    limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return estimated_bytes(rows) <= int(limit) * parts
+def parts_needed(rows: DataFrame, at_most: int = 1) -> float:
+    """Into how many parts ``rows`` must be cut for each to be within the broadcast setting.
+
+    Parquet can shrink rows fifty times, so their size in memory is measured with a scan. That is
+    spared if the files are tiny, or too large for ``at_most`` parts as they are.
+    """
+    setting = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    limit, size = max(int(setting), 1), estimated_bytes(rows)
+    if _TINY_BYTES < size <= limit * at_most:
+        size = _measured_bytes(rows)
+    return size / limit
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` take no more memory than ``spark.duebook.broadcastBytes`` allows."""
+    return parts_needed(rows) <= 1
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -43,9 +58,9 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     A single task would read them, which matters before costly work per row. Larger tables are
     split by their scan, and are left as they are.
     """
-    if estimated_bytes(rows) not in _SPREAD_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    if _TINY_BYTES < estimated_bytes(rows) <= _FILE_BYTES:
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    return rows
 
 
 def compacted(rows: DataFrame) -> DataFrame:
@@ -70,3 +85,11 @@ def local_frame(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFra
     schema = StructType.fromDDL(ddl)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    """Two words per row and field, plus the text of every value that has no fixed width."""
+    varying = (f.name for f in rows.schema if not isinstance(f.dataType, IntegralType | DateType))
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    width = sum(lengths, F.lit(16 * (len(rows.columns) + 1)))
+    return rows.agg(F.sum(width)).first()[0] or 0

@@ -75,3 +75,12 @@ class Folder:
             yield entry
         finally:
             self._files.delete(self._path_of(entry), True)
+
+    @contextmanager
+    def session_entry(self, label: str) -> Iterator[str]:
+        """A ``new_entry`` for the block to write, which is removed when the application ends."""
+        entry = self.new_entry(label)
+        try:
+            yield entry
+        finally:
+            self._files.deleteOnExit(self._path_of(entry))

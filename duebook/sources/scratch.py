@@ -28,8 +28,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, and read them back.
 
     This cuts the lineage, fixes generated keys, and gives later steps the true size of the rows
-    and the means to read single columns of them.
+    and the means to read single columns of them. The files last as long as the application.
     """
-    path = scratch(rows.sparkSession).new_entry("rows")
-    rows.write.parquet(path)
+    with scratch(rows.sparkSession).session_entry("rows") as path:
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

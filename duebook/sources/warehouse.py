@@ -9,6 +9,7 @@ import copy
 import json
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from datetime import date
 from functools import cached_property, reduce
@@ -120,6 +121,10 @@ class Warehouse:
         rows.write.partitionBy(*table.partition_by).parquet(self._folder_of(write))
         return write
 
+    def draft(self, table: Table) -> AbstractContextManager[str]:
+        """A new folder in which to prepare rows for ``adopt``, removed when the block ends."""
+        return Folder(self.spark, f"{self.root}/{table.name}").temporary_entry(f"{_WRITE_ID}=draft")
+
     def adopt(self, table: Table, folder: Folder, slices: Iterable[tuple]) -> Write:
         """Like ``write``, for rows that already lie in ``folder`` in the table's layout.
 

@@ -1,7 +1,6 @@
 """The daily load on real files. Their content, damaged or not, is made up for the tests."""
 
 from operator import itemgetter
-from pathlib import Path
 
 import pytest
 
@@ -153,4 +152,4 @@ def test_a_breakdown_is_logged_on_every_attempt(warehouse, send, stored, monkeyp
         send({"a.csv": GOOD})
     ((status, message),) = stored(RUN_LOG, "status", "error_msg")
     assert (status, message[:18], len(message)) == ("failed", "OSError: disk full", 2000)
-    assert not list(Path(warehouse.root.removeprefix("file:")).glob("_intake*"))
+    assert not [folder for folder in warehouse.unused_folders() if "draft" in folder]

@@ -13,6 +13,7 @@ from duebook.operators.groups import possible_repeats, with_group_totals, with_r
 from duebook.operators.lookup import Lookup, attach, attach_repeating
 from duebook.operators.numbering import number_rows
 from duebook.sizing import local_frame
+from duebook.sources.scratch import materialize
 from tests.support import evaluate, executed_plan, largest_share, rows_of
 
 ROWS, KEYS = 30_000, 1000
@@ -48,6 +49,14 @@ def test_a_lookup_is_held_in_memory_only_within_the_limit(spark, settings, as_if
     assert "SortMergeJoin" in plan(KEYS - 1)
 
 
+def test_well_compressed_files_do_not_pass_for_a_small_table(spark, settings):
+    table = materialize(spark.range(500_000).selectExpr("id", "repeat('x', 100) AS text"))
+    settings({sizing.BROADCAST_BYTES_SETTING: 50_000_000})
+    assert sizing.estimated_bytes(table) < 5_000_000
+    assert not sizing.fits_broadcast(table)
+    assert sizing.fits_broadcast(table.where("id < 100000"))
+
+
 def test_repeating_rows_are_shuffled_once_for_several_lookups(spark, as_if_large):
     keys = ("id % 20 AS a", "nullif(id % 10, 3) AS b", "nullif(id % 4, 0) AS c")
     rows = spark.range(2000).selectExpr("id", *keys)
