@@ -15,7 +15,7 @@ from duebook.sources.inbox import INBOX_FILE_DDL, InboxFile
 
 # Pieces are as large as still gives each core several of them.
 _MIN_PIECE_BYTES, _MAX_PIECE_BYTES, _PIECES_PER_CORE = 1 << 20, 32 << 20, 8
-_MAX_TASK_BYTES = 128 << 20
+_TASK_BYTES = 256 << 20
 
 _LISTED_DDL = f"{INBOX_FILE_DDL}, orden bigint, archivo_id bigint"
 _FOUND_DDL = "hash_archivo string, encabezado string, crlf boolean, cuts array<bigint>"
@@ -83,12 +83,26 @@ def read_records(inspected: DataFrame) -> DataFrame:
             ids = [np.arange(len(texts)) + start, pa.repeat(piece["archivo_id"], len(texts))]
             yield pa.record_batch([*ids, texts], ["registro_id", "archivo_id", "texto"])
 
+    return _pieces_by_task(inspected).mapInArrow(read, RECORDS.ddl)
+
+
+def _pieces_by_task(inspected: DataFrame) -> DataFrame:
+    """The files' pieces, as if the files lay end to end and each task took an equal stretch.
+
+    A task thus sees few files, and writes few and large ones.
+    """
+    spark = inspected.sparkSession
+    offsets, total_bytes = [], 0
+    for file_id, size in inspected.select("archivo_id", "bytes_file").collect():
+        offsets.append((file_id, total_bytes))
+        total_bytes += size
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
+    task = F.floor((F.col("offset") + F.col("start")) / (total_bytes // tasks + 1)).cast("int")
     bounds = F.expr("transform(cuts, (cut, i) -> struct(get(cuts, i - 1) AS start, cut AS end))")
-    pieces = inspected.select("archivo_id", "uri", "stamp", "encoding", "crlf", F.inline(bounds))
-    total_bytes = sum(file.bytes_file for file in inspected.select("bytes_file").collect())
-    cores = inspected.sparkSession.sparkContext.defaultParallelism
     return (
-        pieces.where(F.isnotnull("start"))
-        .repartition(max(cores, total_bytes // _MAX_TASK_BYTES))
-        .mapInArrow(read, RECORDS.ddl)
+        local_frame(spark, offsets, "archivo_id bigint, offset bigint")
+        .join(inspected, "archivo_id")
+        .select("archivo_id", "uri", "stamp", "encoding", "crlf", "offset", F.inline(bounds))
+        .where(F.isnotnull("start"))
+        .repartitionById(tasks, task)
     )
