@@ -35,16 +35,18 @@ def with_ledger_match(
     return matched.withColumn(name, F.isnotnull(name))
 
 
-def with_outcomes(files: DataFrame) -> DataFrame:
+def with_outcomes(files: DataFrame, skip_known: bool = True) -> DataFrame:
     """Add ``resultado`` as loading the files one by one would decide it.
 
-    A file is skipped if it is ``in_ledger``, or would be by its turn because an equal delivery
-    before it succeeds. Failures are not remembered.
+    A file is known if it is ``in_ledger``, or would be by its turn because an equal delivery before
+    it succeeds. Failures are not remembered.
     """
     sound = F.isnull("fallo")
-    first_sound = F.min(F.when(sound, F.col("orden"))).over(Window.partitionBy(*FILE_IDENTITY))
-    known = F.col("in_ledger") | (F.col("orden") > first_sound)
-    outcome = F.when(known, SKIPPED).when(sound, SUCCESS).otherwise(FAILED)
+    outcome = F.when(sound, SUCCESS).otherwise(FAILED)
+    if skip_known:
+        first_sound = F.min(F.when(sound, F.col("orden"))).over(Window.partitionBy(*FILE_IDENTITY))
+        known = F.col("in_ledger") | (F.col("orden") > first_sound)
+        outcome = F.when(known, SKIPPED).otherwise(outcome)
     return files.withColumn("resultado", outcome)
 
 

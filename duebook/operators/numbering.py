@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from duebook.sizing import broadcast_if_small, pin
 from duebook.sources.scratch import materialize
 
+# Smaller keys are left to the system that imported tables came from. Its fact may hold keys that
+# its dimensions lack, and a new member must not take those rows over.
+_IMPORTED_KEYS = 10**12
+
 
 def number_rows(
     rows: DataFrame, name: str, order_by: Sequence[Column | str], within: Sequence[str] = ()
@@ -45,4 +49,5 @@ def kept_or_new_key(stored: DataFrame, key: str) -> Column:
     Each task hands out keys from a range of its own, so there are gaps but no coordination. The
     values depend on the partitioning: write the rows before anything refers to their keys.
     """
-    return F.coalesce(key, highest_key(stored, key) + 1 + F.monotonically_increasing_id())
+    taken = F.greatest(highest_key(stored, key), F.lit(_IMPORTED_KEYS))
+    return F.coalesce(key, taken + 1 + F.monotonically_increasing_id())

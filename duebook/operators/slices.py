@@ -1,8 +1,8 @@
 """Restricting a large table to a few of its slices."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from duebook.functions.days import on_days
 from duebook.sizing import broadcast_if_small, pin
 
 
@@ -12,6 +12,5 @@ def in_slices(rows: DataFrame, slices: DataFrame) -> DataFrame:
     The days go into the scan as constants, so that the files of other days are never opened.
     """
     listed = pin(slices)
-    days = {day for (day,) in listed.select("fecha_carga").collect()}
-    on_days = rows.where(F.col("fecha_carga").isin(days))
-    return on_days.join(broadcast_if_small(listed), listed.columns, "left_semi")
+    days = (day for (day,) in listed.select("fecha_carga").collect())
+    return rows.where(on_days(days)).join(broadcast_if_small(listed), listed.columns, "left_semi")

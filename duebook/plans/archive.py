@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.days import on_days
 from duebook.functions.money import total
 from duebook.model import FACT, STAGING, Table
 from duebook.session import side_by_side
@@ -69,7 +70,7 @@ def _prepare_move(
         lambda: warehouse.write_without(table, leaving),
     )
     months = {day.replace(day=1) for day, _ in leaving}
-    read_back = archive.preview(copy).read(target).where(F.col("mes").isin(months))
+    read_back = archive.preview(copy).read(target).where(on_days(months, "mes"))
     if differing := leaving.items() - _control_totals(read_back, table).items():
         raise ArchiveMismatchError(f"{table.name}: the copy of {len(differing)} slices differs")
     return _Move(copy, remainder, sum(rows for rows, _ in leaving.values()))

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.days import on_days
 from duebook.functions.ordering import LoadOrder
 from duebook.model import COMPANY, DIMENSIONS, FACT, SLICE, STAGING, Dimension
 from duebook.operators.dimensions import merge_dimension
@@ -34,7 +35,7 @@ def load_staged(
     if company is not None:
         staged = staged.where(F.col("empresa") == company)
     if day is not None:
-        staged = staged.where(F.col("fecha_carga") == day)
+        staged = staged.where(on_days([day]))
 
     findings = _validated(staged)
     if slices := findings.where(F.isnull("fallo")).select(*SLICE).collect():

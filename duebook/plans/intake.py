@@ -57,10 +57,11 @@ def identify_files(spark: SparkSession, files: Sequence[InboxFile], ledger: Data
     return pin(with_ledger_match(with_layout(inspect_files(spark, files)), ledger, "in_ledger"))
 
 
-def take_in(warehouse: Warehouse, identified: DataFrame) -> Intake:
+def take_in(warehouse: Warehouse, identified: DataFrame, skip_known: bool = True) -> Intake:
     """Parse and check the identified files that the ledger lacks, and write them to staging.
 
-    A file is written if it is readable, even if the star will refuse it. Nothing is committed.
+    A file is written if it is readable and not skipped (see ``with_outcomes``), even if the star
+    will refuse it. Nothing is committed.
     """
     spark = warehouse.spark
     wanted = identified.where("usable AND NOT in_ledger AND fecha_carga IS NOT NULL")
@@ -69,7 +70,7 @@ def take_in(warehouse: Warehouse, identified: DataFrame) -> Intake:
     with warehouse.draft(STAGING) as folder:
         rows.write.partitionBy("archivo_id", *STAGING.partition_by).parquet(folder)
         checked = validate_files(identified, spark.read.schema(rows.schema).parquet(folder))
-        report = pin(with_outcomes(checked).select(*FILE_REPORT))
+        report = pin(with_outcomes(checked, skip_known).select(*FILE_REPORT))
         writes = {}
         for file in in_loading_order(report):
             if file.resultado != SKIPPED and file.fallo in (None, *STAR_FAULTS):
@@ -93,8 +94,8 @@ def in_loading_order(report: DataFrame) -> list[Row]:
 
 def stage_files(warehouse: Warehouse, files: Sequence[InboxFile]) -> DataFrame:
     """Load files into staging only, whatever the ledger says. Returns the ``FILE_REPORT``."""
-    spark = warehouse.spark
-    intake = take_in(warehouse, identify_files(spark, files, no_rows(spark, LEDGER)))
+    identified = identify_files(warehouse.spark, files, no_rows(warehouse.spark, LEDGER))
+    intake = take_in(warehouse, identified, skip_known=False)
     warehouse.commit(*intake.writes.values())
     for file in in_loading_order(intake.report):
         log.info("%s %s: %d records read", file.empresa, file.nombre_archivo, file.registros)

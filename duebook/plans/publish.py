@@ -5,8 +5,8 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from duebook.functions.days import on_days
 from duebook.model import FACT, Table
 from duebook.operators.star import Star
 from duebook.reports.calendar import CALENDAR, calendar
@@ -49,7 +49,7 @@ def publish(
         star = Star(fact, warehouse, regroup_by=table.partition_by)
         if days is None or not table.slice_by:
             return warehouse.write(table, PUBLISHED[table](star))
-        chosen = star.where(F.col("fecha_carga").isin(list(days)))
+        chosen = star.where(on_days(days))
         return warehouse.write(table, PUBLISHED[table](chosen), [(day,) for day in days])
 
     warehouse.commit(*side_by_side(warehouse.spark, *(partial(write, table) for table in tables)))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.days import on_days
 from duebook.functions.labels import with_labels
 from duebook.functions.masking import mask_email, mask_number, mask_text
 from duebook.model import (
@@ -81,7 +82,7 @@ def masked_detail(star: Star) -> DataFrame:
 
 def day_listing(star: Star, day: date | None) -> DataFrame:
     """One day's contracts with labels and distributor, numbered by contract and company."""
-    on_day = star.where(F.col("fecha_carga") == day)
+    on_day = star.where(on_days([day] if day else []))
     rows = on_day.rows({CONTRACT: (), DISTRIBUTOR: ("distribuidor",)})
     identity, details = (*SLICE, "numero_contrato"), (*RULE_INPUTS, *LABELS, "distribuidor")
     order = ["numero_contrato", "empresa"]
@@ -99,7 +100,7 @@ def newest_detail(star: Star, limit: int = 100) -> DataFrame:
     days = sorted(day for (day,) in pin(star.fact.select("fecha_carga").distinct()).collect())
     reach = 1
     while True:
-        recent = star.where(F.col("fecha_carga").isin(days[-reach:]))
+        recent = star.where(on_days(days[-reach:]))
         head = pin(recent.rows({CONTRACT: ()}).orderBy(*order).limit(limit).select(*FACT.columns))
         if reach >= len(days) or len(head.collect()) == limit:
             return contract_detail(star.with_fact(head)).orderBy(*order).limit(limit)

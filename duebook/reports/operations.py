@@ -9,7 +9,7 @@ from duebook.operators.numbering import number_rows
 
 def duration_seconds() -> Column:
     """How long a run took, with its fraction of a second; null while it is running."""
-    return F.timestamp_diff("MICROSECOND", "started_at", "finished_at") / 1e6
+    return (F.col("finished_at") - F.col("started_at")).cast("decimal(20,6)").cast("double")
 
 
 def all_runs(runs: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.days import on_days
 from duebook.functions.labels import with_labels
 from duebook.model import FACT, Table
 from duebook.sources.folders import Folder
@@ -239,8 +240,8 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
 
 def _in_slices(table: Table, names: set[str]) -> Column:
     """Whether a row lies in a named slice. The day is tested first because that is cheap."""
-    days = sorted({date.fromisoformat(name.partition("/")[0]) for name in names})
-    return F.col(table.slice_by[0]).isin(days) & F.concat_ws("/", *table.slice_by).isin(names)
+    days = (date.fromisoformat(name.partition("/")[0]) for name in names)
+    return on_days(days) & F.concat_ws("/", *table.slice_by).isin(names)
 
 
 def _stale(writes: Sequence[Write]) -> list[tuple[Write, set[str]]]:

@@ -4,11 +4,12 @@ import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.plans.replay import load_delivered
+from duebook.sizing import estimated_bytes, shuffle_partitions
 from duebook.sources.deliveries import Delivered
 from duebook.sources.folders import Folder
 from duebook.sources.inbox import list_files, move_file
@@ -18,6 +19,8 @@ from duebook.streaming.loads import drain, load_arrivals
 
 StreamingJob = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
+_INPUT_BYTES_PER_PARTITION = 128 << 20
+
 
 def backfill(
     rows: DataFrame, job: StreamingJob, warehouse: Warehouse, batches: int = 3
@@ -36,10 +39,10 @@ def backfill(
         if not names:
             names = ["batch=0"]
             rows.write.parquet(f"{waiting}/batch=0")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+        reader = _session_for(rows).readStream.schema(rows.schema)
         for name in names:
             Folder(spark, f"{waiting}/{name}").move_to(f"{landing}/{name}")
-            writer = job(reader.parquet(landing), warehouse)
+            writer = job(reader.parquet(landing, recursiveFileLookup=True), warehouse)
             writer.trigger(availableNow=True).start().awaitTermination()
     return Warehouse(spark, warehouse.root)
 
@@ -65,3 +68,12 @@ def backfill_files(deliveries: Delivered, warehouse: Warehouse, batches: int = 3
         move_file(aside, uri)
     drain(writer)
     return reduce(DataFrame.unionByName, reports).join(deliveries.files, "uri")
+
+
+def _session_for(rows: DataFrame) -> SparkSession:
+    """A session with partitions to suit ``rows``, since a stream's state cannot adapt them."""
+    session = rows.sparkSession.newSession()
+    by_size = estimated_bytes(rows) // _INPUT_BYTES_PER_PARTITION
+    partitions = max(session.sparkContext.defaultParallelism, by_size)
+    session.conf.set("spark.sql.shuffle.partitions", min(partitions, shuffle_partitions(rows)))
+    return session

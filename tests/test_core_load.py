@@ -6,9 +6,9 @@ from decimal import Decimal
 import pytest
 
 from duebook.functions.ordering import LoadOrder
-from duebook.model import CLIENT, CONTRACT, DIMENSIONS, FACT, SLICE, STAGING, TEAM
+from duebook.model import CLIENT, COMPANY, CONTRACT, DIMENSIONS, FACT, SLICE, STAGING, TEAM
 from duebook.operators.dimensions import merge_dimension
-from duebook.operators.star import with_surrogate_keys
+from duebook.operators.star import Star, with_surrogate_keys
 from duebook.plans.core_load import load_staged, rebuild_star
 from duebook.queries import dimensions
 from duebook.sources.warehouse import Warehouse, open_tables
@@ -53,6 +53,17 @@ def test_stored_keys_stay_and_loading_twice_changes_nothing(spark, awkward_dir):
     assert [rows_of(warehouse.read(table)) for table in (FACT, *DIMENSIONS)] == star
 
 
+def test_new_members_do_not_take_over_orphaned_fact_rows(spark, tmp_path):
+    orphans = [
+        {"fecha_carga": day(1), "empresa_key": key, "contrato_key": 1, "numero_contrato": "orphan"}
+        for key in range(2, 12)
+    ]
+    tables = {COMPANY: [{"empresa_key": 1, "empresa": "A"}], FACT: orphans}
+    warehouse = Warehouse.trial(spark, export(tmp_path, tables | {STAGING: [staged(2, "B", "1")]}))
+    load_staged(warehouse)
+    assert rows_of(Star.of(warehouse).rows(), "empresa", "numero_contrato") == [("B", "1")]
+
+
 def test_one_company_and_day_can_be_loaded_alone(spark, warehouse):
     rows = [staged(1, "A", "1", costo="2.5"), staged(1, "B", "2"), staged(2, "A", "3")]
     warehouse.replace(STAGING, frame(spark, STAGING, rows))

@@ -16,6 +16,7 @@ from duebook.model import (
     STAGING,
 )
 from duebook.plans.daily_load import forget_file, load_files
+from duebook.plans.intake import stage_files
 from duebook.plans.replay import load_deliveries
 from duebook.sources.deliveries import LOADING_ORDER
 from duebook.sources.inbox import Inbox, list_files
@@ -120,6 +121,15 @@ def test_a_known_file_changes_nothing_until_it_is_forgotten(spark, warehouse, se
     assert stored(LEDGER, "nombre_archivo", "fecha_carga") == [("a.csv", day(9)), ("b.csv", day(9))]
 
 
+def test_staging_alone_takes_a_repeated_delivery_again(warehouse, tmp_path):
+    for received, contract in [(day(2), "same"), (day(3), "other"), (day(4), "same")]:
+        (tmp_path / str(received)).mkdir()
+        (tmp_path / f"{received}/01-05-2025.csv").write_text(f"numero_contrato\n{contract}\n")
+    report = stage_files(warehouse, list_files([Inbox("E1", str(tmp_path), "*.csv")]))
+    assert rows_of(report, "registros", "resultado") == [(1, "success")] * 3
+    assert rows_of(warehouse.read(STAGING), "numero_contrato") == [("same",)]
+
+
 def test_a_header_alone_empties_its_day(send, stored):
     send({"01-05-2025.csv": GOOD, "02-05-2025.csv": GOOD})
     assert send({"01-05-2025.csv": HEADER}) == ["success"]

@@ -1,10 +1,12 @@
 """Reports on histories small enough to work out by hand. All clients and phones are made up."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
-from duebook.model import CLIENT, COMPANY, FACT, STAGING
+from duebook.model import CLIENT, COMPANY, FACT, RUN_LOG, STAGING
 from duebook.operators.star import Star, open_star
-from duebook.reports import clients, collecting, history, reconciliation
+from duebook.reports import clients, collecting, history, operations, reconciliation
 from tests.support import day, export, frame, rows_of, staged
 
 # Balance and overdue amount of a day that is preventive, in arrears or settled.
@@ -99,3 +101,12 @@ def test_phones_are_locked_only_after_the_days_of_grace(spark):
     rows = [staged(1, "A", "1", **dict(zip(columns, case, strict=True))) for case in cases]
     found = rows_of(collecting.lock_mismatches(frame(spark, STAGING, rows)), *columns, "accion")
     assert dict.fromkeys(cases) | {row[:4]: row[4] for row in found} == cases
+
+
+def test_durations_do_not_depend_on_the_sessions_time_zone(spark, settings):
+    settings({"spark.sql.session.timeZone": "Europe/Madrid"})
+    # Madrid's clocks skipped the hour in which this run, logged in UTC, began.
+    began = datetime(2025, 3, 30, 2, 30)
+    run = {"run_id": 1, "started_at": began, "finished_at": began + timedelta(seconds=3600.000001)}
+    runs = operations.all_runs(frame(spark, RUN_LOG, [run]))
+    assert rows_of(runs, "duracion_s") == [(3600.000001,)]

@@ -1,5 +1,6 @@
 """Replacing slices and tables, and what readers see meanwhile."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -63,6 +64,14 @@ def test_the_origin_is_read_but_never_changed(spark, tmp_path):
     assert {path: path.read_bytes() for path in Path(origin).iterdir()} == before
 
 
+def test_a_slice_of_a_mistyped_year_leaves_the_table_readable(spark, tmp_path):
+    trial = Warehouse.trial(spark, export(tmp_path, {STAGING: [staged(1, "A", "a")]}))
+    long_ago = (date(225, 5, 1) - day(0)).days
+    for contract in ("first", "second"):
+        trial.commit(slice_write(trial, long_ago, "A", contract))
+    assert contracts(trial) == ["a", "second"]
+
+
 def test_replaced_and_abandoned_folders_are_listed_as_unused(warehouse):
     replaced, current, abandoned = (slice_write(warehouse, 1, "A", name) for name in "abc")
     warehouse.commit(replaced, current)
