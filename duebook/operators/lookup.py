@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.session import side_by_side
@@ -45,7 +45,7 @@ class Lookup:
 def attach(
     rows: DataFrame,
     *lookups: Lookup,
-    spread_by: tuple[str, ...],
+    spread_by: Sequence[Column | str],
     regroup_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add the columns of each lookup table to ``rows``.
@@ -58,12 +58,14 @@ def attach(
     per task and partition. ``regroup_by`` names the columns by which to gather them again in that
     case; a large group is still split over many tasks.
     """
-    large = _too_large_to_broadcast(rows, lookups)
-    samples = (partial(frequent_keys, rows, lookup.key) for lookup in large)
-    for lookup, frequent in zip(large, side_by_side(rows.sparkSession, *samples), strict=True):
-        rows = _salted_join(rows, lookup, frequent, spread_by)
-    if large and regroup_by:
-        rows = rows.hint("rebalance", *regroup_by)
+    if large := _too_large_to_broadcast(rows, lookups):
+        samples = (partial(frequent_keys, rows, lookup.key) for lookup in large)
+        frequent = side_by_side(rows.sparkSession, *samples)
+        rows = rows.withColumn("_spread", F.xxhash64(*spread_by) % _MAX_PIECES)
+        for lookup, keys in zip(large, frequent, strict=True):
+            rows = _salted_join(rows, lookup, keys)
+        rows = rows.drop("_spread")
+        rows = rows.hint("rebalance", *regroup_by) if regroup_by else rows
     for lookup in lookups:
         if lookup not in large:
             rows = rows.join(F.broadcast(lookup.table), lookup.key, lookup.how)
@@ -73,7 +75,7 @@ def attach(
 def attach_repeating(
     rows: DataFrame,
     *lookups: Lookup,
-    spread_by: tuple[str, ...],
+    spread_by: Sequence[Column | str],
     regroup_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """``attach`` for rows that may repeat the same keys, as a contract does day after day.
@@ -120,15 +122,13 @@ def _repeat_often(rows: DataFrame, keys: tuple[str, ...]) -> bool:
     return size > distinct * _MIN_REPEATS
 
 
-def _salted_join(
-    rows: DataFrame, lookup: Lookup, frequent: DataFrame, spread_by: tuple[str, ...]
-) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, frequent: DataFrame) -> DataFrame:
     def with_ways(side: DataFrame) -> DataFrame:
         listed = F.col(lookup.key).eqNullSafe(F.col("_frequent"))
         return side.join(F.broadcast(frequent), listed, "left").drop("_frequent")
 
     ways = F.coalesce("_ways", F.lit(1))
-    dealt = with_ways(rows).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways))
+    dealt = with_ways(rows).withColumn("_salt", F.pmod("_spread", ways))
     copied = with_ways(lookup.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     # Hashing spares the sort of the rows, but a task must be able to hold its part of the table.
     if lookup.parts <= shuffle_partitions(rows):

@@ -1,8 +1,8 @@
 """From raw CSV records of any layout to typed report rows.
 
 ``files`` are rows with ``archivo_id``, ``delimitador`` and ``encabezado`` (the raw header), and
-``records`` rows with ``archivo_id`` and ``texto``. A file's header is turned into a small *layout*
-that travels to its records, so one scan reads all files, however different and however large.
+``records`` rows with ``registro_id``, ``archivo_id`` and ``texto``. A file's header is turned into
+a small *layout* that travels to its records, so one scan reads all files, however different.
 """
 
 from collections.abc import Sequence
@@ -64,7 +64,7 @@ def split_records(
         F.array_size("names").alias("_width"),
         *(F.expr(f"int(array_position(names, '{name}') - 1) AS _at_{name}") for name in columns),
     )
-    rows = attach(records, Lookup(readers, "archivo_id", mandatory=True), spread_by=("texto",))
+    rows = attach(records, Lookup(readers, "archivo_id", mandatory=True), spread_by=["registro_id"])
     split = F.array(split_fields(F.col("texto"), F.col("_dialect")))
     fitting = F.get(F.filter(split, lambda values: F.array_size(values) == F.col("_width")), 0)
     return rows.withColumn("_values", _computed_once(fitting)).selectExpr(

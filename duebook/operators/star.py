@@ -17,6 +17,14 @@ from duebook.sources.warehouse import Tables, open_tables
 ROW_IDENTITY = ("numero_contrato", "fecha_carga")
 
 
+def staged_identity() -> list[Column | str]:
+    """What spreads staged rows evenly. Unlike fact rows they can be copies of one another.
+
+    Many copies lie in many partitions, and a row's partition stays the same if a task is repeated.
+    """
+    return [*ROW_IDENTITY, F.spark_partition_id()]
+
+
 def with_surrogate_keys(
     staged: DataFrame, tables: Tables, regroup_by: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -30,8 +38,8 @@ def with_surrogate_keys(
         members = tables.read(dimension).select(dimension.key, dimension.natural_key)
         keys = members.groupBy(dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
         lookups.append(Lookup(keys, dimension.natural_key, dimension.mandatory, sized_by=members))
-    rows = staged.withColumn(TEAM.natural_key, team_hash())
-    return attach(rows, *lookups, spread_by=ROW_IDENTITY, regroup_by=regroup_by)
+    rows = staged.where(F.isnotnull("numero_contrato")).withColumn(TEAM.natural_key, team_hash())
+    return attach(rows, *lookups, spread_by=staged_identity(), regroup_by=regroup_by)
 
 
 def fact_rows(staged: DataFrame, tables: Tables) -> DataFrame:

@@ -17,7 +17,7 @@ from duebook.functions.ordering import LoadOrder
 from duebook.model import DISTRIBUTOR, TEAM, TEAM_COLUMNS, Dimension
 from duebook.operators.dimensions import merge_dimension
 from duebook.operators.lookup import Lookup, attach
-from duebook.operators.star import ROW_IDENTITY
+from duebook.operators.star import staged_identity
 from duebook.operators.validation import accepted_rows, validate_slices
 from duebook.session import side_by_side
 from duebook.sizing import pin
@@ -38,7 +38,7 @@ def combined_teams(staged: DataFrame) -> DataFrame:
 def with_combined_key(staged: DataFrame, teams: DataFrame) -> DataFrame:
     """Look up ``gestor_key``. Structs are equal where their fields are equal or both null."""
     rows = staged.withColumn("gestor", F.struct(*COMBINED_COLUMNS))
-    return attach(rows, Lookup(teams, "gestor", mandatory=True), spread_by=ROW_IDENTITY)
+    return attach(rows, Lookup(teams, "gestor", mandatory=True), spread_by=staged_identity())
 
 
 def combined_team_usage(staged: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _count_new_model(rows: DataFrame, distributors: DataFrame, teams: DataFrame)
         rows.withColumn(TEAM.natural_key, team_hash()),
         Lookup(distributors, DISTRIBUTOR.natural_key),
         Lookup(teams, TEAM.natural_key, mandatory=True),
-        spread_by=ROW_IDENTITY,
+        spread_by=staged_identity(),
     )
     joined = attach(
         keyed.groupBy(*_GROUP, DISTRIBUTOR.key, TEAM.key).count(),

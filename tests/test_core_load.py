@@ -14,7 +14,7 @@ from duebook.queries import dimensions
 from duebook.sources.warehouse import Warehouse, open_tables
 from tests.awkward import awkward_tables
 from tests.one_by_one import Books
-from tests.support import arrow_table, day, export, frame, rows_of, staged
+from tests.support import arrow_table, day, export, frame, largest_share, rows_of, staged
 
 
 def merged(spark, dimension, stored: list[dict], rows: list[dict]):
@@ -111,6 +111,17 @@ def test_a_repeated_natural_key_multiplies_no_rows(spark, tmp_path):
     assert rows_of(keyed, CLIENT.key, CONTRACT.key) == [(1, 1)]
 
 
+def test_copies_of_one_row_are_looked_up_by_many_tasks(spark, tmp_path, as_if_large):
+    names = [str(number) for number in range(500)]
+    tables = {d: [{d.key: int(name), d.natural_key: name} for name in names] for d in DIMENSIONS}
+    name = "string(if(id % 3 = 0, 7, id % 500))"
+    texts = (f"{name} AS {column}" for column, kind in STAGING.types.items() if kind == "string")
+    rows = spark.range(0, 30_000, 1, 60).selectExpr("DATE '2025-05-01' AS fecha_carga", *texts)
+    keyed = with_surrogate_keys(rows, open_tables(spark, export(tmp_path, tables)))
+    assert largest_share(keyed) < 0.3
+    assert keyed.where("string(cliente_key) = cedula").count() == 30_000
+
+
 def test_combined_teams_have_distinct_positive_keys(spark, awkward_dir, as_if_large):
     keys = rows_of(dimensions.combined_team_dim(spark, awkward_dir), "gestor_key")
     assert keys[0] > (0,) and len(set(keys)) == len(keys)

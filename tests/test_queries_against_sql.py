@@ -1,6 +1,8 @@
 """Every query with an exact result, against its statement in DuckDB SQL."""
 
+import re
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -60,3 +62,8 @@ def test_on_empty_tables(spark, empty_dir, name):
 @pytest.mark.parametrize("name", INEXACT)
 def test_estimates_of_empty_tables_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == QUERIES.keys()
