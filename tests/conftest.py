@@ -12,9 +12,10 @@ from tests.support import export
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A session with eight cores, in which a failed task gets a second attempt."""
     session = (
         session_builder("duebook-tests")
-        .master("local[*]")
+        .master("local[8,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -3,6 +3,7 @@
 from operator import itemgetter
 
 import pytest
+from pyspark import TaskContext
 
 from duebook.model import (
     DELIVERIES,
@@ -70,17 +71,44 @@ def break_commit(monkeypatch, version: int, error: BaseException) -> None:
     monkeypatch.setattr(Warehouse, "commit", failing)
 
 
+def load_both_ways(warehouse, books: Books, files: list[dict], records: list[dict], folder) -> None:
+    """Load deliveries together and one by one, and compare the files' outcomes."""
+    describe = itemgetter("empresa", "nombre_archivo", "fecha_recibido", "delimitador")
+    expected = [
+        books.load(*describe(file), content(file, records))
+        for file in sorted(files, key=itemgetter(*LOADING_ORDER))
+        if file["nombre_archivo"] not in NO_REPORTS
+    ]
+    report = load_deliveries(warehouse, export(folder, {DELIVERIES: files, RECORDS: records}))
+    assert rows_of(report, "orden", "resultado") == list(enumerate(expected, start=1))
+
+
 @pytest.mark.parametrize("seed", [2, 3, 4])
 def test_loading_files_together_equals_loading_them_one_by_one(warehouse, tmp_path, seed):
     tables, books = awkward_tables(seed), Books()
     files = sorted(tables[DELIVERIES], key=itemgetter(*LOADING_ORDER))
-    describe = itemgetter("empresa", "nombre_archivo", "fecha_recibido", "delimitador")
-    for batch in (files[:8], files[8:]):
-        reports = [file for file in batch if file["nombre_archivo"] not in NO_REPORTS]
-        expected = [books.load(*describe(file), content(file, tables[RECORDS])) for file in reports]
-        folder = export(tmp_path / str(len(batch)), {DELIVERIES: batch, RECORDS: tables[RECORDS]})
-        report = load_deliveries(warehouse, folder)
-        assert rows_of(report, "orden", "resultado") == list(enumerate(expected, start=1))
+    load_both_ways(warehouse, books, files[:8], tables[RECORDS], tmp_path / "first")
+    load_both_ways(warehouse, books, files[8:], tables[RECORDS], tmp_path / "second")
+    books.assert_equal(warehouse)
+
+
+def test_tasks_that_die_half_way_leave_no_trace(warehouse, tmp_path, monkeypatch):
+    def dying_once(rows, function, schema):
+        def attempt(batches):
+            for batch in function(batches):
+                yield batch
+                if TaskContext.get().attemptNumber() == 0:
+                    (tmp_path / "died").touch()
+                    raise OSError("executor lost")
+
+        return map_in_arrow(rows, attempt, schema)
+
+    frames = type(warehouse.spark.range(0))
+    map_in_arrow = frames.mapInArrow
+    monkeypatch.setattr(frames, "mapInArrow", dying_once)
+    tables, books = awkward_tables(seed=7), Books()
+    load_both_ways(warehouse, books, tables[DELIVERIES], tables[RECORDS], tmp_path / "deliveries")
+    assert (tmp_path / "died").exists()
     books.assert_equal(warehouse)
 
 
