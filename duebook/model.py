@@ -12,6 +12,9 @@ NUMBER = "decimal(28,8)"
 TOTAL = "decimal(38,8)"
 
 SLICE = ("fecha_carga", "empresa")
+# The same columns, as reports list them and as joins take them.
+COMPANY_DAY = ["empresa", "fecha_carga"]
+CONTRACT_ID = ("empresa", "numero_contrato")
 
 # The columns of a daily report, by their canonical names and in staging order.
 NUMBER_COLUMNS = (

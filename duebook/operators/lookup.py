@@ -33,6 +33,7 @@ class Lookup:
 
     @property
     def how(self) -> str:
+        """The type of join."""
         return "inner" if self.mandatory else "left"
 
     @cached_property

@@ -38,9 +38,10 @@ def load_staged(
         staged = staged.where(on_days([day]))
 
     findings = _validated(staged)
-    if slices := findings.where(F.isnull("fallo")).select(*SLICE).collect():
+    accepted = findings.where(F.isnull("fallo")).select(*SLICE)
+    if slices := accepted.collect():
         rows = accepted_rows(staged, findings)
-        sources = dict.fromkeys(DIMENSIONS, rows)
+        sources = dict.fromkeys(DIMENSIONS, rows) | {COMPANY: accepted}
         dimensions = write_dimensions(warehouse, sources, LoadOrder.by_slice())
         fact = write_fact_slices(warehouse.preview(*dimensions), rows, slices)
         warehouse.commit(*dimensions, fact)

@@ -47,12 +47,17 @@ def insert_officer_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 def insert_company_distributor_dims(spark: SparkSession, folder: str) -> DataFrame:
     """The company and distributor dimensions with the names that staging adds to them."""
-    dimensions = (COMPANY, DISTRIBUTOR)
-    companies, distributors = (
-        members.select(F.lit(dimension.name), "*").toDF("tabla", "nombre", "clave", "nuevo")
-        for dimension, members in zip(dimensions, _merged(spark, folder, *dimensions), strict=True)
-    )
-    return companies.unionByName(distributors)
+
+    def listed(members: DataFrame, dimension: Dimension) -> DataFrame:
+        return members.select(
+            F.lit(dimension.name).alias("tabla"),
+            F.col(dimension.natural_key).alias("nombre"),
+            F.col(dimension.key).alias("clave"),
+            "nuevo",
+        )
+
+    companies, distributors = _merged(spark, folder, COMPANY, DISTRIBUTOR)
+    return listed(companies, COMPANY).unionByName(listed(distributors, DISTRIBUTOR))
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from duebook.functions.money import or_zero, total
 from duebook.model import (
     CLIENT,
+    COMPANY_DAY,
     CONTRACT,
     DEVICE,
     DISTRIBUTOR,
@@ -36,8 +37,6 @@ from duebook.reports.reconciliation import load_effects
 from duebook.sources.inbox import list_files
 from duebook.sources.warehouse import Warehouse, open_tables
 
-_COMPANY_DAY = ["empresa", "fecha_carga"]
-
 
 def daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivered report into staging and star, and tell each file's outcome."""
@@ -75,7 +74,7 @@ def daily_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     staged = _rows_per_slice(warehouse.read(STAGING), "filas_staging")
     in_fact = _rows_per_slice(Star.of(warehouse).rows(), "filas_fact")
     files = _rows_per_slice(warehouse.read(LEDGER).where(F.isnotnull("fecha_carga")), "archivos")
-    return staged.join(in_fact, _COMPANY_DAY, "full").join(files, _COMPANY_DAY, "full").fillna(0)
+    return staged.join(in_fact, COMPANY_DAY, "full").join(files, COMPANY_DAY, "full").fillna(0)
 
 
 def daily_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +86,7 @@ def daily_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return (
         first.withColumnRenamed("resultado", "primera")
         .join(second.select("archivo_id", F.col("resultado").alias("segunda")), "archivo_id")
-        .join(in_fact, _COMPANY_DAY, "left")
+        .join(in_fact, COMPANY_DAY, "left")
         .select("archivo_id", "primera", "segunda", "filas_fact")
         .fillna(0, ["filas_fact"])
     )
@@ -115,13 +114,13 @@ def reload_from_files(spark: SparkSession, folder: str) -> DataFrame:
     loads = (
         load_deliveries(warehouse, folder)
         .where(has_outcome(SUCCESS))
-        .groupBy(*_COMPANY_DAY)
+        .groupBy(*COMPANY_DAY)
         .agg(F.count("*").alias("cargas"), F.max_by("archivo_id", "orden").alias("archivo_id"))
     )
     stored = (
         Star.of(warehouse)
         .rows()
-        .groupBy(*_COMPANY_DAY)
+        .groupBy(*COMPANY_DAY)
         .agg(
             F.count("*").alias("contratos"),
             F.count_distinct(CLIENT.key).alias("clientes"),
@@ -130,7 +129,7 @@ def reload_from_files(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     return (
-        loads.join(stored, _COMPANY_DAY, "left")
+        loads.join(stored, COMPANY_DAY, "left")
         .fillna(0, ["contratos", "clientes"])
         .withColumns({name: or_zero(name) for name in ("total_por_cobrar", "total_mora")})
     )
@@ -176,7 +175,7 @@ def archive_old_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rows_per_slice(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*_COMPANY_DAY).agg(F.count("*").alias(name))
+    return rows.groupBy(*COMPANY_DAY).agg(F.count("*").alias(name))
 
 
 def _months(rows: DataFrame, table: Table, place: str) -> DataFrame:

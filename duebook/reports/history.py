@@ -18,13 +18,11 @@ from duebook.functions.labels import (
 )
 from duebook.functions.money import difference, or_zero, percent, total
 from duebook.functions.ordering import nulls_last
-from duebook.model import CONTRACT, SLICE
+from duebook.model import CONTRACT, CONTRACT_ID, SLICE
 from duebook.operators.star import Star
 from duebook.reports.portfolio import arrears_measures
 from duebook.sizing import broadcast_if_small, pin
 
-CONTRACT_ID = ("empresa", "numero_contrato")
-
 
 def contract_days() -> WindowSpec:
     """A contract's snapshots, oldest first."""

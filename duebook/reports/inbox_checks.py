@@ -1,7 +1,7 @@
 """Dry runs on delivered files: what would load, what would not, and why.
 
-``files`` and ``records`` are the rows of the delivery tables. These reports use the same operators
-as the daily load, so they predict it.
+``files`` and ``records`` are the rows of the delivery tables, or of real files as ``report_files``
+reads them. These reports use the same operators as the daily load, so they predict it.
 """
 
 from collections.abc import Sequence

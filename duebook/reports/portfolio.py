@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.labels import CLASSES, aging_band, in_arrears, in_class, is_active, is_ahead
 from duebook.functions.money import difference, percent, total
-from duebook.model import SLICE, TOTAL, Table, typed
+from duebook.model import COMPANY_DAY, SLICE, TOTAL, Table, typed
 from duebook.operators.star import Star
 
 SUMMARY = Table(
@@ -18,8 +18,6 @@ SUMMARY = Table(
     },
 )
 
-_COMPANY_DAY = ("empresa", "fecha_carga")
-
 
 def summary_measures() -> list[Column]:
     """Aggregates of the class summary. A total is null where no row has the amount."""
@@ -57,7 +55,7 @@ def distribution(star: Star) -> DataFrame:
     """One line per company and day: its contracts by class, and those paid in advance."""
     return (
         star.rows()
-        .groupBy(*_COMPANY_DAY)
+        .groupBy(*COMPANY_DAY)
         .agg(
             F.count("*").alias("contratos"),
             *class_counts(),
@@ -70,7 +68,7 @@ def arrears_shares(star: Star) -> DataFrame:
     """The share of active contracts in arrears, and of the balance that is overdue."""
     totals = (
         star.rows()
-        .groupBy(*_COMPANY_DAY)
+        .groupBy(*COMPANY_DAY)
         .agg(
             F.count_if(is_active()).alias("activos"),
             F.count_if(in_arrears()).alias("en_mora"),
@@ -92,17 +90,17 @@ def aging(star: Star) -> DataFrame:
     bands = (
         star.rows()
         .where(in_arrears())
-        .groupBy(*_COMPANY_DAY, aging_band(F.col("dias_impago")).alias("tramo"))
+        .groupBy(*COMPANY_DAY, aging_band(F.col("dias_impago")).alias("tramo"))
         .agg(*summary_measures())
     )
-    in_slice = F.sum("contratos").over(Window.partitionBy(*_COMPANY_DAY))
+    in_slice = F.sum("contratos").over(Window.partitionBy(*COMPANY_DAY))
     return bands.withColumn("pct_contratos", percent(F.col("contratos"), in_slice))
 
 
 def arrears_changes(star: Star) -> DataFrame:
     """Each company's arrears per day, and their change since its previous snapshot."""
     days = Window.partitionBy("empresa").orderBy("fecha_carga")
-    daily = star.rows().groupBy(*_COMPANY_DAY).agg(*arrears_measures())
+    daily = star.rows().groupBy(*COMPANY_DAY).agg(*arrears_measures())
     return daily.withColumns(
         {
             "fecha_anterior": F.lag("fecha_carga").over(days),

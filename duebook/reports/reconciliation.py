@@ -6,19 +6,17 @@ from pyspark.sql import functions as F
 from duebook.functions.labels import with_labels
 from duebook.functions.money import difference, or_zero, percent, total
 from duebook.functions.ordering import nulls_last
-from duebook.model import FACT, RULE_INPUTS, SLICE, STAGING, Table
+from duebook.model import COMPANY_DAY, FACT, RULE_INPUTS, SLICE, STAGING, Table
 from duebook.operators.slices import in_slices
 from duebook.operators.star import Star
 from duebook.sizing import pin
 
-_COMPANY_DAY = ["empresa", "fecha_carga"]
-
 
 def slice_sizes(staged: DataFrame, star: Star) -> DataFrame:
     """The slices of staging and fact, with their rows and the month in which each is archived."""
 
     def sizes(rows: DataFrame, table: Table) -> DataFrame:
-        slices = rows.groupBy(F.lit(table.name).alias("tabla"), *_COMPANY_DAY)
+        slices = rows.groupBy(F.lit(table.name).alias("tabla"), *COMPANY_DAY)
         return slices.agg(F.count("*").alias("filas"))
 
     month = F.trunc("fecha_carga", "month")
@@ -30,7 +28,7 @@ def slice_sizes(staged: DataFrame, star: Star) -> DataFrame:
 
 def distribution_gaps(staged: DataFrame, star: Star) -> DataFrame:
     """For each staged slice and class, what the fact shows against what the staged rows imply."""
-    group = [*_COMPANY_DAY, "clasificacion"]
+    group = [*COMPANY_DAY, "clasificacion"]
     has_contract = F.isnotnull("numero_contrato")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -58,13 +56,13 @@ def distribution_gaps(staged: DataFrame, star: Star) -> DataFrame:
 
 def row_count_trail(ledger: DataFrame, staged: DataFrame, star: Star) -> DataFrame:
     """Each stored slice's rows according to the ledger, staging and the fact."""
-    reported = ledger.groupBy(*_COMPANY_DAY).agg(
+    reported = ledger.groupBy(*COMPANY_DAY).agg(
         F.max_by("filas", F.struct("procesado_at", "id")).alias("filas_ledger")
     )
-    in_staging = staged.groupBy(*_COMPANY_DAY).agg(
+    in_staging = staged.groupBy(*COMPANY_DAY).agg(
         F.count("*").alias("filas_staging"), F.count("numero_contrato").alias("con_contrato")
     )
-    in_fact = star.rows().groupBy(*_COMPANY_DAY).agg(F.count("*").alias("filas_fact"))
+    in_fact = star.rows().groupBy(*COMPANY_DAY).agg(F.count("*").alias("filas_fact"))
 
     counts = ["filas_staging", "con_contrato", "filas_fact"]
     staged_rows, fact_rows = F.col("filas_staging"), F.col("filas_fact")
@@ -76,10 +74,10 @@ def row_count_trail(ledger: DataFrame, staged: DataFrame, star: Star) -> DataFra
     )
     gap = F.col("filas_ledger") - F.when(staged_rows == 0, fact_rows).otherwise(staged_rows)
     return (
-        in_staging.join(in_fact, _COMPANY_DAY, "full")
+        in_staging.join(in_fact, COMPANY_DAY, "full")
         .fillna(0, counts)
-        .join(reported, _COMPANY_DAY, "left")
-        .select(*_COMPANY_DAY, "filas_ledger", *counts)
+        .join(reported, COMPANY_DAY, "left")
+        .select(*COMPANY_DAY, "filas_ledger", *counts)
         .withColumns({"estado": state, "dif_ledger": gap})
     )
 
@@ -94,7 +92,7 @@ def volume_changes(
     """
 
     def volumes(rows: DataFrame, is_staged: bool) -> DataFrame:
-        return rows.groupBy(*_COMPANY_DAY).agg(
+        return rows.groupBy(*COMPANY_DAY).agg(
             F.struct(
                 F.lit(is_staged).alias("is_staged"),
                 F.count("numero_contrato").alias("contratos"),
@@ -111,9 +109,9 @@ def volume_changes(
     return (
         volumes(staged, is_staged=True)
         .unionByName(volumes(star.rows(), is_staged=False))
-        .groupBy(*_COMPANY_DAY)
+        .groupBy(*COMPANY_DAY)
         .agg(F.max("volume").alias("volume"))
-        .select(*_COMPANY_DAY, "volume.*")
+        .select(*COMPANY_DAY, "volume.*")
         .withColumns(changes)
         .withColumn("alerta", F.greatest(F.lit(0.0), *map(F.abs, changes)) > tolerance_pct)
         .where("is_staged")
@@ -152,7 +150,7 @@ def load_effects(before: Star, after: Star, findings: DataFrame) -> DataFrame:
     """What a load did to each slice, with the slice's rows and balance before and after it."""
 
     def side(star: Star, name: str) -> DataFrame:
-        return star.rows().groupBy(*_COMPANY_DAY).agg(
+        return star.rows().groupBy(*COMPANY_DAY).agg(
             F.count("*").alias(f"filas_{name}"), total("monto_por_cobrar").alias(name)
         )
 
@@ -164,11 +162,11 @@ def load_effects(before: Star, after: Star, findings: DataFrame) -> DataFrame:
     )
     return (
         side(before, "antes")
-        .join(findings, _COMPANY_DAY, "full")
-        .join(side(after, "despues"), _COMPANY_DAY, "left")
+        .join(findings, COMPANY_DAY, "full")
+        .join(side(after, "despues"), COMPANY_DAY, "left")
         .fillna(0, ["filas_antes", "filas_despues"])
         .select(
-            *_COMPANY_DAY,
+            *COMPANY_DAY,
             action.alias("accion"),
             "filas_antes",
             "filas_despues",

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.labels import in_arrears, is_active
-from duebook.model import CLIENT, CONTRACT
+from duebook.model import CLIENT, CONTRACT, CONTRACT_ID
 from duebook.operators.logistic import fit_log_odds, probability, scaled
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.star import ROW_IDENTITY, Star
-from duebook.reports.history import CONTRACT_ID
 from duebook.sources.scratch import materialize
 
 # The score scale: 600 points at odds of ten to one against arrears, 50 more for twice the odds.

@@ -9,6 +9,7 @@ from pyspark.sql.types import DateType, IntegralType, StructType
 
 from duebook.sources.scratch import materialize
 
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BROADCAST_BYTES_SETTING = "spark.duebook.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 << 20
 MAX_PINNED_ROWS = 200_000
@@ -26,7 +27,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions into which the session shuffles rows."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def parts_needed(rows: DataFrame, at_most: int = 1) -> float:

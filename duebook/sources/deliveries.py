@@ -9,6 +9,7 @@ import glob
 import hashlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from posixpath import dirname
 from uuid import uuid4
 
@@ -68,17 +69,22 @@ class Delivered:
 
 
 def deliver(deliveries: DataFrame, records: DataFrame, root: str) -> Delivered:
-    """Write every delivery as a file, into inboxes under ``root`` with a folder for each day."""
+    """Write every delivery as a file, into inboxes under ``root`` with a folder for each day.
+
+    One whose name no file can have is left out, unless it is a report and so would be missed.
+    """
     same_name = Window.partitionBy(*LOADING_ORDER[:-1]).orderBy("archivo_id")
     listed = pin(deliveries.withColumn("copy", F.row_number().over(same_name)))
     inboxes, targets = {}, []
     for file in listed.collect():
-        if "/" in file.nombre_archivo or file.nombre_archivo in ("", ".", ".."):
-            raise ValueError(f"{file.nombre_archivo!r} is not a file name")
-        company, delimiter = file.empresa, file.delimitador
+        company, name, delimiter = file.empresa, file.nombre_archivo, file.delimitador
+        if "/" in name or name in ("", ".", ".."):
+            if fnmatchcase(name, report_pattern(company)):
+                raise ValueError(f"the report {name!r} has a name that no file can have")
+            continue
         folder = company_folder(f"{root}/delimiter-{delimiter.encode().hex()}", company)
         inboxes[folder] = Inbox(company, folder, report_pattern(company), delimiter)
-        uri = f"{day_folder(folder, file.fecha_recibido, file.copy)}/{file.nombre_archivo}"
+        uri = f"{day_folder(folder, file.fecha_recibido, file.copy)}/{name}"
         targets.append((file.archivo_id, file.encabezado, uri))
 
     def write(file: dict, blocks: Iterator[bytes]) -> dict:

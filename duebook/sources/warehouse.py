@@ -48,6 +48,7 @@ class Export:
     folder: str
 
     def holds(self, table: Table) -> bool:
+        """Whether the export includes the table."""
         return Folder(self.spark, self.folder).has(f"{table.name}.parquet")
 
     def read(self, table: Table) -> DataFrame:

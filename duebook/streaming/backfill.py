@@ -4,12 +4,12 @@ import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from duebook.plans.replay import load_delivered
-from duebook.sizing import estimated_bytes, shuffle_partitions
+from duebook.sizing import SHUFFLE_PARTITIONS_SETTING, estimated_bytes, shuffle_partitions
 from duebook.sources.deliveries import Delivered
 from duebook.sources.folders import Folder
 from duebook.sources.inbox import list_files, move_file
@@ -39,11 +39,11 @@ def backfill(
         if not names:
             names = ["batch=0"]
             rows.write.parquet(f"{waiting}/batch=0")
-        reader = _session_for(rows).readStream.schema(rows.schema)
+        reader = spark.readStream.schema(rows.schema)
         for name in names:
             Folder(spark, f"{waiting}/{name}").move_to(f"{landing}/{name}")
             writer = job(reader.parquet(landing, recursiveFileLookup=True), warehouse)
-            writer.trigger(availableNow=True).start().awaitTermination()
+            _start_sized(writer.trigger(availableNow=True), rows).awaitTermination()
     return Warehouse(spark, warehouse.root)
 
 
@@ -70,10 +70,13 @@ def backfill_files(deliveries: Delivered, warehouse: Warehouse, batches: int = 3
     return reduce(DataFrame.unionByName, reports).join(deliveries.files, "uri")
 
 
-def _session_for(rows: DataFrame) -> SparkSession:
-    """A session with partitions to suit ``rows``, since a stream's state cannot adapt them."""
-    session = rows.sparkSession.newSession()
+def _start_sized(writer: DataStreamWriter, rows: DataFrame) -> StreamingQuery:
+    """Start a stream with no more partitions than ``rows`` call for, since its state keeps them."""
+    spark, configured = rows.sparkSession, shuffle_partitions(rows)
     by_size = estimated_bytes(rows) // _INPUT_BYTES_PER_PARTITION
-    partitions = max(session.sparkContext.defaultParallelism, by_size)
-    session.conf.set("spark.sql.shuffle.partitions", min(partitions, shuffle_partitions(rows)))
-    return session
+    needed = max(spark.sparkContext.defaultParallelism, by_size)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(needed, configured))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)

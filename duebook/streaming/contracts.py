@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.labels import in_arrears, with_labels
-from duebook.model import COMPANY, FACT, LABELS, NUMBER, RULE_INPUTS, Table, typed
-from duebook.reports.history import CONTRACT_ID
+from duebook.model import COMPANY, CONTRACT_ID, FACT, LABELS, NUMBER, RULE_INPUTS, Table, typed
 from duebook.sizing import broadcast_if_small
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.sinks import maintain

@@ -48,7 +48,7 @@ SPELLINGS = {
     "cedula": ["CÉDULA", " Ce\u0301dula "],
     "fecha_venta": ["FECHA DE VENTA"],
 }
-NO_REPORTS = ["RV_E10 .csv", "RV_E1 1.CSV"]
+NO_REPORTS = ["RV_E10 .csv", "RV_E1 1.CSV", "../RV_E1 1.csv"]
 DAMAGES = ["date", "no_header", "clash", "short", "open_quote", "number", "sale_date", "duplicate"]
 
 

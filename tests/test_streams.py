@@ -7,8 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from duebook.model import CLIENT, COMPANY, FACT, RUN_LOG, STAGING
+from duebook.sizing import SHUFFLE_PARTITIONS_SETTING
 from duebook.sources.inbox import Inbox
 from duebook.sources.warehouse import Warehouse
+from duebook.streaming.backfill import backfill
 from duebook.streaming.clients import upsert_clients
 from duebook.streaming.contracts import CONTRACT_STATE, track_contracts
 from duebook.streaming.loads import drain, load_arrivals
@@ -59,6 +61,15 @@ def test_the_summary_counts_a_repeated_batch_once(warehouse, feed, crash_after):
     assert figures == [(day(-400), 1, 7), (day(9), 2, 12)]
 
 
+def test_a_backfill_takes_several_batches_and_restores_the_session(spark, warehouse, settings):
+    settings({SHUFFLE_PARTITIONS_SETTING: 500})
+    rows = frame(spark, STAGING, [staged(1, "A", str(number)) for number in range(40)])
+    filled = backfill(rows, summarise, warehouse, batches=4)
+    assert rows_of(filled.read(RUNNING_SUMMARY), "contratos") == [(40,)]
+    assert filled.version == warehouse.version + 4
+    assert spark.conf.get(SHUFFLE_PARTITIONS_SETTING) == "500"
+
+
 def test_a_late_row_never_overwrites_a_client_and_keys_stay(spark, warehouse, feed):
     def clients_after(*rows: dict) -> list[tuple]:
         dimension = feed(upsert_clients, STAGING, list(rows)).read(CLIENT)
