@@ -78,7 +78,8 @@ def split_records(
 def with_numbers(rows: DataFrame, columns: Sequence[str] = NUMBER_COLUMNS) -> DataFrame:
     """Replace numeric text by decimals, and count the unreadable fields in ``invalidos``."""
     texts, numbers = F.array(*columns), F.col("_numbers")
-    bad = F.filter(texts, lambda text, index: is_bad_number(text, numbers[index]))
+    # Used inside a lambda, the numbers would be parsed again for every field.
+    bad = F.array_remove(F.zip_with(texts, numbers, is_bad_number), False)
     parsed = {name: numbers[index] for index, name in enumerate(columns)}
     return (
         rows.withColumn("_numbers", F.transform(texts, european_number))
