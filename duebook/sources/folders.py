@@ -44,11 +44,7 @@ class Folder:
         target = self._path_of(self._path, name)
         with self.temporary_entry(".draft") as draft_uri:
             draft = self._path_of(draft_uri)
-            stream = self._files.create(draft, False)
-            try:
-                stream.write(text.encode())
-            finally:
-                stream.close()
+            self._write(draft_uri, text.encode())
             if self._files.exists(target) or not self._files.rename(draft, target):
                 raise FileExistsError(target.toString())
 
@@ -84,3 +80,16 @@ class Folder:
             yield entry
         finally:
             self._files.deleteOnExit(self._path_of(entry))
+
+    def session_file(self, name: str, content: bytes) -> str:
+        """Write a small file into a ``session_entry``, and return its path."""
+        with self.session_entry("file") as entry:
+            self._write(f"{entry}/{name}", content)
+        return f"{entry}/{name}"
+
+    def _write(self, uri: str, content: bytes) -> None:
+        stream = self._files.create(self._path_of(uri), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
