@@ -43,6 +43,17 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return final.toDF("node", "component")
 
 
+def smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes in one task, the smallest node that the edges connect it with."""
+    # Hook each root under the smallest root next to it, then shorten all paths.
+    root = np.arange(count)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     return materialize(ordered.distinct())
@@ -56,13 +67,7 @@ def _merge_targets(edges: DataFrame, seed: int, block_edges: int) -> DataFrame:
         nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
         draws = np.r_[draw_a, draw_b][first]
         by_draw = np.argsort(draws, kind="stable")
-        a, b = np.argsort(by_draw)[ends].reshape(2, -1)
-        # Hook each root under the smallest root next to it, then shorten all paths.
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = smallest_linked(len(nodes), *np.argsort(by_draw)[ends].reshape(2, -1))
         nodes, draws = nodes[by_draw], draws[by_draw]
         return pa.record_batch({"node": nodes, "target": nodes[root], "draw": draws[root]})
 

@@ -16,6 +16,7 @@ class Folder:
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
+        self._drafted: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -41,12 +42,8 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole, or raise ``FileExistsError`` if the name is taken."""
-        target = self._path_of(self._path, name)
-        with self.temporary_entry(".draft") as draft_uri:
-            draft = self._path_of(draft_uri)
-            self._write(draft_uri, text.encode())
-            if self._files.exists(target) or not self._files.rename(draft, target):
-                raise FileExistsError(target.toString())
+        with self.drafted(name) as draft:
+            self._write(draft, text.encode())
 
     def make(self) -> None:
         """Create the folder, unless it exists."""
@@ -72,6 +69,22 @@ class Folder:
         finally:
             self._files.delete(self._path_of(entry), True)
 
+    @contextmanager
+    def drafted(self, name: str) -> Iterator[str]:
+        """A path for the block to write, which gets its ``name`` only if the block succeeds."""
+        with self.temporary_entry("draft") as draft:
+            yield draft
+            target = self._path_of(self._path, name)
+            if self._files.exists(target) or not self._files.rename(self._path_of(draft), target):
+                raise FileExistsError(target.toString())
+            self._drafted.add(name)
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that this object has ``drafted``. Any other is left alone."""
+        if name in self._drafted:
+            self._drafted.remove(name)
+            self._files.delete(self._path_of(self._path, name), True)
+
     @contextmanager
     def session_entry(self, label: str) -> Iterator[str]:
         """A ``new_entry`` for the block to write, which is removed when the application ends."""

@@ -24,12 +24,12 @@ def scratch(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, and read them back.
 
     This cuts the lineage, fixes generated keys, and gives later steps the true size of the rows
     and the means to read single columns of them. The files last as long as the application.
     """
     with scratch(rows.sparkSession).session_entry("rows") as path:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
