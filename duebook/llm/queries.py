@@ -6,9 +6,81 @@ The operators return texts, spans and token ids; where those are bulky, a query
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.html_extraction import extract_main_text, general_extractor
+from duebook.llm.jaccard_join import JaccardJoin
+from duebook.llm.line_dedup import remove_repeated_lines
+from duebook.llm.neighbours import NeighbourIndex
+from duebook.llm.packing import pack_documents
+from duebook.llm.piece_codec import decode_pieces, encode_pieces
+from duebook.llm.piece_model import PieceModel
+from duebook.llm.quality import calibrate, judge
 from duebook.llm.suffix_dedup import remove_repeated_strings
 from duebook.llm.texts import WHITE_SPACE
+from duebook.llm.url_filter import ALLOW, BLOCK, filter_urls
 from duebook.llm.window_dedup import remove_repeated_windows
+from duebook.llm.word_cache import tokenizer_file
+from duebook.sizing import local_frame
+
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+URL_RULES = [
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+]
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of the corpus tables in ``folder``."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's piece ids, and whether they decode to its text again."""
+    model = PieceModel(tokenizer_file(PIECE_MODEL))
+    docs = _texts(spark, folder).withColumn("given", F.sha2("text", 256))
+    decoded = F.sha2("text", 256)
+    return decode_pieces(encode_pieces(docs, model).drop("text"), model).select(
+        "doc_id",
+        "ids",
+        F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens"),
+        decoded.alias("decoded_sha256"),
+        decoded.eqNullSafe(F.col("given")).alias("round_trip"),
+    )
+
+
+def curve_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces into which the documents are cut to fill sequences of 1,024 tokens."""
+    pieces = pack_documents(_texts(spark, folder), tokenizer_file(PACKING_VOCABULARY))
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents linked by sharing nine tenths of their 3-word shingles."""
+    return JaccardJoin(_texts(spark, folder), width=3, threshold=0.9).components()
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the ``URL_RULES`` decides each page. Pages that none fits are allowed."""
+    rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
+    return filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether the cutoffs certified for its language keep it."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    judged = judge(docs, calibrate(docs, read_table(spark, folder, "labels")))
+    measures = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return judged.select("doc_id", *measures, "base_failed", "kept", "rejected_by")
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one, searched for a recall of 0.97."""
+    vectors = read_table(spark, folder, "embeddings")
+    index = NeighbourIndex(vectors)
+    return index.search(vectors.where("vec_id % 50 = 0"), k=5, probes=index.probes_for(0.97, k=5))
 
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,7 +90,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
         "n_bytes",
         "n_removed",
         F.size("removed").cast("long").alias("n_spans"),
-        _digest(F.col("kept_bytes")),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
 
 
@@ -26,16 +98,24 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses to the 13-word windows of earlier documents."""
     kept = remove_repeated_windows(_texts(spark, folder))
     words = F.trim(F.regexp_replace("text", f"[{WHITE_SPACE}]{{2,}}|[\\x09-\\x0D]", " "))
-    return kept.select("doc_id", "n_words", "n_removed", _digest(F.coalesce(words, F.lit(""))))
+    return kept.select("doc_id", "n_words", "n_removed", _digest(words))
 
 
-def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that each document loses to earlier documents."""
+    kept = remove_repeated_lines(_texts(spark, folder))
+    return kept.select("doc_id", "n_lines", "n_dropped", _digest(F.col("text")))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, without the furniture around it."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, general_extractor(spark)).drop("html")
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return _table(spark, folder, "documents").select("doc_id", "text")
+    return read_table(spark, folder, "documents").select("doc_id", "text")
 
 
 def _digest(kept: Column) -> Column:
-    return F.sha2(kept, 256).alias("kept_sha256")
+    return F.sha2(F.coalesce(kept, F.lit("")), 256).alias("kept_sha256")

@@ -14,19 +14,16 @@ strings into one shard without copying the corpus many times over:
 Hashes only route the text: whether two strings are equal is decided on their bytes.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from duebook.llm.arrays import Groups, covered, mix, offsets_of, ranges, rolling_hash, run_starts
 from duebook.llm.blocks import PARCELS, Answers, Block, Blocks, pack, records_of
 from duebook.llm.suffix_array import permuted_common_prefixes, suffix_array
-from duebook.llm.tasks import BATCH_BYTES, Columns, in_batches
+from duebook.llm.tasks import BATCH_BYTES, Columns, map_groups
 from duebook.llm.texts import Texts
 
 MIN_BYTES = 50
@@ -65,14 +62,8 @@ def remove_repeated_strings(
     sightings, choose = partial(_sightings, min_bytes), partial(_choose_homes, block_bytes)
     homes = blocks.ask(sightings, _SIGHTING, choose, np.dtype("<i8"))
     passages = blocks.apply(partial(_passages, min_bytes), _PASSAGES, homes)
-    fields = to_arrow_schema(StructType.fromDDL(PARCELS))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, block_bytes // 2):
-            yield pa.record_batch(_repeats(shard, min_bytes), schema=fields)
-
-    gathered = passages.repartition("home").sortWithinPartitions("home")
-    return blocks.extend(_cut, _RESULTS, Answers(gathered.mapInArrow(search, PARCELS), _SPAN))
+    spans = map_groups(passages, "home", partial(_repeats, min_bytes), PARCELS, block_bytes // 2)
+    return blocks.extend(_cut, _RESULTS, Answers(spans, _SPAN))
 
 
 class _Segments:
@@ -181,22 +172,7 @@ def _stretches(block: Block, min_bytes: int, homes: np.ndarray) -> tuple[np.ndar
     )
 
 
-def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Cut passages that are sorted by home into shards of about ``size`` bytes, between homes."""
-    held, held_bytes = [], 0
-    for batch in in_batches(batches, size // 4):
-        last_home = run_starts(batch["home"].to_numpy())[-1]
-        can_cut = held and (last_home or held[-1]["home"][-1] != batch["home"][0])
-        if can_cut and held_bytes + batch.nbytes >= size:
-            yield pa.Table.from_batches([*held, batch[:last_home]])
-            held, held_bytes, batch = [], 0, batch[last_home:]
-        held.append(batch)
-        held_bytes += batch.nbytes
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _repeats(shard: pa.Table, min_bytes: int) -> Columns:
+def _repeats(min_bytes: int, shard: pa.Table) -> Columns:
     """Parcels that tell each block which of its bytes the shard found in an earlier document."""
     encoded = shard["text"].combine_chunks().dictionary_encode()
     texts, kinds = Texts.of(encoded.dictionary), encoded.indices.to_numpy()

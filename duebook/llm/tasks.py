@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from duebook.llm.arrays import run_starts
 from duebook.sources.scratch import scratch
 
 # The input that a task works on at a time. Its arrays take some thirty times as much.
 BATCH_BYTES = 4 << 20
+# The rank of the rows that have no ``doc_id``.
+NO_ID = (1 << 63) - 1
 
 Columns = dict[str, object]
 
@@ -37,15 +40,6 @@ def _shipped(context: SparkContext) -> list[str]:
     return []
 
 
-def in_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Halve the batches until each has at most ``size`` bytes or a single row."""
-    for batch in batches:
-        if batch.nbytes > size and len(batch) > 1:
-            yield from in_batches([batch[: len(batch) // 2], batch[len(batch) // 2 :]], size)
-        elif len(batch):
-            yield batch
-
-
 def map_batches(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
@@ -53,17 +47,58 @@ def map_batches(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Turn each batch of ``rows`` into any number of rows of ``schema``."""
+    return _map(rows, partial(_halved, size=batch_bytes), compute, schema)
+
+
+def map_groups(
+    rows: DataFrame,
+    key: str,
+    compute: Callable[[pa.Table], Columns],
+    schema: StructType | str,
+    batch_bytes: int = BATCH_BYTES,
+) -> DataFrame:
+    """``map_batches`` for batches that hold whole groups, sorted by ``key``.
+
+    It suits groups of bounded size that are too small to be worth a call each.
+    """
+    gathered = rows.repartition(key).sortWithinPartitions(key)
+    return _map(gathered, partial(_between_groups, key=key, size=batch_bytes), compute, schema)
+
+
+def _map(rows: DataFrame, cut: Callable, compute: Callable, schema: StructType | str) -> DataFrame:
     ship_package(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_batches(batches, batch_bytes):
+        for batch in cut(batches):
             yield from pa.table(compute(batch), fields).to_batches()
 
     return rows.mapInArrow(task, schema)
 
 
+def _halved(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.nbytes > size and len(batch) > 1:
+            yield from _halved([batch[: len(batch) // 2], batch[len(batch) // 2 :]], size)
+        elif len(batch):
+            yield batch
+
+
+def _between_groups(batches: Iterable[pa.RecordBatch], key: str, size: int) -> Iterator[pa.Table]:
+    held, held_bytes = [], 0
+    for batch in _halved(batches, size // 4):
+        last_group = run_starts(batch[key].to_numpy())[-1]
+        can_cut = held and (last_group or held[-1][key][-1] != batch[key][0])
+        if can_cut and held_bytes + batch.nbytes >= size:
+            yield pa.Table.from_batches([*held, batch[:last_group]])
+            held, held_bytes, batch = [], 0, batch[last_group:]
+        held.append(batch)
+        held_bytes += batch.nbytes
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 class Carried:
     """A caller's columns, taken through an operator under names that cannot clash with its own."""
 
@@ -74,7 +109,7 @@ class Carried:
     def alias(self, name: str) -> str:
         """What the caller's column ``name`` is called in ``rows``."""
         for alias, given in self._names.items():
-            if given.lower() == name:
+            if given.lower() == name.lower():
                 return alias
         raise ValueError(f"the rows have no column {name}")
 
@@ -107,4 +142,4 @@ def with_computed(
 
 def precedence(doc_id: str = "doc_id") -> Column:
     """Which of two documents keeps what they share: the smaller id, and rows without one last."""
-    return F.coalesce(F.col(doc_id).cast("long"), F.lit((1 << 63) - 1))
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID))

@@ -2,10 +2,13 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from duebook.llm.arrays import offsets_of, ranges
 
@@ -13,6 +16,12 @@ from duebook.llm.arrays import offsets_of, ranges
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and all other letters as they are."""
+    fast = F.when(F.length(text) == F.octet_length(text), F.lower(text))
+    return fast.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 @dataclass(frozen=True)
 class Texts:
     """Texts laid end to end: text ``i`` is the UTF-8 in ``data[offsets[i]:offsets[i + 1]]``."""

@@ -3,6 +3,7 @@
 import random
 import re
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,3 +74,18 @@ def rank(doc_id: int | None) -> int:
 
 def same_rows(found: DataFrame, expected: list[tuple]) -> None:
     assert sorted(map(tuple, found.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def awkward_texts(count: int) -> list[str]:
+    """Short texts that mix all kinds of white space, scripts and special tokens."""
+    rng = random.Random(count)
+    parts = [*"    \n\t\r\xa0\u2003\x00\x1c▁aeinst'.,-01é日😀𓀀\u0301", "the", "ing", "'s", "Hello"]
+    parts += ["<s>", "<|endoftext|>"]
+    return ["", *("".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(count))]
+
+
+def by_sql(folder: str, statement: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        for name in ("documents", "pages"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        return database.sql(statement).fetchall()
