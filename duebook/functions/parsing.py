@@ -11,6 +11,7 @@ from duebook.model import NUMBER
 
 # Accepted forms. Java's \d is ASCII only, and \z, unlike $, does not pass over a final line break.
 _LEFT_OUT = r"\A *+(?i:null)? *+\z"
+_NO_IDENTITY = r"\A *+(?i:null|0++|(\d)\1{5,}+)? *+\z"
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _PLAIN_NUMBER = rf"\A{_MANTISSA}\z"
 _SCIENTIFIC_NUMBER = rf"\A{_MANTISSA}[eE][+-]?\d++\z"
@@ -28,6 +29,11 @@ def is_genuine(text: Column) -> Column:
     return text.rlike("[1-9]")
 
 
+def is_identity(number: Column) -> Column:
+    """Whether an identity number stands for one person: not left out, nor one digit repeated."""
+    return number.isNotNull() & ~number.rlike(_NO_IDENTITY)
+
+
 def european_number(text: Column) -> Column:
     """Read a number with thousands dots and a decimal comma: ``1.234,56`` is 1234.56.
 
@@ -35,10 +41,11 @@ def european_number(text: Column) -> Column:
     """
     digits = F.replace(F.replace(F.trim(text), F.lit(".")), F.lit(","), F.lit("."))
     exact = digits.try_cast(NUMBER)
-    # The decimal cast would expand an exponent such as E-999999999 digit by digit.
-    vanishes = F.abs(digits.try_cast("double")) < 1e-9
+    # The decimal cast expands a huge exponent digit by digit, or raises, so doubles sort those out.
+    size = F.abs(digits.try_cast("double"))
+    scientific = F.when(size < 1e-9, F.lit(0).cast(NUMBER)).when(size < 1e21, exact)
     return F.when(digits.rlike(_PLAIN_NUMBER), exact).when(
-        digits.rlike(_SCIENTIFIC_NUMBER), F.when(vanishes, F.lit(0).cast(NUMBER)).otherwise(exact)
+        digits.rlike(_SCIENTIFIC_NUMBER), scientific
     )
 
 

@@ -127,3 +127,8 @@ def test_a_file_reports_the_first_day_in_its_name(spark):
     }
     reported = parsing.reported_day(F.col("text"), received=F.lit(day(20)))
     assert evaluate(spark, reported, list(cases)) == list(cases.values())
+
+
+def test_a_huge_exponent_is_no_number_and_raises_nothing(spark):
+    texts = ["1e2147483647", "12e2147483646", "-1E99999999999", "1e20", "1e19", "0e2147483647"]
+    assert evaluate(spark, parsing.european_number(F.col("text")), texts) == [*[None] * 4, 10**19, 0]
