@@ -83,7 +83,8 @@ def reconcile_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def slice_volume_alert(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each staged slice has about as many contracts and as much balance as usual."""
-    return reconciliation.volume_changes(*_staged_and_star(spark, folder))
+    ledger = open_tables(spark, folder).read(LEDGER)
+    return reconciliation.volume_changes(ledger, *_staged_and_star(spark, folder))
 
 
 def resent_slice_diff(spark: SparkSession, folder: str) -> DataFrame:

@@ -175,11 +175,16 @@ CHECK_REQUIRED_COLUMNS = _UNION.join(
 )
 
 SLICE_VOLUME_ALERT = f"""WITH {SNAPSHOTS},
+taken_in AS (
+    FROM staging_reporte UNION ALL BY NAME
+    SELECT empresa, fecha_carga FROM archivo_procesado WHERE fecha_carga IS NOT NULL
+    QUALIFY filas = 0 AND 1 = row_number() OVER (
+        PARTITION BY empresa, fecha_carga ORDER BY procesado_at DESC, id DESC)),
 volumes AS (
     SELECT empresa, fecha_carga, is_staged, count(numero_contrato) AS contratos,
         coalesce(sum(monto_por_cobrar) FILTER (numero_contrato IS NOT NULL), 0) AS total_por_cobrar
-    FROM (SELECT *, true AS is_staged FROM staging_reporte UNION ALL BY NAME
-          FROM snapshots ANTI JOIN staging_reporte USING (empresa, fecha_carga))
+    FROM (SELECT *, true AS is_staged FROM taken_in UNION ALL BY NAME
+          FROM snapshots ANTI JOIN taken_in USING (empresa, fecha_carga))
     GROUP BY ALL),
 compared AS (
     SELECT *, median(contratos::DOUBLE) OVER earlier AS usual_contracts,

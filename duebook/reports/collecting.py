@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from duebook.functions.labels import PREVENTIVE, in_arrears, in_class, is_active, with_labels
 from duebook.functions.money import total
-from duebook.functions.parsing import is_genuine
-from duebook.model import CLIENT, NAME_COLUMNS, PHONE_COLUMNS, RULE_INPUTS, SLICE
+from duebook.functions.parsing import is_genuine, is_identity
+from duebook.model import CLIENT, CONTRACT_ID, NAME_COLUMNS, PHONE_COLUMNS, RULE_INPUTS, SLICE
 from duebook.operators.numbering import number_rows
 from duebook.operators.slices import in_slices
 from duebook.operators.star import Star
@@ -19,22 +19,26 @@ IN_USE, LOCKED, RELEASED = ("ACTIVO", "BLOQUEADO", "LIBERADO")
 def worklist(star: Star, notice_days: int = 3) -> DataFrame:
     """Each company's contracts to call about, in order of ``prioridad``.
 
-    Arrears come first, then instalments due within ``notice_days``, each by the amount to ask for.
-    ``telefono`` is the client's first number that is no placeholder.
+    Arrears come first, then instalments due within ``notice_days``, each by the amount to ask for;
+    contracts with nothing to ask for are left out. ``telefono`` is the client's first number that
+    is no placeholder. Many people share the client row of a placeholder identity number, so their
+    contracts are not ``identificado`` and show no name or phone.
     """
     phone = F.coalesce(*(F.when(is_genuine(F.col(n)), F.col(n)) for n in PHONE_COLUMNS))
+    identified = is_identity(F.col("cedula"))
+    contact = (F.when(identified, F.col(n)).alias(n) for n in (*NAME_COLUMNS, "telefono"))
     due_soon = in_class(PREVENTIVE) & (F.col("dias_impago") >= -notice_days)
     amount = F.when(in_arrears(), F.col("valor_en_mora")).otherwise(F.col("valor_cuota"))
     calls = (
         star.current()
-        .where(in_arrears() | due_soon)
+        .where((in_arrears() | due_soon) & (amount > 0))
         .rows({CLIENT: ("cedula", *NAME_COLUMNS, phone.alias("telefono"))})
         .select(
             *SLICE,
             "numero_contrato",
             "cedula",
-            *NAME_COLUMNS,
-            "telefono",
+            identified.alias("identificado"),
+            *contact,
             "clasificacion",
             "dias_impago",
             amount.alias("importe"),
@@ -45,25 +49,49 @@ def worklist(star: Star, notice_days: int = 3) -> DataFrame:
 
 
 def lock_mismatches(staged: DataFrame, grace_days: int = 3) -> DataFrame:
-    """Phones whose state contradicts their contract, in each company's latest staged slice.
+    """Phones whose state contradicts their contracts in the companies' latest staged slices.
 
-    ``accion`` says what to do: check one released with a balance (``revisar``), lock one in arrears
-    for longer than ``grace_days``, unlock one that is paid up, or release one that is paid off.
-    Staging is used because the contract dimension mixes companies that share a contract number.
+    ``accion`` says what to do: check one released under a contract with a balance (``revisar``),
+    lock one with any contract in arrears for longer than ``grace_days``, unlock one with none in
+    arrears, or release one whose contracts are all paid off. The contract named is the one that is
+    furthest behind. Placeholder serial numbers name no phone and are left out. Staging is used
+    because the contract dimension mixes companies that share a contract number.
     """
     state = F.col("estado_dispositivo")
-    action = (
-        F.when((state == RELEASED) & is_active(), "revisar")
-        .when((state == IN_USE) & in_arrears() & (F.col("dias_impago") > grace_days), "bloquear")
-        .when((state == LOCKED) & in_class(PREVENTIVE), "desbloquear")
-        .when(state.isin(IN_USE, LOCKED) & (F.col("monto_por_cobrar") == 0), "liberar")
+    signs = {
+        "released_early": (state == RELEASED) & is_active(),
+        "in_use": state == IN_USE,
+        "locked": state == LOCKED,
+        "owes": is_active(),
+        "may_owe": ~F.col("monto_por_cobrar").eqNullSafe(0),
+        "behind": in_arrears(),
+        "long_behind": in_arrears() & (F.col("dias_impago") > grace_days),
+    }
+    action = F.expr(
+        """CASE WHEN released_early THEN 'revisar'
+            WHEN in_use AND long_behind THEN 'bloquear'
+            WHEN locked AND owes AND NOT behind THEN 'desbloquear'
+            WHEN (in_use OR locked) AND NOT may_owe THEN 'liberar' END"""
     )
     latest = staged.groupBy("empresa").agg(F.max("fecha_carga").alias("fecha_carga"))
-    return (
+    contracts = (
         with_labels(in_slices(staged, latest))
-        .select(*SLICE, "numero_contrato", "imei", state, *RULE_INPUTS, action.alias("accion"))
-        .dropna(subset=["numero_contrato", "accion"])
+        .where(F.isnotnull("numero_contrato") & is_genuine(F.col("imei")))
+        .groupBy("imei", *CONTRACT_ID)
+        .agg(
+            *(F.max(name).alias(name) for name in RULE_INPUTS),
+            *(F.bool_or(sign).alias(name) for name, sign in signs.items()),
+        )
+    )
+    phones = contracts.groupBy("imei").agg(
+        F.max(F.struct("dias_impago", *CONTRACT_ID)).alias("worst"),
+        F.count("*").alias("contratos"),
+        total("monto_por_cobrar").alias("total_por_cobrar"),
+        total("valor_en_mora").alias("total_mora"),
+        *(F.bool_or(name).alias(name) for name in signs),
     )
+    totals = ("contratos", "total_por_cobrar", "total_mora")
+    return phones.select("imei", action.alias("accion"), "worst.*", *totals).dropna(subset="accion")
 
 
 def devices_financed_twice(star: Star) -> DataFrame:

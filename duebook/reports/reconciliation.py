@@ -56,9 +56,6 @@ def distribution_gaps(staged: DataFrame, star: Star) -> DataFrame:
 
 def row_count_trail(ledger: DataFrame, staged: DataFrame, star: Star) -> DataFrame:
     """Each stored slice's rows according to the ledger, staging and the fact."""
-    reported = ledger.groupBy(*COMPANY_DAY).agg(
-        F.max_by("filas", F.struct("procesado_at", "id")).alias("filas_ledger")
-    )
     in_staging = staged.groupBy(*COMPANY_DAY).agg(
         F.count("*").alias("filas_staging"), F.count("numero_contrato").alias("con_contrato")
     )
@@ -76,20 +73,22 @@ def row_count_trail(ledger: DataFrame, staged: DataFrame, star: Star) -> DataFra
     return (
         in_staging.join(in_fact, COMPANY_DAY, "full")
         .fillna(0, counts)
-        .join(reported, COMPANY_DAY, "left")
+        .join(_last_reported(ledger), COMPANY_DAY, "left")
         .select(*COMPANY_DAY, "filas_ledger", *counts)
         .withColumns({"estado": state, "dif_ledger": gap})
     )
 
 
 def volume_changes(
-    staged: DataFrame, star: Star, lookback: int = 7, tolerance_pct: float = 20.0
+    ledger: DataFrame, staged: DataFrame, star: Star, lookback: int = 7, tolerance_pct: float = 20.0
 ) -> DataFrame:
     """Each staged slice's contracts and balance against the median of the slices before it.
 
     A truncated export, or one with decimal points in place of commas, passes every check of the
-    load; it shows here as an ``alerta``. The ``lookback`` slices come from staging, else the fact.
+    load; it shows here as an ``alerta``. A slice whose last file had no records counts as staged
+    with a volume of 0. The ``lookback`` slices come from staging, else the fact.
     """
+    emptied = _last_reported(ledger).where("filas_ledger = 0").select(*COMPANY_DAY).dropna()
 
     def volumes(rows: DataFrame, is_staged: bool) -> DataFrame:
         return rows.groupBy(*COMPANY_DAY).agg(
@@ -107,7 +106,7 @@ def volume_changes(
 
     changes = {"pct_contratos": change("contratos"), "pct_por_cobrar": change("total_por_cobrar")}
     return (
-        volumes(staged, is_staged=True)
+        volumes(staged.unionByName(emptied, allowMissingColumns=True), is_staged=True)
         .unionByName(volumes(star.rows(), is_staged=False))
         .groupBy(*COMPANY_DAY)
         .agg(F.max("volume").alias("volume"))
@@ -174,3 +173,9 @@ def load_effects(before: Star, after: Star, findings: DataFrame) -> DataFrame:
             or_zero("despues").alias("por_cobrar_despues"),
         )
     )
+
+
+def _last_reported(ledger: DataFrame) -> DataFrame:
+    """The records (``filas_ledger``) of the file that each slice was last loaded from."""
+    last = F.max_by("filas", F.struct("procesado_at", "id"))
+    return ledger.groupBy(*COMPANY_DAY).agg(last.alias("filas_ledger"))

@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.labels import in_arrears, is_active
-from duebook.model import CLIENT, CONTRACT, CONTRACT_ID
+from duebook.functions.parsing import is_identity
+from duebook.model import CLIENT, COMPANY, CONTRACT, CONTRACT_ID
 from duebook.operators.logistic import fit_log_odds, probability, scaled
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.star import ROW_IDENTITY, Star
+from duebook.sizing import pin
 from duebook.sources.scratch import materialize
 
 # The score scale: 600 points at odds of ten to one against arrears, 50 more for twice the odds.
 SCORE_RANGE, BASE_SCORE, BASE_ODDS, POINTS_TO_DOUBLE = (300, 850), 600, 10, 50
 # Bands with the least score that each takes; anything lower is band E.
 SCORE_BANDS = {"A": 650, "B": 590, "C": 530, "D": 430}
+# A contract that its company has not reported for longer than this no longer counts as open.
+MISSED_DAYS = 3
 
 
 def arrears_risk(star: Star, horizon_days: int = 7, backtest: bool = True) -> DataFrame:
@@ -59,6 +63,9 @@ def client_scores(star: Star, horizon_days: int = 14) -> DataFrame:
     ``probabilidad`` is the chance of being in arrears in the second half of the next horizon. The
     model learns it from the clients who had a balance one horizon ago. Clients without any snapshot
     have no score, and the band ``sin_historial``.
+
+    A placeholder identity number stands for many people, so it is neither learned from nor rated.
+    Contracts that dropped out more than ``MISSED_DAYS`` ago count as history, but not as open.
     """
     last_day = star.last_day() or date.max
     cut = last_day - timedelta(horizon_days)
@@ -98,7 +105,8 @@ def _score(log_odds: Column) -> Column:
 
 
 def _band(score: Column) -> Column:
-    band = F.when(score.isNull(), "sin_historial")
+    band = F.when(~is_identity(F.col("cedula")), "sin_identidad")
+    band = band.when(score.isNull(), "sin_historial")
     for name, least in SCORE_BANDS.items():
         band = band.when(score >= least, name)
     return band.otherwise("E")
@@ -170,26 +178,31 @@ def _client_records(star: Star, as_of: date) -> DataFrame:
             F.count_if(is_active()).alias("snapshots_active"),
             F.count_if(in_arrears()).alias("snapshots_mora"),
             F.max("dias_impago").alias("max_dias_impago"),
+            F.max(day).alias("last_seen"),
             F.max_by(is_active(), day).alias("active"),
             F.max_by(in_arrears(), day).alias("behind"),
             F.max(_down_payment_share()).alias("down_share"),
         )
     )
     sums = ("snapshots", "snapshots_active", "snapshots_mora")
+    reported = Lookup(pin(star.where(day <= as_of).last_slices()), COMPANY.key)
+    is_current = F.datediff(day, "last_seen") <= MISSED_DAYS
+    placeholders = star.tables.read(CLIENT).where(~is_identity(F.col("cedula"))).select(CLIENT.key)
     return (
-        attach(contracts, _fixed_contract_facts(star), spread_by=(CLIENT.key,))
+        attach(contracts, _fixed_contract_facts(star), reported, spread_by=(CONTRACT.key,))
         .groupBy(CLIENT.key)
         .agg(
             F.count_distinct("empresa_key").alias("empresas"),
             F.count("*").alias("contratos"),
-            F.count_if("active").alias("activos"),
-            F.count_if("behind").alias("en_mora"),
+            F.count_if(is_current & F.col("active")).alias("activos"),
+            F.count_if(is_current & F.col("behind")).alias("en_mora"),
             F.count_if(F.col("contrato_refinanciado") == "SI").alias("refinanced"),
             *(F.sum(name).alias(name) for name in sums),
             F.max("max_dias_impago").alias("max_dias_impago"),
             F.avg("down_share").alias("down_share"),
             F.datediff(F.lit(as_of), F.min("fecha_venta")).alias("days_as_client"),
         )
+        .join(placeholders, CLIENT.key, "left_anti")
     )
 
 
