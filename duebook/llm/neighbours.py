@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.arrays import offsets_of
 from duebook.llm.router import Router, learn_router
+from duebook.llm.sampling import hashed_sample
 from duebook.llm.tasks import Columns, with_computed
 from duebook.sources.scratch import materialize
 
@@ -46,7 +47,8 @@ class NeighbourIndex:
         if not count:
             return
         rows = self._fitting(vectors)
-        sample = _unit(_matrix(_sample(rows, sample_rows, "training").toArrow()["embedding"]))
+        sample = hashed_sample(rows, sample_rows, F.xxhash64("vec_id", "embedding"), count)
+        sample = _unit(_matrix(sample.toArrow()["embedding"]))
         partitions = min(round(math.sqrt(count) / 2), len(sample) // _SAMPLE_ROWS_PER_PARTITION)
         self._router = learn_router(sample, max(partitions, 1))
         self._block_rows = max(block_bytes // (8 * self._dimensions), 1)
@@ -59,7 +61,8 @@ class NeighbourIndex:
         """
         if self.sizes.sum() < 2:
             return 1
-        queries = materialize(_sample(self._rows.drop("partition"), trials, "trial"))
+        rows, count = self._rows.drop("partition"), int(self.sizes.sum())
+        queries = materialize(hashed_sample(rows, trials, F.xxhash64("vec_id"), count))
         truth = self._nearest(queries, k, len(self.sizes)).select("query_id", "partition")
         found = truth.join(queries.toDF("query_id", "embedding"), "query_id").toArrow()
         if not len(found):
@@ -117,10 +120,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), "embedding")
 
 
-def _sample(rows: DataFrame, size: int, purpose: str) -> DataFrame:
-    return rows.orderBy(F.xxhash64(F.lit(purpose), "vec_id", "embedding")).limit(size)
-
-
 def _dealt(rows: DataFrame, own: str, blocks: Column, other: str, others: Column) -> DataFrame:
     """Put each row in one of its side's blocks, with a copy for every block of the other side."""
     placed = rows.withColumn(own, F.pmod(F.hash("vec_id"), blocks))

@@ -5,7 +5,8 @@ are one interval of keys, and intervals nest. URLs and rules are cut into the sa
 sorted together. A sweep through a range keeps a stack of the hosts whose interval is open.
 
 Neither side is broadcast. A rule goes to every range that its interval overlaps, and ranges may
-divide the URLs of one host, or the copies of one URL, so no task gets more than its share.
+divide the URLs of one host, so no task gets more than its share. A task holds only the rules of the
+hosts on its stack.
 """
 
 from bisect import bisect_left, bisect_right
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.llm.sampling import hashed_sample
 from duebook.llm.tasks import Carried, Columns, with_computed
 from duebook.llm.texts import ascii_lower
 from duebook.sizing import shuffle_partitions
@@ -80,7 +82,7 @@ def _key(host: str) -> Column:
 def _bounds(urls: DataFrame) -> list[Bound]:
     """Where to cut the keys into even ranges, judged by a sample that affects only the balance."""
     size = min(4 * shuffle_partitions(urls), _MAX_RANGES) * _SAMPLES_PER_RANGE
-    sample = urls.select("key", "draw").orderBy(F.xxhash64("draw")).limit(size).collect()
+    sample = hashed_sample(urls.select("key", "draw"), size, F.xxhash64("draw")).collect()
     return sorted(map(tuple, sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 
