@@ -9,6 +9,7 @@ may follow the edge kept at its start. Both give the ids of the SentencePiece li
 
 import re
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -63,16 +64,21 @@ class _Encoder:
         normalize, mark = self._model.normalizer.normalize, SPACE_MARK.encode()
         normal = [normalize(text).replace(mark, b" ") if text else b"" for text in given]
         texts = Texts.of(pa.array(normal, pa.binary()))
-        cuts = (texts.data == ord(" ")) & self._model.splits_at_spaces
-        cuts[1:] &= texts.data[:-1] != ord(" ")
-        ids = self._cache.encode(texts, cuts, self._encode_words)
-        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=column.is_null())
+        encoded = self._cache.encode(texts, self._model.safe_cuts(texts), self._encode_words)
+        offsets, ids = encoded.offsets.to_numpy(), encoded.values.to_numpy()
+        if self._model.byte_ids is None:
+            # Without pieces for bytes, a run of unknown characters is one unknown piece.
+            unknown = ids == self._model.unknown
+            continues = np.append(False, unknown) & np.append(unknown, False)
+            continues[offsets] = False
+            offsets, ids = offsets_of(~continues)[offsets], ids[~continues[:-1]]
+        return pa.ListArray.from_arrays(offsets, ids, mask=column.is_null())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         offsets = Texts.of(words).offsets
         lattices = offsets[:-1] * (offsets[-1] // _LATTICE_BYTES + 1) // offsets[-1]
         bounds = [*run_starts(lattices), len(words)]
-        parts = (Texts.of(words[start:end]) for start, end in zip(bounds, bounds[1:]))
+        parts = (Texts.of(words[start:end]) for start, end in pairwise(bounds))
         return pa.concat_arrays([self._segment(part) for part in parts])
 
     def _segment(self, words: Texts) -> pa.ListArray:
@@ -80,12 +86,8 @@ class _Encoder:
         starts, ends, ids = self._edges(words)
         path = _best_path(model, len(words.data), starts, ends, ids)
         starts, ends, ids = starts[path], ends[path], ids[path]
-        unknown = ids == model.unknown
-        if model.byte_ids is None:
-            first = ~unknown | ~np.append(False, unknown[:-1]) | np.isin(starts, words.offsets)
-            starts, ids = starts[first], ids[first]
-        else:
-            counts = np.where(unknown, ends - starts, 1)
+        if model.byte_ids is not None:
+            counts = np.where(ids == model.unknown, ends - starts, 1)
             starts, ids = ranges(starts, counts), np.repeat(ids, counts)
             ids = np.where(ids == model.unknown, model.byte_ids[words.data[starts]], ids)
         return pa.ListArray.from_arrays(np.searchsorted(starts, words.offsets), ids)
@@ -127,7 +129,8 @@ def _best_path(
     order = np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")
 
     kept, scores = np.zeros(size + 1, np.int32), np.full(size + 1, -np.inf)
-    for edges in np.split(order, run_starts(depths[order])[1:]):
+    for first, last in pairwise(np.append(run_starts(depths[order]), len(order))):
+        edges = order[first:last]
         origins = starts[edges]
         if model.merges:
             fits = is_bound[origins]

@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from duebook.llm.arrays import mix
+from duebook.llm.texts import Texts
 
 # SentencePiece writes a space as this mark. Here it is a plain space, which takes one byte.
 SPACE_MARK = "▁"
@@ -50,7 +51,6 @@ class PieceModel:
         self.scores[self.unknown] = self.scores[[*vocabulary.values()]].min() - _UNKNOWN_PENALTY
         self.surfaces = pa.array([_surface(piece, trainer) for piece in pieces], pa.binary())
         self.spaced = np.array([piece.piece.startswith(SPACE_MARK) for piece in pieces])
-        self.splits_at_spaces = not any(" " in piece.lstrip(" ") for piece in vocabulary)
 
         self.merges = None
         if trainer.model_type == TrainerSpec.BPE:
@@ -58,6 +58,14 @@ class PieceModel:
             vocabulary = self.merges.reachable
         self.ids = np.array([*vocabulary.values()], np.int32)
         self.spellings = [piece.encode() for piece in vocabulary]
+        self._adjacent = np.zeros(1 << 16, bool)
+        self._adjacent[[a << 8 | b for piece in self.spellings for a, b in pairwise(piece)]] = True
+
+    def safe_cuts(self, texts: Texts) -> np.ndarray:
+        """The characters that no piece joins to the byte before, such as the space before a word."""
+        cuts = texts.character_starts()
+        cuts[1:] &= ~self._adjacent[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
+        return cuts
 
 
 class Merges:
