@@ -37,7 +37,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 60, depth: int = 5
+        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 80, depth: int = 6
     ) -> "BoostedTrees":
         """Take ``rounds`` Newton steps on the logistic loss. The same input gives the same model."""
         rng, shares = np.random.default_rng(0), np.arange(1, _BINS + 1) / _BINS

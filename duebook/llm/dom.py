@@ -46,6 +46,7 @@ BIT = {kind: 1 << place for place, kind in enumerate(KINDS)}
 
 _TAG_BITS = {tag: BIT[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _WORD_BITS = {word: BIT[kind] for kind, words in ATTRIBUTE_KINDS.items() for word in words.split()}
+_CONTAINERS = {"", "div", "section", "article", "main"}
 # Elements whose content is never shown as text.
 _UNSEEN = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE)
@@ -121,7 +122,7 @@ class _PageReader:
             position = markup.end()
             closing, tag, attributes = markup.groups("")
             tag = tag.lower()
-            if tag in _TAG_BITS or "-" in tag:
+            if tag in _TAG_BITS or "-" in tag or self._stands_alone(tag, closing, attributes):
                 self._end_run()
                 if not closing:
                     self._start(tag, attributes)
@@ -134,6 +135,8 @@ class _PageReader:
                 self._run.append(" ")
             elif tag == "hr":
                 self._end_run()
+            elif tag == "body" and not closing:
+                self._forest.annotated[self._open[0][1]] = bool(_read_attributes(attributes)[1])
             elif tag in _UNSEEN and not (closing or attributes.endswith("/") or tag in never_closed):
                 if end := _UNSEEN[tag].search(html, position):
                     position = end.end()
@@ -146,6 +149,15 @@ class _PageReader:
         while self._open:
             self._end()
 
+    def _stands_alone(self, tag: str, closing: str, attributes: str) -> bool:
+        """Whether an inline element serves as a block: it has a telling name, and is in no text."""
+        if tag not in ("span", "ins"):
+            return False
+        if closing:
+            return self._open[-1][0] == tag
+        in_text = self._open[-1][0] not in _CONTAINERS or any(map(str.strip, self._run[-2:]))
+        return self._open[-1][0] == tag or not in_text and _read_attributes(attributes)[0] > 0
+
     def _text(self, raw: str) -> None:
         self._run.append(text := unescape(raw))
         self._link_chars += self._in_link * len(text)

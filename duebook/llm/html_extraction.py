@@ -18,16 +18,17 @@ from duebook.llm.boosting import BoostedTrees
 from duebook.llm.dom import Forest, parse_pages
 from duebook.llm.dom_features import Tree, node_features
 from duebook.llm.layouts import composed_pages
+from duebook.llm.sampling import hashed_sample
 from duebook.llm.tasks import Columns, with_computed
 
-TRAINING_PAGES = 1000
+TRAINING_PAGES = 1500
 
 _BATCH_BYTES = 1 << 20
 
 
 def train_extractor(annotated: DataFrame, max_pages: int = TRAINING_PAGES) -> BoostedTrees:
     """Train on at most ``max_pages`` pages whose ``html`` is marked up as ``dom.ANNOTATION`` says."""
-    sample = annotated.select("html").dropna().orderBy(F.xxhash64("html")).limit(max_pages)
+    sample = hashed_sample(annotated.select("html"), max_pages, F.xxhash64("html"))
     forest = _parse(sample.toArrow()["html"])
     is_main = np.array([bool(text) and main for text, main in zip(forest.texts, forest.annotated)])
     if not is_main.any():

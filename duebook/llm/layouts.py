@@ -41,7 +41,7 @@ class _Site(random.Random):
         super().__init__(seed)
         self._semantic = self.choice([0, 0, 0.6, 1, 1])
         self._named = self.choice([0, 0.8, 1, 1, 1])
-        self._busy = self.choice([0.3, 0.6, 1])
+        self._busy = self.choice([0, 0.3, 0.3, 0.6, 0.6, 1, 1])
         self._paragraph = self.choice(["p"] * 7 + ["div"])
 
     def page(self) -> str:
@@ -51,7 +51,8 @@ class _Site(random.Random):
         top = self._some(self._header, 1) + self._some(self._menu, 1.5) + self._some(self._advert, 0.5)
         page = top + body + self._some(self._footer, 2)
         page = self._wrap(self._around(page, self._notice, self._hidden))
-        return f"<html><body>{f'<form>{page}</form>' if self.random() < 0.04 else page}</body></html>"
+        page = f"<form>{page}</form>" if self.random() < 0.04 else page
+        return f'<html><body {ANNOTATION}="1">{page}</body></html>'
 
     def _article(self) -> str:
         blocks = [self._block() for _ in range(self.choice([1, 1, 2, 3, 5, 8, 12, 25]))]
@@ -64,16 +65,18 @@ class _Site(random.Random):
         body = self._wrap("".join(blocks), table=False)
 
         level = self.choice(["h1"] * 6 + ["h2"])
-        title = f"<{level}>{self._words(1, 14)}</{level}>" * (self.random() < 0.9)
+        title = self._link(14) if self.random() < 0.15 else self._words(1, 14)
+        title = f"<{level}>{title}</{level}>" * (self.random() < (0.9 if self._busy else 0.5))
         title += self._some(lambda: self._part("extra", self._line(2, 8), named=True), 0.3)
         if self.random() < 0.2:
             title = self._element("header", title, named=True)
         ends = (self._comments, self._footer, self._menu)
         end = "".join(self._some(part, 0.2, named=True) for part in ends)
+        if self.random() < (0.08 if self._busy else 0.6):
+            return title + body + end
         if self.random() < 0.1:
-            title = f'<div {ANNOTATION}="1">{title}</div>'
-            return title + self._element("content", body + end, main=1)
-        return self._element("content", title + body + end, main=1)
+            return self._wrap(title, table=False) + self._element("content", body + end)
+        return self._element("content", title + body + end)
 
     def _block(self) -> str:
         items = [self._line(1, 14) for _ in range(self.randint(2, 5))]
@@ -86,7 +89,7 @@ class _Site(random.Random):
             f"<blockquote><p>{self._words(5, 50)}</p></blockquote>": 1,
             f"<pre>{self._words(3, 60)}</pre>": 1,
             f"<table><tr>{cells}<tr>{cells}</table>": 1,
-            f"{self._line(5, 90)}<hr>": 1,
+            f"{self._line(1, 90)}<hr>": 1 if self._busy else 8,
         }
         return self.choices([*blocks], [*blocks.values()])[0]
 
@@ -125,20 +128,22 @@ class _Site(random.Random):
         return f'<{tag} hidden {ANNOTATION}="0">{self._words(2, 80)}</{tag}>'
 
     def _comments(self, named: bool = False) -> str:
-        tag, signed = self.choice(["div", "article", "li"]), self.random() < 0.7 or not self._named
+        tag, signed = self.choice(["div", "article", "li"]), self.random() < 0.8
         each_named = self.random() < 0.5 * self._named
-        comments = []
+        name = self.choice([self._link(), self._words(1, 4)])
+        signature, comments = self.choice([name, f"<div>{name}</div>"]), []
         for _ in range(self.choice([1, 2, 4, 8])):
-            text = f"<div>{self._link()} {self._words(1, 3)}</div>" * signed + self._note(4, 110)
-            comments.append(self._part("comment", text, True) if each_named else f"<{tag}>{text}</{tag}>")
+            text = signature * signed + f"<p>{self._line(4, 110)}</p>"
+            plain = f"<{tag}>{text}</{tag}>"
+            comments.append(self._part("comment", text, True) if each_named else plain)
         if each_named and self.random() < 0.3:
             return "".join(comments)
         return self._part("comment", self._heading() + "".join(comments), named)
 
     def _part(self, role: str, inner: str, named: bool = False) -> str:
-        return self._element(role, inner, named, main=0)
+        return self._element(role, inner, named, f' {ANNOTATION}="0"')
 
-    def _element(self, role: str, inner: str, named: bool = False, main: int | None = None) -> str:
+    def _element(self, role: str, inner: str, named: bool = False, annotation: str = "") -> str:
         """An element in the site's style. One that must be ``named`` shows its role in any style."""
         tag, classes = self.choice(["div", "div", "section"] + ["p"] * ("<" not in inner)), "box"
         if role in _SEMANTIC_TAGS and self.random() < self._semantic:
@@ -147,7 +152,6 @@ class _Site(random.Random):
             named = True
         if named:
             classes = self.choice(["", "", "", "post-"]) + ATTRIBUTE_KINDS[f"{role}_word"].split()[0]
-        annotation = "" if main is None else f' {ANNOTATION}="{main}"'
         return f'<{tag} class="{classes}"{annotation}>{inner}</{tag}>'
 
     def _wrap(self, inner: str, table: bool = True) -> str:

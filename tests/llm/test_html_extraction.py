@@ -37,6 +37,8 @@ LAYOUTS = {
     "inside": f"""<form><nav>{MENU}</nav><article>{STORY}<p style="display: none">{FIRST}</p>
         <aside>{SECOND}</aside><form><p>Sign up for our letter.</p><input></form>
         <div class="comments"><p>{CHATTER}</p></div></article></form>""",
+    "inline": f"""<article><ins class="adsbygoogle">Buy <span>now</span></ins>
+        {STORY.replace("<h1>", "<h1><a href=/harbour>")}<span class="ad">Or later</span></article>""",
     "bare": STORY,
 }
 
@@ -107,6 +109,7 @@ def test_the_sample_pages_give_exactly_their_articles(spark, model, data_dir):
 def test_odd_pages(spark, model):
     deep, long = "<div>" * 20_000 + f"<article>{STORY}", f"<article>{f'<p>{FIRST}' * 15_000}"
     *empty, from_deep, from_long = extracted(spark, model, [None, "", f"<nav>{MENU}", deep, long])
+    assert extracted(spark, model, [FIRST, f"<p>{FIRST}<p>{SECOND}"]) == [FIRST, f"{FIRST}\n\n{SECOND}"]
     assert empty == [""] * 3 and FIRST in from_deep and from_long.count(FIRST) == 15_000
 
     rows = local_frame(spark, [(None, None)] * 2, "page_id long, html string")
