@@ -4,6 +4,7 @@ A command exits with 1 if a file or slice was refused, and with 0 otherwise.
 """
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.model import SLICE
-from duebook.operators.audit import FAILED, fault_message
+from duebook.operators.audit import FAILED, error_message, fault_message
 from duebook.plans.archive import archive_months
 from duebook.plans.core_load import load_staged, rebuild_star
 from duebook.plans.daily_load import forget_file, load_files
@@ -30,6 +31,9 @@ from duebook.streaming.loads import drain, load_arrivals
 
 Command = Callable[[SparkSession, Namespace], int]
 
+# The parameters that some queries take, and the option that sets each.
+_QUERY_OPTIONS = {"day": "--day", "company": "--company", "number": "--contract"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit code."""
@@ -63,7 +67,11 @@ def _check(spark: SparkSession, options: Namespace) -> int:
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Load every file that waits in the inboxes."""
     files = list_files(options.settings.inboxes, options.today)
-    return _show_files(load_files(_open(spark, options), files, options.settings.processed))
+    warehouse = _open(spark, options)
+    exit_code = _show_files(load_files(warehouse, files, options.settings.processed))
+    if options.publish:
+        publish(warehouse, *PUBLISHED)
+    return exit_code
 
 
 def _watch(spark: SparkSession, options: Namespace) -> int:
@@ -121,7 +129,7 @@ def _archive(spark: SparkSession, options: Namespace) -> int:
 
 
 def _unused(spark: SparkSession, options: Namespace) -> int:
-    """List the warehouse's folders that its current version no longer reads."""
+    """List the warehouse's folders of replaced rows and abandoned drafts."""
     for folder in _open(spark, options).unused_folders():
         print(folder)
     return 0
@@ -129,13 +137,18 @@ def _unused(spark: SparkSession, options: Namespace) -> int:
 
 def _query(spark: SparkSession, options: Namespace) -> int:
     """Run a named query on a warehouse or export, which it leaves unchanged."""
-    _show_or_write(named_queries()[options.name](spark, options.folder), options)
+    query = named_queries()[options.name]
+    given = {name: getattr(options, name) for name in _QUERY_OPTIONS}
+    given = {name: value for name, value in given.items() if value is not None}
+    for name in given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} does not take {_QUERY_OPTIONS[name]}")
+    _show_or_write(query(spark, options.folder, **given), options)
     return 0
 
 
 def _open(spark: SparkSession, options: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, options.settings.warehouse)
-    if not warehouse.version:
+    if not warehouse.exists():
         raise SystemExit(f"no warehouse in {warehouse.root}; start one with 'duebook init'")
     return warehouse
 
@@ -148,7 +161,7 @@ def _show_or_write(result: DataFrame, options: Namespace) -> None:
 
 
 def _show_files(report: DataFrame) -> int:
-    files = in_loading_order(report.withColumn("reason", fault_message()))
+    files = in_loading_order(report.withColumn("reason", error_message()))
     for file in files:
         reason = f" ({file.reason})" if file.resultado == FAILED else ""
         print(f"{file.empresa}\t{file.nombre_archivo}\t{file.resultado}{reason}")
@@ -182,9 +195,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("settings", type=_settings, help="the TOML settings file")
         return added
 
-    add("init", _init).add_argument("--origin", help="a folder of tables to start from")
+    add("init", _init).add_argument("--origin", help="a folder of tables to copy")
     check = add("check", _check)
-    add("load", _load).add_argument("--today", help="the day of undated files", **a_day)
+
+    load = add("load", _load)
+    load.add_argument("--today", help="the day of undated files", **a_day)
+    load.add_argument("--publish", action="store_true", help="then refresh the published tables")
 
     watch = add("watch", _watch)
     watch.add_argument("--every", default="1 minute", help="how often to look (%(default)s)")
@@ -212,6 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, with_settings=False)
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("folder", help="a warehouse, or a folder with one Parquet table per name")
+    query.add_argument("--day", help="the day for detail_for_day", **a_day)
+    query.add_argument("--company", help="the company for contract_lookup")
+    query.add_argument("--contract", dest="number", help="the number for contract_lookup")
 
     for lister in (check, query):
         lister.add_argument("--output", help="write the whole result to this new Parquet folder")

@@ -1,6 +1,6 @@
-"""Conditions on calendar days."""
+"""Conditions on calendar days, and on the slices that they name."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -14,3 +14,12 @@ def on_days(days: Iterable[date], column: str = "fecha_carga") -> Column:
     """
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(set(days)))
     return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
+
+
+def in_listed_slices(columns: Sequence[str], slices: Collection[Sequence]) -> Column:
+    """Whether a row's ``columns``, of which the first is a day, equal one of ``slices``.
+
+    The day is tested first, because that is cheap and reaches the scan.
+    """
+    days = on_days((date.fromisoformat(str(key[0])) for key in slices), columns[0])
+    return days & F.concat_ws("/", *columns).isin({"/".join(map(str, key)) for key in slices})

@@ -69,13 +69,12 @@ def typed(sql_type: str, *names: str) -> dict[str, str]:
 class Table:
     """A table's name, its columns with their SQL types, and its layout on disk.
 
-    ``slice_by`` names the day and company columns of a table whose slices can be replaced one by
-    one. Other tables are always replaced whole.
+    A table with ``slice_by`` columns has a folder for each combination of their values, and those
+    can be replaced one by one.
     """
 
     name: str
     types: Mapping[str, str]
-    partition_by: tuple[str, ...] = ()
     slice_by: tuple[str, ...] = ()
 
     @property
@@ -120,7 +119,6 @@ STAGING = Table(
         "empresa": "string",
         **{name: NUMBER if name in NUMBER_COLUMNS else "string" for name in REPORT_COLUMNS},
     },
-    partition_by=SLICE,
     slice_by=SLICE,
 )
 
@@ -167,7 +165,6 @@ FACT = Table(
         **typed(NUMBER, *NUMBER_COLUMNS),
         **typed("string", "plazo", *LABELS),
     },
-    partition_by=("fecha_carga", "empresa_key"),
     slice_by=("fecha_carga", "empresa_key"),
 )
 

@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.model import FILE_IDENTITY
+from duebook.model import FILE_IDENTITY, RUN_LOG
 from duebook.operators.numbering import highest_key
 from duebook.operators.validation import FAULTS
 from duebook.sizing import broadcast_if_small
@@ -55,16 +55,15 @@ def has_outcome(outcome: str) -> Column:
     return F.col("resultado") == outcome
 
 
-def extend_ledger(ledger: DataFrame, files: DataFrame) -> DataFrame:
-    """The ledger with one more row for each successful file."""
-    added = files.where(has_outcome(SUCCESS)).select(
+def ledger_entries(ledger: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows to add to the ledger: one for each successful file."""
+    return files.where(has_outcome(SUCCESS)).select(
         (highest_key(ledger, "id") + F.col("orden")).alias("id"),
         *FILE_IDENTITY,
         "fecha_carga",
         F.col("registros").alias("filas"),
         utc_now().alias("procesado_at"),
     )
-    return ledger.unionByName(added)
 
 
 def fault_message() -> Column:
@@ -73,11 +72,17 @@ def fault_message() -> Column:
     return F.coalesce(*(F.when(fault == name, f"{name}: {text}") for name, text in FAULTS.items()))
 
 
+def error_message() -> Column:
+    """``fault_message`` with the place of the fault. The value comes last, as it may be cut."""
+    parts = {"; record ": "posicion", "; column ": "columna", "; value: ": "valor"}
+    place = (F.concat(F.lit(words), F.col(name).cast("string")) for words, name in parts.items())
+    return F.substring(F.concat(fault_message(), F.concat_ws("", *place)), 1, MAX_ERROR_LENGTH)
+
+
 @dataclass(frozen=True)
 class Attempts:
-    """One load's entries in the run log. Each state comes as the whole log, earlier runs first."""
+    """One load's entries in the run log, in each state that they can be in."""
 
-    earlier: DataFrame
     last_run_id: int
     started_at: Column
 
@@ -85,18 +90,18 @@ class Attempts:
     def after(cls, run_log: DataFrame) -> "Attempts":
         """Attempts that start now."""
         (highest,) = run_log.select("run_id").orderBy(F.desc("run_id")).first() or [0]
-        return cls(run_log, max(highest, 0), utc_now())
+        return cls(max(highest, 0), utc_now())
 
     def with_run_ids(self, files: DataFrame) -> DataFrame:
         """Add each file's ``run_id``, above all earlier ones and rising in loading order."""
         return files.withColumn("run_id", F.col("orden") + self.last_run_id)
 
     def running(self, files: DataFrame) -> DataFrame:
-        """The log with ``files`` under way."""
+        """The entries of ``files`` that are under way."""
         return self._log(files, status=F.lit(RUNNING))
 
     def finished(self, files: DataFrame) -> DataFrame:
-        """The log with the outcomes of ``files``. One that turned out a repeat leaves no entry."""
+        """The outcomes of ``files``, with their faults' places. A repeat leaves no entry."""
         records = F.when(has_outcome(SUCCESS), F.col("registros"))
         return self._log(
             files.where(~has_outcome(SKIPPED)),
@@ -104,16 +109,16 @@ class Attempts:
             status=F.col("resultado"),
             rows_read=records,
             rows_loaded=records,
-            error_msg=fault_message(),
+            error_msg=error_message(),
         )
 
     def aborted(self, files: DataFrame, error: Exception) -> DataFrame:
-        """The log with all ``files`` failed because the job itself broke down."""
+        """The entries of ``files`` that all failed because the job itself broke down."""
         reason = F.lit(f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH])
         return self._log(files, finished_at=utc_now(), status=F.lit(FAILED), error_msg=reason)
 
     def _log(self, files: DataFrame, **state: Column) -> DataFrame:
         state |= {"job_name": F.lit(JOB_NAME), "started_at": self.started_at}
         copied = ("run_id", "empresa", "fecha_carga", "bytes_file")
-        entries = self.with_run_ids(files).withColumns(state).select(*copied, *state)
-        return self.earlier.unionByName(entries, allowMissingColumns=True)
+        unset = {name: F.lit(None) for name in RUN_LOG.columns if name not in copied}
+        return self.with_run_ids(files).withColumns(unset | state).selectExpr(*RUN_LOG.columns)

@@ -1,10 +1,15 @@
-"""Merging staged rows into a dimension.
+"""Merging staged rows into the dimensions.
 
 Any number of slices are merged at once, with the result of merging them one after another: an
 overwritten attribute ends with the value of a member's last slice and any other with that of its
-first, so one aggregation per member replaces the loop over slices.
+first, so one aggregation per member replaces the loop over slices. One shuffle serves all
+dimensions. Of the stored members only the keys take part in it.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +17,44 @@ from duebook.functions.keys import team_hash
 from duebook.functions.ordering import LoadOrder, nulls_last
 from duebook.functions.parsing import sale_date
 from duebook.model import CONTRACT, TEAM, Dimension
-from duebook.operators.numbering import kept_or_new_key
+from duebook.operators.lookup import Lookup
+from duebook.operators.numbering import kept_or_new_key, key_tallies, unkeyed_first
+from duebook.sizing import broadcast_if_small
+
+# What a member takes in memory besides its text.
+_MEMBER_BYTES = 128
+
+
+@dataclass(frozen=True)
+class Members:
+    """The members of a dimension that staged rows name, each once, and their size in memory.
+
+    ``rows`` have both keys, ``is_new``, and the attributes with which a member would be added.
+    """
+
+    dimension: Dimension
+    rows: DataFrame
+    key_bytes: int
+    attribute_bytes: int
+
+    def lookup(self) -> Lookup:
+        """From natural to surrogate key, for the staged rows."""
+        dimension = self.dimension
+        keys = self.rows.select(dimension.natural_key, dimension.key)
+        return Lookup(keys, dimension.natural_key, dimension.mandatory, sized_by=self.key_bytes)
+
+    def merged_into(self, stored: DataFrame) -> DataFrame:
+        """The whole dimension. Merging the same members again changes nothing."""
+        dimension, overwritten = self.dimension, self.dimension.overwritten
+        if overwritten:
+            known = self.rows.where("NOT is_new")
+            changes = known.select(dimension.natural_key, F.struct(*overwritten).alias("change"))
+            changes = broadcast_if_small(changes, self.key_bytes + self.attribute_bytes)
+            # Null is a value like any other here, so a row's presence decides and not coalesce.
+            values = {n: F.expr(f"if(change IS NULL, {n}, change.{n})") for n in overwritten}
+            stored = stored.join(changes, dimension.natural_key, "left").withColumns(values)
+        added = self.rows.where("is_new")
+        return stored.selectExpr(*dimension.columns).union(added.selectExpr(*dimension.columns))
 
 
 def member_rows(staged: DataFrame, dimension: Dimension) -> DataFrame:
@@ -24,36 +66,61 @@ def member_rows(staged: DataFrame, dimension: Dimension) -> DataFrame:
     return staged.where(F.isnotnull(dimension.natural_key))
 
 
-def deciding_row(dimension: Dimension, slice_order: Column, *carried: str) -> Column:
-    """Aggregate: the row that speaks for a member in the first of its slices by ``slice_order``.
+def ranked_row(dimension: Dimension, slice_order: Column, *carried: str) -> Column:
+    """A struct of the attributes and the ``carried`` columns. A member's smallest speaks for it."""
+    ties = nulls_last([*dimension.tie_break, *dimension.attributes])
+    return F.struct(slice_order.alias("position"), *ties, *carried)
+
+
+def staged_members(
+    stored: Mapping[Dimension, DataFrame], staged: Mapping[Dimension, DataFrame], order: LoadOrder
+) -> list[Members]:
+    """The members in each dimension's ``staged`` rows, as loading the slices in ``order`` has them.
 
-    A struct with the attributes and the ``carried`` columns as fields.
+    Stored members keep their key, the smallest if they have several. New members get the keys that
+    follow the stored ones.
     """
-    ties = nulls_last([*dimension.tie_break, *dimension.attributes])
-    return F.min(F.struct(slice_order.alias("position"), *ties, *carried))
+    sightings, picks = [], []
+    for dimension, rows in staged.items():
+        identity = F.lit(dimension.name).alias("of"), F.col(dimension.natural_key).alias("member")
+        ranked = {
+            f"{dimension.name}_{end}": ranked_row(dimension, getattr(order, f"{end}_first"))
+            for end in set(_deciding_ends(dimension).values())
+        }
+        seen = member_rows(rows, dimension).withColumns({"is_staged": F.lit(True), **ranked})
+        sightings.append(seen.select(*identity, "is_staged", *ranked))
+        sightings.append(stored[dimension].select(*identity, F.col(dimension.key).alias("key")))
+        picks.extend(ranked)
+
+    everyone = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sightings)
+    smallest = (F.min(name).alias(name) for name in ("key", "is_staged", *picks))
+    members = unkeyed_first(everyone.groupBy("of", "member").agg(*smallest), "key", "of")
+    texts = " + ".join(["0", *(f"zeroifnull(octet_length(string({name})))" for name in picks)])
+    sizes = (f"{_MEMBER_BYTES} + octet_length(member)", texts)
+    staged_sizes = F.array(*(F.sum(F.expr(f"if(is_staged, {size}, 0)")) for size in sizes))
+    tallies = key_tallies(members, "key", "of", sizes=staged_sizes)
+
+    def members_of(dimension: Dimension) -> Members:
+        own = [tally for tally in tallies if tally.of == dimension.name]
+        rows = members.where(f"of = '{dimension.name}' AND is_staged").select(
+            kept_or_new_key("key", own).alias(dimension.key),
+            F.col("member").alias(dimension.natural_key),
+            F.isnull("key").alias("is_new"),
+            *(f"{dimension.name}_{end}.{name}" for name, end in _deciding_ends(dimension).items()),
+        )
+        return Members(dimension, rows, *(sum(t.sizes[part] for t in own) for part in (0, 1)))
+
+    return [members_of(dimension) for dimension in staged]
 
 
 def merge_dimension(
     stored: DataFrame, staged: DataFrame, dimension: Dimension, order: LoadOrder
 ) -> DataFrame:
-    """The dimension after loading the staged slices in ``order``.
+    """One dimension after loading the staged slices in ``order``."""
+    (members,) = staged_members({dimension: stored}, {dimension: staged}, order)
+    return members.merged_into(stored)
 
-    Stored members keep their key, and new members get keys above all stored ones. Merging the same
-    rows again changes nothing. Each side is shuffled once, with one row per member and task.
-    """
-    kept = [name for name in dimension.attributes if name not in dimension.overwritten]
-    picks = [F.lit(True).alias("is_staged")]
-    if kept:
-        picks.append(deciding_row(dimension, order.oldest_first).alias("oldest"))
-    if dimension.overwritten:
-        picks.append(deciding_row(dimension, order.newest_first).alias("newest"))
-    members = member_rows(staged, dimension).groupBy(dimension.natural_key).agg(*picks)
-
-    # Null is a value like any other here, so a row's presence decides and not coalesce.
-    values = {
-        dimension.key: kept_or_new_key(stored, dimension.key),
-        **{n: F.expr(f"if({dimension.key} IS NULL, oldest.{n}, {n})") for n in kept},
-        **{n: F.expr(f"if(is_staged, newest.{n}, {n})") for n in dimension.overwritten},
-    }
-    merged = stored.join(members, dimension.natural_key, "full")
-    return merged.withColumns(values).select(*dimension.columns)
+
+def _deciding_ends(dimension: Dimension) -> dict[str, str]:
+    """For each attribute, which of a member's slices it comes from."""
+    return {n: "newest" if n in dimension.overwritten else "oldest" for n in dimension.attributes}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.session import side_by_side
-from duebook.sizing import estimated_bytes, parts_needed, pin, shuffle_partitions
+from duebook.sizing import broadcast_limit, estimated_bytes, parts_needed, pin, shuffle_partitions
 from duebook.sources.scratch import materialize
 
 # A frequent key is split into pieces, of which this many make up an even shuffle partition.
@@ -23,13 +23,13 @@ _MIN_REPEATS = 10
 class Lookup:
     """A table with one row per ``key``. Rows without a match are dropped only if ``mandatory``.
 
-    ``sized_by`` may name rows that are no smaller than the table, and cheaper to measure.
+    ``sized_by`` may give its size in memory, or rows that are no smaller and cheaper to measure.
     """
 
     table: DataFrame
     key: str
     mandatory: bool = False
-    sized_by: DataFrame | None = None
+    sized_by: DataFrame | int | None = None
 
     @property
     def how(self) -> str:
@@ -39,6 +39,8 @@ class Lookup:
     @cached_property
     def parts(self) -> float:
         """How many tasks it takes to hold the table in memory."""
+        if isinstance(self.sized_by, int):
+            return self.sized_by / broadcast_limit(self.table)
         rows = self.table if self.sized_by is None else self.sized_by
         return parts_needed(rows, at_most=shuffle_partitions(rows))
 
@@ -73,6 +75,18 @@ def attach(
     return rows
 
 
+def attach_lazily(rows: DataFrame, *lookups: Lookup) -> DataFrame:
+    """``attach`` for a view, which must not read ``rows`` before its reader has chosen some.
+
+    Frequent keys are therefore left to adaptive execution, which splits skewed joins as they run.
+    """
+    large = _too_large_to_broadcast(rows, lookups)
+    for lookup in sorted(lookups, key=lambda each: each not in large):
+        table = lookup.table if lookup in large else F.broadcast(lookup.table)
+        rows = rows.join(table, lookup.key, lookup.how)
+    return rows
+
+
 def attach_repeating(
     rows: DataFrame,
     *lookups: Lookup,

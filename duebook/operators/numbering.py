@@ -1,8 +1,8 @@
 """Row numbers and surrogate keys, assigned by all tasks in parallel."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from duebook.sizing import broadcast_if_small, pin
@@ -23,11 +23,7 @@ def number_rows(
     bounds are sampled, so two evaluations could cut them differently. ``within`` columns must not
     be null, and are meant for a few large groups.
     """
-    blocks = materialize(
-        rows.orderBy(*within, *order_by).withColumns(
-            {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        )
-    )
+    blocks = _in_blocks(rows.orderBy(*within, *order_by))
     sizes = blocks.groupBy(*within, "_block").agg(
         F.count("*").alias("_size"), F.max("_row").alias("_last_row")
     )
@@ -43,11 +39,36 @@ def highest_key(stored: DataFrame, key: str) -> Column:
     return F.greatest(stored.select(key).orderBy(F.desc(key)).limit(1).scalar(), F.lit(0))
 
 
-def kept_or_new_key(stored: DataFrame, key: str) -> Column:
-    """A row's own ``key``, or where that is null a distinct new one above all ``stored`` keys.
+def unkeyed_first(rows: DataFrame, key: str, *within: str) -> DataFrame:
+    """The first step in giving new keys: write each task's rows, those without a ``key`` ahead."""
+    return _in_blocks(rows.sortWithinPartitions(*within, F.isnotnull(key)))
+
+
+def key_tallies(blocks: DataFrame, key: str, *within: str, **more: Column) -> list[Row]:
+    """The second step: per block of ``unkeyed_first``, its keyless rows and ``more`` aggregates."""
+    tallies = blocks.groupBy(*within, F.col("_block").alias("block")).agg(
+        F.count_if(F.isnull(key)).alias("unkeyed"),
+        F.min("_row").alias("first_row"),
+        F.max(key).alias("top"),
+        *(value.alias(name) for name, value in more.items()),
+    )
+    return tallies.collect()
+
+
+def kept_or_new_key(key: str, tallies: Collection[Row], top: int = 0) -> Column:
+    """The last step: a row's own ``key``, or else the next that no row has and that is above ``top``.
 
-    Each task hands out keys from a range of its own, so there are gaps but no coordination. The
-    values depend on the partitioning: write the rows before anything refers to their keys.
+    New keys leave no gaps, so the greatest key grows by the number of new members and no more.
     """
-    taken = F.greatest(highest_key(stored, key), F.lit(_IMPORTED_KEYS))
-    return F.coalesce(key, taken + 1 + F.monotonically_increasing_id())
+    taken = max(top, _IMPORTED_KEYS, *(tally.top or 0 for tally in tallies))
+    shifts = [0] * (max((tally.block for tally in tallies), default=0) + 1)
+    for tally in sorted(tallies):
+        shifts[tally.block] = taken + 1 - tally.first_row
+        taken += tally.unkeyed
+    listed = ", ".join(f"{shift}L" for shift in shifts)
+    return F.coalesce(key, F.expr(f"_row + array({listed})[_block]"))
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    places = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(places))

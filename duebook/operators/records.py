@@ -16,6 +16,7 @@ from duebook.functions.parsing import european_number, is_bad_number
 from duebook.model import NUMBER_COLUMNS, REPORT_COLUMNS
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.validation import first_fault, validate_rows
+from duebook.sizing import join_per_file
 
 
 def known_names() -> Column:
@@ -97,8 +98,9 @@ def validate_files(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     findings = validate_rows(
         rows, ["archivo_id"], record=~F.col("well_formed"), number=F.col("invalidos") > 0
     )
-    unreadable = first_fault(date=F.isnull("fecha_carga"), header=~F.col("usable"))
-    return layouts.join(findings, "archivo_id", "left").withColumns(
+    unopened = F.isnull("hash_archivo") if "hash_archivo" in layouts.columns else F.lit(False)
+    unreadable = first_fault(access=unopened, date=F.isnull("fecha_carga"), header=~F.col("usable"))
+    return join_per_file(layouts, findings, "archivo_id").withColumns(
         {"registros": F.coalesce("registros", F.lit(0)), "fallo": F.coalesce(unreadable, "fallo")}
     )
 

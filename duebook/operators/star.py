@@ -1,8 +1,9 @@
 """The star schema: from natural keys to surrogate keys, and back to the dimensions' columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from duebook.functions.keys import team_hash
 from duebook.functions.labels import with_labels
 from duebook.model import COMPANY, DIMENSIONS, FACT, SLICE, TEAM, Dimension
-from duebook.operators.lookup import Lookup, attach, attach_repeating
+from duebook.operators.lookup import Lookup, attach
 from duebook.operators.slices import in_slices
 from duebook.sources.warehouse import Tables, open_tables
 
@@ -25,9 +26,7 @@ def staged_identity() -> list[Column | str]:
     return [*ROW_IDENTITY, F.spark_partition_id()]
 
 
-def with_surrogate_keys(
-    staged: DataFrame, tables: Tables, regroup_by: tuple[str, ...] = ()
-) -> DataFrame:
+def with_surrogate_keys(staged: DataFrame, tables: Tables) -> DataFrame:
     """Add the six surrogate keys to staged rows.
 
     Rows whose company or contract is not stored are dropped; the other keys may stay null.
@@ -38,25 +37,29 @@ def with_surrogate_keys(
         members = tables.read(dimension).select(dimension.key, dimension.natural_key)
         keys = members.groupBy(dimension.natural_key).agg(F.min(dimension.key).alias(dimension.key))
         lookups.append(Lookup(keys, dimension.natural_key, dimension.mandatory, sized_by=members))
-    rows = staged.where(F.isnotnull("numero_contrato")).withColumn(TEAM.natural_key, team_hash())
-    return attach(rows, *lookups, spread_by=staged_identity(), regroup_by=regroup_by)
+    return attach(_contract_rows(staged), *lookups, spread_by=staged_identity())
 
 
-def fact_rows(staged: DataFrame, tables: Tables) -> DataFrame:
-    """The labelled fact rows for staged rows whose members the dimensions already hold."""
-    return with_labels(with_surrogate_keys(staged, tables, regroup_by=SLICE)).select(*FACT.columns)
+def fact_rows(staged: DataFrame, keys: Sequence[Lookup]) -> DataFrame:
+    """The labelled fact rows for staged rows, given the ``keys`` of their members."""
+    rows = attach(_contract_rows(staged), *keys, spread_by=staged_identity(), regroup_by=SLICE)
+    return with_labels(rows).selectExpr(*FACT.columns)
+
+
+def _contract_rows(staged: DataFrame) -> DataFrame:
+    return staged.where(F.isnotnull("numero_contrato")).withColumn(TEAM.natural_key, team_hash())
 
 
 @dataclass(frozen=True)
 class Star:
     """Labelled fact rows, all or a selection of them, with the dimensions they refer to.
 
-    ``regroup_by`` is for rows that are going to be written in partitions; see ``attach``.
+    ``join`` is how fact rows look up the dimensions: one of the ways of ``operators.lookup``.
     """
 
     fact: DataFrame
     tables: Tables
-    regroup_by: tuple[str, ...] = ()
+    join: Callable[..., DataFrame] = partial(attach, spread_by=ROW_IDENTITY)
 
     @classmethod
     def of(cls, tables: Tables) -> "Star":
@@ -81,9 +84,7 @@ class Star:
             Lookup(self.tables.read(dim).select(dim.key, *wanted), dim.key, dim.mandatory)
             for dim, wanted in {COMPANY: ["empresa"], **(columns or {})}.items()
         )
-        return attach_repeating(
-            self.fact, *lookups, spread_by=ROW_IDENTITY, regroup_by=self.regroup_by
-        )
+        return self.join(self.fact, *lookups)
 
     def last_day(self) -> date | None:
         """The latest reported day of any company; ``None`` for an empty fact."""

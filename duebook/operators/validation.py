@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duebook.functions.days import in_listed_slices
 from duebook.functions.parsing import is_bad_sale_date
 from duebook.model import SLICE
-from duebook.sizing import broadcast_if_small
 
 # Why a file or slice is refused, in the order in which the checks apply.
 FAULTS = {
+    "access": "the file is gone, or the load may not open it",
     "date": "the day in the file's name is not a calendar date",
     "header": "the header is missing or unreadable, repeats a name or names no known column",
     "record": "a record has broken quoting, undecodable bytes or the wrong number of fields",
@@ -18,6 +19,8 @@ FAULTS = {
     "sale_date": "a contract has an unreadable sale date",
     "duplicate": "a contract number occurs more than once",
 }
+# Faults that lie in a record, and can be traced to it.
+RECORD_FAULTS = ("record", "number", "sale_date", "duplicate")
 # Faults that staging tolerates and only the star refuses.
 STAR_FAULTS = ("sale_date", "duplicate")
 
@@ -58,5 +61,5 @@ def validate_slices(staged: DataFrame) -> DataFrame:
 
 def accepted_rows(staged: DataFrame, findings: DataFrame) -> DataFrame:
     """The staged rows outside the slices that ``validate_slices`` refused."""
-    refused = findings.where(F.isnotnull("fallo"))
-    return staged.join(broadcast_if_small(refused), list(SLICE), "left_anti")
+    refused = findings.where(F.isnotnull("fallo")).select(*SLICE).collect()
+    return staged.where(~in_listed_slices(SLICE, refused)) if refused else staged

@@ -8,11 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.days import on_days
 from duebook.functions.money import total
 from duebook.model import FACT, STAGING, Table
 from duebook.session import side_by_side
-from duebook.sources.warehouse import Warehouse, Write
+from duebook.sources.warehouse import Draft, Warehouse, no_rows
 
 
 class ArchiveMismatchError(RuntimeError):
@@ -21,7 +20,7 @@ class ArchiveMismatchError(RuntimeError):
 
 def archived(table: Table) -> Table:
     """A sliced table as the archive stores it: with its month, and in one folder per month."""
-    return Table(table.name, {**table.types, "mes": "date"}, ("mes",), table.slice_by)
+    return Table(table.name, {**table.types, "mes": "date"}, ("mes", *table.slice_by))
 
 
 def archive_months(
@@ -38,17 +37,17 @@ def archive_months(
     """
     jobs = (partial(_prepare_move, warehouse, archive, table, keep_from) for table in tables)
     if moves := [move for move in side_by_side(warehouse.spark, *jobs) if move]:
-        archive.commit(*(move.copy for move in moves))
-        warehouse.commit(*(move.remainder for move in moves))
-    return {move.copy.table: move.rows for move in moves}
+        archive.install(*(move.copy for move in moves))
+        warehouse.install(*(move.remainder for move in moves))
+    return {move.copy.table.name: move.rows for move in moves}
 
 
 @dataclass(frozen=True)
 class _Move:
-    """A table's checked copy in the archive and what stays live, both still to be committed."""
+    """A table's checked copy in the archive and what stays live, both still to be installed."""
 
-    copy: Write
-    remainder: Write
+    copy: Draft
+    remainder: Draft
     rows: int
 
 
@@ -64,15 +63,11 @@ def _prepare_move(
 
     is_old, target = F.col("fecha_carga") < cut_off, archived(table)
     old_rows = live.where(is_old).withColumn("mes", F.trunc("fecha_carga", "month"))
-    copy, remainder = side_by_side(
-        warehouse.spark,
-        lambda: archive.write(target, old_rows, leaving),
-        lambda: warehouse.write_without(table, leaving),
-    )
-    months = {day.replace(day=1) for day, _ in leaving}
-    read_back = archive.preview(copy).read(target).where(on_days(months, "mes"))
+    copy = archive.write(target, old_rows, [(key[0].replace(day=1), *key) for key in leaving])
+    read_back = archive.read_draft(copy)
     if differing := leaving.items() - _control_totals(read_back, table).items():
         raise ArchiveMismatchError(f"{table.name}: the copy of {len(differing)} slices differs")
+    remainder = warehouse.write(table, no_rows(warehouse.spark, table), leaving)
     return _Move(copy, remainder, sum(rows for rows, _ in leaving.values()))
 
 

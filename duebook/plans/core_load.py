@@ -1,8 +1,7 @@
 """From staging to the star: validate slices, merge the dimensions, replace the fact slices."""
 
 import logging
-from collections import defaultdict
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,12 +11,12 @@ from pyspark.sql import functions as F
 from duebook.functions.days import on_days
 from duebook.functions.ordering import LoadOrder
 from duebook.model import COMPANY, DIMENSIONS, FACT, SLICE, STAGING, Dimension
-from duebook.operators.dimensions import merge_dimension
+from duebook.operators.dimensions import Members, staged_members
 from duebook.operators.star import fact_rows
 from duebook.operators.validation import FAULTS, accepted_rows, validate_slices
 from duebook.session import side_by_side
 from duebook.sizing import pin
-from duebook.sources.warehouse import Warehouse, Write, no_rows
+from duebook.sources.warehouse import Draft, Warehouse, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +27,8 @@ def load_staged(
     """Load staged slices into the star, by day and company: all, or those of a company or day.
 
     A slice that repeats a contract or has an unreadable sale date is refused whole. Dimensions and
-    fact change in one commit. Returns one row per slice with ``registros`` and ``fallo``, the
-    reason for refusing it.
+    fact change together. Returns one row per slice with ``registros`` and ``fallo``, the reason for
+    refusing it.
     """
     staged = warehouse.read(STAGING)
     if company is not None:
@@ -42,52 +41,52 @@ def load_staged(
     if slices := accepted.collect():
         rows = accepted_rows(staged, findings)
         sources = dict.fromkeys(DIMENSIONS, rows) | {COMPANY: accepted}
-        dimensions = write_dimensions(warehouse, sources, LoadOrder.by_slice())
-        fact = write_fact_slices(warehouse.preview(*dimensions), rows, slices)
-        warehouse.commit(*dimensions, fact)
+        star = StarDraft(warehouse, sources, LoadOrder.by_slice())
+        warehouse.install(*star.dimensions.values(), star.write_fact(rows, slices))
     return findings
 
 
 def rebuild_star(warehouse: Warehouse) -> DataFrame:
-    """Replace the whole star by one built from staging alone; returns what ``load_staged`` does.
-
-    Every key is assigned anew, so dimensions and fact are switched over in a single commit.
-    """
+    """Replace the whole star by one built from staging alone; returns what ``load_staged`` does."""
     staged = warehouse.read(STAGING)
     findings = _validated(staged)
     rows = accepted_rows(staged, findings)
     sources = dict.fromkeys(DIMENSIONS, rows)
-    dimensions = write_dimensions(warehouse, sources, LoadOrder.by_slice(), from_empty=True)
-    fact = warehouse.write(FACT, fact_rows(rows, warehouse.preview(*dimensions)))
-    warehouse.commit(*dimensions, fact)
+    star = StarDraft(warehouse, sources, LoadOrder.by_slice(), from_empty=True)
+    warehouse.install(*star.dimensions.values(), star.write_fact(rows))
     return findings
 
 
-def write_dimensions(
-    warehouse: Warehouse,
-    sources: Mapping[Dimension, DataFrame],
-    order: LoadOrder,
-    from_empty: bool = False,
-) -> list[Write]:
-    """Write each dimension with its staged rows merged in. Each reads only its own columns."""
-
-    def write(dimension: Dimension, staged: DataFrame) -> Write:
-        stored = no_rows(warehouse.spark, dimension) if from_empty else warehouse.read(dimension)
-        return warehouse.write(dimension, merge_dimension(stored, staged, dimension, order))
-
-    return side_by_side(warehouse.spark, *(partial(write, *source) for source in sources.items()))
-
-
-def write_fact_slices(
-    warehouse: Warehouse, staged: DataFrame, slices: Collection[tuple[date, str]]
-) -> Write:
-    """Write the fact rows that replace ``slices``, once the dimensions hold their members."""
-    companies = warehouse.read(COMPANY).where(F.col("empresa").isin({name for _, name in slices}))
-    keys = defaultdict(list)
-    for company in companies.collect():
-        keys[company.empresa].append(company.empresa_key)
-    replaced = [(day, key) for day, name in slices for key in keys[name]]
-    return warehouse.write(FACT, fact_rows(staged, warehouse), replaced)
+class StarDraft:
+    """The ``dimensions`` written with their ``sources`` merged in, but not yet installed."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        sources: Mapping[Dimension, DataFrame],
+        order: LoadOrder,
+        from_empty: bool = False,
+    ):
+        read = partial(no_rows, warehouse.spark) if from_empty else warehouse.read
+        stored = {dimension: read(dimension) for dimension in sources}
+
+        def write(members: Members) -> Draft:
+            return warehouse.write(members.dimension, members.merged_into(stored[members.dimension]))
+
+        self._warehouse, self._members = warehouse, staged_members(stored, sources, order)
+        drafts = side_by_side(warehouse.spark, *(partial(write, each) for each in self._members))
+        self.dimensions = {draft.table: draft for draft in drafts}
+
+    def write_fact(
+        self, staged: DataFrame, slices: Collection[Sequence[date | str]] | None = None
+    ) -> Draft:
+        """Write the fact rows that replace ``slices``, by day and company name, or the whole fact."""
+        rows = fact_rows(staged, [members.lookup() for members in self._members])
+        if slices is None:
+            return self._warehouse.write(FACT, rows)
+        companies = self._warehouse.read_draft(self.dimensions[COMPANY]).collect()
+        replaced = [(day, key) for day, name in slices for key, known in companies if known == name]
+        return self._warehouse.write(FACT, rows, replaced)
 
 
 def _validated(staged: DataFrame) -> DataFrame:

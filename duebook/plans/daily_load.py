@@ -4,57 +4,53 @@ All waiting files are loaded together, with the result of loading them one after
 possible because a file's fate depends only on its own content and on equal deliveries before it,
 so it is known up front; each table is then written once, however many files there are.
 
-The load commits three times: the running log entries, then staging and dimensions, then fact,
-ledger and outcomes. The ledger comes last and everything before it can be repeated without effect,
-so a load that stopped anywhere is finished by simply running it again.
+The warehouse changes three times: the running log entries, then staging, then dimensions, fact,
+ledger and outcomes together. The ledger comes last and everything before it can be repeated without
+effect, so a load that stopped anywhere is finished by simply running it again.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.ordering import LoadOrder
-from duebook.model import COMPANY, DIMENSIONS, LEDGER, RUN_LOG
-from duebook.operators import audit
-from duebook.operators.audit import SUCCESS, Attempts, has_outcome
-from duebook.plans.core_load import write_dimensions, write_fact_slices
+from duebook.model import COMPANY, DIMENSIONS, LEDGER, RUN_LOG, SLICE, STAGING, Table
+from duebook.operators.audit import SUCCESS, Attempts, has_outcome, ledger_entries
+from duebook.plans.core_load import StarDraft
 from duebook.plans.intake import (
-    ORDERED_STAGING,
     Intake,
     all_skipped,
+    diagnosed,
     identify_files,
     in_loading_order,
     take_in,
 )
 from duebook.session import side_by_side
-from duebook.sizing import compacted
 from duebook.sources.inbox import InboxFile, put_away
-from duebook.sources.warehouse import Warehouse, Write
+from duebook.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def load_files(
-    warehouse: Warehouse,
-    files: Sequence[InboxFile],
-    processed: str | None = None,
-    marks: dict[str, int] | None = None,
+    warehouse: Warehouse, files: Sequence[InboxFile], processed: str | None = None
 ) -> DataFrame:
     """Load ``files`` in the given order, and move the loaded ones under ``processed``, if given.
 
     A file that the ledger knows is skipped; a faulty one fails alone and stays in its inbox.
-    ``marks`` are committed together with the ledger. Returns one row per file, with the columns of
-    ``FILE_REPORT`` and its ``run_id``.
+    Returns one row per file, with ``FILE_REPORT``, ``FAULT_PLACE`` and its ``run_id``.
     """
     load = Load(warehouse, files)
-    intake = load.run(marks)
-    for file, outcome in zip(files, in_loading_order(intake.report), strict=True):
+    report = load.run()
+    for file, outcome in zip(files, in_loading_order(report), strict=True):
         log.info("%s %s: %s", file.empresa, file.nombre_archivo, outcome.resultado)
         if processed and outcome.resultado == SUCCESS:
             put_away(file, processed)
-    return load.attempts.with_run_ids(intake.report)
+    return load.attempts.with_run_ids(report)
 
 
 def forget_file(warehouse: Warehouse, company: str, file_name: str) -> int:
@@ -67,10 +63,10 @@ def forget_file(warehouse: Warehouse, company: str, file_name: str) -> int:
 
 
 class Load:
-    """One load of some files, in three steps that each end with a commit."""
+    """One load of some files, in three steps that each end by changing the warehouse."""
 
     def __init__(self, warehouse: Warehouse, files: Sequence[InboxFile]):
-        self._warehouse = warehouse
+        self._warehouse, self._id = warehouse, uuid.uuid4().hex
         self.attempts, self._files = side_by_side(
             warehouse.spark,
             lambda: Attempts.after(warehouse.read(RUN_LOG)),
@@ -78,55 +74,72 @@ class Load:
         )
         self._new_files = self._files.where("NOT in_ledger")
 
-    def run(self, marks: dict[str, int] | None = None) -> Intake:
+    def run(self) -> DataFrame:
         """Take all steps, unless no file is new. A breakdown is logged and then raised."""
         if self._new_files.isEmpty():
             return all_skipped(self._files)
         self.start()
         try:
-            intake = self.stage_and_merge()
-            self.finish(intake, marks)
+            return self.finish(*self.stage_and_merge())
         except Exception as error:
             self._log_breakdown(error)
             raise
-        return intake
 
     def start(self) -> None:
         """Log every file that the ledger lacks as running."""
-        self._warehouse.commit(self._write_runs(self.attempts.running(self._new_files)))
-
-    def stage_and_merge(self) -> Intake:
-        """Replace the staging slices, and merge every accepted file into the dimensions."""
-        intake, sources = take_in(self._warehouse, self._files), {}
-        accepted = intake.report.where(has_outcome(SUCCESS))
-        if files := in_loading_order(accepted):
+        self._warehouse.install(self._entries(RUN_LOG, self.attempts.running(self._new_files)))
+
+    def stage_and_merge(self) -> tuple[Intake, StarDraft | None]:
+        """Replace the staging slices, and write the dimensions with every accepted file merged in."""
+        intake, star = take_in(self._warehouse, self._files), None
+        accepted = intake.files.where(has_outcome(SUCCESS)).select("archivo_id", "empresa")
+        if files := [file.archivo_id for file in accepted.collect()]:
+            rows = intake.rows.where(F.col("archivo_id").isin(files))
             # Companies come from the files, since even a file without records introduces one.
-            sources = dict.fromkeys(DIMENSIONS, self._rows_of(intake, files)) | {COMPANY: accepted}
-        dimensions = write_dimensions(self._warehouse, sources, LoadOrder.by_position("orden"))
-        self._warehouse.commit(*intake.writes.values(), *dimensions)
-        return intake
-
-    def finish(self, intake: Intake, marks: dict[str, int] | None = None) -> None:
-        """Replace the fact slices, enter the loaded files in the ledger and log the outcomes."""
-        warehouse, report = self._warehouse, intake.report
-        accepted = in_loading_order(report.where(has_outcome(SUCCESS)))
-        writes, logs = [], [lambda: self._write_runs(self.attempts.finished(report))]
-        if last_files := {(file.fecha_carga, file.empresa): file for file in accepted}:
-            rows = self._rows_of(intake, last_files.values())
-            writes.append(write_fact_slices(warehouse, rows, last_files.keys()))
-            ledger = audit.extend_ledger(warehouse.read(LEDGER), report)
-            logs.append(lambda: warehouse.write(LEDGER, compacted(ledger)))
-        warehouse.commit(*writes, *side_by_side(warehouse.spark, *logs), marks=marks)
+            sources = dict.fromkeys(DIMENSIONS, rows) | {COMPANY: accepted}
+            star = StarDraft(self._warehouse, sources, LoadOrder.by_position("archivo_id"))
+        self._warehouse.install(*intake.drafts.values(), keep_drafts=True)
+        return intake, star
+
+    def finish(self, intake: Intake, star: StarDraft | None) -> DataFrame:
+        """Install dimensions, fact slices, ledger entries and outcomes; returns the files' report."""
+        warehouse = self._warehouse
+
+        def outcomes() -> tuple[DataFrame, Draft]:
+            report = diagnosed(intake.files)
+            return report, self._entries(RUN_LOG, self.attempts.finished(report))
+
+        def ledger() -> Draft:
+            return self._entries(LEDGER, ledger_entries(warehouse.read(LEDGER), intake.files))
+
+        loading = [lambda: self._write_fact(intake, star), ledger] if star else []
+        (report, runs), *drafts = side_by_side(warehouse.spark, outcomes, *loading)
+        warehouse.install(*(star.dimensions.values() if star else ()), *drafts, runs)
+        return report
+
+    def _write_fact(self, intake: Intake, star: StarDraft) -> Draft:
+        """A slice's last accepted file lies in staging, unless a refused file came after it."""
+        accepted, staged = {}, {}
+        for file in in_loading_order(intake.files.select("orden", *SLICE, "resultado")):
+            if file.orden in intake.drafts:
+                staged[file.fecha_carga, file.empresa] = file.orden
+            if file.resultado == SUCCESS:
+                accepted[file.fecha_carga, file.empresa] = file.orden
+        in_staging = [key for key, file in accepted.items() if staged[key] == file]
+        superseded = (intake.drafts[file] for key, file in accepted.items() if staged[key] != file)
+        rows = self._warehouse.read_slices(STAGING, in_staging)
+        rows = reduce(DataFrame.union, map(self._warehouse.read_draft, superseded), rows)
+        return star.write_fact(rows, accepted.keys())
 
     def _log_breakdown(self, error: Exception) -> None:
+        """Log the attempts as failed, unless moves have begun: the next job finishes those."""
         try:
-            self._warehouse.commit(self._write_runs(self.attempts.aborted(self._new_files, error)))
+            if self._warehouse.is_settled():
+                runs = self.attempts.aborted(self._new_files, error)
+                self._warehouse.install(self._entries(RUN_LOG, runs))
         except Exception:
             log.exception("could not log the failure of the load, so its attempts stay running")
 
-    def _rows_of(self, intake: Intake, files: Iterable[Row]) -> DataFrame:
-        writes = [intake.writes[file.orden] for file in files]
-        return self._warehouse.read_writes(ORDERED_STAGING, writes)
-
-    def _write_runs(self, run_log: DataFrame) -> Write:
-        return self._warehouse.write(RUN_LOG, compacted(run_log))
+    def _entries(self, table: Table, rows: DataFrame) -> Draft:
+        """This load's own file in the ledger or the run log."""
+        return self._warehouse.write_part(table, rows, f"load-{self._id}")

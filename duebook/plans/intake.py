@@ -7,20 +7,20 @@ fact are built from the same rows.
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.model import LEDGER, SLICE, STAGING
 from duebook.operators.audit import SKIPPED, with_ledger_match, with_outcomes
+from duebook.operators.faults import FAULT_PLACE, with_fault_places
 from duebook.operators.records import split_records, validate_files, with_layout, with_numbers
-from duebook.operators.validation import STAR_FAULTS
+from duebook.operators.validation import RECORD_FAULTS, STAR_FAULTS
 from duebook.sizing import pin
-from duebook.sources.folders import Folder
 from duebook.sources.inbox import InboxFile
 from duebook.sources.report_files import inspect_files, read_records
-from duebook.sources.warehouse import Warehouse, Write, no_rows
+from duebook.sources.warehouse import Draft, Warehouse, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -37,19 +37,19 @@ FILE_REPORT = (
     "fallo",
     "resultado",
 )
-# Staging as a load writes it: each row also has its file's ``orden``.
-ORDERED_STAGING = replace(STAGING, types={**STAGING.types, "orden": "bigint"})
 
 
 @dataclass(frozen=True)
 class Intake:
-    """The ``FILE_REPORT`` of some files, and by ``orden`` the staging writes of the readable ones.
+    """Checked ``files``, their sound ``rows``, and by ``orden`` the drafts of those to be staged.
 
-    The writes are in loading order, so committing them leaves each slice with its last file.
+    The drafts are in loading order, so installing them leaves each slice with its last file. That
+    moves their rows, which can be read from ``rows`` only until then.
     """
 
-    report: DataFrame
-    writes: dict[int, Write]
+    files: DataFrame
+    rows: DataFrame
+    drafts: dict[int, Draft]
 
 
 def identify_files(spark: SparkSession, files: Sequence[InboxFile], ledger: DataFrame) -> DataFrame:
@@ -61,30 +61,35 @@ def take_in(warehouse: Warehouse, identified: DataFrame, skip_known: bool = True
     """Parse and check the identified files that the ledger lacks, and write them to staging.
 
     A file is written if it is readable and not skipped (see ``with_outcomes``), even if the star
-    will refuse it. Nothing is committed.
+    will refuse it. Nothing is installed.
     """
-    spark = warehouse.spark
     wanted = identified.where("usable AND NOT in_ledger AND fecha_carga IS NOT NULL")
-    fields = split_records(read_records(wanted), wanted, file_columns=("orden", *SLICE))
-    rows = with_numbers(fields).drop("registro_id", "texto")
-    with warehouse.draft(STAGING) as folder:
-        rows.write.partitionBy("archivo_id", *STAGING.partition_by).parquet(folder)
-        checked = validate_files(identified, spark.read.schema(rows.schema).parquet(folder))
-        report = pin(with_outcomes(checked, skip_known).select(*FILE_REPORT))
-        writes = {}
-        for file in in_loading_order(report):
-            if file.resultado != SKIPPED and file.fallo in (None, *STAR_FAULTS):
-                own_rows = Folder(spark, f"{folder}/archivo_id={file.orden}")
-                own_slice = (file.fecha_carga, file.empresa)
-                writes[file.orden] = warehouse.adopt(STAGING, own_rows, [own_slice])
-    return Intake(report, writes)
-
-
-def all_skipped(identified: DataFrame) -> Intake:
-    """What ``take_in`` comes to for files that are all in the ledger, without any Spark job."""
-    nothing = {"registros": F.lit(0).cast("bigint"), "fallo": F.lit(None).cast("string")}
-    report = identified.withColumns({**nothing, "resultado": F.lit(SKIPPED)})
-    return Intake(report.select(*FILE_REPORT), {})
+    fields = split_records(read_records(wanted), wanted, file_columns=SLICE)
+    rows, folder = with_numbers(fields).drop("registro_id", "texto"), warehouse.new_draft()
+    # What staging lacks goes into folder names, so that sound files have just its columns.
+    rows.write.partitionBy("archivo_id", "well_formed", "invalidos", *SLICE).parquet(folder)
+    rows = warehouse.spark.read.schema(rows.schema).parquet(folder)
+    files, drafts = pin(with_outcomes(validate_files(identified, rows), skip_known)), {}
+    for file in in_loading_order(files.select(*FILE_REPORT)):
+        if file.resultado != SKIPPED and file.fallo in (None, *STAR_FAULTS):
+            own_rows = f"{folder}/archivo_id={file.orden}/well_formed=true/invalidos=0"
+            own_slice = (file.fecha_carga, file.empresa)
+            drafts[file.orden] = warehouse.adopt(STAGING, own_rows, [own_slice])
+    return Intake(files, rows, drafts)
+
+
+def diagnosed(files: DataFrame) -> DataFrame:
+    """The ``FILE_REPORT`` and ``FAULT_PLACE`` of checked files. Only faulty ones are read again."""
+    records = read_records(files.where(F.col("fallo").isin(*RECORD_FAULTS)))
+    return pin(with_fault_places(files, records).select(*FILE_REPORT, *FAULT_PLACE))
+
+
+def all_skipped(identified: DataFrame) -> DataFrame:
+    """What ``diagnosed`` comes to for files that are all in the ledger, without any Spark job."""
+    nothing = dict.fromkeys(("fallo", "columna", "valor"), F.lit(None).cast("string"))
+    counts = {"registros": F.lit(0).cast("bigint"), "posicion": F.lit(None).cast("bigint")}
+    report = identified.withColumns({**nothing, **counts, "resultado": F.lit(SKIPPED)})
+    return report.select(*FILE_REPORT, *FAULT_PLACE)
 
 
 def in_loading_order(report: DataFrame) -> list[Row]:
@@ -96,7 +101,8 @@ def stage_files(warehouse: Warehouse, files: Sequence[InboxFile]) -> DataFrame:
     """Load files into staging only, whatever the ledger says. Returns the ``FILE_REPORT``."""
     identified = identify_files(warehouse.spark, files, no_rows(warehouse.spark, LEDGER))
     intake = take_in(warehouse, identified, skip_known=False)
-    warehouse.commit(*intake.writes.values())
-    for file in in_loading_order(intake.report):
+    warehouse.install(*intake.drafts.values())
+    report = intake.files.select(*FILE_REPORT)
+    for file in in_loading_order(report):
         log.info("%s %s: %d records read", file.empresa, file.nombre_archivo, file.registros)
-    return intake.report
+    return report

@@ -14,8 +14,8 @@ from duebook.functions.keys import team_hash
 from duebook.functions.labels import with_labels
 from duebook.functions.money import total
 from duebook.functions.ordering import LoadOrder
-from duebook.model import DISTRIBUTOR, TEAM, TEAM_COLUMNS, Dimension
-from duebook.operators.dimensions import merge_dimension
+from duebook.model import DISTRIBUTOR, TEAM, TEAM_COLUMNS
+from duebook.operators.dimensions import staged_members
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.star import staged_identity
 from duebook.operators.validation import accepted_rows, validate_slices
@@ -58,17 +58,13 @@ def compare_models(staged: DataFrame) -> DataFrame:
     """Rows and members per company and class, counted through each model's own dimensions."""
     accepted = accepted_rows(staged, pin(validate_slices(staged)))
 
-    def built(dimension: Dimension) -> DataFrame:
-        empty = no_rows(staged.sparkSession, dimension)
-        merged = merge_dimension(empty, accepted, dimension, LoadOrder.by_slice())
-        return materialize(merged).select(dimension.key, dimension.natural_key)
-
-    combined, distributors, teams = side_by_side(
+    empty = {dimension: no_rows(staged.sparkSession, dimension) for dimension in (DISTRIBUTOR, TEAM)}
+    combined, members = side_by_side(
         staged.sparkSession,
         partial(combined_teams, accepted),
-        partial(built, DISTRIBUTOR),
-        partial(built, TEAM),
+        partial(staged_members, empty, dict.fromkeys(empty, accepted), LoadOrder.by_slice()),
     )
+    distributors, teams = (each.lookup().table for each in members)
     rows = with_labels(accepted.where(F.isnotnull("numero_contrato")))
     before, after = _count_old_model(rows, combined), _count_new_model(rows, distributors, teams)
     counts = ["filas_antes", "filas_despues", "gestores", "distribuidores", "equipos"]

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.days import on_days
 from duebook.model import FACT, Table
-from duebook.operators.star import Star
+from duebook.operators.lookup import attach_lazily, attach_repeating
+from duebook.operators.star import ROW_IDENTITY, Star
 from duebook.reports.calendar import CALENDAR, calendar
 from duebook.reports.detail import DETAIL, MASKED_DETAIL, contract_detail, masked_detail
 from duebook.reports.portfolio import SUMMARY, class_summary
 from duebook.session import side_by_side
-from duebook.sources.warehouse import Warehouse, Write
+from duebook.sources.warehouse import Draft, Warehouse
 
 PUBLISHED = {
     DETAIL: contract_detail,
@@ -26,10 +27,10 @@ PUBLISHED = {
 def publish_view(star: Star, table: Table) -> DataFrame:
     """Register one of ``PUBLISHED`` as a SQL view of the session, and return it.
 
-    Nothing is copied, which suits the detail: it is larger than the fact itself, and any load can
-    change its dimension columns. A condition on the day reaches the fact's partitions.
+    Nothing is copied, and no fact row is read until the view is. A condition on the day reaches
+    the fact's folders. Other sessions and tools need ``publish``.
     """
-    view = PUBLISHED[table](star)
+    view = PUBLISHED[table](Star(star.fact, star.tables, attach_lazily))
     view.createOrReplaceTempView(table.name)
     return view
 
@@ -37,20 +38,21 @@ def publish_view(star: Star, table: Table) -> DataFrame:
 def publish(
     warehouse: Warehouse, *tables: Table, days: Collection[date] | None = None
 ) -> list[DataFrame]:
-    """Write tables of ``PUBLISHED`` from the star, in one commit, and return them as stored.
+    """Write tables of ``PUBLISHED`` from the star, all together, and return them as stored.
 
-    Files suit tools that import Parquet, and readers who may not see the star. With ``days``, the
-    tables that are stored by day are refreshed for those days only; their other days keep showing
-    the dimensions as they were when last published.
+    Each lies at its ``Warehouse.location``, where any Parquet reader finds just the current rows.
+    With ``days``, the tables that are stored by day are refreshed for those days only; their other
+    days keep showing the dimensions as they were when last published.
     """
     fact = warehouse.read(FACT)
 
-    def write(table: Table) -> Write:
-        star = Star(fact, warehouse, regroup_by=table.partition_by)
+    def write(table: Table) -> Draft:
+        join = partial(attach_repeating, spread_by=ROW_IDENTITY, regroup_by=table.slice_by)
+        star = Star(fact, warehouse, join)
         if days is None or not table.slice_by:
             return warehouse.write(table, PUBLISHED[table](star))
         chosen = star.where(on_days(days))
         return warehouse.write(table, PUBLISHED[table](chosen), [(day,) for day in days])
 
-    warehouse.commit(*side_by_side(warehouse.spark, *(partial(write, table) for table in tables)))
+    warehouse.install(*side_by_side(warehouse.spark, *(partial(write, table) for table in tables)))
     return [warehouse.read(table) for table in tables]

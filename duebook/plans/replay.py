@@ -6,13 +6,13 @@ read. This is how a team previews a backlog, or rehearses a restart, before doin
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.model import DELIVERIES, RECORDS
 from duebook.plans.daily_load import load_files
-from duebook.sizing import pin
-from duebook.sources.deliveries import Delivered, deliver
+from duebook.sources.deliveries import Delivered, deliver, with_delivery_ids
 from duebook.sources.inbox import list_files
 from duebook.sources.scratch import scratch
 from duebook.sources.warehouse import Warehouse, open_tables
@@ -26,10 +26,10 @@ def delivered(spark: SparkSession, folder: str) -> Iterator[Delivered]:
         yield deliver(tables.read(DELIVERIES), tables.read(RECORDS), root)
 
 
-def load_delivered(warehouse: Warehouse, deliveries: Delivered) -> DataFrame:
-    """Run the daily load on the inboxes; its report has each file's ``archivo_id``."""
-    report = load_files(warehouse, list_files(deliveries.inboxes), f"{deliveries.root}/processed")
-    return pin(report.join(deliveries.files, "uri"))
+def load_delivered(warehouse: Warehouse, deliveries: Delivered, day: date | None = None) -> DataFrame:
+    """Run the daily load on the inboxes, or on one day's files; its report has their ``archivo_id``."""
+    files = [file for file in list_files(deliveries.inboxes) if day in (None, file.fecha_recibido)]
+    return with_delivery_ids(load_files(warehouse, files, f"{deliveries.root}/processed"))
 
 
 def load_deliveries(warehouse: Warehouse, folder: str) -> DataFrame:

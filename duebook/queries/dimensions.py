@@ -17,7 +17,7 @@ from duebook.model import (
 )
 from duebook.operators.numbering import highest_key
 from duebook.operators.star import with_surrogate_keys
-from duebook.plans.core_load import write_dimensions
+from duebook.plans.core_load import StarDraft
 from duebook.plans.migration import combined_team_usage, compare_models
 from duebook.plans.publish import publish
 from duebook.reports.calendar import CALENDAR
@@ -93,7 +93,7 @@ def _merged(spark: SparkSession, folder: str, *dimensions: Dimension) -> list[Da
     warehouse = Warehouse.trial(spark, folder)
     highest = {dim: highest_key(warehouse.read(dim), dim.key) for dim in dimensions}
     sources = dict.fromkeys(dimensions, warehouse.read(STAGING))
-    warehouse.commit(*write_dimensions(warehouse, sources, LoadOrder.by_slice()))
+    warehouse.install(*StarDraft(warehouse, sources, LoadOrder.by_slice()).dimensions.values())
     return [
         warehouse.read(dim)
         .select(dim.natural_key, dim.key, *dim.attributes)

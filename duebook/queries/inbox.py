@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.model import DELIVERIES, FILE_IDENTITY, LEDGER, RECORDS
-from duebook.operators.audit import extend_ledger, with_ledger_match, with_outcomes
+from duebook.operators.audit import ledger_entries, with_ledger_match, with_outcomes
 from duebook.operators.numbering import highest_key, number_rows
 from duebook.reports import inbox_checks
 from duebook.session import side_by_side
@@ -85,7 +85,7 @@ def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     files = checked.join(hashed, "archivo_id").join(ordered, "archivo_id")
     files = with_outcomes(with_ledger_match(files, stored, "in_ledger"))
     is_new = (F.col("id") > highest_key(stored, "id")).alias("nuevo")
-    ledger = warehouse.replace(LEDGER, extend_ledger(stored, files))
+    ledger = warehouse.replace(LEDGER, stored.unionByName(ledger_entries(stored, files)))
     return ledger.select(*FILE_IDENTITY, "id", "fecha_carga", "filas", is_new)
 
 

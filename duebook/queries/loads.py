@@ -22,7 +22,8 @@ from duebook.model import (
     TEAM,
     Table,
 )
-from duebook.operators.audit import SUCCESS, has_outcome
+from duebook.operators.audit import FAILED, SUCCESS, has_outcome
+from duebook.operators.faults import FAULT_PLACE
 from duebook.operators.slices import in_slices
 from duebook.operators.star import Star
 from duebook.plans.archive import archive_months, archived
@@ -31,9 +32,11 @@ from duebook.plans.daily_load import Load
 from duebook.plans.intake import stage_files
 from duebook.plans.publish import publish, publish_view
 from duebook.plans.replay import delivered, load_delivered, load_deliveries
+from duebook.reports.collecting import LOCKED
 from duebook.reports.detail import DETAIL
 from duebook.reports.portfolio import SUMMARY
 from duebook.reports.reconciliation import load_effects
+from duebook.sizing import pin
 from duebook.sources.inbox import list_files
 from duebook.sources.warehouse import Warehouse, open_tables
 
@@ -100,6 +103,37 @@ def run_log_append(spark: SparkSession, folder: str) -> DataFrame:
     return files.join(runs, "run_id").select("archivo_id", *runs.columns)
 
 
+def failed_load_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily load, and tell where each failed file goes wrong and what the run log says."""
+    warehouse = Warehouse.trial(spark, folder)
+    failed = load_deliveries(warehouse, folder).where(has_outcome(FAILED))
+    logged = failed.join(warehouse.read(RUN_LOG).select("run_id", "error_msg"), "run_id")
+    file = ("archivo_id", "empresa", "nombre_archivo")
+    return logged.select(*file, "fallo", *FAULT_PLACE, "error_msg")
+
+
+def published_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish detail and summary before the loads and after each day's, and count what they hold."""
+    warehouse = Warehouse.trial(spark, folder)
+    group = [*SLICE, "clasificacion"]
+
+    def refresh(number: int) -> DataFrame:
+        summary, detail = publish(warehouse, SUMMARY, DETAIL)
+        counts = detail.groupBy(*group).agg(
+            F.count("*").alias("filas_detalle"),
+            F.count_if(F.col("estado_dispositivo") == LOCKED).alias("bloqueados"),
+        )
+        figures = summary.join(counts, group, "left").fillna(0, ["filas_detalle", "bloqueados"])
+        return pin(figures.select(F.lit(number).alias("refresco"), "*"))
+
+    refreshes = [refresh(0)]
+    with delivered(spark, folder) as deliveries:
+        for day in sorted({file.fecha_recibido for file in list_files(deliveries.inboxes)}):
+            load_delivered(warehouse, deliveries, day)
+            refreshes.append(refresh(len(refreshes)))
+    return reduce(DataFrame.union, refreshes)
+
+
 def ingest_to_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Read every readable report into its staging slice, and return the whole of staging."""
     warehouse = Warehouse.trial(spark, folder)
@@ -148,8 +182,8 @@ def core_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_slice_replace(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the staged slices into the star, and compare every slice before and after."""
-    warehouse = Warehouse.trial(spark, folder)
+    """Load the staged slices into a copy of the fact, and compare every slice before and after."""
+    warehouse = _trial_with_copies(spark, folder, FACT)
     findings = load_staged(warehouse)
     return load_effects(Star.of(open_tables(spark, folder)), Star.of(warehouse), findings)
 
@@ -165,7 +199,7 @@ def core_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_old_months(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all but the latest month of staging and fact, and tell where each month is."""
-    warehouse, archive = Warehouse.trial(spark, folder), Warehouse.trial(spark)
+    warehouse, archive = _trial_with_copies(spark, folder, STAGING, FACT), Warehouse.trial(spark)
     archive_months(warehouse, archive)
     parts = []
     for table in (STAGING, FACT):
@@ -174,6 +208,13 @@ def archive_old_months(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _trial_with_copies(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
+    """A trial that has written ``tables`` itself, so that nothing of them is read from ``folder``."""
+    warehouse = Warehouse.trial(spark, folder)
+    warehouse.install(*(warehouse.write(table, warehouse.read(table)) for table in tables))
+    return warehouse
+
+
 def _rows_per_slice(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*COMPANY_DAY).agg(F.count("*").alias(name))
 

@@ -8,6 +8,7 @@ from duebook.queries.shared_sql import (
     LABELS,
     MERGED_DIMENSIONS,
     NUMBERS,
+    SALE_DATE,
     SNAPSHOTS,
     STORED_DIMENSIONS,
     SUMMARY_MEASURES,
@@ -133,3 +134,42 @@ ARCHIVE_OLD_MONTHS = "\nUNION ALL\n".join(
     FROM (SELECT *, date_trunc('month', fecha_carga)::DATE AS mes FROM {table}) GROUP BY mes"""
     for table in ("staging_reporte", "fact_snapshot")
 )
+
+FAULTS_OF_FAILED_FILES = f"""WITH {LOAD}
+SELECT DISTINCT ON (archivo_id) archivo_id, o.empresa, o.nombre_archivo, fallo, posicion,
+    CASE fallo WHEN 'date' THEN 'nombre_archivo' WHEN 'header' THEN 'encabezado'
+        ELSE f.columna END AS columna,
+    CASE fallo WHEN 'date' THEN o.nombre_archivo WHEN 'header' THEN a.encabezado
+        ELSE f.valor END AS valor
+FROM outcomes o JOIN inbox_archivo a USING (archivo_id) LEFT JOIN faults f USING (archivo_id, fallo)
+WHERE resultado = 'failed' ORDER BY posicion, f.columna"""
+
+PUBLISHED_TABLES_REFRESH = f"""WITH {LOAD},
+days AS (SELECT archivo_id, dense_rank() OVER (ORDER BY fecha_recibido)::INT AS since FROM reports),
+refreshes AS (SELECT 0 AS refresco UNION SELECT since FROM days),
+so_far AS (
+    SELECT refresco, archivo_id, empresa, fecha_carga, orden
+    FROM outcomes JOIN days USING (archivo_id) JOIN refreshes ON since <= refresco
+    WHERE resultado = 'success'),
+last_files AS (
+    SELECT refresco, empresa, fecha_carga, arg_max(archivo_id, orden) AS archivo_id
+    FROM so_far GROUP BY ALL),
+states AS (
+    SELECT DISTINCT ON (refresco, numero_contrato) refresco, numero_contrato AS member,
+        true AS reported, estado_dispositivo AS state
+    FROM file_rows JOIN so_far USING (archivo_id, orden)
+    ORDER BY orden DESC, {SALE_DATE}, grupo, estado_dispositivo),
+shown AS (
+    SELECT refresco, fecha_carga, empresa, clasificacion, monto_por_cobrar, valor_en_mora,
+        c.numero_contrato AS member, c.estado_dispositivo AS stored_state
+    FROM (FROM snapshots, refreshes) ANTI JOIN last_files USING (refresco, empresa, fecha_carga)
+    LEFT JOIN dim_contrato c USING (contrato_key)
+    UNION ALL
+    SELECT refresco, fecha_carga, empresa, clasificacion, monto_por_cobrar, valor_en_mora,
+        numero_contrato, NULL
+    FROM file_rows JOIN last_files USING (archivo_id, empresa, fecha_carga)
+    WHERE numero_contrato IS NOT NULL)
+SELECT refresco, fecha_carga, empresa, clasificacion, {SUMMARY_MEASURES},
+    count(member) AS filas_detalle,
+    count(*) FILTER (if(reported, state, stored_state) = 'BLOQUEADO') AS bloqueados
+FROM shown LEFT JOIN states USING (refresco, member) GROUP BY ALL"""

@@ -43,7 +43,6 @@ DETAIL = Table(
         **typed("string", "grupo", "estado_dispositivo", "contrato_refinanciado"),
         **typed("string", "distribuidor", *TEAM_COLUMNS),
     },
-    partition_by=("fecha_carga",),
     slice_by=("fecha_carga",),
 )
 MASKED_DETAIL = Table(
@@ -54,7 +53,6 @@ MASKED_DETAIL = Table(
         **typed(NUMBER, "monto_por_cobrar", "valor_en_mora"),
         "clasificacion": "string",
     },
-    partition_by=("fecha_carga",),
     slice_by=("fecha_carga",),
 )
 

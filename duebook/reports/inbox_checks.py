@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.labels import with_labels
-from duebook.functions.parsing import european_number, is_bad_number
 from duebook.model import FILE_IDENTITY, LABELS, NUMBER_COLUMNS, REPORT_COLUMNS, RULE_INPUTS
 from duebook.operators.audit import with_ledger_match
+from duebook.operators.faults import CHECKED_COLUMNS, fault_at, own_faults
 from duebook.operators.lookup import Lookup, attach
 from duebook.operators.numbering import number_rows
 from duebook.operators.records import (
@@ -22,14 +22,11 @@ from duebook.operators.records import (
     with_layout,
     with_numbers,
 )
-from duebook.operators.validation import has_bad_sale_date
 from duebook.session import side_by_side
 from duebook.sizing import pin, spread_if_small
 from duebook.sources.deliveries import LOADING_ORDER, fingerprints
 from duebook.sources.scratch import materialize
 
-_CHECKED_COLUMNS = ("numero_contrato", "fecha_venta", *NUMBER_COLUMNS)
-
 
 def with_record_counts(files: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``registros``, the number of each file's records, readable or not."""
@@ -104,7 +101,7 @@ def lenient_labels(files: DataFrame, records: DataFrame) -> DataFrame:
 def file_faults(files: DataFrame, records: DataFrame) -> DataFrame:
     """Add each dated file's records (``registros``) and the check that stops it (``fallo``)."""
     layouts = pin(with_layout(files))
-    rows = with_numbers(_split(layouts, records, _CHECKED_COLUMNS))
+    rows = with_numbers(_split(layouts, records, CHECKED_COLUMNS))
     checked = validate_files(layouts, rows).select(*files.columns, "fallo")
     return with_record_counts(checked, records)
 
@@ -115,7 +112,7 @@ def record_faults(files: DataFrame, records: DataFrame) -> DataFrame:
     Records are parsed once, into a narrow table of ids, contract numbers and faults. Positions and
     repeated contracts both come from that table.
     """
-    rows = _split(with_layout(files), records, _CHECKED_COLUMNS).withColumn("faults", _own_faults())
+    rows = _split(with_layout(files), records, CHECKED_COLUMNS).withColumn("faults", own_faults())
     checked = materialize(rows.select("archivo_id", "registro_id", "numero_contrato", "faults"))
     contract = F.struct("archivo_id", "numero_contrato").alias("contract")
     copies = checked.where(F.isnotnull("numero_contrato")).groupBy(contract).count()
@@ -124,7 +121,7 @@ def record_faults(files: DataFrame, records: DataFrame) -> DataFrame:
         lambda: Lookup(materialize(copies.where("count > 1")), "contract"),
         lambda: number_rows(checked, "posicion", ["registro_id"], within=["archivo_id"]),
     )
-    duplicate = F.when(F.isnotnull("count"), _fault("duplicate", "numero_contrato"))
+    duplicate = F.when(F.isnotnull("count"), fault_at("duplicate", "numero_contrato"))
     return (
         attach(numbered.select("*", contract), repeated, spread_by=("registro_id",))
         .select("*", F.inline(F.array_compact(F.array_append("faults", duplicate))))
@@ -134,22 +131,3 @@ def record_faults(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def _split(layouts: DataFrame, records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return split_records(spread_if_small(records, "registro_id"), layouts, columns, ["empresa"])
-
-
-def _own_faults() -> Column:
-    """The faults that a split record has by itself, whatever else its file holds."""
-    bad_numbers = F.filter(
-        F.array(*(_fault("number", name) for name in NUMBER_COLUMNS)),
-        lambda field: is_bad_number(field["valor"], european_number(field["valor"])),
-    )
-    others = F.array(
-        F.when(~F.col("well_formed"), _fault("record", "texto")),
-        F.when(has_bad_sale_date(), _fault("sale_date", "fecha_venta")),
-    )
-    return F.concat(bad_numbers, F.array_compact(others))
-
-
-def _fault(kind: str, column: str) -> Column:
-    return F.struct(
-        F.lit(column).alias("columna"), F.lit(kind).alias("fallo"), F.col(column).alias("valor")
-    )

@@ -20,7 +20,7 @@ from duebook.model import (
     STAGING,
     Dimension,
 )
-from duebook.operators.dimensions import deciding_row, member_rows
+from duebook.operators.dimensions import member_rows, ranked_row
 from duebook.operators.groups import possible_repeats
 from duebook.operators.numbering import highest_key, number_rows
 from duebook.session import side_by_side
@@ -78,7 +78,7 @@ def conflicting_details(staged: DataFrame) -> DataFrame:
 
 def contacts_at_risk(staged: DataFrame, clients: DataFrame) -> DataFrame:
     """Stored contact details that merging the staged rows would erase, and the slice to blame."""
-    latest = deciding_row(CLIENT, LoadOrder.by_slice().newest_first, *SLICE)
+    latest = F.min(ranked_row(CLIENT, LoadOrder.by_slice().newest_first, *SLICE))
     incoming = member_rows(staged, CLIENT).groupBy("cedula").agg(latest.alias("row"))
     lost = (F.when(F.isnull(f"row.{name}"), F.col(name)).alias(name) for name in CONTACT_COLUMNS)
     return (

@@ -30,14 +30,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The size in memory up to which the session broadcasts a table."""
+    setting = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return max(int(setting), 1)
+
+
 def parts_needed(rows: DataFrame, at_most: int = 1) -> float:
     """Into how many parts ``rows`` must be cut for each to be within the broadcast setting.
 
     Parquet can shrink rows fifty times, so their size in memory is measured with a scan. That is
     spared if the files are tiny, or too large for ``at_most`` parts as they are.
     """
-    setting = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    limit, size = max(int(setting), 1), estimated_bytes(rows)
+    limit, size = broadcast_limit(rows), estimated_bytes(rows)
     if _TINY_BYTES < size <= limit * at_most:
         size = _measured_bytes(rows)
     return size / limit
@@ -48,9 +53,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return parts_needed(rows) <= 1
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark one side of a join for broadcast if it fits; otherwise the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark one side of a join for broadcast if it fits; otherwise the join shuffles.
+
+    A known ``size`` in memory spares measuring it.
+    """
+    fits = fits_broadcast(rows) if size is None else size <= broadcast_limit(rows)
+    return F.broadcast(rows) if fits else rows
 
 
 def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
@@ -64,9 +73,9 @@ def spread_if_small(rows: DataFrame, key: str) -> DataFrame:
     return rows
 
 
-def compacted(rows: DataFrame) -> DataFrame:
-    """Rows in as few partitions as their size calls for, so that a log is written as few files."""
-    return rows.coalesce(1 + estimated_bytes(rows) // _FILE_BYTES)
+def join_per_file(files: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """Left-join two tables of one row per file. One task does it, which takes no job of its own."""
+    return files.coalesce(1).join(findings.coalesce(1).hint("merge"), key, "left")
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -8,9 +8,12 @@ This module imports nothing from the package and is sent to the executors by val
 """
 
 import hashlib
+import json
 import os
 import sys
 from collections.abc import Iterable, Iterator
+from posixpath import dirname
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 4 << 20
-# A stray quote makes the rest of a file one record. Beyond this size it is refused unread.
-MAX_RECORD_BYTES = 256 << 20
+NOTE_SUFFIX = ".note"
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -49,6 +51,14 @@ def current_stamp(uri: str) -> str:
     return stamp_of(files.get_file_info(path))
 
 
+def note_of(uri: str) -> dict | None:
+    """What the note beside a file says, if it has one. See ``deliveries.deliver``."""
+    files, path = locate(uri + NOTE_SUFFIX)
+    if not files.get_file_info(path).is_file:
+        return None
+    return json.loads(b"".join(read_blocks(uri + NOTE_SUFFIX)))
+
+
 def read_blocks(uri: str) -> Iterator[bytes]:
     """A file's bytes, ``BLOCK_BYTES`` at a time."""
     files, path = locate(uri)
@@ -57,6 +67,17 @@ def read_blocks(uri: str) -> Iterator[bytes]:
             yield block
 
 
+def write_blocks(uri: str, blocks: Iterable[bytes]) -> None:
+    """Make a file appear whole. Each attempt has its own draft, so a task may be run again."""
+    files, path = locate(uri)
+    draft = f"{dirname(path)}/.draft-{uuid4().hex}"
+    files.create_dir(dirname(path))
+    with files.open_output_stream(draft, compression=None) as sink:
+        for block in blocks:
+            sink.write(block)
+    files.move(draft, path)
+
+
 def record_ends(block: bytes, in_quotes: bool = False) -> np.ndarray:
     """The offsets just past each line feed that stands outside quotes."""
     data = np.frombuffer(block, np.uint8)
@@ -64,41 +85,97 @@ def record_ends(block: bytes, in_quotes: bool = False) -> np.ndarray:
     return feeds[np.searchsorted(quotes, feeds) % 2 == in_quotes] + 1
 
 
-def hash_and_cut(blocks: Iterable[bytes], piece_bytes: int) -> tuple[str, list[int]]:
-    """A file's SHA-256, and the offsets of the header's end, of later record ends and of its end.
+class Framer:
+    """Finds the record ends in a file's blocks, up to the first quote in the middle of a field.
 
-    Successive offsets are ``piece_bytes`` apart, or as little more as the records allow.
+    Past such a quote nobody can tell where records end, and the file fails whatever follows.
     """
-    digest, cuts = hashlib.sha256(), []
-    offset, next_cut, in_quotes = 0, 0, False
+
+    def __init__(self, delimiter: bytes):
+        self._borders = np.frombuffer(delimiter + b'"\r\n', np.uint8)
+        self._last_byte = b"\n"
+        self.offset, self.in_quotes, self.broken = 0, False, False
+
+    def ends(self, block: bytes) -> np.ndarray:
+        """The file offsets of the record ends in the next block."""
+        start, self.offset = self.offset, self.offset + len(block)
+        if self.broken:
+            return np.zeros(0, np.int64)
+        # The byte before the block is looked at again, and the one after it is taken on trust.
+        data = np.frombuffer(self._last_byte + block + b"\n", np.uint8)
+        quotes = np.flatnonzero(data == ord('"'))
+        first_opens = self.in_quotes == (self._last_byte == b'"')
+        opening, closing = quotes[not first_opens :: 2], quotes[first_opens::2]
+        after_order_mark = (start + opening == 4) & (data[opening - 1] == 0xBF)
+        misplaced = np.union1d(
+            opening[~np.isin(data[opening - 1], self._borders) & ~after_order_mark],
+            closing[~np.isin(data[closing + 1], self._borders)],
+        )
+        ends = record_ends(block, self.in_quotes)
+        self.in_quotes, self._last_byte = len(quotes) % 2 == first_opens, block[-1:]
+        self.broken = len(misplaced) > 0
+        return (ends[ends < misplaced[0]] if self.broken else ends) + start
+
+
+def hash_and_cut(
+    blocks: Iterable[bytes], piece_bytes: int, delimiter: bytes, damaged: list[int] | None = None
+) -> tuple[str, dict[int, int]]:
+    """A file's SHA-256, and offsets between records with the number of records before each.
+
+    The first offset ends the header, and the others are about ``piece_bytes`` apart. They stop after
+    the first record with broken quoting, which counts as one line unless ``damaged`` gives its span.
+    So a stray quote never makes one huge record of the rest of the file.
+    """
+    digest, framer, cuts = hashlib.sha256(), Framer(delimiter), {}
+    records = next_cut = last_end = next_line_end = 0
     for block in blocks:
         digest.update(block)
-        if next_cut <= offset + len(block):
-            ends = record_ends(block, in_quotes) + offset
-            while (index := np.searchsorted(ends, next_cut)) < len(ends):
-                cuts.append(int(ends[index]))
-                next_cut = cuts[-1] + piece_bytes
-        in_quotes ^= np.count_nonzero(np.frombuffer(block, np.uint8) == ord('"')) % 2 == 1
-        offset += len(block)
-    return digest.hexdigest(), cuts if cuts[-1:] == [offset] else [*cuts, offset]
-
-
-def read_utf8(uri: str, stamp: str, encoding: str, start: int, end: int) -> bytes | None:
-    """A byte range recoded to UTF-8; ``None`` if it is undecodable or the file has changed."""
+        start, ends = framer.offset, framer.ends(block)
+        ends = ends[ends <= damaged[0]] if damaged else ends
+        while (index := int(np.searchsorted(ends, next_cut))) < len(ends):
+            cuts[int(ends[index])] = records + index + 1
+            next_cut = ends[index] + piece_bytes
+        if len(ends):
+            records, last_end, next_line_end = records + len(ends), int(ends[-1]), 0
+        if not next_line_end and (feed := block.find(b"\n", max(last_end - start, 0))) >= 0:
+            next_line_end = start + feed + 1
+
+    if records:
+        cuts[last_end] = records
+    if damaged:
+        cuts[damaged[1]] = records + 1
+    elif last_end < framer.offset:
+        is_broken = framer.broken or framer.in_quotes
+        cuts[next_line_end if is_broken and next_line_end else framer.offset] = records + 1
+    return digest.hexdigest(), cuts
+
+
+def read_range(uri: str, stamp: str, start: int, end: int) -> bytes | None:
+    """Some of a file's bytes; ``None`` if the file has changed since it had this ``stamp``."""
     files, path = locate(uri)
     try:
         with files.open_input_file(path) as source:
-            data = source.read_at(end - start, start).decode(encoding).encode()
-    except (FileNotFoundError, UnicodeError):
+            data = source.read_at(end - start, start)
+    except FileNotFoundError:
         return None
     return data if current_stamp(uri) == stamp else None
 
 
-def to_records(data: bytes, crlf: bool) -> pa.Array:
-    """Cut UTF-8 text that starts at a record boundary into records without their line ends."""
-    data = data if data.endswith(b"\n") else data + b"\n"
-    offsets = np.union1d(record_ends(data), [0, len(data)]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+def to_records(data: bytes | None, encoding: str, crlf: bool, single: bool = False) -> pa.Array:
+    """Cut the bytes between two record boundaries into records without their line ends.
+
+    They end early with a null record if one cannot be decoded, or if there are no bytes.
+    """
+    if not data:
+        return pa.nulls(1, pa.string())
+    try:
+        text = data.decode(encoding).removesuffix("\n").encode() + b"\n"
+    except UnicodeDecodeError as error:
+        sound = 0 if single else record_ends(data[: error.start]).max(initial=0)
+        before = [to_records(data[:sound], encoding, crlf)] if sound else []
+        return pa.concat_arrays([*before, pa.nulls(1, pa.string())])
+    offsets = np.union1d([] if single else record_ends(text), [0, len(text)]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(text)]
     records = pc.binary_slice(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers), 0, -1)
     if crlf:
         records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)

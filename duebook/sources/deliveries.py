@@ -1,29 +1,34 @@
 """Deliveries kept as tables (``inbox_archivo``, ``inbox_registro``), seen as the files they are.
 
 A file's bytes are its header, if any, and its records by ``registro_id``, each followed by a line
-feed. Sorting and encoding the records is spread over the cluster, into ordered text parts. What
+feed. Sorting and encoding the records is spread over the cluster, into ordered parts. What
 remains per file, hashing or joining the parts, is sequential by nature and streams them.
 """
 
 import glob
 import hashlib
+import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from fnmatch import fnmatchcase
-from posixpath import dirname
-from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.parsing import names_a_day, reported_day
-from duebook.sizing import local_frame, pin
+from duebook.sizing import broadcast_if_small, local_frame, pin
 from duebook.sources import bytes_io
-from duebook.sources.inbox import Inbox, company_folder, day_folder
+from duebook.sources.inbox import Inbox, day_folder
 from duebook.sources.scratch import scratch
 
+# Consecutive lines of a file, and the offset in them at which each ends.
+Lines = tuple[bytes, np.ndarray]
+
 # A company's reports are named RV_<company> <anything>.csv.
 REPORT_PREFIX, REPORT_SUFFIX = "RV_", ".csv"
 LOADING_ORDER = ("fecha_recibido", "empresa", "nombre_archivo", "archivo_id")
@@ -49,79 +54,92 @@ def reports_among(deliveries: DataFrame) -> DataFrame:
 def fingerprints(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     """Each delivery's SHA-256 (``hash_archivo``) and size (``bytes_file``), by ``archivo_id``."""
 
-    def fingerprint(_: dict, blocks: Iterator[bytes]) -> dict:
+    def fingerprint(file: dict, content: Iterator[Lines]) -> dict:
         digest, size = hashlib.sha256(), 0
-        for block in blocks:
+        for block, _ in content:
             digest.update(block)
             size += len(block)
         return {"hash_archivo": digest.hexdigest(), "bytes_file": size}
 
-    return _per_file(deliveries, records, fingerprint, "hash_archivo string, bytes_file bigint")
+    files = pin(deliveries.select("archivo_id", "encabezado"))
+    records = records.join(broadcast_if_small(files.select("archivo_id")), "archivo_id", "left_semi")
+    return _per_file(files, records, fingerprint, "hash_archivo string, bytes_file bigint")
 
 
 @dataclass(frozen=True)
 class Delivered:
-    """Inboxes under ``root``, and the ``uri`` to which each ``archivo_id`` was written."""
+    """Inboxes under ``root`` that hold deliveries."""
 
     root: str
     inboxes: list[Inbox]
-    files: DataFrame
 
 
 def deliver(deliveries: DataFrame, records: DataFrame, root: str) -> Delivered:
     """Write every delivery as a file, into inboxes under ``root`` with a folder for each day.
 
-    One whose name no file can have is left out, unless it is a report and so would be missed.
+    The tables know more than a file can hold, so a note beside each file tells the rest: its name,
+    which may be one that no file can have; whether its first line is a header; that its lines end
+    in a line feed alone; and the span of the first record whose end a reader would not find.
     """
-    same_name = Window.partitionBy(*LOADING_ORDER[:-1]).orderBy("archivo_id")
-    listed = pin(deliveries.withColumn("copy", F.row_number().over(same_name)))
-    inboxes, targets = {}, []
-    for file in listed.collect():
+    inboxes, copies, targets = {}, Counter(), []
+    for file in sorted(deliveries.collect()):
         company, name, delimiter = file.empresa, file.nombre_archivo, file.delimitador
-        if "/" in name or name in ("", ".", ".."):
-            if fnmatchcase(name, report_pattern(company)):
-                raise ValueError(f"the report {name!r} has a name that no file can have")
-            continue
-        folder = company_folder(f"{root}/delimiter-{delimiter.encode().hex()}", company)
-        inboxes[folder] = Inbox(company, folder, report_pattern(company), delimiter)
-        uri = f"{day_folder(folder, file.fecha_recibido, file.copy)}/{name}"
-        targets.append((file.archivo_id, file.encabezado, uri))
-
-    def write(file: dict, blocks: Iterator[bytes]) -> dict:
-        files, path = bytes_io.locate(file["uri"])
-        # Each attempt has its own draft, so a retried task cannot leave half a file.
-        draft = f"{dirname(path)}/.draft-{uuid4().hex}"
-        files.create_dir(dirname(path))
-        with files.open_output_stream(draft, compression=None) as sink:
-            for block in blocks:
-                sink.write(block)
-        files.move(draft, path)
+        new = Inbox(company, f"{root}/inbox-{len(inboxes)}", report_pattern(company), delimiter)
+        inbox = inboxes.setdefault((company, delimiter), new)
+        copies[arrival := (file.fecha_recibido, company, name)] += 1
+        uri = f"{day_folder(inbox.folder, file.fecha_recibido, copies[arrival])}/{file.archivo_id}.csv"
+        targets.append((file.archivo_id, file.encabezado, name, delimiter, uri))
+
+    def write(file: dict, content: Iterator[Lines]) -> dict:
+        note = {"name": file["name"], "has_header": file["encabezado"] is not None, "crlf": False}
+        framer = bytes_io.Framer(file["delimiter"].encode())
+
+        def checked() -> Iterator[bytes]:
+            for block, line_ends in content:
+                bounds = np.append(0, line_ends) + framer.offset
+                found = np.append(framer.ends(block), -1)[: len(line_ends)]
+                for line in np.flatnonzero(found != bounds[1 : len(found) + 1])[:1]:
+                    note.setdefault("damaged", bounds[line : line + 2].tolist())
+                yield block
+
+        bytes_io.write_blocks(file["uri"], checked())
+        bytes_io.write_blocks(file["uri"] + bytes_io.NOTE_SUFFIX, [json.dumps(note).encode()])
         return {"uri": file["uri"]}
 
-    ddl = "archivo_id bigint, encabezado string, uri string"
-    planned = local_frame(deliveries.sparkSession, targets, ddl)
-    written = _per_file(planned, records, write, "uri string")
-    return Delivered(root, list(inboxes.values()), written)
+    ddl = "archivo_id bigint, encabezado string, name string, delimiter string, uri string"
+    _per_file(local_frame(deliveries.sparkSession, targets, ddl), records, write, "uri string")
+    return Delivered(root, list(inboxes.values()))
+
+
+def with_delivery_ids(report: DataFrame) -> DataFrame:
+    """Add the ``archivo_id`` that each delivered file's ``uri`` is named after."""
+    return report.withColumn("archivo_id", F.regexp_extract("uri", r"([^/]+)\.csv$", 1).cast("long"))
 
 
 def _per_file(
     files: DataFrame,
     records: DataFrame,
-    consume: Callable[[dict, Iterator[bytes]], dict],
+    consume: Callable[[dict, Iterator[Lines]], dict],
     result_ddl: str,
 ) -> DataFrame:
-    """Run ``consume`` in a task on each file's row and bytes, and return its results by file."""
+    """Run ``consume`` in a task on each file's row and lines, and return its results by file."""
     with scratch(files.sparkSession).temporary_entry("parts") as parts:
 
-        def content(file: dict) -> Iterator[bytes]:
+        def lines_of(texts: pa.Array) -> Lines:
+            lines = pc.binary_join_element_wise(texts, "", "\n")
+            ends = np.cumsum(pc.binary_length(lines).to_numpy())
+            return lines.buffers()[2][: ends[-1]].to_pybytes(), ends
+
+        def content(file: dict) -> Iterator[Lines]:
             if file["encabezado"] is not None:
-                yield f"{file['encabezado']}\n".encode()
-            folder = f"{parts}/archivo_id={file['archivo_id']}"
-            system, path = bytes_io.locate(folder)
+                yield lines_of(pa.array([file["encabezado"]]))
+            system, path = bytes_io.locate(f"{parts}/archivo_id={file['archivo_id']}")
             entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
             names = [entry.base_name for entry in entries if entry.base_name.startswith("part-")]
             for name in sorted(names, key=lambda name: int(name.split("-")[1])):
-                yield from bytes_io.read_blocks(f"{folder}/{name}")
+                with system.open_input_file(f"{path}/{name}") as part:
+                    for batch in pq.ParquetFile(part).iter_batches(4096, use_threads=False):
+                        yield lines_of(batch["texto"])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for file in (file for batch in batches for file in batch.to_pylist()):
@@ -129,6 +147,5 @@ def _per_file(
                 yield pa.RecordBatch.from_pylist([result])
 
         in_order = records.orderBy("archivo_id", "registro_id").select("archivo_id", "texto")
-        writer = in_order.write.partitionBy("archivo_id").option("maxRecordsPerFile", 0)
-        writer.text(parts, compression="none", lineSep="\n")
-        return pin(pin(files).mapInArrow(run, f"archivo_id bigint, {result_ddl}"))
+        in_order.write.partitionBy("archivo_id").option("maxRecordsPerFile", 0).parquet(parts)
+        return pin(files.mapInArrow(run, f"archivo_id bigint, {result_ddl}"))

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,7 @@ class Folder:
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self.uri: str = self._path.toString()
-        self._drafted: set[str] = set()
+        self._own: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the folder is there."""
@@ -49,16 +50,30 @@ class Folder:
         """Create the folder, unless it exists."""
         self._files.mkdirs(self._path)
 
-    def move_to(self, uri: str) -> None:
-        """Move the folder to a free path of the same file system."""
-        target = self._path_of(uri)
+    def move(self, name: str, new_name: str) -> None:
+        """Move an entry to a free path within the folder."""
+        source, target = (self._path_of(self._path, path) for path in (name, new_name))
         self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._path, target):
-            raise OSError(f"cannot move {self.uri} to {uri}")
+        if self._files.exists(target):
+            raise FileExistsError(target.toString())
+        if not self._files.rename(source, target):
+            raise OSError(f"cannot move {source.toString()} to {target.toString()}")
 
     def new_entry(self, label: str) -> str:
         """A path inside the folder that nothing has used before."""
-        return f"{self.uri}/{label}-{uuid.uuid4().hex}"
+        self._own.add(name := f"{label}-{uuid.uuid4().hex}")
+        return f"{self.uri}/{name}"
+
+    def discard(self, name: str) -> None:
+        """Remove an entry that was made through this object. Any other is left alone."""
+        if name in self._own:
+            self._own.remove(name)
+            self._files.delete(self._path_of(self._path, name), True)
+
+    def discard_own(self) -> None:
+        """Remove all entries that were made through this object."""
+        for name in list(self._own):
+            self.discard(name)
 
     @contextmanager
     def temporary_entry(self, label: str) -> Iterator[str]:
@@ -67,23 +82,15 @@ class Folder:
         try:
             yield entry
         finally:
-            self._files.delete(self._path_of(entry), True)
+            self.discard(basename(entry))
 
     @contextmanager
     def drafted(self, name: str) -> Iterator[str]:
         """A path for the block to write, which gets its ``name`` only if the block succeeds."""
         with self.temporary_entry("draft") as draft:
             yield draft
-            target = self._path_of(self._path, name)
-            if self._files.exists(target) or not self._files.rename(self._path_of(draft), target):
-                raise FileExistsError(target.toString())
-            self._drafted.add(name)
-
-    def discard(self, name: str) -> None:
-        """Remove an entry that this object has ``drafted``. Any other is left alone."""
-        if name in self._drafted:
-            self._drafted.remove(name)
-            self._files.delete(self._path_of(self._path, name), True)
+            self.move(basename(draft), name)
+            self._own.add(name)
 
     @contextmanager
     def session_entry(self, label: str) -> Iterator[str]:

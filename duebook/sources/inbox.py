@@ -3,7 +3,8 @@
 A file lies either directly in its company's inbox, and counts as received on the day of the run,
 or in a subfolder ``YYYY-MM-DD`` that names the day of a backlog. A further file of the same name
 and day goes to ``YYYY-MM-DD.2``, and so on. Loaded files are put away in the same layout, so the
-processed folder can serve as an inbox when everything has to be loaded again.
+processed folder can serve as an inbox when everything has to be loaded again. A file with a note
+beside it goes by the name in the note.
 """
 
 import re
@@ -14,14 +15,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 from fnmatch import fnmatchcase
 from itertools import count
-from posixpath import dirname
+from posixpath import basename, dirname
 from typing import NamedTuple
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark import cloudpickle
 
-from duebook.sources.bytes_io import current_stamp, locate, stamp_of
+from duebook.sources.bytes_io import NOTE_SUFFIX, current_stamp, locate, note_of, stamp_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -108,10 +109,11 @@ def put_away(file: InboxFile, processed: str) -> None:
         return
     for copy in count(1):
         folder = day_folder(company_folder(processed, file.empresa), file.fecha_recibido, copy)
-        try:
-            return move_file(file.uri, f"{folder}/{file.nombre_archivo}")
-        except FileExistsError:
-            continue
+        with suppress(FileExistsError):
+            move_file(file.uri, target := f"{folder}/{basename(file.uri)}")
+            break
+    if note_of(file.uri):
+        move_file(file.uri + NOTE_SUFFIX, target + NOTE_SUFFIX)
 
 
 def processed_inboxes(inboxes: Iterable[Inbox], processed: str) -> list[Inbox]:
@@ -121,10 +123,12 @@ def processed_inboxes(inboxes: Iterable[Inbox], processed: str) -> list[Inbox]:
 
 def _files_of(inbox: Inbox, folder: str, received: date, copy: int) -> Iterator[InboxFile]:
     files, path = locate(folder)
-    for entry in files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-        name = entry.base_name
-        uri = f"{folder}/{name}"
-        if entry.is_file and fnmatchcase(name, inbox.pattern):
+    entries = files.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    notes = {entry.base_name for entry in entries if entry.base_name.endswith(NOTE_SUFFIX)}
+    for entry in entries:
+        uri = f"{folder}/{entry.base_name}"
+        name = note_of(uri)["name"] if entry.base_name + NOTE_SUFFIX in notes else entry.base_name
+        if entry.is_file and entry.base_name not in notes and fnmatchcase(name, inbox.pattern):
             place = (received, inbox.company, name, copy, uri)
             yield InboxFile(*place, entry.size, stamp_of(entry), inbox.delimiter, inbox.encoding)
         elif not entry.is_file and folder == inbox.folder and (backlog := _backlog(name)):

@@ -1,6 +1,8 @@
 """Report files as DataFrames: one row per file, and one row per raw record."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,13 @@ _MIN_PIECE_BYTES, _MAX_PIECE_BYTES, _PIECES_PER_CORE = 1 << 20, 32 << 20, 8
 _TASK_BYTES = 256 << 20
 
 _LISTED_DDL = f"{INBOX_FILE_DDL}, orden bigint, archivo_id bigint"
-_FOUND_DDL = "hash_archivo string, encabezado string, crlf boolean, cuts array<bigint>"
+_FOUND_DDL = "hash_archivo string, encabezado string, crlf boolean, cuts array<array<bigint>>"
 _FOUND = pa.schema(
     {
         "hash_archivo": pa.string(),
         "encabezado": pa.string(),
         "crlf": pa.bool_(),
-        "cuts": pa.list_(pa.int64()),
+        "cuts": pa.list_(pa.list_(pa.int64())),
     }
 )
 
@@ -35,7 +37,7 @@ def inspect_files(
     """Stream each file once, for its hash, its header and the ``cuts`` between its pieces.
 
     Files are dated by their names, and numbered as given in ``orden`` and ``archivo_id``. The
-    header's line end sets that of the file. A file that cannot be opened or decoded has no header.
+    header's line end sets that of the file. A file that cannot be opened has no hash.
     """
     if piece_bytes is None:
         pieces = spark.sparkContext.defaultParallelism * _PIECES_PER_CORE
@@ -43,16 +45,19 @@ def inspect_files(
         piece_bytes = min(max(even_share, _MIN_PIECE_BYTES), _MAX_PIECE_BYTES)
 
     def inspect(file: dict) -> dict:
-        uri = file["uri"]
+        uri, encoding = file["uri"], file["encoding"]
+        delimiter = file["delimitador"].encode(encoding, "replace")
         try:
-            content_hash, cuts = bytes_io.hash_and_cut(bytes_io.read_blocks(uri), piece_bytes)
+            note, blocks = bytes_io.note_of(uri) or {}, bytes_io.read_blocks(uri)
+            digest, cuts = bytes_io.hash_and_cut(blocks, piece_bytes, delimiter, note.get("damaged"))
         except (FileNotFoundError, PermissionError):
             return file
-        file = file | {"hash_archivo": content_hash, "cuts": cuts}
-        if cuts[0] <= bytes_io.MAX_RECORD_BYTES:
-            if line := bytes_io.read_utf8(uri, file["stamp"], file["encoding"], 0, cuts[0]):
-                crlf = line.endswith(b"\r\n")
-                file |= {"crlf": crlf, "encabezado": bytes_io.to_records(line, crlf)[0].as_py()}
+        file = file | {"hash_archivo": digest, "cuts": list(cuts.items())}
+        if cuts and note.get("has_header", True):
+            line = bytes_io.read_range(uri, file["stamp"], 0, min(cuts)) or b""
+            crlf = note.get("crlf", line.endswith(b"\r\n"))
+            header = bytes_io.to_records(line, encoding, crlf, single=True)[0].as_py()
+            file |= {"crlf": crlf, "encabezado": header}
         return file
 
     def inspect_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,41 +73,31 @@ def inspect_files(
 
 
 def read_records(inspected: DataFrame) -> DataFrame:
-    """The raw records (``texto``) of inspected files; ``registro_id`` orders those of a file.
+    """The raw records (``texto``) of inspected files; ``registro_id`` counts a file's from 1.
 
-    Pieces are dealt out evenly, so a large file is read by many tasks. A piece that cannot be
-    decoded, or whose file changed after it was hashed, gives one null record, which fails the file.
+    The files are laid end to end and each task takes an equal stretch, so a large file is read by
+    many tasks, and a task sees few files. A record that cannot be decoded is null, and so is one of
+    a file that changed after it was hashed. Either fails the file.
     """
+    spark = inspected.sparkSession
+    columns = ("archivo_id", "uri", "stamp", "encoding", "crlf", "bytes_file", "cuts")
+    files = inspected.where("cuts IS NOT NULL").select(*columns).collect()
+    total_bytes = sum(file.bytes_file for file in files)
+    stretch = min(total_bytes // spark.sparkContext.defaultParallelism + 1, _TASK_BYTES)
+    pieces, offset = defaultdict(list), 0
+    for *file, size, cuts in files:
+        for start, end in pairwise(cuts):
+            pieces[(offset + start[0]) // stretch].append((file, start, end))
+        offset += size
+    tasks = spark.sparkContext.broadcast(list(pieces.values()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            uri, start, end, data = piece["uri"], piece["start"], piece["end"], None
-            if end - start <= bytes_io.MAX_RECORD_BYTES:
-                data = bytes_io.read_utf8(uri, piece["stamp"], piece["encoding"], start, end)
-            texts = bytes_io.to_records(data, piece["crlf"]) if data else pa.nulls(1, pa.string())
-            ids = [np.arange(len(texts)) + start, pa.repeat(piece["archivo_id"], len(texts))]
-            yield pa.record_batch([*ids, texts], ["registro_id", "archivo_id", "texto"])
-
-    return _pieces_by_task(inspected).mapInArrow(read, RECORDS.ddl)
-
-
-def _pieces_by_task(inspected: DataFrame) -> DataFrame:
-    """The files' pieces, as if the files lay end to end and each task took an equal stretch.
-
-    A task thus sees few files, and writes few and large ones.
-    """
-    spark = inspected.sparkSession
-    offsets, total_bytes = [], 0
-    for file_id, size in inspected.select("archivo_id", "bytes_file").collect():
-        offsets.append((file_id, total_bytes))
-        total_bytes += size
-    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
-    task = F.floor((F.col("offset") + F.col("start")) / (total_bytes // tasks + 1)).cast("int")
-    bounds = F.expr("transform(cuts, (cut, i) -> struct(get(cuts, i - 1) AS start, cut AS end))")
-    return (
-        local_frame(spark, offsets, "archivo_id bigint, offset bigint")
-        .join(inspected, "archivo_id")
-        .select("archivo_id", "uri", "stamp", "encoding", "crlf", "offset", F.inline(bounds))
-        .where(F.isnotnull("start"))
-        .repartitionById(tasks, task)
-    )
+        for task in (task for batch in batches for task in batch["id"].to_pylist()):
+            for file, (start, first), (end, following) in tasks.value[task]:
+                file_id, uri, stamp, encoding, crlf = file
+                data = bytes_io.read_range(uri, stamp, start, end)
+                texts = bytes_io.to_records(data, encoding, crlf, single=following == first + 1)
+                ids = [np.arange(len(texts)) + first, pa.repeat(file_id, len(texts))]
+                yield pa.record_batch([*ids, texts], ["registro_id", "archivo_id", "texto"])
+
+    return spark.range(0, len(pieces), 1, max(len(pieces), 1)).mapInArrow(read, RECORDS.ddl)

@@ -1,31 +1,35 @@
-"""Reading and replacing the warehouse's Parquet tables.
+"""The warehouse's tables, each a plain Parquet folder that any tool can read.
 
-Parquet cannot be updated in place, and overwriting a folder destroys what readers are using. So
-every write goes to a new folder, ``<table>/write_id=<id>``, and becomes visible when a numbered
-JSON file under ``_versions`` points to it. A job that stops before that has changed nothing.
+``<root>/<table>`` holds exactly the current rows, with a subfolder per slice. New rows are written
+to a draft and then moved in, folder by folder, and what they replace is moved to ``_retired``. The
+moves are listed in a file before they begin, so that the next job can finish them after a crash.
 """
 
-import copy
 import json
+import re
 import uuid
 from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from typing import Protocol
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from duebook.functions.days import on_days
+from duebook.functions.days import in_listed_slices
 from duebook.functions.labels import with_labels
-from duebook.model import FACT, Table
+from duebook.model import DIMENSIONS, FACT, LEDGER, RUN_LOG, STAGING, Table
+from duebook.session import side_by_side
 from duebook.sources.folders import Folder
 from duebook.sources.scratch import scratch
 
-_VERSIONS = "_versions"
-_WRITE_ID = "write_id"
+_MARKER, _MOVES, _DRAFTS, _RETIRED = ("_warehouse.json", "_moves.json", "_drafts", "_retired")
+# Marks a table of a trial that no longer rests on the origin.
+_WHOLE = "_whole"
+# How Spark names a partition's folder: the characters that it escapes, and its name for no text.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_NO_TEXT = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Tables(Protocol):
@@ -36,8 +40,8 @@ class Tables(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another job changed the warehouse after this one had opened it."""
+class UnsettledWarehouseError(RuntimeError):
+    """A job is moving new rows into the warehouse, or stopped while it did."""
 
 
 @dataclass(frozen=True)
@@ -58,179 +62,203 @@ class Export:
 
 
 @dataclass(frozen=True)
-class Write:
-    """A written folder and the slices (``day/company``) it replaces; ``None`` stands for all."""
+class Draft:
+    """Rows written in a table's layout. Each of ``moves`` is a path here and its place there."""
 
-    table: str
-    write_id: str
-    slices: list[str] | None
+    table: Table
+    folder: str
+    moves: dict[str, str]
 
 
-class Warehouse:
-    """The tables under ``root``, as of the moment it was opened plus its own commits."""
+class StoredTables:
+    """The tables of the warehouse under ``root``, for reading."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = Folder(spark, root).uri
-        self._versions = Folder(spark, f"{self.root}/{_VERSIONS}")
-        saved = [name for name in self._versions.names() if name.endswith(".json")]
-        state = json.loads(self._versions.read_text(saved[-1])) if saved else {}
-        self.version: int = state.get("version", 0)
-        self.marks: dict[str, int] = state.get("marks", {})
-        self._origin: str | None = state.get("origin")
-        self._writes = [Write(**write) for write in state.get("writes", [])]
+        self.spark, self._folder = spark, Folder(spark, root)
+        self.root = self._folder.uri
 
-    @classmethod
-    def create(cls, spark: SparkSession, root: str, origin: str | None = None) -> "Warehouse":
-        """Start a warehouse, empty or from the tables in the folder ``origin``.
+    def exists(self) -> bool:
+        """Whether a warehouse was ever started here."""
+        return self._folder.has(_MARKER)
 
-        The origin is neither copied nor changed: it is read for whatever has not been replaced.
-        """
-        warehouse = cls(spark, root)
-        if warehouse.version:
-            raise FileExistsError(f"{root} already holds a warehouse")
-        warehouse._origin = origin and Folder(spark, origin).uri
-        warehouse.commit()
-        return warehouse
+    def is_settled(self) -> bool:
+        """Whether no moves are under way."""
+        return not self._folder.has(_MOVES)
 
-    @classmethod
-    def trial(cls, spark: SparkSession, origin: str | None = None) -> "Warehouse":
-        """Start a warehouse in the shared scratch folder, to see what a job would do."""
-        return cls.create(spark, scratch(spark).new_entry("warehouse"), origin)
+    def location(self, table: Table) -> str:
+        """The table's folder, which never changes."""
+        return f"{self.root}/{table.name}"
 
     def holds(self, table: Table) -> bool:
-        """Whether the table was ever written, here or in the origin."""
-        return any(write.table == table.name for write in self._writes) or self._inherits(table)
+        """Whether the table was ever written, here or in a trial's origin."""
+        return self._folder.has(table.name) or self._inherits(table)
 
     def read(self, table: Table) -> DataFrame:
-        """A table's committed rows; none if it was never written."""
-        writes = [write for write in self._writes if write.table == table.name]
-        parts = [self._read_current(table, writes)] if writes else []
+        """A table's rows; none if it was never written. Use them before the table is replaced."""
+        parts = [self._rows(table, self.location(table))] if self._folder.has(table.name) else []
         if self._inherits(table):
-            inherited = self._origin_tables.read(table)
-            replaced = {name for write in writes for name in write.slices}
-            parts.append(inherited.where(~_in_slices(table, replaced)) if replaced else inherited)
+            parts.append(self._origin.read(table))
+            if replaced := self.slices(table):
+                parts[-1] = parts[-1].where(~in_listed_slices(table.slice_by, replaced))
         return reduce(DataFrame.unionByName, parts) if parts else no_rows(self.spark, table)
 
-    def write(self, table: Table, rows: DataFrame, slices: Iterable[tuple] | None = None) -> Write:
-        """Write the rows that, once committed, replace the given slices or else the whole table.
+    def read_slices(self, table: Table, slices: Iterable[tuple]) -> DataFrame:
+        """The rows of some slices that were written here, without listing all the others."""
+        paths = (f"{table.name}/{_slice_path(table, key)}" for key in slices)
+        folders = [f"{self.root}/{path}" for path in paths if self._folder.has(path)]
+        if not folders:
+            return no_rows(self.spark, table)
+        return self._rows(table, self.location(table), folders)
 
-        ``slices`` hold values of the table's ``slice_by`` columns and must cover all rows; a slice
-        without rows is emptied. Rows are written by the tasks that hold them, without a shuffle.
-        """
-        write = self._new_write(table, slices)
-        rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in table.types.items()))
-        rows.write.partitionBy(*table.partition_by).parquet(self._folder_of(write))
-        return write
+    def slices(self, table: Table) -> list[tuple[str, ...]]:
+        """The slices that have a folder here, emptied ones too, with their values as text."""
+        paths = _slice_paths(self.spark, table, self.location(table)) if table.slice_by else []
+        values = ([name.partition("=")[2] for name in path.split("/")] for path in paths)
+        return [tuple("" if text == _NO_TEXT else unquote(text) for text in key) for key in values]
+
+    @cached_property
+    def _origin(self) -> Tables | None:
+        origin = self.exists() and json.loads(self._folder.read_text(_MARKER)).get("origin")
+        return open_tables(self.spark, origin) if origin else None
+
+    def _inherits(self, table: Table) -> bool:
+        if self._origin is None or self._folder.has(f"{table.name}/{_WHOLE}"):
+            return False
+        return self._origin.holds(table)
 
-    def draft(self, table: Table) -> AbstractContextManager[str]:
-        """A new folder in which to prepare rows for ``adopt``, removed when the block ends."""
-        return Folder(self.spark, f"{self.root}/{table.name}").temporary_entry(f"{_WRITE_ID}=draft")
+    def _rows(self, table: Table, base: str, folders: Sequence[str] = ()) -> DataFrame:
+        reader = self.spark.read.schema(table.ddl).option("basePath", base)
+        rows = reader.parquet(*folders or [base]).selectExpr(*table.columns)
+        # A folder's name cannot tell empty text from null, and slices are never named by null.
+        return rows.fillna("", list(table.slice_by)) if table.slice_by else rows
 
-    def adopt(self, table: Table, folder: Folder, slices: Iterable[tuple]) -> Write:
-        """Like ``write``, for rows that already lie in ``folder`` in the table's layout.
 
-        The folder is moved, not copied. One that does not exist stands for no rows.
+class Warehouse(StoredTables):
+    """The tables under ``root``, for the one job at a time that may change them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self._drafts = Folder(spark, f"{self.root}/{_DRAFTS}")
+        if not self.is_settled():
+            self._finish_moves()
+
+    @classmethod
+    def create(cls, spark: SparkSession, root: str, origin: str | None = None) -> "Warehouse":
+        """Start a warehouse, empty or with a copy of the tables in the folder ``origin``."""
+        warehouse = cls(spark, root)
+        if warehouse.exists():
+            raise FileExistsError(f"{root} already holds a warehouse")
+        if origin:
+            given = open_tables(spark, origin)
+            held = filter(given.holds, (STAGING, FACT, *DIMENSIONS, RUN_LOG, LEDGER))
+            copies = (partial(warehouse.write, table, given.read(table)) for table in held)
+            warehouse.install(*side_by_side(spark, *copies))
+        warehouse._folder.create_text(_MARKER, "{}")
+        return warehouse
+
+    @classmethod
+    def trial(cls, spark: SparkSession, origin: str | None = None) -> "Warehouse":
+        """Start a warehouse in the shared scratch folder, to see what a job would do.
+
+        The ``origin`` is neither copied nor changed: it is read for whatever the trial has not
+        replaced. The trial lasts as long as the application.
+        """
+        with scratch(spark).session_entry("warehouse") as root:
+            settings = {"origin": origin and Folder(spark, origin).uri}
+            Folder(spark, root).create_text(_MARKER, json.dumps(settings))
+        return cls(spark, root)
+
+    def write(self, table: Table, rows: DataFrame, slices: Iterable[tuple] | None = None) -> Draft:
+        """Write the rows that are to replace the given slices, or else the whole table.
+
+        ``slices`` hold values of the table's ``slice_by`` columns and must cover all rows; a slice
+        without rows is emptied. Rows are written by the tasks that hold them, without a shuffle.
         """
-        write = self._new_write(table, slices)
-        folder.make()
-        folder.move_to(self._folder_of(write))
-        return write
-
-    def read_writes(self, table: Table, writes: Sequence[Write]) -> DataFrame:
-        """All rows of some writes with their ``write_id``, whether committed, replaced or not."""
-        rows = (
-            self.spark.read.schema(f"{table.ddl}, {_WRITE_ID} string")
-            .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*map(self._folder_of, writes))
-        )
-        # A folder's name cannot tell empty text from null, and partition columns are never null.
-        return rows.fillna("", list(table.partition_by)) if table.partition_by else rows
-
-    def write_without(self, table: Table, slices: Iterable[tuple]) -> Write:
-        """Write the table as it is without the given slices, so that their files can be let go.
-
-        Slices that were written one by one are just emptied. A table that rests on the origin, or
-        on a write of the whole table, is written out, since those can only be let go as a whole.
+        folder = self._written(table, rows)
+        if slices is not None:
+            return self.adopt(table, folder, slices)
+        if self._origin:
+            Folder(self.spark, f"{folder}/{_WHOLE}").make()
+        return Draft(table, folder, {folder: table.name})
+
+    def write_part(self, table: Table, rows: DataFrame, name: str) -> Draft:
+        """Write a few rows as one file, to be added to a log or to replace its file of that name."""
+        folder = self._written(table, rows.coalesce(1))
+        (file,) = (file for file in Folder(self.spark, folder).names() if file.startswith("part-"))
+        return Draft(table, folder, {f"{folder}/{file}": f"{table.name}/{name}.parquet"})
+
+    def new_draft(self) -> str:
+        """A new folder in which to prepare rows for ``adopt``."""
+        return self._drafts.new_entry("draft")
+
+    def adopt(self, table: Table, folder: str, slices: Iterable[tuple]) -> Draft:
+        """Like ``write``, for rows that already lie in the table's layout within a new draft."""
+        paths = {_slice_path(table, key) for key in slices}
+        if stray := set(_slice_paths(self.spark, table, folder)) - paths:
+            raise ValueError(f"{table.name}: rows outside of the given slices, in {min(stray)}")
+        return Draft(table, folder, {f"{folder}/{path}": f"{table.name}/{path}" for path in paths})
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft that is not installed yet."""
+        if not Folder(self.spark, draft.folder).exists():
+            return no_rows(self.spark, draft.table)
+        return self._rows(draft.table, draft.folder)
+
+    def install(self, *drafts: Draft, keep_drafts: bool = False) -> None:
+        """Move drafts into their tables: all of them, or none if the job stops before it begins.
+
+        Of several drafts for one place the last wins. What is left of this job's drafts is then
+        removed, unless it asks to keep them.
         """
-        emptied = self.write(table, no_rows(self.spark, table), slices)
-        if not (self._inherits(table) or self._was_replaced(table)):
-            return emptied
-        return self.write(table, self.preview(emptied).read(table))
-
-    def preview(self, *writes: Write) -> "Warehouse":
-        """The warehouse as it would be after committing ``writes``, to build on them."""
-        ahead = copy.copy(self)
-        ahead._writes = _still_read([*self._writes, *writes])
-        return ahead
-
-    def commit(self, *writes: Write, marks: dict[str, int] | None = None) -> None:
-        """Make ``writes`` visible together. ``marks`` record how far a stream has come."""
-        current = _still_read([*self._writes, *writes])
-        state = {
-            "version": self.version + 1,
-            "marks": self.marks | (marks or {}),
-            "origin": self._origin,
-            "writes": [asdict(write) for write in current],
-        }
-        try:
-            self._versions.create_text(f"{state['version']:012d}.json", json.dumps(state))
-        except FileExistsError as taken:
-            raise ConcurrentChangeError(f"{self.root} changed; run the job again") from taken
-        self.version, self.marks, self._writes = state["version"], state["marks"], current
+        sources = {place: path for draft in drafts for path, place in draft.moves.items()}
+        for path in sources.values():
+            if not (source := Folder(self.spark, path)).exists():
+                source.make()
+        if sources:
+            retired = f"{_RETIRED}/{date.today()}/{uuid.uuid4().hex}"
+            moves = {place: path.removeprefix(f"{self.root}/") for place, path in sources.items()}
+            self._folder.create_text(_MOVES, json.dumps({"retired": retired, "moves": moves}))
+            self._finish_moves()
+        if not keep_drafts:
+            self._drafts.discard_own()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write and commit a whole table, and return it as stored."""
-        self.commit(self.write(table, rows))
+        """Write and install a whole table, and return it as stored."""
+        self.install(self.write(table, rows))
         return self.read(table)
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not read.
+        """What was replaced, by day, and the drafts of jobs that broke off.
 
         Nothing here deletes them. An operator may, once no job is running.
         """
-        in_use = set(map(self._folder_of, self._writes))
-        folders = (
-            f"{self.root}/{table}/{name}"
-            for table in Folder(self.spark, self.root).names()
-            for name in Folder(self.spark, f"{self.root}/{table}").names()
-            if name.startswith(f"{_WRITE_ID}=")
-        )
-        return [folder for folder in folders if folder not in in_use]
-
-    @cached_property
-    def _origin_tables(self) -> Tables:
-        return open_tables(self.spark, self._origin)
+        folders = (Folder(self.spark, f"{self.root}/{name}") for name in (_RETIRED, _DRAFTS))
+        return [f"{folder.uri}/{name}" for folder in folders for name in folder.names()]
 
-    def _was_replaced(self, table: Table) -> bool:
-        return any(write.table == table.name and write.slices is None for write in self._writes)
-
-    def _inherits(self, table: Table) -> bool:
-        if self._origin is None or self._was_replaced(table):
-            return False
-        return self._origin_tables.holds(table)
-
-    def _new_write(self, table: Table, slices: Iterable[tuple] | None) -> Write:
-        names = None if slices is None else sorted({"/".join(map(str, key)) for key in slices})
-        return Write(table.name, f"v{self.version}-{uuid.uuid4().hex[:12]}", names)
-
-    def _read_current(self, table: Table, writes: Sequence[Write]) -> DataFrame:
-        rows = self.read_writes(table, writes)
-        stale = [f"{write.write_id}/{name}" for write, names in _stale(writes) for name in names]
-        if stale:
-            rows = rows.where(~F.concat_ws("/", _WRITE_ID, *table.slice_by).isin(stale))
-        return rows.selectExpr(*table.columns)
+    def _written(self, table: Table, rows: DataFrame) -> str:
+        folder = self.new_draft()
+        rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in table.types.items()))
+        rows.write.option("maxRecordsPerFile", 0).partitionBy(*table.slice_by).parquet(folder)
+        return folder
 
-    def _folder_of(self, write: Write) -> str:
-        return f"{self.root}/{write.table}/{_WRITE_ID}={write.write_id}"
+    def _finish_moves(self) -> None:
+        folder, plan = self._folder, json.loads(self._folder.read_text(_MOVES))
+        for place, source in plan["moves"].items():
+            if folder.has(source):
+                if folder.has(place):
+                    folder.move(place, f"{plan['retired']}/{place}")
+                folder.move(source, place)
+        folder.move(_MOVES, f"{plan['retired']}/{_MOVES}")
 
 
 def open_tables(spark: SparkSession, folder: str) -> Tables:
     """The tables in ``folder``, which may hold a warehouse or a flat export."""
     if not Folder(spark, folder).exists():
         raise FileNotFoundError(folder)
-    warehouse = Warehouse(spark, folder)
-    return warehouse if warehouse.version else Export(spark, folder)
+    tables = StoredTables(spark, folder)
+    if not tables.is_settled():
+        raise UnsettledWarehouseError(f"{folder} is being changed; wait for the job, or rerun it")
+    return tables if tables.exists() else Export(spark, folder)
 
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
@@ -239,29 +267,14 @@ def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
-def _in_slices(table: Table, names: set[str]) -> Column:
-    """Whether a row lies in a named slice. The day is tested first because that is cheap."""
-    days = (date.fromisoformat(name.partition("/")[0]) for name in names)
-    return on_days(days) & F.concat_ws("/", *table.slice_by).isin(names)
-
-
-def _stale(writes: Sequence[Write]) -> list[tuple[Write, set[str]]]:
-    """Each of one table's writes, newest first, with its slices that later writes replaced."""
-    found, later = [], set()
-    for write in reversed(writes):
-        if write.slices is None:
-            return [*found, (write, later)]
-        found.append((write, later.intersection(write.slices)))
-        later.update(write.slices)
-    return found
-
-
-def _still_read(writes: Sequence[Write]) -> list[Write]:
-    """Leave out the writes of which everything has been replaced since."""
-    needed = {
-        write.write_id
-        for table in {write.table for write in writes}
-        for write, stale in _stale([write for write in writes if write.table == table])
-        if write.slices is None or len(stale) < len(write.slices)
-    }
-    return [write for write in writes if write.write_id in needed]
+def _slice_path(table: Table, key: tuple) -> str:
+    texts = (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", str(value)) for value in key)
+    return "/".join(f"{name}={text or _NO_TEXT}" for name, text in zip(table.slice_by, texts))
+
+
+def _slice_paths(spark: SparkSession, table: Table, folder: str) -> list[str]:
+    paths = [""]
+    for column in table.slice_by:
+        entries = ((path, Folder(spark, folder + path).names()) for path in paths)
+        paths = [f"{path}/{n}" for path, names in entries for n in names if n.startswith(column)]
+    return [path[1:] for path in paths]

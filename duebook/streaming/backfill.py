@@ -4,13 +4,13 @@ import math
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.plans.replay import load_delivered
 from duebook.sizing import SHUFFLE_PARTITIONS_SETTING, estimated_bytes, shuffle_partitions
-from duebook.sources.deliveries import Delivered
+from duebook.sources.deliveries import Delivered, with_delivery_ids
 from duebook.sources.folders import Folder
 from duebook.sources.inbox import list_files, move_file
 from duebook.sources.scratch import scratch
@@ -39,11 +39,11 @@ def backfill(
         if not names:
             names = ["batch=0"]
             rows.write.parquet(f"{waiting}/batch=0")
-        reader = spark.readStream.schema(rows.schema)
+        reader = _session_for(rows).readStream.schema(rows.schema)
         for name in names:
-            Folder(spark, f"{waiting}/{name}").move_to(f"{landing}/{name}")
+            Folder(spark, root).move(f"waiting/{name}", f"landing/{name}")
             writer = job(reader.parquet(landing, recursiveFileLookup=True), warehouse)
-            _start_sized(writer.trigger(availableNow=True), rows).awaitTermination()
+            writer.trigger(availableNow=True).start().awaitTermination()
     return Warehouse(spark, warehouse.root)
 
 
@@ -67,16 +67,15 @@ def backfill_files(deliveries: Delivered, warehouse: Warehouse, batches: int = 3
     for uri, aside in held_back.items():
         move_file(aside, uri)
     drain(writer)
-    return reduce(DataFrame.unionByName, reports).join(deliveries.files, "uri")
+    return with_delivery_ids(reduce(DataFrame.unionByName, reports))
 
 
-def _start_sized(writer: DataStreamWriter, rows: DataFrame) -> StreamingQuery:
-    """Start a stream with no more partitions than ``rows`` call for, since its state keeps them."""
-    spark, configured = rows.sparkSession, shuffle_partitions(rows)
+def _session_for(rows: DataFrame) -> SparkSession:
+    """A copy of the session with no more partitions than ``rows`` call for, as state keeps them."""
+    session = rows.sparkSession.newSession()
+    for name, value in rows.sparkSession.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
     by_size = estimated_bytes(rows) // _INPUT_BYTES_PER_PARTITION
-    needed = max(spark.sparkContext.defaultParallelism, by_size)
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(needed, configured))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+    needed = max(session.sparkContext.defaultParallelism, by_size)
+    session.conf.set(SHUFFLE_PARTITIONS_SETTING, min(needed, shuffle_partitions(rows)))
+    return session

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.ordering import LoadOrder
 from duebook.model import CLIENT, SLICE, Table
-from duebook.operators.dimensions import deciding_row, member_rows
-from duebook.operators.numbering import kept_or_new_key
+from duebook.operators.dimensions import member_rows, ranked_row
+from duebook.operators.numbering import kept_or_new_key, key_tallies, unkeyed_first
 from duebook.sources.warehouse import Warehouse
-from duebook.streaming.sinks import maintain
+from duebook.streaming.sinks import BUCKETS, upsert_each_batch
 
 _ORIGIN = (*SLICE, *CLIENT.tie_break)
 INPUT_COLUMNS = (CLIENT.natural_key, *CLIENT.attributes, *_ORIGIN)
@@ -22,26 +22,31 @@ TRACED_CLIENTS = Table(
 )
 
 
-def upsert_clients(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def upsert_clients(
+    staged: DataFrame, warehouse: Warehouse, buckets: int = BUCKETS
+) -> DataStreamWriter:
     """Keep the client dimension current from a stream of staged rows.
 
     A stored client competes with the batch's rows by the same order as in a batch load. So an old
     row that comes late loses, and a repeated row or batch changes nothing.
     """
     rows = member_rows(staged, CLIENT).select(*INPUT_COLUMNS)
-    return maintain(rows, warehouse, TRACED_CLIENTS, _merged)
+    key = [CLIENT.natural_key]
+    return upsert_each_batch(rows, warehouse, TRACED_CLIENTS, key, _merged, buckets)
 
 
-def _merged(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
-    stored = warehouse.read(TRACED_CLIENTS)
+def _merged(warehouse: Warehouse, stored: DataFrame, batch: DataFrame) -> DataFrame:
     streamed_first = F.struct(F.isnull("fecha_carga"), LoadOrder.by_slice().newest_first)
-    return (
+    clients = unkeyed_first(
         stored.unionByName(batch, allowMissingColumns=True)
         .groupBy(CLIENT.natural_key)
         .agg(
             F.min(CLIENT.key).alias(CLIENT.key),
-            deciding_row(CLIENT, streamed_first, *SLICE).alias("row"),
+            F.min(ranked_row(CLIENT, streamed_first, *SLICE)).alias("row"),
         )
-        .select(*CLIENT.columns[:2], *(f"row.{name}" for name in (*CLIENT.attributes, *_ORIGIN)))
-        .withColumn(CLIENT.key, kept_or_new_key(stored, CLIENT.key))
+        .select(*CLIENT.columns[:2], *(f"row.{name}" for name in (*CLIENT.attributes, *_ORIGIN))),
+        CLIENT.key,
     )
+    (top,) = warehouse.read(CLIENT).agg(F.max(CLIENT.key)).first()
+    key = kept_or_new_key(CLIENT.key, key_tallies(clients, CLIENT.key), top or 0)
+    return clients.withColumn(CLIENT.key, key)

@@ -1,6 +1,6 @@
 """Each contract's current state and arrears record, kept while snapshots stream in."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -8,7 +8,7 @@ from duebook.functions.labels import in_arrears, with_labels
 from duebook.model import COMPANY, CONTRACT_ID, FACT, LABELS, NUMBER, RULE_INPUTS, Table, typed
 from duebook.sizing import broadcast_if_small
 from duebook.sources.warehouse import Warehouse
-from duebook.streaming.sinks import maintain
+from duebook.streaming.sinks import BUCKETS, upsert_each_batch
 
 INPUT_COLUMNS = (*FACT.slice_by, "numero_contrato", *RULE_INPUTS)
 CONTRACT_STATE = Table(
@@ -24,7 +24,9 @@ CONTRACT_STATE = Table(
 )
 
 
-def track_contracts(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def track_contracts(
+    snapshots: DataFrame, warehouse: Warehouse, buckets: int = BUCKETS
+) -> DataStreamWriter:
     """Keep ``CONTRACT_STATE`` current from a stream of fact rows, one per contract and day.
 
     The state is a fixed-size aggregate per contract in Spark's state store. All of its parts are
@@ -46,11 +48,6 @@ def track_contracts(snapshots: DataFrame, warehouse: Warehouse) -> DataStreamWri
             F.max(day_in_arrears).alias("ultima_mora"),
         )
     )
-    return maintain(with_labels(states), warehouse, CONTRACT_STATE, _newest).outputMode("update")
-
-
-def _newest(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
-    """Of a contract's stored and changed row, keep the one that has seen more snapshots."""
-    both = warehouse.read(CONTRACT_STATE).unionByName(changed.select(*CONTRACT_STATE.columns))
-    place = F.row_number().over(Window.partitionBy(*CONTRACT_ID).orderBy(F.desc("snapshots")))
-    return both.withColumn("place", place).where("place = 1")
+    changed = with_labels(states)
+    writer = upsert_each_batch(changed, warehouse, CONTRACT_STATE, CONTRACT_ID, buckets=buckets)
+    return writer.outputMode("update")

@@ -23,15 +23,13 @@ def load_arrivals(
 ) -> DataStreamWriter:
     """A writer that runs the daily load on each batch of new files, and passes its report on.
 
-    A file that fails is not tried again until it changes. The batch's number is committed together
-    with the ledger, so a batch that Spark repeats after a crash is not loaded twice.
+    A file that fails is not tried again until it changes. If Spark repeats a batch after a crash,
+    its loaded files have left the inbox or are skipped by the ledger, so none is loaded twice.
     """
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        current = Warehouse(warehouse.spark, warehouse.root)
-        if batch_id > current.marks.get(STREAM, -1):
-            files = sorted(filter(is_waiting, (InboxFile(*row) for row in batch.collect())))
-            on_report(load_files(current, files, processed, marks={STREAM: batch_id}))
+    def load(batch: DataFrame, _: int) -> None:
+        files = sorted(filter(is_waiting, (InboxFile(*row) for row in batch.collect())))
+        on_report(load_files(Warehouse(warehouse.spark, warehouse.root), files, processed))
 
     writer = arrivals(warehouse.spark, inboxes, files_per_batch).writeStream.foreachBatch(load)
     return writer.option("checkpointLocation", checkpoint_of(warehouse, STREAM))

@@ -1,34 +1,76 @@
-"""Writing a stream's batches to the warehouse exactly once."""
+"""Writing a stream's batches to the warehouse.
 
-from collections.abc import Callable
+Spark delivers a batch again if it stopped before recording it, so every sink gives the same table
+when it sees a batch twice. The caller chooses the trigger and starts the stream.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.model import Table
+from duebook.sizing import broadcast_if_small
+from duebook.sources.scratch import scratch
 from duebook.sources.warehouse import Warehouse
 
+BUCKETS = 32
+
+Resolve = Callable[[Warehouse, DataFrame, DataFrame], DataFrame]
+
 
 def checkpoint_of(warehouse: Warehouse, stream: str) -> str:
     """A stream's checkpoint lies in the warehouse, since it only makes sense with those tables."""
     return f"{warehouse.root}/_streams/{stream}"
 
 
-def maintain(
+def replace_each_batch(results: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
+    """A writer for a small table of which every batch is the whole."""
+    return _writer(results, warehouse, table, lambda current, batch: current.replace(table, batch))
+
+
+def upsert_each_batch(
     changes: DataFrame,
     warehouse: Warehouse,
     table: Table,
-    merge: Callable[[Warehouse, DataFrame], DataFrame],
+    key: Sequence[str],
+    resolve: Resolve = lambda warehouse, stored, batch: batch,
+    buckets: int = BUCKETS,
 ) -> DataStreamWriter:
-    """A writer that replaces ``table`` by ``merge(warehouse, batch)`` after every batch.
+    """A writer that replaces the rows of a batch's keys by ``resolve(warehouse, stored, batch)``.
 
-    Spark delivers a batch again if it stopped before recording it, so ``merge`` has to give the
-    same table when it sees a batch twice. The caller chooses the trigger and starts the stream.
+    The table is kept in folders by a hash of the ``key``. A batch rewrites only the folders of its
+    keys, and shuffles no stored row unless its keys are too many to broadcast. A table in any other
+    layout is rewritten whole, once.
     """
+    bucketed, key = Table(table.name, {**table.types, "cubo": "string"}, ("cubo",)), list(key)
+    layout = f"-of-{buckets}"
+    bucket = F.concat(F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("string"), F.lit(layout))
 
+    def upsert(current: Warehouse, batch: DataFrame) -> None:
+        with scratch(current.spark).temporary_entry("batch") as path:
+            batch.write.parquet(path)
+            batch = current.spark.read.schema(batch.schema).parquet(path)
+            if any(name.endswith(layout) for (name,) in current.slices(bucketed)):
+                touched = batch.select(bucket).distinct().collect()
+                stored = current.read_slices(bucketed, touched).drop("cubo")
+            else:
+                touched, stored = None, current.read(table)
+            keys = broadcast_if_small(batch.select(*key).distinct())
+            changed = resolve(current, stored.join(keys, key, "left_semi"), batch)
+            changed = changed.select(*table.columns, bucket.alias("cubo")).hint("rebalance", "cubo")
+            unchanged = stored.join(keys, key, "left_anti").withColumn("cubo", bucket)
+            current.install(current.write(bucketed, unchanged.unionByName(changed), touched))
+
+    return _writer(changes, warehouse, table, upsert)
+
+
+def _writer(
+    rows: DataFrame, warehouse: Warehouse, table: Table, store: Callable[[Warehouse, DataFrame], object]
+) -> DataStreamWriter:
     def apply(batch: DataFrame, _: int) -> None:
-        current = Warehouse(batch.sparkSession, warehouse.root)
-        current.commit(current.write(table, merge(current, batch)))
+        store(Warehouse(batch.sparkSession, warehouse.root), batch)
 
-    writer = changes.writeStream.foreachBatch(apply)
+    writer = rows.writeStream.foreachBatch(apply)
     return writer.option("checkpointLocation", checkpoint_of(warehouse, table.name))

@@ -8,7 +8,7 @@ from duebook.functions.labels import is_ahead, with_labels
 from duebook.model import RULE_INPUTS, SLICE, Table
 from duebook.reports.portfolio import SUMMARY, summary_measures
 from duebook.sources.warehouse import Warehouse
-from duebook.streaming.sinks import maintain
+from duebook.streaming.sinks import replace_each_batch
 
 INPUT_COLUMNS = (*SLICE, "numero_contrato", *RULE_INPUTS)
 RUNNING_SUMMARY = Table("resumen_en_curso", {**SUMMARY.types, "adelantados": "bigint"})
@@ -25,5 +25,4 @@ def summarise(staged: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         .groupBy(*SLICE, "clasificacion")
         .agg(*summary_measures(), F.count_if(is_ahead()).alias("adelantados"))
     )
-    writer = maintain(totals, warehouse, RUNNING_SUMMARY, merge=lambda _, whole: whole)
-    return writer.outputMode("complete")
+    return replace_each_batch(totals, warehouse, RUNNING_SUMMARY).outputMode("complete")

@@ -120,7 +120,9 @@ def _staging(random: Random) -> list[dict]:
                 rows[-1]["fecha_venta"] = random.choice(["2025-02-30", "null", "2025-06"])
             elif damage:
                 rows.append(rows[-1] | ({"plazo": "other"} if damage == "variant" else {}))
-    return rows
+    paid_off = {"numero_contrato": "paid off", "imei": "45", "monto_por_cobrar": "0"}
+    latest = max(rows, key=lambda row: row["fecha_carga"])
+    return [*rows, latest | paid_off | {"estado_dispositivo": "BLOQUEADO"}]
 
 
 def _fact(random: Random, dimensions: dict[Table, list[dict]]) -> list[dict]:

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -117,6 +118,28 @@ def largest_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def break_call(monkeypatch, owner: type, method: str, after: int, error: BaseException) -> None:
+    """Make a method raise ``error`` once, after it has been called that many times."""
+    original, calls = getattr(owner, method), count()
+
+    def failing(*arguments, **options):
+        if next(calls) == after:
+            raise error
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, method, failing)
+
+
+def files_under(uri: str) -> set[Path]:
+    """The Parquet files in a local folder and its subfolders."""
+    return set(Path(uri.removeprefix("file:")).rglob("*.parquet"))
+
+
+def jobs_so_far(spark: SparkSession) -> int:
+    """How many Spark jobs the session has started."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def area_under_roc(scored: Sequence[tuple[float, bool]]) -> float:
     """The chance that a positive case scores above a negative one, ties counting half."""
     positive = [score for score, outcome in scored if outcome]

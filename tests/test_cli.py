@@ -2,15 +2,17 @@
 
 import json
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from duebook.cli import main
-from duebook.model import CLIENT, FACT
+from duebook.model import CLIENT, FACT, STAGING
 from duebook.operators.validation import FAULTS
+from duebook.reports.detail import DETAIL
 from duebook.reports.portfolio import SUMMARY
 from duebook.sources.warehouse import Warehouse
-from tests.support import day, rows_of
+from tests.support import day, export, rows_of, staged
 
 SETTINGS = """
 warehouse = {warehouse}
@@ -71,19 +73,34 @@ def test_a_warehouse_through_its_life(spark, run, tmp_path):
     archived = ["staging_reporte: 1 rows archived", "fact_snapshot: 1 rows archived"]
     assert run("archive", "--into", str(tmp_path / "archive")) == (0, archived)
     assert run("forget", "E2", "undated.csv") == (0, ["1 ledger entries removed"])
-    assert any("staging_reporte" in folder for folder in run("unused")[1])
+    assert any("_retired" in folder for folder in run("unused")[1])
 
 
 def test_a_refused_file_or_slice_gives_exit_code_one(run, tmp_path):
     (tmp_path / "second/undated.csv").write_text("numero_contrato\n2\n2\n")
     run("init")
     code, lines = run("load")
-    assert (code, outcomes(lines)) == (1, ["success", f"failed (duplicate: {FAULTS['duplicate']})"])
+    reason = f"duplicate: {FAULTS['duplicate']}; record 1; column numero_contrato; value: 2"
+    assert (code, outcomes(lines)) == (1, ["success", f"failed ({reason})"])
     assert run("watch", "--once") == (1, lines[1:])
     code, lines = run("rebuild")
     assert (code, outcomes(lines)) == (1, ["loaded", "refused (duplicate)"])
 
 
+def test_another_tool_reads_the_current_rows_after_each_load(run, tmp_path):
+    def published(table, columns: str) -> list[tuple]:
+        files = f"{tmp_path}/warehouse/{table.name}/**/*.parquet"
+        return duckdb.sql(f"SELECT {columns} FROM '{files}' WHERE empresa = 'E2'").fetchall()
+
+    run("init")
+    (tmp_path / "second/empty.csv").write_text("")
+    for balance in (100, 90):
+        (tmp_path / "second/undated.csv").write_text(f"numero_contrato,monto_por_cobrar\n2,{balance}")
+        assert run("load", "--publish", "--today", "2025-05-03")[0] == 1
+        assert published(SUMMARY, "contratos, total_por_cobrar") == [(1, balance)]
+        assert published(DETAIL, "fecha_carga, monto_por_cobrar") == [(day(3), balance)]
+
+
 def test_a_dry_run_names_the_faulty_records(run, tmp_path):
     assert run("check") == (0, ["E1\tRV_E1 30-04-2025.csv\tsound", "E2\tundated.csv\tsound"])
     (tmp_path / "second/undated.csv").write_text('numero_contrato,costo\n"a\nb",1\n2,free\n3\n')
@@ -111,3 +128,18 @@ def test_a_query_is_shown_or_written(spark, awkward_dir, tmp_path, capsys):
     assert "duracion_s" in capsys.readouterr().out
     assert main(["query", "latest_runs", awkward_dir, "--output", str(tmp_path / "runs")]) == 0
     assert pq.read_table(tmp_path / "runs").num_rows == 10
+
+
+def test_a_query_takes_a_day_or_a_contract(spark, awkward_dir, tmp_path):
+    def result(*arguments: str):
+        assert main(["query", *arguments, "--output", str(tmp_path / arguments[0])]) == 0
+        return pq.read_table(tmp_path / arguments[0])
+
+    rows = [staged(1, "A", "7"), staged(1, "B", "7"), staged(1, "A", "8", valor_en_mora=9)]
+    folder = export(tmp_path / "tables", {STAGING: rows})
+    contract = result("contract_lookup", folder, "--company", "B", "--contract", "7")
+    assert rows_of(contract, "empresa", "numero_contrato") == [("B", "7")]
+    listing = result("detail_for_day", awkward_dir, "--day", "2025-05-02")
+    assert set(rows_of(listing, "fecha_carga")) == {(day(2),)}
+    with pytest.raises(SystemExit, match="does not take --day"):
+        main(["query", "latest_runs", awkward_dir, "--day", "2025-05-02"])

@@ -11,6 +11,8 @@ from duebook.operators.dimensions import merge_dimension
 from duebook.operators.star import Star, with_surrogate_keys
 from duebook.plans.core_load import load_staged, rebuild_star
 from duebook.queries import dimensions
+from duebook.sizing import SHUFFLE_PARTITIONS_SETTING
+from duebook.sources.scratch import materialize
 from duebook.sources.warehouse import Warehouse, open_tables
 from tests.awkward import awkward_tables
 from tests.one_by_one import Books
@@ -53,6 +55,17 @@ def test_stored_keys_stay_and_loading_twice_changes_nothing(spark, awkward_dir):
     assert [rows_of(warehouse.read(table)) for table in (FACT, *DIMENSIONS)] == star
 
 
+def test_new_keys_leave_no_gaps_however_many_tasks_give_them(spark, settings, as_if_large):
+    settings({SHUFFLE_PARTITIONS_SETTING: 40})
+    clients, keys = frame(spark, CLIENT, []), []
+    for size in (100, 130, 131):
+        rows = frame(spark, STAGING, [staged(1, "A", "1", cedula=str(n)) for n in range(size)])
+        clients = materialize(merge_dimension(clients, rows, CLIENT, LoadOrder.by_slice()))
+        earlier, keys = keys, rows_of(clients, CLIENT.key, "cedula")
+        assert keys[: len(earlier)] == earlier
+        assert [key - keys[0][0] for key, _ in keys] == list(range(size))
+
+
 def test_new_members_do_not_take_over_orphaned_fact_rows(spark, tmp_path):
     orphans = [
         {"fecha_carga": day(1), "empresa_key": key, "contrato_key": 1, "numero_contrato": "orphan"}

@@ -16,6 +16,7 @@ from duebook.model import (
     RUN_LOG,
     STAGING,
 )
+from duebook.plans.core_load import StarDraft
 from duebook.plans.daily_load import forget_file, load_files
 from duebook.plans.intake import stage_files
 from duebook.plans.replay import load_deliveries
@@ -24,7 +25,7 @@ from duebook.sources.inbox import Inbox, list_files
 from duebook.sources.warehouse import Warehouse
 from tests.awkward import NO_REPORTS, awkward_tables, content
 from tests.one_by_one import Books
-from tests.support import day, export, rows_of
+from tests.support import break_call, day, export, files_under, rows_of
 
 HEADER = "N° CONTRATO;CÉDULA;DISTRIBUIDOR;MONTO POR COBRAR;VALOR EN MORA;DIAS IMPAGO\n"
 GOOD = f"{HEADER}K1;007;Norte;1.200,5;0;4\nK2;008;Norte;0;70;-2\nK3;007;Sur;90;15;0\n;009;;1;1;1\n"
@@ -59,18 +60,6 @@ def stored(spark, warehouse):
     return lambda table, *columns: rows_of(Warehouse(spark, warehouse.root).read(table), *columns)
 
 
-def break_commit(monkeypatch, version: int, error: BaseException) -> None:
-    """Make the commit that would follow ``version`` fail, once."""
-    commit, errors = Warehouse.commit, [error]
-
-    def failing(self, *writes, **options):
-        if self.version == version and errors:
-            raise errors.pop()
-        commit(self, *writes, **options)
-
-    monkeypatch.setattr(Warehouse, "commit", failing)
-
-
 def load_both_ways(warehouse, books: Books, files: list[dict], records: list[dict], folder) -> None:
     """Load deliveries together and one by one, and compare the files' outcomes."""
     describe = itemgetter("empresa", "nombre_archivo", "fecha_recibido", "delimitador")
@@ -138,10 +127,10 @@ def test_faulty_files_fail_alone_and_stay_in_the_inbox(send, stored, tmp_path):
 
 def test_a_known_file_changes_nothing_until_it_is_forgotten(spark, warehouse, send, stored):
     assert send({"a.csv": GOOD}) == ["success"]
-    version = Warehouse(spark, warehouse.root).version
+    files = files_under(warehouse.root)
     star = [stored(table) for table in (FACT, *DIMENSIONS)]
     assert send({"a.csv": GOOD}) == ["omitido"]
-    assert Warehouse(spark, warehouse.root).version == version
+    assert files_under(warehouse.root) == files
 
     assert forget_file(Warehouse(spark, warehouse.root), "E1", "a.csv") == 1
     assert send({"b.csv": GOOD}) == ["success", "success"]
@@ -158,22 +147,37 @@ def test_staging_alone_takes_a_repeated_delivery_again(warehouse, tmp_path):
     assert rows_of(warehouse.read(STAGING), "numero_contrato") == [("same",)]
 
 
-def test_a_header_alone_empties_its_day(send, stored):
-    send({"01-05-2025.csv": GOOD, "02-05-2025.csv": GOOD})
-    assert send({"01-05-2025.csv": HEADER}) == ["success"]
-    assert stored(FACT, "fecha_carga") == [(day(2),)] * 3
-    assert stored(STAGING, "fecha_carga") == [(day(2),)] * 4
+def test_any_reader_sees_a_day_corrected_and_another_emptied(spark, warehouse, send, stored):
+    send({f"0{number}-05-2025.csv": GOOD for number in (1, 2, 3)})
+    changes = {"01-05-2025.csv": HEADER, "02-05-2025.csv": f"{HEADER}K4;007;Sur;1;0;0\n"}
+    assert send(changes) == ["success", "success"]
+    current = [(day(2), "K4"), (day(3), "K1"), (day(3), "K2"), (day(3), "K3")]
+    for table, rows in {FACT: current, STAGING: [*current, (day(3), None)]}.items():
+        plain = spark.read.parquet(warehouse.location(table))
+        assert sorted(plain.columns) == sorted(table.columns)
+        assert rows_of(plain, "fecha_carga", "numero_contrato") == rows
+        assert stored(table, "fecha_carga", "numero_contrato") == rows
+
+
+def test_a_load_whose_fact_cannot_be_written_changes_no_dimension(send, stored, monkeypatch):
+    send({"a.csv": GOOD})
+    star = [stored(table) for table in (FACT, LEDGER, *DIMENSIONS)]
+    break_call(monkeypatch, StarDraft, "write_fact", 0, OSError("disk full"))
+    with pytest.raises(OSError, match="disk full"):
+        send({"b.csv": "numero_contrato;cedula;nombre_cliente;imei;vendedor\nK5;007;new;1;new\n"})
+    assert [stored(table) for table in (FACT, LEDGER, *DIMENSIONS)] == star
+    assert stored(RUN_LOG, "run_id", "status") == [(1, "success"), (2, "failed")]
 
 
-@pytest.mark.parametrize("commits", [0, 1, 2])
+@pytest.mark.parametrize("steps", [0, 1, 2])
 def test_a_load_cut_off_anywhere_is_finished_by_the_next(
-    spark, warehouse, send, stored, monkeypatch, commits
+    spark, warehouse, send, stored, monkeypatch, steps
 ):
-    break_commit(monkeypatch, warehouse.version + commits, PowerCut())
+    break_call(monkeypatch, Warehouse, "install", steps, PowerCut())
     with pytest.raises(PowerCut):
         send(BATCH)
     assert stored(FACT) == stored(LEDGER) == []
-    assert stored(RUN_LOG, "status", "finished_at") == [("running", None)] * (3 if commits else 0)
+    assert stored(RUN_LOG, "status", "finished_at") == [("running", None)] * (3 if steps else 0)
     keys = stored(DISTRIBUTOR)
 
     assert send({}) == ["success", "failed", "failed"]
@@ -185,7 +189,7 @@ def test_a_load_cut_off_anywhere_is_finished_by_the_next(
 
 
 def test_a_breakdown_is_logged_on_every_attempt(warehouse, send, stored, monkeypatch):
-    break_commit(monkeypatch, warehouse.version + 1, OSError("disk full " * 500))
+    break_call(monkeypatch, Warehouse, "install", 1, OSError("disk full " * 500))
     with pytest.raises(OSError, match="disk full"):
         send({"a.csv": GOOD})
     ((status, message),) = stored(RUN_LOG, "status", "error_msg")

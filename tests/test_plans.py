@@ -5,7 +5,7 @@ import re
 import pytest
 
 from duebook.queries.catalog import named_queries
-from tests.support import day, executed_plan
+from tests.support import day, executed_plan, jobs_so_far
 
 
 @pytest.fixture
@@ -30,6 +30,14 @@ def test_a_day_chosen_on_the_detail_reaches_the_scan(query):
     assert "Exchange hashpartitioning" not in plan
 
 
+def test_the_detail_stays_a_lazy_view_when_dimensions_are_large(spark, query, as_if_large):
+    jobs = jobs_so_far(spark)
+    view = query("detail_view")
+    assert jobs_so_far(spark) == jobs
+    plan = executed_plan(view.where(f"fecha_carga = '{day(2)}'"))
+    assert f"EqualTo(fecha_carga,{day(2)})" in fact_scan(plan)
+
+
 @pytest.mark.parametrize("name", ["client_exposure", "top_distributors", "monthly_roll_rates"])
 def test_reports_on_a_few_days_push_those_days_down(query, name):
     assert re.search(r"(In|EqualTo)\(fecha_carga", fact_scan(executed_plan(query(name))))

@@ -8,7 +8,7 @@ from duebook.plans.archive import ArchiveMismatchError, archive_months, archived
 from duebook.plans.publish import publish, publish_view
 from duebook.reports.detail import DETAIL, MASKED_DETAIL, contract_detail, newest_detail
 from duebook.sources.warehouse import Warehouse, no_rows, open_tables
-from tests.support import day, frame, in_order, rows_of, staged
+from tests.support import day, files_under, frame, in_order, rows_of, staged
 
 
 @pytest.fixture
@@ -23,11 +23,11 @@ def test_the_view_and_the_table_show_the_same_detail(spark, trial):
 
 
 def test_publishing_a_day_leaves_the_others(spark, trial):
-    (before,) = publish(trial, MASKED_DETAIL)
+    that_day = f"fecha_carga = '{day(2)}'"
+    before = rows_of(publish(trial, MASKED_DETAIL)[0].where(f"NOT {that_day}"))
     trial.replace(CLIENT, no_rows(spark, CLIENT))
     (after,) = publish(trial, MASKED_DETAIL, days=[day(2)])
-    that_day = f"fecha_carga = '{day(2)}'"
-    assert rows_of(after.where(f"NOT {that_day}")) == rows_of(before.where(f"NOT {that_day}"))
+    assert rows_of(after.where(f"NOT {that_day}")) == before
     assert set(rows_of(after.where(that_day), "cedula")) == {(None,)}
     assert not set(after.columns) & set(NAME_COLUMNS)
 
@@ -57,10 +57,10 @@ def test_a_day_sent_again_replaces_its_archived_copy(spark, warehouse):
 
 
 def test_archived_files_can_be_let_go(spark, warehouse):
-    whole = warehouse.write(STAGING, frame(spark, STAGING, [staged(n, "A", "c") for n in (0, 1)]))
-    warehouse.commit(whole)
+    warehouse.replace(STAGING, frame(spark, STAGING, [staged(n, "A", "c") for n in (0, 1)]))
     archive_months(warehouse, Warehouse.trial(spark))
-    assert any(folder.endswith(whole.write_id) for folder in warehouse.unused_folders())
+    (live,), (retired,) = map(files_under, [warehouse.location(STAGING), *warehouse.unused_folders()])
+    assert str(day(1)) in str(live) and str(day(0)) in str(retired)
 
 
 def test_nothing_leaves_if_the_copy_is_incomplete(spark, trial, warehouse, monkeypatch):
@@ -68,4 +68,5 @@ def test_nothing_leaves_if_the_copy_is_incomplete(spark, trial, warehouse, monke
     monkeypatch.setattr(warehouse, "write", lambda t, rows, keys: write(t, rows.limit(3), keys))
     with pytest.raises(ArchiveMismatchError):
         archive_months(trial, warehouse)
-    assert [Warehouse(spark, root).version for root in (trial.root, warehouse.root)] == [1, 1]
+    assert not any(each.slices(table) for each in (trial, warehouse) for table in (STAGING, FACT))
+    assert not warehouse.holds(STAGING) and not warehouse.holds(FACT)

@@ -21,6 +21,7 @@ PARTLY_OPEN = {
     "insert_company_distributor_dims": (dimensions_sql.MERGED_COMPANIES_AND_DISTRIBUTORS, "clave"),
     "combined_team_dim": (dimensions_sql.COMBINED_TEAMS, "gestor_key"),
     "run_log_append": (loads_sql.ADDED_RUNS, "error_msg"),
+    "failed_load_diagnosis": (loads_sql.FAULTS_OF_FAILED_FILES, "error_msg"),
     "stream_client_upsert": (streams_sql.STREAMED_CLIENTS, "cliente_key"),
 }
 # Estimates and models, whose accuracy has tests of its own.

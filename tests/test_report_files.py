@@ -43,19 +43,37 @@ def test_putting_away_never_overwrites_and_spares_a_correction(tmp_path):
 
 @pytest.mark.parametrize("block_bytes", [1, 2, 7, 1000])
 def test_cuts_fall_between_records_wherever_blocks_end(block_bytes):
-    records = [b'"a\nb";c\n', b"\n", b'"""\n""";""\n', b"last without a line feed"]
+    records = [b'\xef\xbb\xbf"a\nb";c\n', b"\n", b'"""\n""";""\n', b"last without a line feed"]
     data = b"".join(records)
     blocks = (data[start : start + block_bytes] for start in range(0, len(data), block_bytes))
-    digest, cuts = bytes_io.hash_and_cut(blocks, piece_bytes=1)
+    digest, cuts = bytes_io.hash_and_cut(blocks, piece_bytes=1, delimiter=b";")
     assert digest == hashlib.sha256(data).hexdigest()
     assert [data[start:end] for start, end in zip([0, *cuts], cuts, strict=False)] == records
 
 
+@pytest.mark.parametrize("block_bytes", [1, 2, 5, 1000])
+@pytest.mark.parametrize("broken", [b'5" screen;1\n', b'"unclosed;1\n', b'"closed"early;1\n'])
+@pytest.mark.parametrize("rest", [b"a;1\n", b'"a";1\n'])
+def test_cuts_stop_after_the_line_with_broken_quoting(block_bytes, broken, rest):
+    data = b'x;y\n"a\n";1\n' + broken + rest * 20
+    blocks = (data[start : start + block_bytes] for start in range(0, len(data), block_bytes))
+    digest, cuts = bytes_io.hash_and_cut(blocks, piece_bytes=500, delimiter=b";")
+    assert digest == hashlib.sha256(data).hexdigest()
+    assert cuts == {4: 1, 11: 2, 11 + len(broken): 3}
+
+
+def test_a_record_far_larger_than_a_piece_is_read_whole(spark, tmp_path):
+    records = ["before", '"' + "line\n" * 100_000 + '"', "after"]
+    inbox = inbox_with(tmp_path, {"a.csv": "\n".join(["x", *records]).encode()})
+    read = read_records(inspect_files(spark, list_files([inbox]), piece_bytes=10))
+    assert rows_of(read, "registro_id", "texto") == list(enumerate(records, start=1))
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     records = [f'{number};"line\nbreak, ñ"' for number in range(5000)]
-    inbox = inbox_with(tmp_path, {"a.csv": "\n".join(["x;y", *records]).encode()})
+    inbox = inbox_with(tmp_path, {"a.csv": "\n".join(["x;y", *records]).encode()}, delimiter=";")
     read = read_records(inspect_files(spark, list_files([inbox]), piece_bytes=500))
-    assert rows_of(read, "texto") == [(text,) for text in sorted(records)]
+    assert rows_of(read, "registro_id", "texto") == list(enumerate(records, start=1))
     assert largest_share(read) < 2 / spark.sparkContext.defaultParallelism
 
 
@@ -69,8 +87,8 @@ def test_encodings_and_windows_line_ends(spark, tmp_path, encoding):
 
 
 def test_undecodable_bytes_give_a_null_record(spark, tmp_path):
-    files = inspect_files(spark, list_files([inbox_with(tmp_path, {"a.csv": b"x\n\xf1\n"})]))
-    assert rows_of(read_records(files), "texto") == [(None,)]
+    files = inspect_files(spark, list_files([inbox_with(tmp_path, {"a.csv": b"x\na\n\xf1\n"})]))
+    assert rows_of(read_records(files), "registro_id", "texto") == [(1, "a"), (2, None)]
 
 
 def test_a_file_that_changes_after_hashing_gives_a_null_record(spark, tmp_path):

@@ -14,8 +14,9 @@ from duebook.streaming.backfill import backfill
 from duebook.streaming.clients import upsert_clients
 from duebook.streaming.contracts import CONTRACT_STATE, track_contracts
 from duebook.streaming.loads import drain, load_arrivals
+from duebook.streaming.sinks import checkpoint_of
 from duebook.streaming.summary import RUNNING_SUMMARY, summarise
-from tests.support import arrow_table, day, frame, rows_of, staged
+from tests.support import arrow_table, day, files_under, frame, rows_of, staged
 
 
 @pytest.fixture
@@ -36,24 +37,22 @@ def feed(spark, warehouse, tmp_path):
 
 
 @pytest.fixture
-def crash_after(monkeypatch):
-    """A function that makes a job break down right after it has committed a version."""
-    commit = Warehouse.commit
+def crash_once(monkeypatch):
+    """A function that makes the next job break down right after it has changed its table."""
+    install, errors = Warehouse.install, []
 
-    def arm(version: int) -> None:
-        def commit_and_crash(self, *writes, **options):
-            commit(self, *writes, **options)
-            if self.version == version:
-                raise OSError("crashed")
+    def install_and_crash(self, *drafts):
+        install(self, *drafts)
+        if errors:
+            raise errors.pop()
 
-        monkeypatch.setattr(Warehouse, "commit", commit_and_crash)
+    monkeypatch.setattr(Warehouse, "install", install_and_crash)
+    return lambda: errors.append(OSError("crashed"))
 
-    return arm
 
-
-def test_the_summary_counts_a_repeated_batch_once(warehouse, feed, crash_after):
+def test_the_summary_counts_a_repeated_batch_once(warehouse, feed, crash_once):
     feed(summarise, STAGING, [staged(9, "A", "1", monto_por_cobrar=5)])
-    crash_after(warehouse.version + 2)
+    crash_once()
     with pytest.raises(StreamingQueryException):
         feed(summarise, STAGING, [staged(n, "A", "2", monto_por_cobrar=7) for n in (9, -400)])
     summary = feed(summarise, STAGING, []).read(RUNNING_SUMMARY)
@@ -61,12 +60,14 @@ def test_the_summary_counts_a_repeated_batch_once(warehouse, feed, crash_after):
     assert figures == [(day(-400), 1, 7), (day(9), 2, 12)]
 
 
-def test_a_backfill_takes_several_batches_and_restores_the_session(spark, warehouse, settings):
+def test_a_backfill_takes_several_batches_in_a_session_of_its_own(spark, warehouse, settings):
     settings({SHUFFLE_PARTITIONS_SETTING: 500})
     rows = frame(spark, STAGING, [staged(1, "A", str(number)) for number in range(40)])
     filled = backfill(rows, summarise, warehouse, batches=4)
     assert rows_of(filled.read(RUNNING_SUMMARY), "contratos") == [(40,)]
-    assert filled.version == warehouse.version + 4
+    checkpoint = Path(checkpoint_of(filled, RUNNING_SUMMARY.name).removeprefix("file:"))
+    assert len(list(checkpoint.glob("commits/[0-9]"))) == 4
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
     assert spark.conf.get(SHUFFLE_PARTITIONS_SETTING) == "500"
 
 
@@ -80,16 +81,26 @@ def test_a_late_row_never_overwrites_a_client_and_keys_stay(spark, warehouse, fe
     assert [row[1:] for row in first] == [("stored", None), ("x", "newer")] and first[0][0] == 40
     late = staged(4, "B", "0", cedula="x", nombre_cliente="older")
     *known, added = clients_after(late, staged(1, "A", "2", cedula="a"))
-    assert known == first and added[0] > first[-1][0]
+    assert known == first and added[0] == first[-1][0] + 1
+
+
+def test_a_batch_of_one_client_rewrites_one_bucket(warehouse, feed):
+    feed(upsert_clients, STAGING, [staged(1, "A", "1", cedula=str(n)) for n in range(200)])
+    before = files_under(warehouse.location(CLIENT))
+    after = feed(upsert_clients, STAGING, [staged(2, "A", "1", cedula="7", nombre_cliente="new")])
+    assert len({file.parent for file in before}) > 20
+    assert len({file.parent for file in before ^ files_under(warehouse.location(CLIENT))}) == 1
+    names = dict(clients := rows_of(after.read(CLIENT), "cedula", "nombre_cliente"))
+    assert (len(clients), names["7"], names["8"]) == (200, "new", None)
 
 
-def test_contract_state_takes_repeated_batches_and_late_days(spark, warehouse, feed, crash_after):
+def test_contract_state_takes_repeated_batches_and_late_days(spark, warehouse, feed, crash_once):
     def snapshot(number: int, overdue: int | None) -> dict:
         contract = {"empresa_key": 1, "numero_contrato": "1", "monto_por_cobrar": number}
         return contract | {"fecha_carga": day(number), "valor_en_mora": overdue}
 
     warehouse.replace(COMPANY, frame(spark, COMPANY, [{"empresa_key": 1, "empresa": "A"}]))
-    crash_after(warehouse.version + 1)
+    crash_once()
     with pytest.raises(StreamingQueryException):
         feed(track_contracts, FACT, [snapshot(9, None), snapshot(5, 3)])
     state = feed(track_contracts, FACT, [snapshot(2, 1)]).read(CONTRACT_STATE)
@@ -103,12 +114,12 @@ def test_arrivals_include_a_correction_under_the_same_path(spark, warehouse, tmp
     folder.mkdir()
     crashes = [OSError("crashed")]
 
-    def crash_once(_) -> None:
+    def crash(_) -> None:
         if crashes:
             raise crashes.pop()
 
     inboxes = [Inbox("A", str(folder), "*.csv")]
-    writer = load_arrivals(warehouse, inboxes, str(tmp_path / "processed"), on_report=crash_once)
+    writer = load_arrivals(warehouse, inboxes, str(tmp_path / "processed"), on_report=crash)
     Path(folder, "01-05-2025.csv").write_text("numero_contrato\nfirst\n")
     Path(folder, "02-05-2025.csv").write_text("")
     with pytest.raises(StreamingQueryException):
@@ -119,4 +130,4 @@ def test_arrivals_include_a_correction_under_the_same_path(spark, warehouse, tmp
     final = Warehouse(spark, warehouse.root)
     assert rows_of(final.read(FACT), "numero_contrato") == [("corrected",)]
     runs = rows_of(final.read(RUN_LOG), "run_id", "status")
-    assert runs == [(1, "success"), (2, "failed"), (3, "success")]
+    assert runs == [(1, "success"), (2, "failed"), (3, "failed"), (4, "success")]

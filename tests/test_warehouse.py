@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from duebook.model import COMPANY, STAGING
+from duebook.sources.folders import Folder
 from duebook.sources.scratch import SHARED_FOLDER_SETTING, materialize
-from duebook.sources.warehouse import ConcurrentChangeError, Warehouse, open_tables
-from tests.support import day, executed_plan, export, frame, rows_of, staged
+from duebook.sources.warehouse import UnsettledWarehouseError, Warehouse, open_tables
+from tests.support import break_call, day, executed_plan, export, frame, rows_of, staged
 
 
 def slice_write(warehouse: Warehouse, number: int, company: str, *contracts: str):
@@ -23,65 +24,74 @@ def contracts(tables) -> list[str]:
 def test_a_slice_is_replaced_or_emptied_alone(spark, warehouse):
     rows = [staged(1, "A", "a1"), staged(1, "B", "b1"), staged(2, "A", "a2")]
     warehouse.replace(STAGING, frame(spark, STAGING, rows))
-    warehouse.commit(slice_write(warehouse, 1, "A", "x", "y"))
+    warehouse.install(slice_write(warehouse, 1, "A", "x", "y"))
     assert contracts(warehouse) == ["a2", "b1", "x", "y"]
-    warehouse.commit(slice_write(warehouse, 1, "A", "z"), slice_write(warehouse, 1, "B"))
+    warehouse.install(slice_write(warehouse, 1, "A", "z"), slice_write(warehouse, 1, "B"))
     assert contracts(Warehouse(spark, warehouse.root)) == ["a2", "z"]
 
 
-def test_any_company_name_survives_being_a_folder_name(warehouse):
-    names = ["", "007", "7", "a/b=%2F", "Ñ *"]
+def test_any_company_name_survives_being_a_folder_name(spark, tmp_path):
+    names = ["", "".join(map(chr, range(1, 65))), "007", "7", "[\\]^_`{|}~\x7f", "a/b=%2F", "Ñ *"]
+    origin = export(tmp_path, {STAGING: [staged(1, name, "old") for name in names]})
+    trial = Warehouse.trial(spark, origin)
     for _ in range(2):
-        warehouse.commit(*(slice_write(warehouse, 1, name, "c") for name in names))
-    assert rows_of(warehouse.read(STAGING), "empresa") == [(name,) for name in names]
+        trial.install(*(slice_write(trial, 1, name, "c") for name in names))
+    assert rows_of(trial.read(STAGING), "empresa") == [(name,) for name in names]
 
 
-def test_a_write_shows_only_once_it_is_committed(spark, warehouse):
-    warehouse.commit(slice_write(warehouse, 1, "A", "old"))
-    earlier_reader = Warehouse(spark, warehouse.root)
-    write = slice_write(warehouse, 1, "A", "new")
-    assert contracts(Warehouse(spark, warehouse.root)) == ["old"]
-    assert contracts(warehouse.preview(write)) == ["new"]
-    warehouse.commit(write)
-    assert contracts(Warehouse(spark, warehouse.root)) == ["new"]
-    assert contracts(earlier_reader) == ["old"]
+def test_a_draft_shows_only_once_it_is_installed(spark, warehouse):
+    warehouse.install(slice_write(warehouse, 1, "A", "old"))
+    draft = slice_write(warehouse, 1, "A", "new")
+    assert contracts(open_tables(spark, warehouse.root)) == ["old"]
+    warehouse.install(draft)
+    assert contracts(open_tables(spark, warehouse.root)) == ["new"]
 
 
-def test_the_later_of_two_writers_is_refused(spark, warehouse):
-    rival = Warehouse(spark, warehouse.root)
-    warehouse.commit(slice_write(warehouse, 1, "A", "first"))
-    with pytest.raises(ConcurrentChangeError):
-        rival.commit(slice_write(rival, 2, "A", "second"))
-    assert contracts(Warehouse(spark, warehouse.root)) == ["first"]
+@pytest.mark.parametrize("moves", range(6))
+def test_a_crash_among_the_moves_leaves_all_or_nothing(spark, warehouse, monkeypatch, moves):
+    warehouse.replace(STAGING, frame(spark, STAGING, [staged(1, name, "old") for name in "AB"]))
+    drafts = slice_write(warehouse, 1, "A", "new"), slice_write(warehouse, 1, "B")
+    break_call(monkeypatch, Folder, "move", moves, OSError("power cut"))
+    with pytest.raises(OSError, match="power cut"):
+        warehouse.install(*drafts)
+    if moves:
+        with pytest.raises(UnsettledWarehouseError):
+            open_tables(spark, warehouse.root)
+    assert contracts(Warehouse(spark, warehouse.root)) == (["new"] if moves else ["old", "old"])
 
 
 def test_the_origin_is_read_but_never_changed(spark, tmp_path):
     origin = export(tmp_path / "origin", {STAGING: [staged(1, "A", "a"), staged(1, "B", "b")]})
     before = {path: path.read_bytes() for path in Path(origin).iterdir()}
     trial = Warehouse.trial(spark, origin)
-    trial.commit(slice_write(trial, 1, "A", "x"))
+    trial.install(slice_write(trial, 1, "A", "x"))
     assert contracts(trial) == contracts(Warehouse.trial(spark, trial.root)) == ["b", "x"]
     assert {path: path.read_bytes() for path in Path(origin).iterdir()} == before
 
+    started = Warehouse.create(spark, str(tmp_path / "started"), origin)
+    plain = spark.read.parquet(started.location(STAGING))
+    assert rows_of(plain, "numero_contrato") == [("a",), ("b",)]
+
 
 def test_a_slice_of_a_mistyped_year_leaves_the_table_readable(spark, tmp_path):
     trial = Warehouse.trial(spark, export(tmp_path, {STAGING: [staged(1, "A", "a")]}))
     long_ago = (date(225, 5, 1) - day(0)).days
     for contract in ("first", "second"):
-        trial.commit(slice_write(trial, long_ago, "A", contract))
+        trial.install(slice_write(trial, long_ago, "A", contract))
     assert contracts(trial) == ["a", "second"]
 
 
-def test_replaced_and_abandoned_folders_are_listed_as_unused(warehouse):
-    replaced, current, abandoned = (slice_write(warehouse, 1, "A", name) for name in "abc")
-    warehouse.commit(replaced, current)
-    unused = {folder.rpartition("=")[2] for folder in warehouse.unused_folders()}
-    assert unused == {replaced.write_id, abandoned.write_id}
+def test_replaced_and_abandoned_rows_are_kept_aside_and_listed(spark, warehouse):
+    for contract in ("replaced", "current"):
+        warehouse.install(slice_write(warehouse, 1, "A", contract))
+    slice_write(warehouse, 1, "A", "abandoned")
+    aside = spark.read.parquet(*warehouse.unused_folders(), recursiveFileLookup=True)
+    assert rows_of(aside, "numero_contrato") == [("abandoned",), ("replaced",)]
 
 
 def test_reading_a_slice_opens_no_other(warehouse):
     for number, company in [(1, "A"), (1, "B"), (2, "A")]:
-        warehouse.commit(slice_write(warehouse, number, company, "c"))
+        warehouse.install(slice_write(warehouse, number, company, "c"))
     one_slice = f"empresa = 'A' AND fecha_carga = '{day(1)}'"
     plan = executed_plan(warehouse.read(STAGING).where(one_slice))
     pruning = plan.partition("PartitionFilters: [")[2].partition("PushedFilters")[0]
@@ -94,6 +104,8 @@ def test_misuse_is_reported(spark, warehouse, tmp_path):
         Warehouse.create(spark, warehouse.root)
     with pytest.raises(FileNotFoundError):
         open_tables(spark, str(tmp_path / "nowhere"))
+    with pytest.raises(ValueError, match="outside of the given slices"):
+        warehouse.write(STAGING, frame(spark, STAGING, [staged(1, "A", "a")]), [(day(2), "A")])
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):
