@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from duebook.llm.binomial import upper_bound
 from duebook.llm.tasks import Carried
 from duebook.llm.text_measures import with_measures
-from duebook.sizing import broadcast_if_small
+from duebook.sizing import fits_broadcast
 from duebook.sources.scratch import materialize
 
 _GRADES = 200
@@ -138,10 +138,14 @@ def _grades() -> Column:
 
 def _labelled(docs: DataFrame, labels: DataFrame, stratum: str) -> DataFrame:
     worst = labels.groupBy("doc_id").agg((F.min("quality") > 0).alias("good")).dropna()
+    worst = materialize(worst)
     texts = docs.select("doc_id", "text", F.col(stratum).cast("string").alias("stratum"))
-    measured = with_measures(texts.join(broadcast_if_small(materialize(worst)), "doc_id"))
+    if fits_broadcast(worst):
+        # This only spares measuring the unlabelled texts. Either way no text is shuffled.
+        texts = texts.join(F.broadcast(worst), "doc_id", "left_semi")
     held_out = (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("held_out")
-    graded = measured.where("NOT base_failed").withColumn("grades", _grades())
+    measured = with_measures(texts).where("NOT base_failed")
+    graded = measured.withColumn("grades", _grades()).join(worst, "doc_id")
     return materialize(graded.select("doc_id", "stratum", "good", held_out, "grades").distinct())
 
 
