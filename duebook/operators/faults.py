@@ -14,7 +14,7 @@ FAULT_PLACE = ("posicion", "columna", "valor")
 
 
 def with_fault_places(files: DataFrame, records: DataFrame) -> DataFrame:
-    """Add ``FAULT_PLACE`` to validated files: where their ``fallo`` first shows, and the text there.
+    """Add ``FAULT_PLACE`` to validated files: where their ``fallo`` first shows, with its text.
 
     ``records`` need to be only those of the faulty files, with their places as ``registro_id``.
     """
@@ -39,7 +39,8 @@ def with_fault_places(files: DataFrame, records: DataFrame) -> DataFrame:
         .otherwise(F.col("first.at"))
     )
     traced = join_per_file(files, per_contract.groupBy("archivo_id").agg(first), "archivo_id")
-    return traced.withColumn("at", at).select(files["*"], "first.posicion", "at.columna", "at.valor")
+    traced = traced.withColumn("at", at)
+    return traced.select(files["*"], "first.posicion", "at.columna", "at.valor")
 
 
 def own_faults() -> Column:

@@ -56,7 +56,7 @@ def key_tallies(blocks: DataFrame, key: str, *within: str, **more: Column) -> li
 
 
 def kept_or_new_key(key: str, tallies: Collection[Row], top: int = 0) -> Column:
-    """The last step: a row's own ``key``, or else the next that no row has and that is above ``top``.
+    """The last step: a row's own ``key``, or else the next above all rows' keys and ``top``.
 
     New keys leave no gaps, so the greatest key grows by the number of new members and no more.
     """

@@ -71,7 +71,8 @@ class StarDraft:
         stored = {dimension: read(dimension) for dimension in sources}
 
         def write(members: Members) -> Draft:
-            return warehouse.write(members.dimension, members.merged_into(stored[members.dimension]))
+            dimension = members.dimension
+            return warehouse.write(dimension, members.merged_into(stored[dimension]))
 
         self._warehouse, self._members = warehouse, staged_members(stored, sources, order)
         drafts = side_by_side(warehouse.spark, *(partial(write, each) for each in self._members))
@@ -80,7 +81,7 @@ class StarDraft:
     def write_fact(
         self, staged: DataFrame, slices: Collection[Sequence[date | str]] | None = None
     ) -> Draft:
-        """Write the fact rows that replace ``slices``, by day and company name, or the whole fact."""
+        """Write the fact rows that replace ``slices`` (day, company name) or the whole fact."""
         rows = fact_rows(staged, [members.lookup() for members in self._members])
         if slices is None:
             return self._warehouse.write(FACT, rows)

@@ -90,7 +90,7 @@ class Load:
         self._warehouse.install(self._entries(RUN_LOG, self.attempts.running(self._new_files)))
 
     def stage_and_merge(self) -> tuple[Intake, StarDraft | None]:
-        """Replace the staging slices, and write the dimensions with every accepted file merged in."""
+        """Replace the staging slices, and write the dimensions with accepted files merged in."""
         intake, star = take_in(self._warehouse, self._files), None
         accepted = intake.files.where(has_outcome(SUCCESS)).select("archivo_id", "empresa")
         if files := [file.archivo_id for file in accepted.collect()]:
@@ -102,7 +102,7 @@ class Load:
         return intake, star
 
     def finish(self, intake: Intake, star: StarDraft | None) -> DataFrame:
-        """Install dimensions, fact slices, ledger entries and outcomes; returns the files' report."""
+        """Install dimensions, fact slices, ledger entries and outcomes; returns the report."""
         warehouse = self._warehouse
 
         def outcomes() -> tuple[DataFrame, Draft]:

@@ -58,7 +58,7 @@ def compare_models(staged: DataFrame) -> DataFrame:
     """Rows and members per company and class, counted through each model's own dimensions."""
     accepted = accepted_rows(staged, pin(validate_slices(staged)))
 
-    empty = {dimension: no_rows(staged.sparkSession, dimension) for dimension in (DISTRIBUTOR, TEAM)}
+    empty = {table: no_rows(staged.sparkSession, table) for table in (DISTRIBUTOR, TEAM)}
     combined, members = side_by_side(
         staged.sparkSession,
         partial(combined_teams, accepted),

@@ -26,8 +26,10 @@ def delivered(spark: SparkSession, folder: str) -> Iterator[Delivered]:
         yield deliver(tables.read(DELIVERIES), tables.read(RECORDS), root)
 
 
-def load_delivered(warehouse: Warehouse, deliveries: Delivered, day: date | None = None) -> DataFrame:
-    """Run the daily load on the inboxes, or on one day's files; its report has their ``archivo_id``."""
+def load_delivered(
+    warehouse: Warehouse, deliveries: Delivered, day: date | None = None
+) -> DataFrame:
+    """Run the daily load on all files or on one day's; its report has their ``archivo_id``."""
     files = [file for file in list_files(deliveries.inboxes) if day in (None, file.fecha_recibido)]
     return with_delivery_ids(load_files(warehouse, files, f"{deliveries.root}/processed"))
 

@@ -113,7 +113,7 @@ def failed_load_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def published_tables_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish detail and summary before the loads and after each day's, and count what they hold."""
+    """Publish detail and summary first and after each day's load, and count what they hold."""
     warehouse = Warehouse.trial(spark, folder)
     group = [*SLICE, "clasificacion"]
 
@@ -209,7 +209,7 @@ def archive_old_months(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trial_with_copies(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
-    """A trial that has written ``tables`` itself, so that nothing of them is read from ``folder``."""
+    """A trial with its own copy of ``tables``, so that none of them is read from ``folder``."""
     warehouse = Warehouse.trial(spark, folder)
     warehouse.install(*(warehouse.write(table, warehouse.read(table)) for table in tables))
     return warehouse

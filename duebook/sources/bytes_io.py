@@ -122,9 +122,9 @@ def hash_and_cut(
 ) -> tuple[str, dict[int, int]]:
     """A file's SHA-256, and offsets between records with the number of records before each.
 
-    The first offset ends the header, and the others are about ``piece_bytes`` apart. They stop after
-    the first record with broken quoting, which counts as one line unless ``damaged`` gives its span.
-    So a stray quote never makes one huge record of the rest of the file.
+    The first offset ends the header, and the others are about ``piece_bytes`` apart. They stop
+    after the first record with broken quoting, which counts as one line unless ``damaged`` gives
+    its span. So a stray quote never makes one huge record of the rest of the file.
     """
     digest, framer, cuts = hashlib.sha256(), Framer(delimiter), {}
     records = next_cut = last_end = next_line_end = 0

@@ -62,7 +62,8 @@ def fingerprints(deliveries: DataFrame, records: DataFrame) -> DataFrame:
         return {"hash_archivo": digest.hexdigest(), "bytes_file": size}
 
     files = pin(deliveries.select("archivo_id", "encabezado"))
-    records = records.join(broadcast_if_small(files.select("archivo_id")), "archivo_id", "left_semi")
+    wanted = broadcast_if_small(files.select("archivo_id"))
+    records = records.join(wanted, "archivo_id", "left_semi")
     return _per_file(files, records, fingerprint, "hash_archivo string, bytes_file bigint")
 
 
@@ -87,7 +88,8 @@ def deliver(deliveries: DataFrame, records: DataFrame, root: str) -> Delivered:
         new = Inbox(company, f"{root}/inbox-{len(inboxes)}", report_pattern(company), delimiter)
         inbox = inboxes.setdefault((company, delimiter), new)
         copies[arrival := (file.fecha_recibido, company, name)] += 1
-        uri = f"{day_folder(inbox.folder, file.fecha_recibido, copies[arrival])}/{file.archivo_id}.csv"
+        folder = day_folder(inbox.folder, file.fecha_recibido, copies[arrival])
+        uri = f"{folder}/{file.archivo_id}.csv"
         targets.append((file.archivo_id, file.encabezado, name, delimiter, uri))
 
     def write(file: dict, content: Iterator[Lines]) -> dict:
@@ -113,7 +115,8 @@ def deliver(deliveries: DataFrame, records: DataFrame, root: str) -> Delivered:
 
 def with_delivery_ids(report: DataFrame) -> DataFrame:
     """Add the ``archivo_id`` that each delivered file's ``uri`` is named after."""
-    return report.withColumn("archivo_id", F.regexp_extract("uri", r"([^/]+)\.csv$", 1).cast("long"))
+    stem = F.regexp_extract("uri", r"([^/]+)\.csv$", 1)
+    return report.withColumn("archivo_id", stem.cast("long"))
 
 
 def _per_file(

@@ -49,7 +49,8 @@ def inspect_files(
         delimiter = file["delimitador"].encode(encoding, "replace")
         try:
             note, blocks = bytes_io.note_of(uri) or {}, bytes_io.read_blocks(uri)
-            digest, cuts = bytes_io.hash_and_cut(blocks, piece_bytes, delimiter, note.get("damaged"))
+            damaged = note.get("damaged")
+            digest, cuts = bytes_io.hash_and_cut(blocks, piece_bytes, delimiter, damaged)
         except (FileNotFoundError, PermissionError):
             return file
         file = file | {"hash_archivo": digest, "cuts": list(cuts.items())}

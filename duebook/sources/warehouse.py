@@ -182,8 +182,8 @@ class Warehouse(StoredTables):
         return Draft(table, folder, {folder: table.name})
 
     def write_part(self, table: Table, rows: DataFrame, name: str) -> Draft:
-        """Write a few rows as one file, to be added to a log or to replace its file of that name."""
-        folder = self._written(table, rows.coalesce(1))
+        """Write a few rows as one file, to add to a log or to replace its file of that name."""
+        folder = self._written(table, rows.coalesce(1), maxRecordsPerFile=0)
         (file,) = (file for file in Folder(self.spark, folder).names() if file.startswith("part-"))
         return Draft(table, folder, {f"{folder}/{file}": f"{table.name}/{name}.parquet"})
 
@@ -235,10 +235,10 @@ class Warehouse(StoredTables):
         folders = (Folder(self.spark, f"{self.root}/{name}") for name in (_RETIRED, _DRAFTS))
         return [f"{folder.uri}/{name}" for folder in folders for name in folder.names()]
 
-    def _written(self, table: Table, rows: DataFrame) -> str:
+    def _written(self, table: Table, rows: DataFrame, **options: int) -> str:
         folder = self.new_draft()
         rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in table.types.items()))
-        rows.write.option("maxRecordsPerFile", 0).partitionBy(*table.slice_by).parquet(folder)
+        rows.write.options(**options).partitionBy(*table.slice_by).parquet(folder)
         return folder
 
     def _finish_moves(self) -> None:

@@ -67,7 +67,10 @@ def upsert_each_batch(
 
 
 def _writer(
-    rows: DataFrame, warehouse: Warehouse, table: Table, store: Callable[[Warehouse, DataFrame], object]
+    rows: DataFrame,
+    warehouse: Warehouse,
+    table: Table,
+    store: Callable[[Warehouse, DataFrame], object],
 ) -> DataStreamWriter:
     def apply(batch: DataFrame, _: int) -> None:
         store(Warehouse(batch.sparkSession, warehouse.root), batch)

@@ -95,7 +95,8 @@ def test_another_tool_reads_the_current_rows_after_each_load(run, tmp_path):
     run("init")
     (tmp_path / "second/empty.csv").write_text("")
     for balance in (100, 90):
-        (tmp_path / "second/undated.csv").write_text(f"numero_contrato,monto_por_cobrar\n2,{balance}")
+        report = f"numero_contrato,monto_por_cobrar\n2,{balance}"
+        (tmp_path / "second/undated.csv").write_text(report)
         assert run("load", "--publish", "--today", "2025-05-03")[0] == 1
         assert published(SUMMARY, "contratos, total_por_cobrar") == [(1, balance)]
         assert published(DETAIL, "fecha_carga, monto_por_cobrar") == [(day(3), balance)]

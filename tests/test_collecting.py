@@ -62,7 +62,8 @@ def test_a_phone_is_judged_by_all_its_contracts(run):
         row("A", "no serial", "000000", "ACTIVO", 0),
     ]
     phones = run(collecting.device_lock_mismatches, {STAGING: rows})
-    assert rows_of(phones, "imei", "accion", "numero_contrato", "contratos", "total_por_cobrar") == [
+    columns = "imei", "accion", "numero_contrato", "contratos", "total_por_cobrar"
+    assert rows_of(phones, *columns) == [
         ("11", "bloquear", "late", 2, 80),
         ("33", "liberar", "paid off", 1, 0),
         ("44", "desbloquear", "caught up", 1, 10),
@@ -88,7 +89,7 @@ def test_a_day_emptied_by_a_header_alone_raises_the_volume_alert(run):
         return entry | {"empresa": "A", "fecha_carga": day(number)}
 
     rows = [staged(n, "A", str(c), monto_por_cobrar=10) for n in (1, 2) for c in range(4)]
-    ledger = [loaded(3, 4, hour=1), loaded(3, 0, hour=2), loaded(4, 0, hour=3), loaded(4, 4, hour=4)]
+    ledger = [loaded(*file, hour) for hour, file in enumerate([(3, 4), (3, 0), (4, 0), (4, 4)])]
     alerts = run(quality.slice_volume_alert, {STAGING: rows, LEDGER: ledger})
     assert rows_of(alerts, "fecha_carga", "contratos", "pct_contratos", "alerta") == [
         (day(1), 4, None, False),

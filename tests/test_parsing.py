@@ -131,4 +131,5 @@ def test_a_file_reports_the_first_day_in_its_name(spark):
 
 def test_a_huge_exponent_is_no_number_and_raises_nothing(spark):
     texts = ["1e2147483647", "12e2147483646", "-1E99999999999", "1e20", "1e19", "0e2147483647"]
-    assert evaluate(spark, parsing.european_number(F.col("text")), texts) == [*[None] * 4, 10**19, 0]
+    numbers = evaluate(spark, parsing.european_number(F.col("text")), texts)
+    assert numbers == [*[None] * 4, 10**19, 0]

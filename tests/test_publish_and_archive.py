@@ -59,7 +59,8 @@ def test_a_day_sent_again_replaces_its_archived_copy(spark, warehouse):
 def test_archived_files_can_be_let_go(spark, warehouse):
     warehouse.replace(STAGING, frame(spark, STAGING, [staged(n, "A", "c") for n in (0, 1)]))
     archive_months(warehouse, Warehouse.trial(spark))
-    (live,), (retired,) = map(files_under, [warehouse.location(STAGING), *warehouse.unused_folders()])
+    folders = warehouse.location(STAGING), *warehouse.unused_folders()
+    (live,), (retired,) = map(files_under, folders)
     assert str(day(1)) in str(live) and str(day(0)) in str(retired)
 
 
