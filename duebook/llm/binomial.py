@@ -7,7 +7,8 @@ def lower_tail(hits: int, trials: int, rate: float) -> float:
     """The chance of at most ``hits`` in ``trials``, at a ``rate`` strictly between 0 and 1."""
     counts = np.arange(hits + 1)
     log_ways = np.cumsum(np.log((trials - counts[:-1]) / counts[1:]))
-    log_chances = np.append(0, log_ways) + counts * np.log(rate) + (trials - counts) * np.log1p(-rate)
+    log_each = counts * np.log(rate) + (trials - counts) * np.log1p(-rate)
+    log_chances = np.append(0, log_ways) + log_each
     return float(np.exp(np.logaddexp.reduce(log_chances)))
 
 

@@ -1,4 +1,4 @@
-"""A corpus in blocks of bounded size, which ask each other about hashed keys through Spark shuffles.
+"""A corpus in blocks of bounded size, which ask each other about hashed keys through shuffles.
 
 Deduplication needs a verdict on every few bytes of text: is this window, anchor or signature found
 anywhere else? A Spark row for each would shuffle ten times the corpus. Instead each block reduces
@@ -82,7 +82,7 @@ class Blocks:
     def apply(
         self, compute: Callable[..., Columns], schema: StructType | str, *answers: Answers
     ) -> DataFrame:
-        """The rows that ``compute`` makes of each block and its records among each of ``answers``."""
+        """The rows that ``compute`` makes of each block and its records in each of ``answers``."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         fields, count, text = to_arrow_schema(schema), self.count, self._text
         kinds = [each.kind for each in answers]

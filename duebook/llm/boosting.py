@@ -15,7 +15,7 @@ _LEAST_FEATURES = 8
 
 @dataclass(frozen=True)
 class _Tree:
-    """A complete binary tree whose root is node 1. Node ``n`` has the children ``2n`` and ``2n + 1``."""
+    """A complete binary tree. Its root is node 1, and node n has the children 2n and 2n + 1."""
 
     features: np.ndarray
     limits: np.ndarray
@@ -39,7 +39,7 @@ class BoostedTrees:
     def fit(
         cls, features: np.ndarray, labels: np.ndarray, rounds: int = 80, depth: int = 6
     ) -> "BoostedTrees":
-        """Take ``rounds`` Newton steps on the logistic loss. The same input gives the same model."""
+        """Take ``rounds`` Newton steps on the logistic loss, with a fixed seed."""
         rng, shares = np.random.default_rng(0), np.arange(1, _BINS + 1) / _BINS
         limits = np.quantile(features, shares, axis=1, method="lower").T
         bins = np.array([np.searchsorted(*pair) for pair in zip(limits, features)], np.uint8)

@@ -31,7 +31,7 @@ TAG_KINDS = {
 # Words that sites commonly use in class, id and role attributes, by what they suggest.
 ATTRIBUTE_KINDS = {
     "content_word": "article body content entry main post prose story text",
-    "menu_word": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination",
+    "menu_word": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination",
     "header_word": "banner brand head header logo masthead topbar",
     "footer_word": "colophon contentinfo copyright foot footer legal",
     "sidebar_word": "aside complementary rail side sidebar widget widgets",
@@ -115,7 +115,7 @@ class _PageReader:
         self._run, self._link_chars, self._in_link = [], 0, False
 
     def read(self, html: str) -> None:
-        position, never_closed = 0, set()
+        position, unclosed = 0, set()
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
                 self._text(html[position : markup.start()])
@@ -137,13 +137,13 @@ class _PageReader:
                 self._end_run()
             elif tag == "body" and not closing:
                 self._forest.annotated[self._open[0][1]] = bool(_read_attributes(attributes)[1])
-            elif tag in _UNSEEN and not (closing or attributes.endswith("/") or tag in never_closed):
+            elif tag in _UNSEEN and not (closing or attributes.endswith("/") or tag in unclosed):
                 if end := _UNSEEN[tag].search(html, position):
                     position = end.end()
                 elif tag in ("script", "style"):
                     position = len(html)
                 else:
-                    never_closed.add(tag)
+                    unclosed.add(tag)
         self._text(html[position:])
         self._end_run()
         while self._open:

@@ -58,7 +58,7 @@ class Tree:
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix with a row per feature and a column per node."""
     tree, kinds = Tree(forest), np.array(forest.kinds)
-    own_chars, own_links = np.array([len(text) for text in forest.texts]), np.array(forest.link_chars)
+    own_chars, own_links = np.array(list(map(len, forest.texts))), np.array(forest.link_chars)
     is_text, own_plain = own_chars > 0, own_chars - own_links
     chars, plain, runs = tree.below(own_chars), tree.below(own_plain), tree.below(is_text)
     link_density, page_share = _share(chars - plain, chars), _share(plain, plain[tree.roots])

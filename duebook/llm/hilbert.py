@@ -4,7 +4,7 @@ import numpy as np
 
 
 def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
-    """The position of each row of ``points``, whose coordinates have ``bits`` bits, 63 in all at most.
+    """The position of each row of ``points``, with ``bits`` bits per coordinate and 63 at most.
 
     After Skilling, "Programming the Hilbert curve" (2004): from the coarsest level down, turn and
     mirror the finer bits into the frame of their cell; what results is the key's Gray code.

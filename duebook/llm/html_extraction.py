@@ -27,7 +27,7 @@ _BATCH_BYTES = 1 << 20
 
 
 def train_extractor(annotated: DataFrame, max_pages: int = TRAINING_PAGES) -> BoostedTrees:
-    """Train on at most ``max_pages`` pages whose ``html`` is marked up as ``dom.ANNOTATION`` says."""
+    """Train on at most ``max_pages`` pages whose ``html`` has the marks of ``dom.ANNOTATION``."""
     sample = hashed_sample(annotated.select("html"), max_pages, F.xxhash64("html"))
     forest = _parse(sample.toArrow()["html"])
     is_main = np.array([bool(text) and main for text, main in zip(forest.texts, forest.annotated)])
@@ -55,7 +55,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 def decode(forest: Forest, log_odds: np.ndarray) -> list[bool]:
     """The consistent choice of nodes with the greatest sum of ``log_odds``."""
     size, parents = len(forest.parents), forest.parents
-    # Bottom up: what keeping a node is worth, with its worthwhile children or else its least bad one.
+    # Bottom up: what a node is worth, with its worthwhile children or else its least bad one.
     worth, surplus, favourite = log_odds.tolist(), [0.0] * size, [None] * size
     for node in reversed(range(size)):
         if favourite[node] is not None:

@@ -45,8 +45,8 @@ class JaccardJoin:
 
     Shingles are runs of ``width`` words, told apart by 64-bit hashes; see ``shingle_sets`` for
     short texts. Texts of any length are read whole. A null text or one without words is linked with
-    nothing, and so is a row without ``doc_id``. Rows that share a ``doc_id`` each get an answer, and
-    pool their links.
+    nothing, and so is a row without ``doc_id``. Rows that share a ``doc_id`` each get an answer,
+    and pool their links.
     """
 
     def __init__(
@@ -60,7 +60,8 @@ class JaccardJoin:
             raise ValueError("the threshold must be above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         self._chunk_bytes = block_bytes // 2
-        blocks, settings = Blocks(docs.select("doc_id", "text"), block_bytes), (width, self._threshold)
+        blocks = Blocks(docs.select("doc_id", "text"), block_bytes)
+        settings = width, self._threshold
         firsts = blocks.ask(_claim_texts, CLAIM, first_holders, np.dtype("<i8"))
         census = blocks.ask(partial(_sign, *settings), _HOLDERS, _count_holders, _CENSUS, firsts)
         self._sets = materialize(blocks.apply(partial(_route, *settings), _SETS, firsts, census))
@@ -116,7 +117,8 @@ class JaccardJoin:
         inside = _paired(outer + _chunk_among(inner), outer)
         outside = _paired(_chunk_among(outer), outer + inner)
         tiles = F.when(F.col("group") == F.col("largest"), inside).otherwise(outside)
-        return self._links(attach(members, open_cells, spread_by=["doc_id"]), tiles).select("a", "b")
+        members = attach(members, open_cells, spread_by=["doc_id"])
+        return self._links(members, tiles).select("a", "b")
 
     def _chunks(self, weight: Column) -> Column:
         return F.ceil(weight / self._chunk_bytes)
@@ -220,7 +222,8 @@ def _verify(threshold: Fraction, spanning: bool, tiles: pa.Table) -> Columns:
         sets = Sets(features[offsets[start] : offsets[end]], sizes[start:end].astype(np.int64))
         common = _intersections(sets)
         unions = sets.sizes[:, None] + sets.sizes - common
-        a, b = np.nonzero(np.triu(common * threshold.denominator >= unions * threshold.numerator, 1))
+        linked = common * threshold.denominator >= unions * threshold.numerator
+        a, b = np.nonzero(np.triu(linked, 1))
         if spanning:
             a, b = smallest_linked(end - start, a, b), np.arange(end - start)
         found.append((doc_ids[start + a], doc_ids[start + b], common[a, b] / unions[a, b]))

@@ -48,7 +48,8 @@ class _Site(random.Random):
         story = self._around(self._article(), self._advert, self._menu, self._notice, self._extras)
         story = self._wrap(story + self._some(self._comments, 0.6) + self._some(self._form, 0.2))
         body = self._wrap(self._around(story, self._sidebar, self._sidebar, self._advert))
-        top = self._some(self._header, 1) + self._some(self._menu, 1.5) + self._some(self._advert, 0.5)
+        top = self._some(self._header, 1) + self._some(self._menu, 1.5)
+        top += self._some(self._advert, 0.5)
         page = top + body + self._some(self._footer, 2)
         page = self._wrap(self._around(page, self._notice, self._hidden))
         page = f"<form>{page}</form>" if self.random() < 0.04 else page
@@ -61,7 +62,8 @@ class _Site(random.Random):
         blocks.insert(self.randint(0, len(blocks)), self._some(self._hidden, 0.1))
         if self.random() < 0.15:
             cut = self.randint(0, len(blocks))
-            blocks = [f"<section>{''.join(part)}</section>" for part in (blocks[:cut], blocks[cut:])]
+            halves = blocks[:cut], blocks[cut:]
+            blocks = [f"<section>{''.join(half)}</section>" for half in halves]
         body = self._wrap("".join(blocks), table=False)
 
         level = self.choice(["h1"] * 6 + ["h2"])
@@ -105,7 +107,8 @@ class _Site(random.Random):
         return self._part("footer", self._some(self._links, 0.6) + self._note(3, 50), named)
 
     def _sidebar(self, named: bool = False) -> str:
-        boxes = (self.choice([self._links(9), self._note(8, 70)]) for _ in range(self.randint(1, 3)))
+        count = self.randint(1, 3)
+        boxes = (self.choice([self._links(9), self._note(8, 70)]) for _ in range(count))
         return self._part("sidebar", "".join(self._heading() + box for box in boxes), named)
 
     def _notice(self, named: bool = False) -> str:
@@ -117,7 +120,8 @@ class _Site(random.Random):
 
     def _extras(self, named: bool = False) -> str:
         teaser = self._some(lambda: self._note(8, 30), 0.3)
-        return self._part("extra", self._heading() + self._links(10) + teaser, named and bool(teaser))
+        inner = self._heading() + self._links(10) + teaser
+        return self._part("extra", inner, named and bool(teaser))
 
     def _form(self, named: bool = False) -> str:
         controls = f"<label>{self._words(1, 4)}</label><input><button>{self._words(1, 2)}</button>"
@@ -144,14 +148,15 @@ class _Site(random.Random):
         return self._element(role, inner, named, f' {ANNOTATION}="0"')
 
     def _element(self, role: str, inner: str, named: bool = False, annotation: str = "") -> str:
-        """An element in the site's style. One that must be ``named`` shows its role in any style."""
+        """An element in the site's style. One that must be ``named`` shows its role anyway."""
         tag, classes = self.choice(["div", "div", "section"] + ["p"] * ("<" not in inner)), "box"
         if role in _SEMANTIC_TAGS and self.random() < self._semantic:
             tag, named = self.choice(_SEMANTIC_TAGS[role]), self.random() < 0.3
         elif self.random() < self._named:
             named = True
         if named:
-            classes = self.choice(["", "", "", "post-"]) + ATTRIBUTE_KINDS[f"{role}_word"].split()[0]
+            word = ATTRIBUTE_KINDS[f"{role}_word"].split()[0]
+            classes = self.choice(["", "", "", "post-"]) + word
         return f'<{tag} class="{classes}"{annotation}>{inner}</{tag}>'
 
     def _wrap(self, inner: str, table: bool = True) -> str:

@@ -2,8 +2,8 @@
 
 Every batch adds one run: a Parquet table, bucketed and sorted by ``key``. A new batch is shuffled
 into the same buckets and merged against each run, so what is stored is never shuffled again. Once a
-level holds ``fanout`` runs, they are compacted into one run of the next level. That keeps the number
-of runs, and the times that an entry is rewritten, logarithmic in the number of batches.
+level holds ``fanout`` runs, they are compacted into one run of the next level. That keeps the
+number of runs, and the times that an entry is rewritten, logarithmic in the number of batches.
 """
 
 import re
@@ -69,7 +69,7 @@ class LineIndex:
         return reduce(DataFrame.union, map(self._read, self.runs()), nothing)
 
     def add(self, lines: DataFrame, batch: int) -> DataFrame:
-        """Enter the keys of ``lines`` (``key``, ``doc_id``) that no run has, and return the entries.
+        """Enter the keys of ``lines`` (``key``, ``doc_id``) that no run has; returns the entries.
 
         Batches are numbered from 0. One that was added before changes nothing and returns what it
         did then. Use the result before the next batch, whose compaction may replace its files.
@@ -122,7 +122,7 @@ class LineIndex:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Spark knows buckets only from its catalog. A dropped external table keeps its files."""
         table = f"line_run_{uuid.uuid4().hex}"
         try:
             yield table

@@ -74,9 +74,10 @@ class NeighbourIndex:
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """The ``k`` nearest rows found for each of ``queries``, other than those of its own id.
 
-        Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine ``score`` in double precision.
-        Ties go to the smaller ``vec_id``. More than ``probes`` partitions are searched if those hold
-        too few rows, so a query has fewer than ``k`` results only if there are no more candidates.
+        Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine ``score`` in double
+        precision. Ties go to the smaller ``vec_id``. More than ``probes`` partitions are searched
+        if those hold too few rows, so a query has fewer than ``k`` results only if there are no
+        more candidates.
         """
         if not len(self.sizes):
             return queries.sparkSession.createDataFrame([], _RESULT)
@@ -86,7 +87,9 @@ class NeighbourIndex:
     def _fitting(self, vectors: DataFrame) -> DataFrame:
         return _usable(vectors).where(F.size("embedding") == self._dimensions).distinct()
 
-    def _routed(self, rows: DataFrame, probes: int, least_rows: int) -> tuple[DataFrame, np.ndarray]:
+    def _routed(
+        self, rows: DataFrame, probes: int, least_rows: int
+    ) -> tuple[DataFrame, np.ndarray]:
         """A copy of each row for each ``partition`` that it goes to, and the rows per partition."""
         route = partial(_route, self._router, probes, self.sizes, least_rows)
         routed = materialize(with_computed(rows, "embedding", route, "routes array<int>"))
@@ -127,7 +130,7 @@ def _dealt(rows: DataFrame, own: str, blocks: Column, other: str, others: Column
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The vectors, each scaled by a power of two. That keeps cosines exact, and squares in range."""
+    """The vectors, each scaled by a power of two: cosines stay exact, and squares in range."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     matrix = column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
@@ -175,11 +178,13 @@ def _shortlist(k: int, queries: pa.Table, rows: pa.Table) -> tuple[np.ndarray, .
     our_norms, their_norms = np.linalg.norm(ours, axis=1), np.linalg.norm(theirs, axis=1)
     our_ids, their_ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     directions, kth, parts = _unit(theirs).T, min(k, len(theirs)), []
-    for some in np.array_split(np.arange(len(ours)), len(ours) * len(theirs) // _SCORES_AT_ONCE + 1):
+    products_needed = len(ours) * len(theirs) // _SCORES_AT_ONCE + 1
+    for some in np.array_split(np.arange(len(ours)), products_needed):
         rough = _unit(ours[some]) @ directions
         others = our_ids[some, None] != their_ids
         rough[~others] = -np.inf
-        asked, found = np.nonzero(others & (rough >= np.partition(rough, -kth)[:, [-kth]] - _ROUNDING))
+        least = np.partition(rough, -kth)[:, [-kth]] - _ROUNDING
+        asked, found = np.nonzero(others & (rough >= least))
         asked = some[asked]
         products = (ours[asked] * theirs[found]).sum(axis=1)
         parts.append((asked, found, products / (our_norms[asked] * their_norms[found])))

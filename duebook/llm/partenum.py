@@ -1,10 +1,10 @@
 """Shingle sets, and PartEnum signatures of which any two similar sets share one.
 
-After Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins" (VLDB 2006). Sizes are cut into
-bands so that similar sets lie in the same band or in neighbouring ones, and there differ in at most
-k features. The feature domain is split into more than k/2 partitions, so one of them holds at most
-one difference. Each partition has three parts, and every two of them give a signature: the one that
-leaves out the part with the difference is shared.
+After Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins" (VLDB 2006). Sizes are cut
+into bands so that similar sets lie in the same band or in neighbouring ones, and there differ in at
+most k features. The feature domain is split into more than k/2 partitions, so one of them holds at
+most one difference. Each partition has three parts, and every two of them give a signature: the one
+that leaves out the part with the difference is shared.
 """
 
 from dataclasses import dataclass

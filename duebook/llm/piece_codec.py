@@ -33,18 +33,18 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``, the pieces of each whole ``text``.
 
-    A null text gives null, and an empty one no ids. Each row is encoded on its own. Of unigram paths
-    with equal scores, the one with the longer last piece is taken.
+    A null text gives null, and an empty one no ids. Each row is encoded on its own. Of unigram
+    paths with equal scores, the one with the longer last piece is taken.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(_Encoder(model))
-    return with_computed(docs, "text", lambda texts: {"ids": encoder.value(texts)}, "ids array<int>")
+    return with_computed(docs, "text", lambda text: {"ids": encoder.value(text)}, "ids array<int>")
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``text`` that each row's ``ids`` spell.
 
-    Null gives null. Control pieces spell nothing, null ids and those outside of the vocabulary spell
-    the unknown piece, and each byte that is not part of a character becomes U+FFFD.
+    Null gives null. Control pieces spell nothing, null ids and those outside of the vocabulary
+    spell the unknown piece, and each byte that is not part of a character becomes U+FFFD.
     """
     shared = rows.sparkSession.sparkContext.broadcast(model)
     return with_computed(rows, "ids", partial(_decode, shared), "text string")

@@ -62,7 +62,7 @@ class PieceModel:
         self._adjacent[[a << 8 | b for piece in self.spellings for a, b in pairwise(piece)]] = True
 
     def safe_cuts(self, texts: Texts) -> np.ndarray:
-        """The characters that no piece joins to the byte before, such as the space before a word."""
+        """The characters that no piece joins to the byte before, like the space after a word."""
         cuts = texts.character_starts()
         cuts[1:] &= ~self._adjacent[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
         return cuts
@@ -97,7 +97,8 @@ class Merges:
                 self.reachable[piece] = number
             for at in range(1, len(piece)):
                 if piece[:at] in vocabulary and piece[at:] in vocabulary:
-                    joins[self._pair(vocabulary[piece[:at]], vocabulary[piece[at:]])] = score_of[piece]
+                    pair = self._pair(vocabulary[piece[:at]], vocabulary[piece[at:]])
+                    joins[pair] = score_of[piece]
         self._joins = np.array(sorted(joins))
         self._join_scores = np.array([joins[pair] for pair in sorted(joins)], np.float32)
         self._remembered = None
@@ -118,7 +119,7 @@ class Merges:
         return left * (self._size + 1) + right
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Replay the merges of both pieces in order, and see if one across them ever comes first."""
+        """Replay the merges of both pieces, and see if one across them ever comes first."""
         apart, active = np.ones(len(left), bool), np.arange(len(left))
         left, right = (side.astype(np.int64) * self._first.shape[1] for side in (left, right))
         while len(active):

@@ -96,7 +96,8 @@ def calibrate(
     that pass the base rules, in all strata at once. That holds if the labelled documents are a
     random sample. Of the ``max_strata`` best labelled strata, those with enough labels get cutoffs
     of their own. The others, and null, share cutoffs whose guarantee is for the corpus as a whole.
-    Without enough labels nothing is rejected. Null labels are ignored, and of several the worst holds.
+    Without enough labels nothing is rejected. Null labels are ignored, and of several the worst
+    holds.
     """
     labelled = _labelled(docs, labels, stratum)
     sizes = labelled.where("held_out AND good AND stratum IS NOT NULL").groupBy("stratum").count()

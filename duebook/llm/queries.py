@@ -1,6 +1,7 @@
 """Each operator with its production settings over a whole table, as a function of the table folder.
 
-The operators return texts, spans and token ids; where those are bulky, a query returns their digest.
+The operators return texts, spans and token ids; where those are bulky, a query returns their
+digest.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,7 +66,8 @@ def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the ``URL_RULES`` decides each page. Pages that none fits are allowed."""
     rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
-    return filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+    urls = read_table(spark, folder, "pages").select("page_id", "url")
+    return filter_urls(urls, rules).drop("url")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

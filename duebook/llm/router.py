@@ -21,7 +21,7 @@ _LEARNING_RATE = 0.01
 
 @dataclass(frozen=True)
 class Router:
-    """A classifier with one hidden layer that tells in which partitions a vector's neighbours lie."""
+    """A classifier with one hidden layer that tells where a vector's neighbours lie."""
 
     centre: np.ndarray
     scale: float

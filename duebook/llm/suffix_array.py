@@ -1,7 +1,7 @@
 """The suffix array of one shard by induced sorting, and its permuted common prefixes.
 
-Sorting follows SA-IS (Nong, Zhang and Chan, 2009) and takes linear time. A suffix is *smaller* if it
-sorts before the suffix after it, else *larger*. Once the leftmost smaller suffixes are in order,
+Sorting follows SA-IS (Nong, Zhang and Chan, 2009) and takes linear time. A suffix is *smaller* if
+it sorts before the suffix after it, else *larger*. Once the leftmost smaller suffixes are in order,
 one scan puts the larger suffixes in place, and a second scan the smaller ones.
 """
 

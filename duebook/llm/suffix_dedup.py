@@ -4,7 +4,7 @@ A suffix array finds every repeat within its text (Lee et al., 2022), so the wor
 strings into one shard without copying the corpus many times over:
 
 1. Every string of the minimum length gets an *anchor*, its short substring of smallest hash. Equal
-   strings have equal anchors, so a string whose anchor is in no other document can stay where it is.
+   strings have equal anchors, so a string whose anchor no other document has need not move.
 2. Every shared anchor gets a *home*, which is the first page of text that it occurs on. The anchors
    of a copied passage thus mostly share a home, and the passage travels there in one piece.
    A frequent anchor is a home of its own, and the strings of a very frequent one each have theirs.
@@ -206,7 +206,8 @@ def _held_earlier(texts: Texts, doc_ids: np.ndarray, min_bytes: int) -> np.ndarr
     shared = permuted_common_prefixes(texts.data, suffixes)[suffixes]
     # The rank of each position's document, or one past all where no whole string starts there.
     ranks = np.repeat(np.searchsorted(np.sort(doc_ids), doc_ids).astype(np.int32), texts.lengths)
-    ranks[ranges(texts.offsets[1:] - min_bytes + 1, np.full(len(texts), min_bytes - 1))] = len(texts)
+    tails = ranges(texts.offsets[1:] - min_bytes + 1, np.full(len(texts), min_bytes - 1))
+    ranks[tails] = len(texts)
     ranks = ranks[suffixes]
     strings = np.flatnonzero(shared < min_bytes)
     first = np.repeat(np.minimum.reduceat(ranks, strings), np.diff(strings, append=len(ranks)))

@@ -52,7 +52,7 @@ def _measure(column: pa.Array) -> Columns:
     return {
         "n_words": words.counts,
         "word_chars": texts.count(words.in_word & texts.character_starts()),
-        "n_symbols": texts.count(np.isin(texts.data, np.frombuffer(SYMBOLS, np.uint8), kind="sort")),
+        "n_symbols": texts.count(np.logical_or.reduce([texts.data == byte for byte in SYMBOLS])),
         "n_dup_lines": lines - distinct_lines,
         "n_repeat_words": words.count(_in_repeated_triples(words)),
         "n_lines": lines,

@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by rules on hosts and paths, as a sort-merge range join.
 
 With its labels reversed, ``www.example.com`` is ``com.example.www.``, so a host and its subdomains
-are one interval of keys, and intervals nest. URLs and rules are cut into the same ranges of keys and
-sorted together. A sweep through a range keeps a stack of the hosts whose interval is open.
+are one interval of keys, and intervals nest. URLs and rules are cut into the same ranges of keys
+and sorted together. A sweep through a range keeps a stack of the hosts whose interval is open.
 
 Neither side is broadcast. A rule goes to every range that its interval overlaps, and ranges may
 divide the URLs of one host, so no task gets more than its share. A task holds only the rules of the
@@ -35,15 +35,16 @@ Bound = tuple[str, int]
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides it and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that decides it and its ``verdict``.
 
-    The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case,
-    and the path runs from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
+    The host is what follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower
+    case, and the path runs from there to ``?`` or ``#``. Both are empty if the URL is null or has
+    no ``://``.
 
     One of the ``rules`` (``host``, ``path``, ``verdict``) fits its host and all subdomains, if the
-    path starts with its own. The longest rule, written as host and path, wins; then the one with the
-    longer host, then ``block``. Without a rule the verdict is ``default``. A rule's null path is
-    empty, and a rule without host or verdict is ignored. Every row is judged, repeated ones too.
+    path starts with its own. The longest rule, written as host and path, wins; then the one with
+    the longer host, then ``block``. Without a rule the verdict is ``default``. A rule's null path
+    is empty, and a rule without host or verdict is ignored. Every row is judged, repeated ones too.
     """
     carried = Carried(pages)
     url = F.coalesce(carried.alias("url"), F.lit(""))
@@ -56,7 +57,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     ).withColumn("key", _key("host"))
     rules = (
         rules.dropna(subset=["host", "verdict"])
-        .groupBy(ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
+        .fillna("", "path")
+        .groupBy(ascii_lower(F.col("host")).alias("host"), "path")
         .agg(F.max("verdict").alias("says"))
         .withColumn("key", _key("host"))
     )

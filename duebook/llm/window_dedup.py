@@ -18,7 +18,7 @@ from duebook.llm.texts import Words
 
 WINDOW_WORDS = 13
 
-# A block's sketch is sparse: a code that stands for one counter in each row, and what it adds there.
+# A block's sketch is sparse: a code that stands for a counter in each row, and what it adds there.
 _INCREMENT = np.dtype([("code", "<u4"), ("count", "u1")])
 _SKETCH_ROWS = 3
 _COUNTERS_PER_WINDOW = 4
@@ -46,7 +46,7 @@ def remove_repeated_windows(
 
 
 def count_min_estimates(codes: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
-    """Add the ``counts`` up in a sketch with rows of ``width`` counters, and read each code back."""
+    """Add ``counts`` up in a sketch with rows of ``width`` counters, and read each code back."""
     estimates = np.full(len(codes), np.inf)
     for row in range(_SKETCH_ROWS):
         hashes = mix(codes.astype(np.uint64) | np.uint64(row << 32)) >> 32

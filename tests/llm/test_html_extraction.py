@@ -15,7 +15,7 @@ from duebook.sizing import local_frame
 from tests.llm.corpora import same_rows, with_clashing_columns
 
 # All pages, their articles and the reader comments on them are made up.
-FIRST = "The harbour reopened on Monday after a winter of repairs, and the first ferry left on time."
+FIRST = "The harbour reopened on Monday after a winter of repairs, and the first ferry was on time."
 SECOND = "Engineers replaced the old piers. The work cost less than planned, the council said."
 CHATTER = "I have lived here all my life and have never seen such a waste of money. " * 4
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a><li><a href="/s">Sport</a></ul>'
@@ -30,15 +30,18 @@ LAYOUTS = {
         <div class="entry-content">{STORY.replace("<h2>", '<div class="ad-slot">Buy now</div><h2>')}
         <div class="share"><a href="/m">Mail</a> <a href="/p">Print</a></div></div>
         <div class="comment"><div class="comment-body">{CHATTER}</div></div></div>
-        <div id="sidebar"><p>{CHATTER}</p></div><div class="site-footer">All rights reserved</div>""",
+        <div id="sidebar"><p>{CHATTER}</p></div>
+        <div class="site-footer">All rights reserved</div>""",
     "nameless": f"""<div class="x1">{MENU}</div><div class="x2"><div>{STORY}</div></div>
-        <div class="x3"><h3>More</h3>{MENU}</div><div>&copy; The Post <a href="/l">Legal</a></div>""",
+        <div class="x3"><h3>More</h3>{MENU}</div>
+        <div>&copy; The Post <a href="/l">Legal</a></div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td colspan=2><a href='/c'>Contact</a></table>",
     "inside": f"""<form><nav>{MENU}</nav><article>{STORY}<p style="display: none">{FIRST}</p>
         <aside>{SECOND}</aside><form><p>Sign up for our letter.</p><input></form>
         <div class="comments"><p>{CHATTER}</p></div></article></form>""",
     "inline": f"""<article><ins class="adsbygoogle">Buy <span>now</span></ins>
-        {STORY.replace("<h1>", "<h1><a href=/harbour>")}<span class="ad">Or later</span></article>""",
+        {STORY.replace("<h1>", "<h1><a href=/harbour>")}
+        <span class="ad">Or later</span></article>""",
     "bare": STORY,
 }
 
@@ -58,7 +61,7 @@ def extracted(spark, model, pages):
     [
         ("<p>a<b>b</b>\n c<br>d<p>e &amp;lt; &#233;&nbsp;f &am", ["ab c d", "e &lt; é f &am"]),
         ("<title>t</title><script>'</p><p>x'</SCRIPT >a<!-- <p>b -->c<style>p{}", ["ac"]),
-        ("<div title='>'>a<p>b</p>c</i></li>1 < 2</div><svg/>d<a href=", ["a", "b", "c", "1 < 2", "d"]),
+        ("<div title='>'>a<p>b</p>c</i></li>1 < 2</div><svg/>d<a href=", [*"abc", "1 < 2", "d"]),
     ],
 )
 def test_blocks_are_read_from_sloppy_markup(page, blocks):
@@ -109,10 +112,12 @@ def test_the_sample_pages_give_exactly_their_articles(spark, model, data_dir):
 def test_odd_pages(spark, model):
     deep, long = "<div>" * 20_000 + f"<article>{STORY}", f"<article>{f'<p>{FIRST}' * 15_000}"
     *empty, from_deep, from_long = extracted(spark, model, [None, "", f"<nav>{MENU}", deep, long])
-    assert extracted(spark, model, [FIRST, f"<p>{FIRST}<p>{SECOND}"]) == [FIRST, f"{FIRST}\n\n{SECOND}"]
+    bare = [FIRST, f"<p>{FIRST}<p>{SECOND}"]
+    assert extracted(spark, model, bare) == [FIRST, f"{FIRST}\n\n{SECOND}"]
     assert empty == [""] * 3 and FIRST in from_deep and from_long.count(FIRST) == 15_000
 
     rows = local_frame(spark, [(None, None)] * 2, "page_id long, html string")
     pages, _ = with_clashing_columns(rows, "text", "n_chars")
-    same_rows(extract_main_text(pages, model).select("text", "n_chars", "key"), [("", 0, "key")] * 2)
+    found = extract_main_text(pages, model)
+    same_rows(found.select("text", "n_chars", "key"), [("", 0, "key")] * 2)
     assert extract_main_text(pages.limit(0), model).count() == 0

@@ -51,7 +51,8 @@ def test_sets_right_at_the_threshold_share_a_needed_signature(percent):
         differing = union * (100 - percent) // 100
         ours = rng.choice([0, differing // 2, differing])
         a, b = np.sort(features[differing - ours :]), np.sort(features[: union - ours])
-        signed = Signatures(Sets(np.append(a, b), np.array([len(a), len(b)])), Fraction(percent, 100))
+        sets = Sets(np.append(a, b), np.array([len(a), len(b)]))
+        signed = Signatures(sets, Fraction(percent, 100))
         # The worst order puts the signatures that are not shared first.
         _, kinds, counts = np.unique(signed.hashes, return_inverse=True, return_counts=True)
         needed = signed.needed(counts[kinds] * len(counts) + kinds)

@@ -14,7 +14,8 @@ VECTORS = "vec_id long, embedding array<double>"
 
 def clustered(count):
     rng = np.random.default_rng(0)
-    vectors = rng.normal(size=(40, 16))[rng.integers(40, size=count)] + rng.normal(0, 0.4, (count, 16))
+    centres = rng.normal(size=(40, 16))
+    vectors = centres[rng.integers(40, size=count)] + rng.normal(0, 0.4, (count, 16))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -62,7 +63,8 @@ def test_odd_vectors_take_no_part(spark):
     rows = local_frame(spark, [*sound, (None, [1.0, 1.0]), *enumerate(odd, 3)], VECTORS)
     rows, _ = with_clashing_columns(rows, "partition", "score")
     found = NeighbourIndex(rows).search(rows.where("vec_id NOT IN (1, 2)"), k=5, probes=1)
-    same_rows(found.selectExpr("query_id", "vec_id", "round(score, 9)"), [(0, 1, 0.6), (0, 2, -1.0)])
+    rounded = found.selectExpr("query_id", "vec_id", "round(score, 9)")
+    same_rows(rounded, [(0, 1, 0.6), (0, 2, -1.0)])
     for few in (rows.limit(0), rows.where("vec_id = 0")):
         index = NeighbourIndex(few)
         assert index.search(few, 5, index.probes_for(0.9, 5)).count() == 0

@@ -30,7 +30,8 @@ def encoded(spark, model, texts):
 
 def test_bpe_ids_are_those_of_the_library(spark, path, model):
     long = prose(random.Random(0), 30_000)
-    texts = [*awkward_texts(3000), long, long.replace(" ", ""), "=" * 700, Path(__file__).read_text()]
+    code = Path(__file__).read_text(encoding="utf-8")
+    texts = [*awkward_texts(3000), long, long.replace(" ", ""), "=" * 700, code]
     texts += [f"{' ' * count}the{' ' * count}" for count in range(40)]
     assert encoded(spark, model, texts) == SentencePieceProcessor(model_file=path).encode(texts)
 

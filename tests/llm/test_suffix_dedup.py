@@ -62,7 +62,7 @@ def test_matches_brute_force(spark, width, block_bytes):
 def test_a_passage_in_most_documents_with_different_surroundings(spark, as_if_large):
     rng = random.Random(1)
     passage = prose(rng, 12)
-    rows = [(n, f"{prose(rng, 2)}{passage[rng.randrange(30) :]}{prose(rng, 2)}") for n in range(900)]
+    rows = [(n, prose(rng, 2) + passage[rng.randrange(30) :] + prose(rng, 2)) for n in range(900)]
     check(spark, rows, 50, 20_000)
 
 

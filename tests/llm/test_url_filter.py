@@ -34,7 +34,8 @@ def test_nested_rules_match_brute_force_with_a_hot_host(spark, as_if_large):
 
     rules = [(host(), path(), rng.choice(["allow", "block"])) for _ in range(300)]
     urls = [f"http://{rng.choice([host(), host().upper(), 'a.b'])}{path()}" for _ in range(1500)]
-    urls += [None, "", "a.b/a", "://", "x://a?q=/a", "x://a#/a", "x://a/b?c://d", "x://a:80/" * 9000]
+    urls += [None, "", "a.b/a", "://", "x://a?q=/a", "x://a#/a", "x://a/b?c://d"]
+    urls.append("x://a:80/" * 9000)
     pages = local_frame(spark, list(enumerate(urls)), PAGES).repartition(3)
     found = filter_urls(pages, local_frame(spark, rules, RULES)).drop("url")
     same_rows(found, [(number, *brute_force(url, rules)) for number, url in enumerate(urls)])

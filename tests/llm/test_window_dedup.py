@@ -35,7 +35,7 @@ def brute_force(rows, width):
 
 def check(spark, rows, width, block_bytes):
     found = remove_repeated_windows(documents(spark, rows), width, block_bytes).collect()
-    found = [(row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in found]
+    found = [(r.doc_id, r.n_words, r.n_removed, " ".join(words_of(r.text))) for r in found]
     assert sorted(found, key=repr) == sorted(brute_force(rows, width), key=repr)
 
 
