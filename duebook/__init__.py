@@ -1,3 +1,3 @@
 """A daily warehouse of instalment-collection reports, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.model import SLICE
 from duebook.operators.audit import FAILED, error_message, fault_message
-from duebook.plans.archive import archive_months
+from duebook.plans.archive import archive_months, compact_logs
 from duebook.plans.core_load import load_staged, rebuild_star
 from duebook.plans.daily_load import forget_file, load_files
 from duebook.plans.intake import in_loading_order
@@ -120,9 +120,10 @@ def _publish(spark: SparkSession, options: Namespace) -> int:
 
 
 def _archive(spark: SparkSession, options: Namespace) -> int:
-    """Move old months of staging and fact to an archive."""
-    archive = Warehouse(spark, options.into)
-    moved = archive_months(_open(spark, options), archive, keep_from=options.keep_from)
+    """Move old months of staging and fact to an archive, and compact the logs."""
+    warehouse, archive = _open(spark, options), Warehouse(spark, options.into)
+    moved = archive_months(warehouse, archive, keep_from=options.keep_from)
+    compact_logs(warehouse)
     for table, rows in moved.items():
         print(f"{table}: {rows} rows archived")
     return 0

@@ -73,12 +73,15 @@ def ranked_row(dimension: Dimension, slice_order: Column, *carried: str) -> Colu
 
 
 def staged_members(
-    stored: Mapping[Dimension, DataFrame], staged: Mapping[Dimension, DataFrame], order: LoadOrder
+    stored: Mapping[Dimension, DataFrame],
+    staged: Mapping[Dimension, DataFrame],
+    order: LoadOrder,
+    into: str | None = None,
 ) -> list[Members]:
     """The members in each dimension's ``staged`` rows, as loading the slices in ``order`` has them.
 
     Stored members keep their key, the smallest if they have several. New members get the keys that
-    follow the stored ones.
+    follow the stored ones. All are written ``into`` a new folder, which fixes those keys.
     """
     sightings, picks = [], []
     for dimension, rows in staged.items():
@@ -94,7 +97,7 @@ def staged_members(
 
     everyone = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sightings)
     smallest = (F.min(name).alias(name) for name in ("key", "is_staged", *picks))
-    members = unkeyed_first(everyone.groupBy("of", "member").agg(*smallest), "key", "of")
+    members = unkeyed_first(everyone.groupBy("of", "member").agg(*smallest), "key", "of", into=into)
     texts = " + ".join(["0", *(f"zeroifnull(octet_length(string({name})))" for name in picks)])
     sizes = (f"{_MEMBER_BYTES} + octet_length(member)", texts)
     staged_sizes = F.array(*(F.sum(F.expr(f"if(is_staged, {size}, 0)")) for size in sizes))

@@ -39,9 +39,9 @@ def highest_key(stored: DataFrame, key: str) -> Column:
     return F.greatest(stored.select(key).orderBy(F.desc(key)).limit(1).scalar(), F.lit(0))
 
 
-def unkeyed_first(rows: DataFrame, key: str, *within: str) -> DataFrame:
+def unkeyed_first(rows: DataFrame, key: str, *within: str, into: str | None = None) -> DataFrame:
     """The first step in giving new keys: write each task's rows, those without a ``key`` ahead."""
-    return _in_blocks(rows.sortWithinPartitions(*within, F.isnotnull(key)))
+    return _in_blocks(rows.sortWithinPartitions(*within, F.isnotnull(key)), into)
 
 
 def key_tallies(blocks: DataFrame, key: str, *within: str, **more: Column) -> list[Row]:
@@ -69,6 +69,6 @@ def kept_or_new_key(key: str, tallies: Collection[Row], top: int = 0) -> Column:
     return F.coalesce(key, F.expr(f"_row + array({listed})[_block]"))
 
 
-def _in_blocks(rows: DataFrame) -> DataFrame:
+def _in_blocks(rows: DataFrame, into: str | None = None) -> DataFrame:
     places = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return materialize(rows.withColumns(places))
+    return materialize(rows.withColumns(places), into)

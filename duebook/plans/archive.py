@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import total
-from duebook.model import FACT, STAGING, Table
+from duebook.model import FACT, LEDGER, RUN_LOG, STAGING, Table
 from duebook.session import side_by_side
 from duebook.sources.warehouse import Draft, Warehouse, no_rows
 
@@ -42,6 +42,12 @@ def archive_months(
     return {move.copy.table.name: move.rows for move in moves}
 
 
+def compact_logs(warehouse: Warehouse) -> None:
+    """Gather the ledger and the run log, which gain a small file per load, into one file each."""
+    logs = filter(warehouse.holds, (LEDGER, RUN_LOG))
+    warehouse.install(*(warehouse.write(log, warehouse.read(log).coalesce(1)) for log in logs))
+
+
 @dataclass(frozen=True)
 class _Move:
     """A table's checked copy in the archive and what stays live, both still to be installed."""

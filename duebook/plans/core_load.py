@@ -74,7 +74,8 @@ class StarDraft:
             dimension = members.dimension
             return warehouse.write(dimension, members.merged_into(stored[dimension]))
 
-        self._warehouse, self._members = warehouse, staged_members(stored, sources, order)
+        self._warehouse = warehouse
+        self._members = staged_members(stored, sources, order, warehouse.new_draft())
         drafts = side_by_side(warehouse.spark, *(partial(write, each) for each in self._members))
         self.dimensions = {draft.table: draft for draft in drafts}
 

@@ -1,6 +1,7 @@
 """Intermediate results, kept where they outlive any executor."""
 
 import tempfile
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,12 +25,15 @@ def scratch(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, into: str | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute ``rows`` once into Parquet in the shared folder, and read them back.
 
     This cuts the lineage, fixes generated keys, and gives later steps the true size of the rows
-    and the means to read single columns of them. The files last as long as the application.
+    and the means to read single columns of them. The files last as long as the application; a job
+    that runs for weeks gives a new folder of its own to write ``into``.
     """
-    with scratch(rows.sparkSession).session_entry("rows") as path:
+    with nullcontext(into) if into else scratch(rows.sparkSession).session_entry("rows") as path:
         rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -46,6 +46,7 @@ def _merged(warehouse: Warehouse, stored: DataFrame, batch: DataFrame) -> DataFr
         )
         .select(*CLIENT.columns[:2], *(f"row.{name}" for name in (*CLIENT.attributes, *_ORIGIN))),
         CLIENT.key,
+        into=warehouse.new_draft(),
     )
     (top,) = warehouse.read(CLIENT).agg(F.max(CLIENT.key)).first()
     key = kept_or_new_key(CLIENT.key, key_tallies(clients, CLIENT.key), top or 0)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from duebook.cli import main
-from duebook.model import CLIENT, FACT, STAGING
+from duebook.model import CLIENT, FACT, LEDGER, STAGING
 from duebook.operators.validation import FAULTS
 from duebook.reports.detail import DETAIL
 from duebook.reports.portfolio import SUMMARY
@@ -72,6 +72,7 @@ def test_a_warehouse_through_its_life(spark, run, tmp_path):
 
     archived = ["staging_reporte: 1 rows archived", "fact_snapshot: 1 rows archived"]
     assert run("archive", "--into", str(tmp_path / "archive")) == (0, archived)
+    assert len(list((tmp_path / "warehouse" / LEDGER.name).glob("part-*"))) == 1
     assert run("forget", "E2", "undated.csv") == (0, ["1 ledger entries removed"])
     assert any("_retired" in folder for folder in run("unused")[1])
 
