@@ -10,7 +10,7 @@ and Spark reuses that shuffle for every pass. Blocks depend on nothing but the r
 is run again gives the same result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from duebook.llm.arrays import Groups, run_starts
+from duebook.llm.arrays import Groups, ranges, run_starts
 from duebook.llm.tasks import BATCH_BYTES, Carried, Columns, precedence, ship_package
 from duebook.llm.texts import Texts
 
@@ -165,23 +165,32 @@ def pack(receivers: np.ndarray, sender: int, records: np.ndarray) -> Columns:
     It holds the first bytes of all its records, then their second bytes, and so on. That way the
     shuffle's compression removes the bytes that numbers do not use.
     """
-    starts = run_starts(receivers)
-    planes = records.view(np.uint8).reshape(len(records), records.itemsize)
-    ends = np.append(starts, len(records))[1:]
+    starts, size = run_starts(receivers), records.itemsize
+    bounds = np.append(starts, len(records))
+    data = np.empty(len(records) * size, np.uint8)
+    for byte, places in enumerate(_planes(bounds, size)):
+        data[places] = records.view(np.uint8)[byte::size]
     return {
         "receiver": receivers[starts].astype(np.int32),
         "sender": np.full(len(starts), sender, np.int32),
-        "records": [planes[start:end].T.tobytes() for start, end in zip(starts, ends)],
+        "records": Texts(data, bounds * size).to_arrow(),
     }
 
 
 def unpack(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The sender of each record, and the records, in the order of the senders."""
-    parcels = parcels.sort_by("sender")
-    planes = [
-        np.frombuffer(records, np.uint8).reshape(kind.itemsize, -1)
-        for records in parcels["records"].to_numpy()
-    ]
-    senders = np.repeat(parcels["sender"].to_numpy(), [each.shape[1] for each in planes])
-    joined = np.hstack([np.empty((kind.itemsize, 0), np.uint8), *planes])
-    return senders, np.frombuffer(joined.T.tobytes(), kind)
+    parcels, size = parcels.sort_by("sender"), kind.itemsize
+    packed = Texts.of(parcels["records"])
+    records = np.empty(len(packed.data) // size, kind)
+    for byte, places in enumerate(_planes(packed.offsets // size, size)):
+        records.view(np.uint8)[byte::size] = packed.data[places]
+    return np.repeat(parcels["sender"].to_numpy(), packed.lengths // size), records
+
+
+def _planes(bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """For each of a record's ``size`` bytes, where the parcels between ``bounds`` hold it."""
+    counts = np.diff(bounds)
+    places, strides = ranges(bounds[:-1] * size, counts), np.repeat(counts, counts)
+    for _ in range(size):
+        yield places
+        places += strides

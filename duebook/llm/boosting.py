@@ -37,15 +37,15 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, rounds: int = 80, depth: int = 6
+        cls, features: np.ndarray, labels: np.ndarray, steps: int = 80, depth: int = 6
     ) -> "BoostedTrees":
-        """Take ``rounds`` Newton steps on the logistic loss, with a fixed seed."""
+        """Take ``steps`` Newton steps on the logistic loss, with a fixed seed."""
         rng, shares = np.random.default_rng(0), np.arange(1, _BINS + 1) / _BINS
         limits = np.quantile(features, shares, axis=1, method="lower").T
         bins = np.array([np.searchsorted(*pair) for pair in zip(limits, features)], np.uint8)
         offered = max(round(len(bins) * _FEATURE_SHARE), _LEAST_FEATURES)
         trees, log_odds = [], np.zeros(len(labels))
-        for _ in range(rounds):
+        for _ in range(steps):
             seen = np.flatnonzero(rng.random(len(labels)) < _EXAMPLE_SHARE)
             used = rng.permutation(len(bins))[:offered]
             chances = 1 / (1 + np.exp(-log_odds[seen]))
