@@ -38,17 +38,18 @@ class Run:
 
 
 class LineIndex:
-    """The runs in the folder ``path``. A new index has as many buckets as shuffle partitions.
+    """The runs in the folder ``path``. New ones default to a bucket per shuffle partition.
 
     A run appears under its name only when it is complete, so a job that broke off is finished by
     running it again. Runs that compaction has replaced are removed if this object wrote them;
     ``superseded`` lists those of earlier jobs.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fanout: int = 4):
+    def __init__(self, spark: SparkSession, path: str, fanout: int = 4, buckets: int | None = None):
         if fanout < 2:
             raise ValueError("a compaction must merge at least two runs")
         self._spark, self._folder, self._fanout = spark, Folder(spark, path), fanout
+        self._buckets = buckets or int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
     def runs(self) -> list[Run]:
         """The runs in use, oldest first."""
@@ -82,7 +83,7 @@ class LineIndex:
             raise ValueError(f"batch {expected} has to be added before batch {batch}")
 
         runs = self._compacted(runs)
-        buckets = runs[0].buckets if runs else int(self._spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
+        buckets = runs[0].buckets if runs else self._buckets
         new = lines.groupBy("key").agg(F.min("doc_id").alias("doc_id")).repartition(buckets, "key")
         for run in runs:
             new = new.join(self._read(run).select("key").hint("merge"), "key", "left_anti")
