@@ -39,7 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    return options.command(session_builder().getOrCreate(), options)
+    spark = session_builder().getOrCreate()
+    if "settings" in options:
+        options.settings = options.settings.qualified(spark)
+    return options.command(spark, options)
 
 
 def _init(spark: SparkSession, options: Namespace) -> int:

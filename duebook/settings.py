@@ -1,9 +1,12 @@
 """A deployment's settings file: where the warehouse is, and how each company delivers."""
 
 import tomllib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
+from duebook.sources.folders import Folder
 from duebook.sources.inbox import Inbox
 
 
@@ -29,3 +32,8 @@ class Settings:
             return cls(inboxes=inboxes, **entries)
         except (TypeError, LookupError) as error:
             raise ValueError(f"{path}: {error}") from error
+
+    def qualified(self, spark: SparkSession) -> "Settings":
+        """The same settings with full URIs, so that a bare path means the cluster's file system."""
+        inboxes = (replace(inbox, folder=Folder(spark, inbox.folder).uri) for inbox in self.inboxes)
+        return replace(self, processed=Folder(spark, self.processed).uri, inboxes=tuple(inboxes))

@@ -67,7 +67,11 @@ def inspect_files(
             yield pa.RecordBatch.from_pylist(found, pa.schema([*batch.schema, *_FOUND]))
 
     numbered = [(*file, number, number) for number, file in enumerate(files, start=1)]
-    listed = local_frame(spark, numbered, _LISTED_DDL)
+    # Each task takes a stretch of these rows, and should not get several of the largest files.
+    numbered.sort(key=lambda row: -files[row[-1] - 1].bytes_file)
+    tasks = spark.sparkContext.defaultParallelism
+    dealt = [row for task in range(tasks) for row in numbered[task::tasks]]
+    listed = local_frame(spark, dealt, _LISTED_DDL)
     inspected = listed.mapInArrow(inspect_all, f"{_LISTED_DDL}, {_FOUND_DDL}")
     day = reported_day(F.col("nombre_archivo"), F.col("fecha_recibido"))
     return inspected.withColumn("fecha_carga", day)
