@@ -1,55 +1,68 @@
 """Token ids from a ``tokenizers`` vocabulary file."""
 
-from itertools import chain
+import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from duebook.llm.arrays import offsets_of
 from duebook.llm.texts import Texts
 from duebook.llm.word_cache import WordCache
 
-_WORDS_PER_CALL = 200
+# How byte-level vocabularies write a space.
+_SPACE_SYMBOL = "Ġ"
 
 
 class TokenIds:
-    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated."""
+    """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
+
+    Byte-level tokenizers are run once per distinct word, except on texts that hold an added token.
+    """
 
     def __init__(self, path: str):
         self._tokenizer, self._cache = Tokenizer.from_file(path), WordCache()
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(self._tokenizer)
+        self.largest_id = max(self._tokenizer.get_vocab().values())
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        like_words = any(re.fullmatch(" ?[A-Za-z]*", token) for token in self._added)
+        self._by_word = _is_byte_level(self._tokenizer) and not like_words
 
     def __call__(self, texts: Texts) -> pa.ListArray:
-        cuts = np.zeros(len(texts.data), bool)
-        if self._by_word:
-            # A space begins a token unless there may be white space on both of its sides.
-            cuts[1:] = texts.between("!", "~")[:-1]
-            cuts[:-1] |= texts.lower().between("a", "z")[1:]
-            cuts &= texts.data == ord(" ")
+        by_word = np.full(len(texts), self._by_word)
+        for token in self._added:
+            by_word &= ~pc.match_substring(texts.to_arrow(), token).to_numpy(zero_copy_only=False)
+        cuts = _token_starts(texts) & np.repeat(by_word, texts.lengths)
         return self._cache.encode(texts, cuts, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids, counts = [], []
-        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
-        for start in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-        values = np.fromiter(chain.from_iterable(ids), np.int32)
-        return pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), values)
-
-
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    """Whether it is a plain byte-level tokenizer, whose ids for a text are those of its words."""
+        model, encode = self._tokenizer.model, self._tokenizer.encode
+        # Letters after a space need no splitting, and go straight to the model at half the cost.
+        is_plain = pc.and_(pc.match_substring_regex(words, r"^ ?[A-Za-z]+\z"), self._by_word)
+        spelt = pc.if_else(is_plain, pc.replace_substring(words, " ", _SPACE_SYMBOL), words)
+        ids = [
+            [token.id for token in model.tokenize(word.decode())]
+            if plain
+            else encode(word.decode(errors="replace"), add_special_tokens=False).ids
+            for word, plain in zip(*(each.to_numpy(False) for each in (spelt, is_plain)))
+        ]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+
+def _token_starts(texts: Texts) -> np.ndarray:
+    """Bytes at which a byte-level tokenizer starts afresh, whatever else the text holds."""
+    letters, visible = texts.lower().between("a", "z"), texts.between("!", "~")
+    spaces, starts = texts.data == ord(" "), np.zeros(len(texts.data), bool)
+    starts[1:] = letters[:-1] & visible[1:] & ~letters[1:]
+    starts[1:] |= visible[:-1] & texts.white_space()[1:]
+    starts[:-1] |= spaces[:-1] & letters[1:]
+    starts[2:] |= visible[:-2] & (texts.data[1:-1] == ord("\n")) & letters[2:]
+    return starts
+
+
+def _is_byte_level(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    reach_over = (
-        token.lstrip or token.rstrip or " " in token.content or token.content[0].isalpha()
-        for token in tokenizer.get_added_tokens_decoder().values()
-    )
-    return plain and tokenizer.normalizer is None and not any(reach_over)
+    return plain and tokenizer.normalizer is None
