@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.arrays import mix
 from duebook.llm.hilbert import hilbert_keys
-from duebook.llm.tasks import Columns, map_batches
+from duebook.llm.tasks import Columns, map_batches, with_computed
 from duebook.llm.texts import Texts
 from duebook.llm.token_ids import TokenIds
 from duebook.sizing import broadcast_if_small, pin
@@ -32,34 +32,36 @@ _BITS = 10
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, end_id: int = 0
 ) -> DataFrame:
-    """Cut the documents, each followed by ``end_id``, into pieces that fill sequences of ``length``.
+    """Cut the documents, each ended by ``end_id``, into pieces that fill sequences of ``length``.
 
     One row per piece: ``doc_id``, its ``start`` in the document, its ``length``, its ``ids`` as
     little-endian unsigned 32-bit numbers, the document's ``doc_tokens``, the ``sequence_id`` (from
     0), its ``offset`` there, and the document's ``curve_key``. The result does not depend on the
     partitioning.
 
-    A null or empty text is its ``end_id`` alone, and a long text spans as many sequences as it needs.
-    Ties on the curve go by ``doc_id``, null first. Every row is packed, repeated ones too. Other
-    columns are ignored.
+    A null or empty text is its ``end_id`` alone, and a long text spans as many sequences as it
+    needs. Ties on the curve go by ``doc_id``, null first. Every row is packed, repeated ones too.
+    Other columns are ignored.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(TokenIds(tokenizer_path))
+    tokenizer = TokenIds(tokenizer_path)
+    # Until they are cut, ids are stored and shuffled in as few bytes as the vocabulary allows.
+    narrow = np.min_scalar_type(max(tokenizer.largest_id, end_id))
     encoded = map_batches(
         docs.select("doc_id", "text"),
-        partial(_encode, tokenizer, end_id),
+        partial(_encode, docs.sparkSession.sparkContext.broadcast(tokenizer), end_id, narrow),
         "doc_id long, curve_key long, doc_tokens long, ids binary",
     )
     identity = {"row": F.monotonically_increasing_id(), "version": F.xxhash64("ids")}
     tokens = materialize(encoded.withColumns(identity), compression="zstd")
-    placed = tokens.join(broadcast_if_small(_positions(tokens)), "row")
+    placed = tokens.join(_positions(tokens), "row")
 
     position, size = F.col("position"), F.col("doc_tokens")
     spanned = F.expr(f"sequence(position div {length}, (position + doc_tokens - 1) div {length})")
     begins = F.col("sequence_id") * length - position
     start = F.greatest(begins, F.lit(0))
     count = F.least(begins + length, size) - start
-    first_byte, n_bytes = ((value * _ID.itemsize).cast("int") for value in (start, count))
-    return placed.withColumn("sequence_id", F.explode(spanned)).select(
+    first_byte, n_bytes = ((value * narrow.itemsize).cast("int") for value in (start, count))
+    pieces = placed.withColumn("sequence_id", F.explode(spanned)).select(
         "doc_id",
         start.alias("start"),
         count.alias("length"),
@@ -69,12 +71,14 @@ def pack_documents(
         (start - begins).alias("offset"),
         "curve_key",
     )
+    widened = with_computed(pieces, "ids", partial(_widen, narrow), "ids binary")
+    return widened.select(pieces.columns)
 
 
 def assemble_sequences(
     pieces: DataFrame, length: int = SEQUENCE_TOKENS, pad_id: int = 0
 ) -> DataFrame:
-    """One row per sequence: ``ids`` padded to ``length``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Per sequence: ``ids`` padded to ``length``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     padding = F.lit(np.full(length, pad_id, _ID).tobytes())
     joined = F.aggregate("parts.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
@@ -90,19 +94,26 @@ def assemble_sequences(
     )
 
 
-def _encode(tokenizer: Broadcast, end_id: int, batch: pa.RecordBatch) -> Columns:
+def _encode(tokenizer: Broadcast, end_id: int, narrow: np.dtype, batch: pa.RecordBatch) -> Columns:
     encoded = tokenizer.value(Texts.of(batch["text"]))
     ends = encoded.offsets.to_numpy()
-    ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype(_ID, copy=False)
+    ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id).astype(narrow)
     offsets = ends + np.arange(len(ends))
     return {
         "doc_id": batch["doc_id"],
         "curve_key": _curve_keys(ids, offsets),
         "doc_tokens": np.diff(offsets),
-        "ids": Texts(ids.view(np.uint8), offsets * _ID.itemsize).to_arrow(),
+        "ids": Texts(ids.view(np.uint8), offsets * narrow.itemsize).to_arrow(),
     }
 
 
+def _widen(narrow: np.dtype, column: pa.Array) -> Columns:
+    pieces = Texts.of(column)
+    ids = pieces.data.view(narrow).astype(_ID)
+    offsets = pieces.offsets // narrow.itemsize * _ID.itemsize
+    return {"ids": Texts(ids.view(np.uint8), offsets).to_arrow()}
+
+
 def _curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Where the direction of each document's projected token counts lies on the curve."""
     hashes = mix(np.arange(int(ids.max()) + 1))
@@ -122,7 +133,8 @@ def _positions(tokens: DataFrame) -> DataFrame:
     ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
     size = F.col("doc_tokens")
     totals = ranged.groupBy("range").agg(F.sum(size).alias("doc_tokens"))
-    earlier = totals.select("range", (F.sum(size).over(Window.orderBy("range")) - size).alias("base"))
+    base = F.sum(size).over(Window.orderBy("range")) - size
+    earlier = totals.select("range", base.alias("base"))
     within = F.sum(size).over(Window.partitionBy("range").orderBy(*order)) - size
     placed = ranged.join(broadcast_if_small(pin(earlier)), "range")
-    return materialize(placed.select("row", (F.col("base") + within).alias("position")))
+    return placed.select("row", (F.col("base") + within).alias("position"))
