@@ -42,7 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = session_builder().getOrCreate()
     if "settings" in options:
         options.settings = options.settings.qualified(spark)
-    return options.command(spark, options)
+    exit_code = options.command(spark, options)
+    if getattr(options, "publish", False):
+        publish(_open(spark, options), *PUBLISHED)
+    return exit_code
 
 
 def _init(spark: SparkSession, options: Namespace) -> int:
@@ -70,11 +73,7 @@ def _check(spark: SparkSession, options: Namespace) -> int:
 def _load(spark: SparkSession, options: Namespace) -> int:
     """Load every file that waits in the inboxes."""
     files = list_files(options.settings.inboxes, options.today)
-    warehouse = _open(spark, options)
-    exit_code = _show_files(load_files(warehouse, files, options.settings.processed))
-    if options.publish:
-        publish(warehouse, *PUBLISHED)
-    return exit_code
+    return _show_files(load_files(_open(spark, options), files, options.settings.processed))
 
 
 def _watch(spark: SparkSession, options: Namespace) -> int:
@@ -204,7 +203,6 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load)
     load.add_argument("--today", help="the day of undated files", **a_day)
-    load.add_argument("--publish", action="store_true", help="then refresh the published tables")
 
     watch = add("watch", _watch)
     watch.add_argument("--every", default="1 minute", help="how often to look (%(default)s)")
@@ -220,7 +218,8 @@ def _parser() -> argparse.ArgumentParser:
     staged.add_argument("--company", help="only this company's slices")
     staged.add_argument("--day", help="only this day's slices", **a_day)
 
-    add("rebuild", _rebuild)
+    for job in (load, staged, add("rebuild", _rebuild)):
+        job.add_argument("--publish", action="store_true", help="then refresh the published tables")
     add("publish", _publish).add_argument("--day", action="append", help="only this day", **a_day)
 
     archive = add("archive", _archive)
