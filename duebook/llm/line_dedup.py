@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from duebook.llm.line_index import LineIndex
 from duebook.llm.tasks import NO_ID, Carried, precedence
 from duebook.llm.texts import ascii_lower
-from duebook.sizing import broadcast_if_small
 from duebook.sources.scratch import materialize, scratch
 
 MIN_CHARACTERS = 10
@@ -26,9 +25,9 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Drop each line whose key has ``min_characters`` or more and is in a smaller ``doc_id`` too.
 
-    Returns the rows of ``docs`` with the remaining ``text``, ``n_lines`` (before) and ``n_dropped``.
-    The corpus goes through a new index in ``batches`` ranges of ids; their number does not affect
-    the result. A key's first document keeps all its lines with that key.
+    Returns the rows of ``docs`` with the remaining ``text``, ``n_lines`` (before) and
+    ``n_dropped``. The corpus goes through a new index in ``batches`` ranges of ids; their number
+    does not affect the result. A key's first document keeps all its lines with that key.
 
     A null text stays null and counts as one empty line, like an empty text. Texts of any length are
     read whole. Rows that share a ``doc_id`` take nothing from each other, and rows without one come
@@ -70,7 +69,8 @@ def _keyed_lines(docs: DataFrame, min_characters: int) -> DataFrame:
     ).select("doc_id", "version", F.posexplode("lines").alias("place", "line"))
     line = F.btrim("line", F.lit(whitespace))
     hashed = F.unhex(F.substring(F.sha2(ascii_lower(line), 256), 1, 32)).alias("key")
-    return lines.where(F.length(line) >= min_characters).select("doc_id", "version", "place", hashed)
+    long_enough = lines.where(F.length(line) >= min_characters)
+    return long_enough.select("doc_id", "version", "place", hashed)
 
 
 def _keeping(docs: DataFrame, lines: DataFrame, entries: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def _keeping(docs: DataFrame, lines: DataFrame, entries: DataFrame) -> DataFrame
     carried = Carried(docs)
     text = carried.alias("text")
     identity = {"doc_id": precedence(carried.alias("doc_id")), "version": F.xxhash64(text)}
-    rows = carried.rows.withColumns(identity).join(broadcast_if_small(dropped), [*identity], "left")
+    rows = carried.rows.withColumns(identity).join(dropped, [*identity], "left")
 
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     kept = F.array_join(F.transform(places, lambda place: F.get("lines", place)), "\n")
