@@ -5,15 +5,20 @@ of keys are stored and shuffled, and a batch reduces each to its first document
 up, so a line that is in a third of all documents costs no more than any other.
 """
 
+from functools import partial
 from itertools import pairwise
 from string import whitespace
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.line_index import LineIndex
-from duebook.llm.tasks import NO_ID, Carried, precedence
-from duebook.llm.texts import ascii_lower
+from duebook.llm.tasks import NO_ID, Carried, Columns, map_batches, precedence
+from duebook.llm.texts import Texts
 from duebook.sources.scratch import materialize, scratch
 
 MIN_CHARACTERS = 10
@@ -56,41 +61,50 @@ def remove_seen_lines(
     return _keeping(docs, lines, index.add(lines, batch))
 
 
-def _lines(text: str) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), "\n")
-
-
 def _keyed_lines(docs: DataFrame, min_characters: int) -> DataFrame:
     """The lines that can be dropped. ``version`` tells apart different texts under one id."""
-    lines = docs.select(
-        precedence().alias("doc_id"),
-        F.xxhash64("text").alias("version"),
-        _lines("text").alias("lines"),
-    ).select("doc_id", "version", F.posexplode("lines").alias("place", "line"))
-    line = F.btrim("line", F.lit(whitespace))
-    hashed = F.unhex(F.substring(F.sha2(ascii_lower(line), 256), 1, 32)).alias("key")
-    long_enough = lines.where(F.length(line) >= min_characters)
-    return long_enough.select("doc_id", "version", "place", hashed)
+    texts = docs.select(precedence().alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    lines = "doc_id long, version long, place int, key binary"
+    return map_batches(texts, partial(_hash_lines, min_characters), lines)
+
+
+def _hash_lines(min_characters: int, batch: pa.RecordBatch) -> Columns:
+    split = pc.split_pattern(Texts.of(batch["text"]).lower().to_arrow(pa.string()), "\n")
+    keys = pc.ascii_trim(split.flatten(), whitespace)
+    lines = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_characters)
+    rows = split.value_parent_indices().to_numpy()[lines]
+    keys = keys.take(lines).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return {
+        "doc_id": batch["doc_id"].take(rows),
+        "version": batch["version"].take(rows),
+        "place": lines - split.offsets.to_numpy()[rows],
+        "key": list(map(xxhash.xxh3_128_digest, keys)),
+    }
 
 
 def _keeping(docs: DataFrame, lines: DataFrame, entries: DataFrame) -> DataFrame:
     """The documents without those of their ``lines`` that the ``entries`` do not grant them."""
+    places = F.sort_array(F.collect_set("place")).alias("places")
+    refused = lines.join(entries, ["key", "doc_id"], "left_anti")
+    # A flag for every line up to the last dropped one, so that editing a text takes linear time.
+    flags = """flatten(transform(places, (place, i) ->
+        array_append(array_repeat(false, place - coalesce(get(places, i - 1), -1) - 1), true)))"""
     dropped = materialize(
-        lines.join(entries, ["key", "doc_id"], "left_anti")
-        .groupBy("doc_id", "version")
-        .agg(F.collect_set("place").alias("dropped"))
+        refused.groupBy("doc_id", "version")
+        .agg(places)
+        .selectExpr("doc_id", "version", "size(places) AS n_dropped", f"{flags} AS flags")
     )
     carried = Carried(docs)
     text = carried.alias("text")
     identity = {"doc_id": precedence(carried.alias("doc_id")), "version": F.xxhash64(text)}
     rows = carried.rows.withColumns(identity).join(dropped, [*identity], "left")
 
-    places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    kept = F.array_join(F.transform(places, lambda place: F.get("lines", place)), "\n")
-    edited = rows.withColumn("lines", _lines(text)).select(
+    split = F.split(F.coalesce(text, F.lit("")), "\n")
+    kept = F.zip_with(split, "flags", lambda line, flag: F.when(flag, None).otherwise(line))
+    edited = rows.select(
         *carried.all_but(["text", "n_lines", "n_dropped"]),
-        F.when(F.isnull("dropped"), F.col(text)).otherwise(kept).alias("text"),
-        F.size("lines").cast("long").alias("n_lines"),
-        F.zeroifnull(F.array_size("dropped")).cast("long").alias("n_dropped"),
+        F.when(F.isnull("flags"), F.col(text)).otherwise(F.array_join(kept, "\n")).alias("text"),
+        F.size(split).cast("long").alias("n_lines"),
+        F.zeroifnull("n_dropped").cast("long").alias("n_dropped"),
     )
     return carried.restore(edited)
