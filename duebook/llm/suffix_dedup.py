@@ -18,6 +18,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from duebook.llm.arrays import Groups, covered, mix, offsets_of, ranges, rolling_hash, run_starts
@@ -38,7 +40,7 @@ _SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 # What a shard can say of an anchor, besides the page that is its home.
 _UNSHARED, _FREQUENT, _VERY_FREQUENT, _FIRST_PAGE = range(4)
 
-_PASSAGES = "home long, block int, doc_id long, text binary, starts array<int>, copies array<int>"
+_PASSAGES = "home long, block int, doc_id long, text binary, starts array<int>, ends array<int>"
 _RESULTS = (
     "text string, kept_bytes binary, removed array<struct<start: long, end: long>>, "
     "n_bytes long, n_removed long"
@@ -120,39 +122,40 @@ def _choose_homes(block_bytes: int, sightings: np.ndarray, blocks: np.ndarray) -
 
 
 def _passages(min_bytes: int, block: Block, homes: np.ndarray) -> Columns:
-    """The stretches of a block that may repeat, each distinct one once, with where it stands.
+    """A block's distinct stretches that may repeat, with their places in their first document.
 
-    ``starts`` are its places in the block's first document that has it. Its other places are
-    ``copies``, all of whose strings that document holds too.
+    Later documents of the block lose their copies for certain. Those spans go to no home, however
+    many there are: they travel in one more row, which has no text.
     """
-    starts, lengths, homes = _stretches(block, min_bytes, homes)
-    data = block.texts.data.tobytes()
-    pieces = [data[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
-    encoded = pa.array(pieces, pa.binary()).dictionary_encode()
-    kinds, doc_ids = encoded.indices.to_numpy(), block.doc_ids[block.texts.rows_at(starts)]
-
+    starts, homes, pieces = _stretches(block, min_bytes, homes)
+    kinds = pieces.indices.to_numpy()
     order = np.lexsort((kinds, homes))
-    starts, homes, kinds, doc_ids = starts[order], homes[order], kinds[order], doc_ids[order]
-    firsts = run_starts(homes, kinds)
-    bounds = np.append(firsts, len(starts))
-    own = doc_ids == np.repeat(doc_ids[firsts], np.diff(bounds))
-
-    def places(chosen: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(offsets_of(chosen)[bounds], starts[chosen])
-
+    starts, homes, kinds = starts[order], homes[order], kinds[order]
+    ends = starts + Texts.of(pieces.dictionary).lengths[kinds]
+    doc_ids, firsts = block.doc_ids[block.texts.rows_at(starts)], run_starts(homes, kinds)
+    own = doc_ids == np.repeat(doc_ids[firsts], np.diff(firsts, append=len(starts)))
+    copies = block.texts.runs(covered(len(block.texts.data), starts[~own], ends[~own]))
+    offsets = np.append(offsets_of(own)[firsts], own.sum() + np.array([0, len(copies[0])]))
+
+    texts, homes = pieces.dictionary.take(kinds[firsts]), homes[firsts]
+    apart = homes == _VERY_FREQUENT
+    strings = texts.filter(apart).to_numpy(zero_copy_only=False)
+    homes[apart] = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64).view(np.int64)
     return {
-        "home": homes[firsts],
-        "block": np.full(len(firsts), block.number),
-        "doc_id": doc_ids[firsts],
-        "text": encoded.dictionary.take(kinds[firsts]),
-        "starts": places(own),
-        "copies": places(~own),
+        "home": np.append(homes, _FIRST_PAGE + (block.number << 16)),
+        "block": np.full(len(firsts) + 1, block.number),
+        "doc_id": np.append(doc_ids[firsts], 0),
+        "text": pa.concat_arrays([texts, pa.nulls(1, texts.type)]),
+        "starts": pa.ListArray.from_arrays(offsets, np.append(starts[own], copies[0])),
+        "ends": pa.ListArray.from_arrays(offsets, np.append(ends[own], copies[1])),
     }
 
 
-def _stretches(block: Block, min_bytes: int, homes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The start, length and home of each run of consecutive strings that have one home."""
-    segments = _Segments(block, min_bytes)
+def _stretches(
+    block: Block, min_bytes: int, homes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """Start, home and text of each run of strings with one home. Very frequent ones go singly."""
+    segments, data = _Segments(block, min_bytes), block.texts.data
     verdicts = segments.by_anchor.spread(homes)
     homes = np.where(verdicts == _FREQUENT, ~segments.addresses.view(np.int64), verdicts)
     firsts = run_starts(homes, segments.rows)
@@ -161,41 +164,42 @@ def _stretches(block: Block, min_bytes: int, homes: np.ndarray) -> tuple[np.ndar
 
     apart = homes == _VERY_FREQUENT
     whole = ~apart & (homes != _UNSHARED)
+    text, ends = data.tobytes(), starts + counts + min_bytes - 1
+    runs = [text[start:end] for start, end in zip(starts[whole].tolist(), ends[whole].tolist())]
+    pieces = [pa.array(runs, pa.binary()).dictionary_encode()]
     singles = ranges(starts[apart], counts[apart])
-    own_homes = np.zeros(len(singles), np.uint64)
-    for offset in range(min_bytes):
-        own_homes = mix(own_homes + block.texts.data[singles + offset])
-    return (
-        np.concatenate([starts[whole], singles]),
-        np.concatenate([counts[whole], np.ones_like(singles)]) + min_bytes - 1,
-        np.concatenate([homes[whole], own_homes.view(np.int64)]),
-    )
+    for first in range(0, len(singles), _CACHED_BYTES):
+        strings = sliding_window_view(data, min_bytes)[singles[first : first + _CACHED_BYTES]]
+        strings = Texts(strings.ravel(), np.arange(len(strings) + 1) * min_bytes)
+        pieces.append(strings.to_arrow().dictionary_encode())
+    homes = np.append(homes[whole], np.full_like(singles, _VERY_FREQUENT))
+    return np.append(starts[whole], singles), homes, pa.concat_arrays(pieces)
 
 
 def _repeats(min_bytes: int, shard: pa.Table) -> Columns:
     """Parcels that tell each block which of its bytes the shard found in an earlier document."""
     encoded = shard["text"].combine_chunks().dictionary_encode()
-    texts, kinds = Texts.of(encoded.dictionary), encoded.indices.to_numpy()
-    doc_ids = shard["doc_id"].to_numpy()
-    first_ids = Groups(kinds).reduce(np.minimum, doc_ids)
-    starts, ends = texts.runs(_held_earlier(texts, first_ids, min_bytes))
-    span_offsets = np.searchsorted(starts, texts.offsets)
+    texts, kinds = Texts.of(encoded.dictionary), encoded.indices.fill_null(-1).to_numpy()
+    doc_ids, is_first = shard["doc_id"].to_numpy(), kinds >= 0
+    first_ids = Groups(kinds[is_first]).reduce(np.minimum, doc_ids[is_first])
+    is_first &= doc_ids == np.append(first_ids, 0)[kinds]
+    found_starts, found_ends = texts.runs(_held_earlier(texts, first_ids, min_bytes))
+    found_offsets = np.searchsorted(found_starts, texts.offsets)
 
     # A passage's first document loses the spans found in it; any later one loses all of it.
-    own, copies = (shard[name].combine_chunks() for name in ("starts", "copies"))
-    rows = np.concatenate([places.value_parent_indices() for places in (own, copies)])
-    at = np.concatenate([places.flatten() for places in (own, copies)])
-    kinds, blocks = kinds[rows], shard["block"].to_numpy()[rows]
-    first = (doc_ids[rows] == first_ids[kinds]) & (np.arange(len(rows)) < len(own.flatten()))
-    counts = np.diff(span_offsets)[kinds[first]]
-    found = ranges(span_offsets[kinds[first]], counts)
-    shift = np.repeat((at - texts.offsets[kinds])[first], counts)
+    starts, ends = (shard[name].combine_chunks() for name in ("starts", "ends"))
+    rows = starts.value_parent_indices().to_numpy()
+    starts, ends, first = starts.flatten().to_numpy(), ends.flatten().to_numpy(), is_first[rows]
+    kinds, blocks = kinds[rows[first]], shard["block"].to_numpy()[rows]
+    counts = np.diff(found_offsets)[kinds]
+    found = ranges(found_offsets[kinds], counts)
+    shift = np.repeat(starts[first] - texts.offsets[kinds], counts)
     spans = records_of(
         _SPAN,
-        start=np.concatenate([starts[found] + shift, at[~first]]),
-        end=np.concatenate([ends[found] + shift, (at + texts.lengths[kinds])[~first]]),
+        start=np.append(found_starts[found] + shift, starts[~first]),
+        end=np.append(found_ends[found] + shift, ends[~first]),
     )
-    receivers = np.concatenate([np.repeat(blocks[first], counts), blocks[~first]])
+    receivers = np.append(np.repeat(blocks[first], counts), blocks[~first])
     order = np.argsort(receivers, kind="stable")
     return pack(receivers[order], 0, spans[order])
 

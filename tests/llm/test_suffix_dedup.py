@@ -71,6 +71,10 @@ def test_a_text_far_longer_than_a_block(spark):
     check(spark, [(1, long[-70:]), (2, long), (3, f"start {long[5000:90_000]} end")], 50, 8000)
 
 
+def test_long_periodic_texts(spark):
+    check(spark, [(1, "word " * 30_000), (2, "a word " + "word " * 20_000 + "more")], 50, 8000)
+
+
 def test_text_loses_the_characters_that_a_span_cuts_through(spark):
     shared = "0123456789" * 5
     docs = documents(spark, [(1, f"{shared}é"), (2, f"ab{shared}è!"), (3, None)])
