@@ -1,16 +1,14 @@
 """A batch of texts as one array of bytes, and the words in it."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from duebook.llm.arrays import offsets_of, ranges
+from duebook.llm.arrays import mix, offsets_of, ranges
 
 # The characters that separate words, as the inside of a character class.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -108,20 +106,30 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    @cached_property
-    def _encoded(self) -> pa.DictionaryArray:
-        words = Texts(self.texts.data[self.in_word], offsets_of(self.ends - self.starts))
-        return words.to_arrow().dictionary_encode()
-
     def ids(self) -> np.ndarray:
         """A number per word, equal exactly for equal words of this batch."""
-        return self._encoded.indices.to_numpy().astype(np.int64)
+        words = Texts(self.texts.data[self.in_word], offsets_of(self.ends - self.starts))
+        return words.to_arrow().dictionary_encode().indices.to_numpy().astype(np.int64)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash per word, the same in every batch."""
-        distinct = self._encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[self._encoded.indices.to_numpy()]
+        """A 64-bit hash per word, the same in every batch.
+
+        It is a sum over the word's eight-byte chunks, each mixed with its distance from the end.
+        """
+        padded = np.append(self.texts.data, np.zeros(8, np.uint8))
+        eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+
+        def chunk_hashes(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            unused_bits = (8 * np.maximum(8 - left, 0)).view(np.uint64)
+            return mix((eight_bytes_at[starts] << unused_bits) + mix(left))
+
+        lengths = self.ends - self.starts
+        hashes, long = chunk_hashes(self.starts, lengths), np.flatnonzero(lengths > 8)
+        counts = (lengths[long] - 1) // 8
+        words, skipped = np.repeat(long, counts), 8 * ranges(np.ones_like(long), counts)
+        further = chunk_hashes(self.starts[words] + skipped, lengths[words] - skipped)
+        np.add.at(hashes, words, further)
+        return hashes
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the text of every ``width`` consecutive words of one text."""

@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from duebook.llm.arrays import Groups, covered, mix, rolling_hash
 from duebook.llm.blocks import CLAIM, Blocks, pack, records_of, unpack
 from duebook.llm.tasks import map_groups
-from duebook.llm.texts import Words
+from duebook.llm.texts import Texts, Words
 from tests.llm.corpora import documents, same_rows
 
 
@@ -18,6 +18,14 @@ def test_a_rolling_hash_depends_on_its_window_alone(width):
     assert len(set(zip(windows, hashes, strict=True))) == len(set(windows)) == len(set(hashes))
 
 
+def test_words_hash_alike_exactly_if_they_are_equal():
+    rng = np.random.default_rng(0)
+    words = ["".join(rng.choice([*"aaaaaab\1"], rng.integers(1, 40))) for _ in range(20_000)]
+    words = [word.replace("\1", "\0") for word in words]
+    hashes = Words(Texts.of(pa.array([" ".join(words[:900]), *words[900:]]))).hashes().tolist()
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 def test_spans_may_overlap_nest_and_come_in_any_order():
     marked = covered(12, np.array([8, 1, 2, 4, 7]), np.array([10, 5, 3, 6, 7]))
     assert np.flatnonzero(marked).tolist() == [1, 2, 3, 4, 5, 8, 9]
