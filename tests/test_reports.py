@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from duebook.model import CLIENT, COMPANY, FACT, RUN_LOG, STAGING
+from duebook.model import CLIENT, COMPANY, FACT, LEDGER, RUN_LOG, STAGING
 from duebook.operators.star import Star, open_star
 from duebook.reports import clients, collecting, history, operations, reconciliation
 from tests.support import day, export, frame, rows_of, staged
@@ -80,7 +80,8 @@ def test_truncated_and_misread_exports_raise_an_alert(spark, star_of):
         for number, amounts in balances.items()
         for contract, balance in enumerate(amounts)
     ]
-    changes = reconciliation.volume_changes(frame(spark, STAGING, rows), star_of("ppp", "ppp"))
+    tables = frame(spark, LEDGER, []), frame(spark, STAGING, rows)
+    changes = reconciliation.volume_changes(*tables, star_of("ppp", "ppp"))
     assert rows_of(changes, "fecha_carga", "pct_contratos", "pct_por_cobrar", "alerta") == [
         (day(4), 0, -5, False),
         (day(5), -50, -50, True),
@@ -98,9 +99,10 @@ def test_phones_are_locked_only_after_the_days_of_grace(spark):
         ("LIBERADO", 100, 0, None): "revisar",
     }
     columns = ("estado_dispositivo", "monto_por_cobrar", "valor_en_mora", "dias_impago")
-    rows = [staged(1, "A", "1", **dict(zip(columns, case, strict=True))) for case in cases]
-    found = rows_of(collecting.lock_mismatches(frame(spark, STAGING, rows)), *columns, "accion")
-    assert dict.fromkeys(cases) | {row[:4]: row[4] for row in found} == cases
+    phones = {str(imei): case for imei, case in enumerate(cases, start=1)}
+    rows = [staged(1, "A", "1", imei=n, **dict(zip(columns, case))) for n, case in phones.items()]
+    found = rows_of(collecting.lock_mismatches(frame(spark, STAGING, rows)), "imei", "accion")
+    assert dict.fromkeys(cases) | {phones[imei]: action for imei, action in found} == cases
 
 
 def test_durations_do_not_depend_on_the_sessions_time_zone(spark, settings):
