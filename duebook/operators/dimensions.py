@@ -23,6 +23,7 @@ from duebook.sizing import broadcast_if_small
 
 # What a member takes in memory besides its text.
 _MEMBER_BYTES = 128
+_SIZES = ("key_bytes", "attribute_bytes")
 
 
 @dataclass(frozen=True)
@@ -83,25 +84,9 @@ def staged_members(
     Stored members keep their key, the smallest if they have several. New members get the keys that
     follow the stored ones. All are written ``into`` a new folder, which fixes those keys.
     """
-    sightings, picks = [], []
-    for dimension, rows in staged.items():
-        identity = F.lit(dimension.name).alias("of"), F.col(dimension.natural_key).alias("member")
-        ranked = {
-            f"{dimension.name}_{end}": ranked_row(dimension, getattr(order, f"{end}_first"))
-            for end in set(_deciding_ends(dimension).values())
-        }
-        seen = member_rows(rows, dimension).withColumns({"is_staged": F.lit(True), **ranked})
-        sightings.append(seen.select(*identity, "is_staged", *ranked))
-        sightings.append(stored[dimension].select(*identity, F.col(dimension.key).alias("key")))
-        picks.extend(ranked)
-
-    everyone = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sightings)
-    smallest = (F.min(name).alias(name) for name in ("key", "is_staged", *picks))
-    members = unkeyed_first(everyone.groupBy("of", "member").agg(*smallest), "key", "of", into=into)
-    texts = " + ".join(["0", *(f"zeroifnull(octet_length(string({name})))" for name in picks)])
-    sizes = (f"{_MEMBER_BYTES} + octet_length(member)", texts)
-    staged_sizes = F.array(*(F.sum(F.expr(f"if(is_staged, {size}, 0)")) for size in sizes))
-    tallies = key_tallies(members, "key", "of", sizes=staged_sizes)
+    members = unkeyed_first(_all_members(stored, staged, order), "key", "of", into=into)
+    sizes = {name: F.sum(F.expr(f"if(is_staged, {name}, 0)")) for name in _SIZES}
+    tallies = key_tallies(members, "key", "of", **sizes)
 
     def members_of(dimension: Dimension) -> Members:
         own = [tally for tally in tallies if tally.of == dimension.name]
@@ -109,9 +94,9 @@ def staged_members(
             kept_or_new_key("key", own).alias(dimension.key),
             F.col("member").alias(dimension.natural_key),
             F.isnull("key").alias("is_new"),
-            *(f"{dimension.name}_{end}.{name}" for name, end in _deciding_ends(dimension).items()),
+            *(F.col(f"{dimension.name}_{name}").alias(name) for name in dimension.attributes),
         )
-        return Members(dimension, rows, *(sum(t.sizes[part] for t in own) for part in (0, 1)))
+        return Members(dimension, rows, **{name: sum(t[name] for t in own) for name in _SIZES})
 
     return [members_of(dimension) for dimension in staged]
 
@@ -124,6 +109,40 @@ def merge_dimension(
     return members.merged_into(stored)
 
 
+def _all_members(
+    stored: Mapping[Dimension, DataFrame], staged: Mapping[Dimension, DataFrame], order: LoadOrder
+) -> DataFrame:
+    """Each stored or staged ``member`` ``of`` a dimension once, with its stored ``key``, if any.
+
+    The winning attributes leave their sort keys behind and are measured here, so that only plain
+    columns are written and summing their ``_SIZES`` reads no text.
+    """
+    sightings, picks, attributes = [], [], {}
+    for dimension, rows in staged.items():
+        identity = F.lit(dimension.name).alias("of"), F.col(dimension.natural_key).alias("member")
+        ends, of = _deciding_ends(dimension), dimension.name
+        ranked = {
+            f"{of}_{end}": ranked_row(dimension, getattr(order, f"{end}_first"))
+            for end in sorted(set(ends.values()))
+        }
+        seen = member_rows(rows, dimension).withColumns({"is_staged": F.lit(True), **ranked})
+        sightings.append(seen.select(*identity, "is_staged", *ranked))
+        sightings.append(stored[dimension].select(*identity, F.col(dimension.key).alias("key")))
+        picks.extend(ranked)
+        attributes |= {f"{of}_{name}": f"{of}_{end}.{name}" for name, end in ends.items()}
+
+    everyone = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sightings)
+    smallest = (F.min(name).alias(name) for name in ("key", "is_staged", *picks))
+    members = everyone.groupBy("of", "member").agg(*smallest)
+    lengths = (f"zeroifnull(octet_length(string({value})))" for value in attributes.values())
+    return members.selectExpr(
+        *("of", "member", "key", "is_staged"),
+        *(f"{value} AS {name}" for name, value in attributes.items()),
+        f"{_MEMBER_BYTES} + octet_length(member) AS key_bytes",
+        f"{' + '.join(['0L', *lengths])} AS attribute_bytes",
+    )
+
+
 def _deciding_ends(dimension: Dimension) -> dict[str, str]:
     """For each attribute, which of a member's slices it comes from."""
     return {n: "newest" if n in dimension.overwritten else "oldest" for n in dimension.attributes}
