@@ -78,13 +78,16 @@ def _load(spark: SparkSession, options: Namespace) -> int:
 
 def _watch(spark: SparkSession, options: Namespace) -> int:
     """Load files as they arrive."""
-    exit_codes = [0]
-    writer = load_arrivals(
-        _open(spark, options),
-        options.settings.inboxes,
-        options.settings.processed,
-        on_report=lambda report: exit_codes.append(_show_files(report)),
-    )
+    settings, exit_codes = options.settings, {0}
+
+    def after_batch(report: DataFrame) -> None:
+        exit_codes.add(_show_files(report))
+        # A stream that stops publishes once, at its end, like any other command.
+        if options.publish and not options.once:
+            publish(_open(spark, options), *PUBLISHED)
+
+    warehouse = _open(spark, options)
+    writer = load_arrivals(warehouse, settings.inboxes, settings.processed, on_report=after_batch)
     if options.once:
         drain(writer)
     else:
@@ -218,7 +221,7 @@ def _parser() -> argparse.ArgumentParser:
     staged.add_argument("--company", help="only this company's slices")
     staged.add_argument("--day", help="only this day's slices", **a_day)
 
-    for job in (load, staged, add("rebuild", _rebuild)):
+    for job in (load, watch, staged, add("rebuild", _rebuild)):
         job.add_argument("--publish", action="store_true", help="then refresh the published tables")
     add("publish", _publish).add_argument("--day", action="append", help="only this day", **a_day)
 

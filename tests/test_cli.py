@@ -5,6 +5,7 @@ import json
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from duebook.cli import main
 from duebook.model import CLIENT, FACT, LEDGER, STAGING
@@ -103,6 +104,24 @@ def test_another_tool_reads_the_current_rows_after_each_load(run, tmp_path):
         assert published(DETAIL, "fecha_carga, monto_por_cobrar") == [(day(3), balance)]
 
 
+def test_a_running_stream_publishes_after_each_batch(run, tmp_path, monkeypatch):
+    summary, seen = f"{tmp_path}/warehouse/{SUMMARY.name}/**/*.parquet", []
+
+    def look_and_stop(stream: StreamingQuery) -> None:
+        try:
+            stream.processAllAvailable()
+            seen.extend(duckdb.sql(f"SELECT empresa, contratos FROM '{summary}'").fetchall())
+        finally:
+            stream.stop()
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", look_and_stop)
+    run("init")
+    with pytest.raises(KeyboardInterrupt):
+        run("watch", "--publish", "--every", "1 second")
+    assert sorted(seen) == [("E1", 1), ("E2", 1)]
+
+
 def test_a_dry_run_names_the_faulty_records(run, tmp_path):
     assert run("check") == (0, ["E1\tRV_E1 30-04-2025.csv\tsound", "E2\tundated.csv\tsound"])
     (tmp_path / "second/undated.csv").write_text('numero_contrato,costo\n"a\nb",1\n2,free\n3\n')
