@@ -1,10 +1,13 @@
 """Helpers for building small tables and comparing results. All test data is made up."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -130,6 +133,36 @@ def break_call(monkeypatch, owner: type, method: str, after: int, error: BaseExc
     monkeypatch.setattr(owner, method, failing)
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, make Spark lose all shuffle output, as it does with an executor.
+
+    That happens as jobs start, and only once to any of them, so no stage runs out of attempts.
+    """
+    context, status = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    outputs, executor = context.env().mapOutputTracker(), context.env().executorId()
+    done = Event()
+
+    def lose() -> int:
+        losses, struck, oldest = 0, set(), context.newShuffleId()
+        while not done.wait(0.02):
+            running = set(status.getActiveJobsIds())
+            if running and running.isdisjoint(struck):
+                struck, shuffles = running, range(oldest, context.newShuffleId())
+                if any(map(outputs.getNumAvailableOutputs, shuffles)):
+                    outputs.removeOutputsOnExecutor(executor)
+                    losses += 1
+        return losses
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            done.set()
+    assert losing.result()
+
+
 def files_under(uri: str) -> set[Path]:
     """The Parquet files in a local folder and its subfolders."""
     return set(Path(uri.removeprefix("file:")).rglob("*.parquet"))

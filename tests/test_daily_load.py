@@ -25,7 +25,7 @@ from duebook.sources.inbox import Inbox, list_files
 from duebook.sources.warehouse import Warehouse
 from tests.awkward import NO_REPORTS, awkward_tables, content
 from tests.one_by_one import Books
-from tests.support import break_call, day, export, files_under, rows_of
+from tests.support import break_call, day, export, files_under, losing_shuffles, rows_of
 
 HEADER = "N° CONTRATO;CÉDULA;DISTRIBUIDOR;MONTO POR COBRAR;VALOR EN MORA;DIAS IMPAGO\n"
 GOOD = f"{HEADER}K1;007;Norte;1.200,5;0;4\nK2;008;Norte;0;70;-2\nK3;007;Sur;90;15;0\n;009;;1;1;1\n"
@@ -101,6 +101,13 @@ def test_tasks_that_die_half_way_leave_no_trace(warehouse, tmp_path, monkeypatch
     books.assert_equal(warehouse)
 
 
+def test_lost_shuffle_output_is_made_again(warehouse, tmp_path):
+    tables, books = awkward_tables(seed=8), Books()
+    with losing_shuffles(warehouse.spark):
+        load_both_ways(warehouse, books, tables[DELIVERIES], tables[RECORDS], tmp_path / "sent")
+    books.assert_equal(warehouse)
+
+
 def test_faulty_files_fail_alone_and_stay_in_the_inbox(send, stored, tmp_path):
     assert send(BATCH) == ["success", "failed", "failed"]
     assert stored(FACT, "numero_contrato", "monto_por_cobrar", *LABELS) == [
