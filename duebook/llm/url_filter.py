@@ -49,11 +49,13 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Dat
     carried = Carried(pages)
     url = F.coalesce(carried.alias("url"), F.lit(""))
     others = carried.all_but(["host", "path", "rule", "verdict"])
+    # Copies of a row differ only in where they lie, which stays the same if a task is repeated.
+    draw = F.xxhash64(*(F.col(name).cast("string") for name in others), F.spark_partition_id())
     urls = carried.rows.select(
         *others,
         ascii_lower(F.regexp_extract(url, _PARTS, 1)).alias("host"),
         F.regexp_extract(url, _PARTS, 2).alias("path"),
-        F.xxhash64(*(F.col(name).cast("string") for name in others)).alias("draw"),
+        draw.alias("draw"),
     ).withColumn("key", _key("host"))
     rules = (
         rules.dropna(subset=["host", "verdict"])
@@ -84,7 +86,8 @@ def _key(host: str) -> Column:
 def _bounds(urls: DataFrame) -> list[Bound]:
     """Where to cut the keys into even ranges, judged by a sample that affects only the balance."""
     size = min(4 * shuffle_partitions(urls), _MAX_RANGES) * _SAMPLES_PER_RANGE
-    sample = hashed_sample(urls.select("key", "draw"), size, F.xxhash64("draw")).collect()
+    places = urls.select("key", "draw", F.monotonically_increasing_id().alias("row"))
+    sample = hashed_sample(places, size, F.xxhash64("row")).drop("row").collect()
     return sorted(map(tuple, sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
 

@@ -5,6 +5,7 @@ from duebook.llm import queries, queries_sql
 from duebook.llm.url_filter import filter_urls
 from duebook.sizing import local_frame
 from tests.llm.corpora import ascii_lower, by_sql, same_rows, with_clashing_columns
+from tests.support import largest_share
 
 RULES = "host string, path string, verdict string"
 PAGES = "page_id long, url string"
@@ -55,3 +56,11 @@ def test_odd_rules_and_rows(spark):
 def test_query_matches_sql(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     same_rows(queries.url_verdicts(spark, folder), by_sql(folder, queries_sql.URL_VERDICTS))
+
+
+def test_copies_of_one_row_are_judged_by_many_tasks(spark, as_if_large):
+    pages = spark.range(0, 6000, 1, 32).selectExpr("'http://www.example.com/en/' AS url")
+    rules = spark.sql("SELECT 'example.com' AS host, '/en/' AS path, 'block' AS verdict")
+    judged = filter_urls(pages, rules)
+    assert judged.where("verdict = 'block'").count() == 6000
+    assert largest_share(judged) < 0.5
