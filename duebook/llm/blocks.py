@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from duebook.llm.arrays import Groups, ranges, run_starts
 from duebook.llm.tasks import BATCH_BYTES, Carried, Columns, precedence, ship_package
 from duebook.llm.texts import Texts
+from duebook.sources.scratch import materialize
 
 PARCELS = "receiver int, sender int, records binary"
 # A fingerprint, made of an address and 64 more bits, with the first document that holds it.
@@ -64,18 +65,24 @@ class Answers:
 
 
 class Blocks:
-    """The rows of ``docs`` (``doc_id``, ``text``), dealt by hash into blocks of ``block_bytes``."""
+    """The rows of ``docs`` (``doc_id``, ``text``), dealt by hash into blocks of ``block_bytes``.
+
+    No hash can part rows that are equal. If the repeats of one id would fill a block, all rows are
+    therefore numbered first, and written to the shared folder so that they keep their numbers.
+    """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BATCH_BYTES):
         ship_package(docs.sparkSession)
         self._carried = Carried(docs)
         doc_id, self._text = self._carried.alias("doc_id"), self._carried.alias("text")
         rows = self._carried.rows.withColumn(self._text, F.col(self._text).cast("string"))
-        weight = F.zeroifnull(F.octet_length(self._text)) + _ROW_BYTES
-        size = rows.agg(F.sum(weight)).first()[0] or 0
+        size, repeats = _measure(rows, doc_id, self._text)
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(size // block_bytes + 1, min(cores, size // _SMALLEST_BLOCK_BYTES))
         draw = F.xxhash64(doc_id, self._text)
+        if repeats > block_bytes:
+            rows = materialize(rows.withColumn("_number", F.monotonically_increasing_id()))
+            draw = F.xxhash64("_number")
         block = F.pmod(draw, F.lit(self.count)).cast("int")
         self._rows = rows.withColumns({"_id": precedence(doc_id), "_draw": draw, "_block": block})
 
@@ -145,6 +152,14 @@ class Blocks:
         return Answers(sent.groupBy("receiver").applyInArrow(reply, PARCELS), np.dtype(answered))
 
 
+def _measure(rows: DataFrame, doc_id: str, text: str) -> tuple[int, int]:
+    """The bytes that all rows take, and the most that one id takes besides its longest row."""
+    weight = F.zeroifnull(F.octet_length(text)).cast("long") + _ROW_BYTES
+    ids = rows.groupBy(doc_id).agg(F.sum(weight).alias("size"), F.max(weight).alias("longest"))
+    size, repeats = ids.selectExpr("sum(size)", "max(size - longest)").first()
+    return size or 0, repeats or 0
+
+
 def records_of(kind: np.dtype, **fields: np.ndarray) -> np.ndarray:
     """An array of records from one array per field."""
     records = np.empty(len(fields[kind.names[0]]), kind)

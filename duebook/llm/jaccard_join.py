@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.arrays import Groups, offsets_of, run_starts
-from duebook.llm.blocks import CLAIM, Block, Blocks, first_holders, records_of
+from duebook.llm.blocks import CLAIM, Block, Blocks, records_of
 from duebook.llm.partenum import Sets, Signatures, shingle_sets
 from duebook.llm.tasks import BATCH_BYTES, NO_ID, Columns, map_groups
 from duebook.operators.components import connected_components, smallest_linked
@@ -35,6 +35,8 @@ THRESHOLD = 0.8
 _SET_BYTES = 2048
 _MATRIX_CELLS = 4 << 20
 
+# The id that represents a text, and whether the asking block is the one that speaks for it.
+_ELECTED = np.dtype([("doc_id", "<i8"), ("here", "?")])
 _HOLDERS = np.dtype([("code", "<u4"), ("row", "<u2"), ("count", "<u2")])
 _CENSUS = np.dtype([("count", "<u4"), ("cell", "<i8")])
 _SETS = "doc_id long, representative long, n_shingles long, cells array<long>, shingles array<long>"
@@ -62,7 +64,7 @@ class JaccardJoin:
         self._chunk_bytes = block_bytes // 2
         blocks = Blocks(docs.select("doc_id", "text"), block_bytes)
         settings = width, self._threshold
-        firsts = blocks.ask(_claim_texts, CLAIM, first_holders, np.dtype("<i8"))
+        firsts = blocks.ask(_claim_texts, CLAIM, _elect, _ELECTED)
         census = blocks.ask(partial(_sign, *settings), _HOLDERS, _count_holders, _CENSUS, firsts)
         self._sets = materialize(blocks.apply(partial(_route, *settings), _SETS, firsts, census))
 
@@ -97,7 +99,8 @@ class JaccardJoin:
             groups = connected_components(self._outside_links(groups).union(groups))
         named = with_group_totals(groups, "component", "node", component_id=(F.min, "node"))
         names = materialize(named.selectExpr("node AS representative", "component_id"))
-        rows = attach(self.membership(), Lookup(names, "representative"), spread_by=["doc_id"])
+        identity = ["doc_id", F.spark_partition_id()]
+        rows = attach(self.membership(), Lookup(names, "representative"), spread_by=identity)
         component = F.coalesce("component_id", "representative").alias("component_id")
         return rows.select("doc_id", "n_shingles", component, "representative")
 
@@ -162,15 +165,25 @@ def _claim_texts(block: Block) -> tuple[np.ndarray, Columns]:
     return same.keys[0], {"check": same.keys[1], "doc_id": same.reduce(np.minimum, block.doc_ids)}
 
 
+def _elect(claims: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+    """A repeated row may lie in many blocks, and only the first of them signs its text."""
+    same = Groups(claims["code"], claims["check"])
+    doc_ids = same.spread(same.reduce(np.minimum, claims["doc_id"]))
+    holders = np.where(claims["doc_id"] == doc_ids, blocks, np.iinfo(blocks.dtype).max)
+    here = blocks == same.spread(same.reduce(np.minimum, holders))
+    return records_of(_ELECTED, doc_id=doc_ids, here=here)
+
+
 class _Signed:
     """A block's shingle sets, and the signatures of those that represent their text."""
 
     def __init__(self, width: int, threshold: Fraction, block: Block, firsts: np.ndarray):
         self.sets, copies = shingle_sets(block.texts, width), _copies(block)
-        self.representatives = np.where(self.sets.sizes, copies.spread(firsts), block.doc_ids)
+        elected = copies.spread(firsts)
+        self.representatives = np.where(self.sets.sizes, elected["doc_id"], block.doc_ids)
         rows = np.arange(len(block.doc_ids))
         first_here = copies.spread(copies.reduce(np.minimum, rows)) == rows
-        chosen = first_here & (self.representatives == block.doc_ids) & (block.doc_ids != NO_ID)
+        chosen = first_here & elected["here"] & (block.doc_ids != NO_ID)
         self.signatures = Signatures(self.sets.only(chosen), threshold)
         self.same = Groups(block.address(self.signatures.hashes))
 

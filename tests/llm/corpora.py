@@ -48,6 +48,11 @@ def with_odd_ids(rows: list[tuple]) -> list[tuple]:
     return [*rows, *rows[20:24], (rows[30][0], rows[31][1]), (None, rows[32][1]), (None, None)]
 
 
+def with_a_hot_row(rows: list[tuple]) -> list[tuple]:
+    """The rows, and half as many repeats of the one with the longest text."""
+    return rows + [max(rows, key=lambda row: len(row[1] or ""))] * (len(rows) // 2)
+
+
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return local_frame(spark, rows, "doc_id long, text string").repartition(3)
 

@@ -71,3 +71,11 @@ def test_batches_of_groups_are_small_and_never_divide_a_group(spark):
     rows = spark.range(6000).selectExpr("id % 200 AS key")
     found = map_groups(rows, "key", sizes, "key long, size long, batch long", batch_bytes=800)
     same_rows(found.selectExpr("key", "size", "batch < 200"), [(k, 30, True) for k in range(200)])
+
+
+@pytest.mark.parametrize("repeated", [(7, "one row, many times over"), (None, None)])
+def test_rows_equal_in_id_and_text_are_spread_over_the_blocks(spark, repeated):
+    rows = [(n, f"word{n}") for n in range(600)] + [repeated] * 1200
+    blocks = Blocks(documents(spark, rows), block_bytes=8000)
+    sizes = [row.n for row in blocks.apply(lambda b: {"n": [len(b.rows)]}, "n long").collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 2 * len(rows) / blocks.count

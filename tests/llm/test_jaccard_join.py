@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     prose,
     same_rows,
     tangled_corpus,
+    with_a_hot_row,
     with_clashing_columns,
     words_of,
 )
@@ -79,6 +80,14 @@ def test_a_large_group_of_near_copies_around_the_threshold(spark, as_if_large):
     same_rows(found.drop("representative"), brute_force(rows, 3, 90))
 
 
+def test_one_row_repeated_over_many_blocks_is_compared_once(spark, as_if_large):
+    rows = with_a_hot_row(tangled_corpus(4))
+    rows.append((1000, rows[-1][1] + " more"))
+    join = JaccardJoin(documents(spark, rows), block_bytes=8000)
+    same_rows(join.components().drop("representative"), brute_force(rows, 5, 80))
+    assert join._members.groupBy("doc_id", "cell").count().where("count > 1").isEmpty()
+
+
 def test_odd_rows(spark):
     rows = [(1, "A b"), (2, "a  B"), (2, "a  B"), (None, "a b"), (3, None), (4, " "), (5, "a b c")]
     docs, inner = with_clashing_columns(documents(spark, rows), "component_id")

@@ -15,6 +15,7 @@ from tests.llm.corpora import (
     rank,
     same_rows,
     tangled_corpus,
+    with_a_hot_row,
     with_clashing_columns,
     with_odd_ids,
 )
@@ -66,6 +67,10 @@ def test_a_passage_in_most_documents_with_different_surroundings(spark, as_if_la
     check(spark, rows, 50, 20_000)
 
 
+def test_one_row_repeated_over_many_blocks(spark):
+    check(spark, with_a_hot_row(tangled_corpus(4)), 50, 8000)
+
+
 def test_a_text_far_longer_than_a_block(spark):
     long = prose(random.Random(2), 20_000)
     check(spark, [(1, long[-70:]), (2, long), (3, f"start {long[5000:90_000]} end")], 50, 8000)

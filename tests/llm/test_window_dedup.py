@@ -12,6 +12,7 @@ from tests.llm.corpora import (
     rank,
     same_rows,
     tangled_corpus,
+    with_a_hot_row,
     with_clashing_columns,
     with_odd_ids,
     words_of,
@@ -53,6 +54,10 @@ def test_matches_brute_force(spark, as_if_large, width, block_bytes):
     check(spark, with_odd_ids(tangled_corpus(width)), width, block_bytes)
 
 
+def test_one_row_repeated_over_many_blocks(spark):
+    check(spark, with_a_hot_row(tangled_corpus(4)), 13, 8000)
+
+
 def test_a_text_far_longer_than_a_block(spark):
     long = prose(random.Random(2), 40_000)
     check(spark, [(1, long[-200:]), (2, long), (3, f"start {long[5000:90_000]} end")], 13, 8000)
