@@ -3,54 +3,23 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from functools import lru_cache
 from html import unescape
 
-# Pages for training mark their main text with this attribute: "1" on an element that holds it, and
-# "0" on any element within that does not.
-ANNOTATION = "data-main"
-
-# The elements that become nodes, by kind. All others are inline, and only their text counts.
-TAG_KINDS = {
-    "paragraph": "p",
-    "headline": "h1",
-    "heading": "h2 h3 h4 h5 h6",
-    "list": "ul ol dl menu",
-    "item": "li dt dd",
-    "table": "table thead tbody tfoot tr td th caption",
-    "quote": "blockquote pre figure figcaption",
-    "box": "div section center details summary hgroup",
-    "article": "article",
-    "main": "main",
-    "nav": "nav",
-    "header": "header",
-    "footer": "footer address",
-    "aside": "aside dialog",
-    "form": "form fieldset legend label button",
-}
-# Words that sites commonly use in class, id and role attributes, by what they suggest.
-ATTRIBUTE_KINDS = {
-    "content_word": "article body content entry main post prose story text",
-    "menu_word": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination",
-    "header_word": "banner brand head header logo masthead topbar",
-    "footer_word": "colophon contentinfo copyright foot footer legal",
-    "sidebar_word": "aside complementary rail side sidebar widget widgets",
-    "notice_word": "alert consent cookie cookies dialog gdpr modal notice overlay paywall popup",
-    "advert_word": "ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored",
-    "comment_word": "comment commentlist comments discussion replies reply respond responses",
-    "extra_word": "byline meta more popular recommended related share sharing social tags teaser",
-    "form_word": "form login newsletter search signup subscribe",
-}
-KINDS = [*TAG_KINDS, *ATTRIBUTE_KINDS, "hidden"]
-BIT = {kind: 1 << place for place, kind in enumerate(KINDS)}
+from duebook.llm.markup import BIT, TAG_BITS, read_attributes
 
-_TAG_BITS = {tag: BIT[kind] for kind, tags in TAG_KINDS.items() for tag in tags.split()}
-_WORD_BITS = {word: BIT[kind] for kind, words in ATTRIBUTE_KINDS.items() for word in words.split()}
 _CONTAINERS = {"", "div", "section", "article", "main"}
+# Elements that serve as blocks or lie within text, as do those that a site defines itself.
+_VERSATILE = {"span", "ins", "small"}
+# Within text, elements of these kinds are passed over.
+_MUTED = BIT["hidden"] | BIT["advert_word"]
+_FIELDS = {"input", "select", "textarea"}
+_NO_FIELD = re.compile(r"""type\s*=\s*["']?(?:checkbox|hidden)""", re.IGNORECASE)
 # Elements whose content is never shown as text.
 _UNSEEN = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE)
-    for tag in "script style title textarea select noscript template svg iframe video audio".split()
+    for tag in (
+        "audio canvas iframe noscript object script select style svg template textarea title video"
+    ).split()
 }
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
@@ -66,9 +35,6 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 @dataclass
@@ -113,6 +79,9 @@ class _PageReader:
         self._open = [("", forest.roots[-1])]
         self._open_tags = Counter()
         self._run, self._link_chars, self._in_link = [], 0, False
+        self._line_has_text = False
+        # The tag of the element that is being passed over, once for each that is open.
+        self._muted = []
 
     def read(self, html: str) -> None:
         position, unclosed = 0, set()
@@ -122,22 +91,11 @@ class _PageReader:
             position = markup.end()
             closing, tag, attributes = markup.groups("")
             tag = tag.lower()
-            if tag in _TAG_BITS or "-" in tag or self._stands_alone(tag, closing, attributes):
-                self._end_run()
-                if not closing:
-                    self._start(tag, attributes)
-                elif self._open_tags[tag]:
-                    while self._end() != tag:
-                        pass
-            elif tag == "a":
-                self._in_link = not closing and "href" in attributes.lower()
-            elif tag == "br":
-                self._run.append(" ")
-            elif tag == "hr":
-                self._end_run()
-            elif tag == "body" and not closing:
-                self._forest.annotated[self._open[0][1]] = bool(_read_attributes(attributes)[1])
-            elif tag in _UNSEEN and not (closing or attributes.endswith("/") or tag in unclosed):
+            if closing:
+                self._end_tag(tag)
+                continue
+            self._start_tag(tag, attributes)
+            if tag in _UNSEEN and not (attributes.endswith("/") or tag in unclosed):
                 if end := _UNSEEN[tag].search(html, position):
                     position = end.end()
                 elif tag in ("script", "style"):
@@ -149,18 +107,56 @@ class _PageReader:
         while self._open:
             self._end()
 
-    def _stands_alone(self, tag: str, closing: str, attributes: str) -> bool:
-        """Whether an inline element serves as a block: it has a telling name, and is in no text."""
-        if tag not in ("span", "ins"):
-            return False
-        if closing:
-            return self._open[-1][0] == tag
-        in_text = self._open[-1][0] not in _CONTAINERS or any(map(str.strip, self._run[-2:]))
-        return self._open[-1][0] == tag or not in_text and _read_attributes(attributes)[0] > 0
+    def _start_tag(self, tag: str, attributes: str) -> None:
+        if tag in TAG_BITS:
+            self._start(tag, attributes)
+        elif tag == "a":
+            self._in_link = "href" in attributes.lower()
+        elif tag in _VERSATILE or "-" in tag:
+            self._start_versatile(tag, attributes)
+        elif tag == "br" and (self._line_has_text or self._muted):
+            self._run.append(" ")
+            self._line_has_text = False
+        elif tag in ("br", "hr"):
+            self._end_run()
+        elif tag == "button":
+            self._forest.kinds[self._open[-1][1]] |= BIT["button"]
+            self._muted = self._muted or [tag]
+        elif tag in _FIELDS and not _NO_FIELD.search(attributes):
+            self._forest.kinds[self._open[-1][1]] |= BIT["field"]
+        elif tag == "body":
+            self._forest.annotated[self._open[0][1]] = bool(read_attributes(tag, attributes)[1])
+
+    def _start_versatile(self, tag: str, attributes: str) -> None:
+        """It is a block if it lies in no text, and has a telling name or is the site's own."""
+        if attributes.endswith("/"):
+            return
+        parent, kinds = self._open[-1][0], read_attributes(tag, attributes)[0]
+        alone = (parent in _CONTAINERS or "-" in parent) and not self._line_has_text
+        if self._muted:
+            self._muted += [tag] * (self._muted[-1] == tag)
+        elif parent == tag or alone and (kinds or "-" in tag):
+            self._start(tag, attributes)
+        elif kinds & _MUTED:
+            self._muted = [tag]
+
+    def _end_tag(self, tag: str) -> None:
+        if self._muted and self._muted[-1] == tag:
+            self._muted.pop()
+        elif tag in _VERSATILE and self._open[-1][0] != tag:
+            return
+        elif self._open_tags[tag]:
+            self._end_run()
+            while self._end() != tag:
+                pass
+        elif tag in TAG_BITS:
+            self._end_run()
 
     def _text(self, raw: str) -> None:
-        self._run.append(text := unescape(raw))
-        self._link_chars += self._in_link * len(text)
+        if raw and not self._muted:
+            self._run.append(text := unescape(raw))
+            self._link_chars += self._in_link * len(text)
+            self._line_has_text = self._line_has_text or not text.isspace()
 
     def _end_run(self) -> None:
         if self._run:
@@ -168,15 +164,16 @@ class _PageReader:
             if text := " ".join("".join(self._run).split()):
                 linked = min(self._link_chars, len(text))
                 forest.add(parent, forest.kinds[parent], forest.annotated[parent], text, linked)
-            self._run, self._link_chars = [], 0
+        self._run, self._link_chars, self._line_has_text, self._muted = [], 0, False, []
 
     def _start(self, tag: str, attributes: str) -> None:
+        self._end_run()
         while self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
             self._end()
         parent = self._open[-1][1]
-        kinds, annotated = _read_attributes(attributes)
+        kinds, annotated = read_attributes(tag, attributes)
         annotated = self._forest.annotated[parent] if annotated is None else annotated
-        node = self._forest.add(parent, kinds | _TAG_BITS.get(tag, BIT["box"]), annotated)
+        node = self._forest.add(parent, kinds | TAG_BITS.get(tag, BIT["box"]), annotated)
         self._open.append((tag, node))
         self._open_tags[tag] += 1
 
@@ -186,14 +183,3 @@ class _PageReader:
         self._forest.ends[node] = len(self._forest.ends)
         self._in_link = False
         return tag
-
-
-@lru_cache(maxsize=1024)
-def _read_attributes(source: str) -> tuple[int, bool | None]:
-    """The kinds that an element's attributes suggest, and its annotation if it has one."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    kinds = sum({_WORD_BITS.get(word.lower(), 0) for word in _ATTRIBUTE_WORD.findall(names)})
-    if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
-        kinds |= BIT["hidden"]
-    return kinds, values[ANNOTATION] == "1" if ANNOTATION in values else None

@@ -6,12 +6,15 @@ No feature depends on the language of the text.
 import numpy as np
 
 from duebook.llm.arrays import offsets_of
-from duebook.llm.dom import ATTRIBUTE_KINDS, BIT, KINDS, Forest
+from duebook.llm.dom import Forest
+from duebook.llm.markup import ATTRIBUTE_KINDS, BIT, KINDS
 
 _CONTENT = BIT["article"] | BIT["main"] | BIT["content_word"]
 _FURNITURE = ~_CONTENT & sum(
     BIT[kind] for kind in (*ATTRIBUTE_KINDS, "nav", "header", "footer", "aside", "form", "hidden")
 )
+# A box with a field to fill in counts as a form, if it has no more runs of text than this.
+_FORM_RUNS = 4
 
 
 class Tree:
@@ -63,6 +66,8 @@ def node_features(forest: Forest) -> np.ndarray:
     chars, plain, runs = tree.below(own_chars), tree.below(own_plain), tree.below(is_text)
     link_density, page_share = _share(chars - plain, chars), _share(plain, plain[tree.roots])
     children = tree.of_children(chars > 0)
+    is_small_box = ~is_text & (runs <= _FORM_RUNS) & (runs < runs[tree.roots])
+    kinds[is_small_box & (kinds & BIT["field"] > 0)] |= BIT["form"]
 
     is_headline = (kinds & BIT["headline"] > 0) & is_text & (own_plain > 0)
     is_content = (kinds & _CONTENT > 0) & (kinds & _FURNITURE == 0)

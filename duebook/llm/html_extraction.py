@@ -21,13 +21,13 @@ from duebook.llm.layouts import composed_pages
 from duebook.llm.sampling import hashed_sample
 from duebook.llm.tasks import Columns, with_computed
 
-TRAINING_PAGES = 1500
+TRAINING_PAGES = 2500
 
 _BATCH_BYTES = 1 << 20
 
 
 def train_extractor(annotated: DataFrame, max_pages: int = TRAINING_PAGES) -> BoostedTrees:
-    """Train on at most ``max_pages`` pages whose ``html`` has the marks of ``dom.ANNOTATION``."""
+    """Train on at most ``max_pages`` pages whose ``html`` is marked by ``markup.ANNOTATION``."""
     sample = hashed_sample(annotated.select("html"), max_pages, F.xxhash64("html"))
     forest = _parse(sample.toArrow()["html"])
     is_main = np.array([bool(text) and main for text, main in zip(forest.texts, forest.annotated)])

@@ -9,7 +9,7 @@ import random
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duebook.llm.dom import ANNOTATION, ATTRIBUTE_KINDS
+from duebook.llm.markup import ANNOTATION, ATTRIBUTE_KINDS
 from duebook.llm.tasks import map_batches
 
 _SEMANTIC_TAGS = {
@@ -49,17 +49,29 @@ class _Site(random.Random):
         story = self._wrap(story + self._some(self._comments, 0.6) + self._some(self._form, 0.2))
         body = self._wrap(self._around(story, self._sidebar, self._sidebar, self._advert))
         top = self._some(self._header, 1) + self._some(self._menu, 1.5)
-        top += self._some(self._advert, 0.5)
+        top += self._some(self._advert, 0.5) + "<input><button></button>" * (self.random() < 0.1)
         page = top + body + self._some(self._footer, 2)
+        page = self._grid(story) if self.random() < 0.08 else page
         page = self._wrap(self._around(page, self._notice, self._hidden))
         page = f"<form>{page}</form>" if self.random() < 0.04 else page
         return f'<html><body {ANNOTATION}="1">{page}</body></html>'
 
+    def _grid(self, story: str) -> str:
+        """A page laid out as one table, in which only their places tell the parts apart."""
+
+        def cell(inner: str, chance: float) -> str:
+            return f'<td {ANNOTATION}="0">{inner}</td>' * (self.random() < chance)
+
+        middle = f"{cell(self._links(), 0.9)}<td>{story}</td>{cell(self._sidebar(), 0.3)}"
+        rows = cell(self._note(1, 8), 0.8), middle, cell(self._note(3, 30), 0.8)
+        return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
+
     def _article(self) -> str:
         blocks = [self._block() for _ in range(self.choice([1, 1, 2, 3, 5, 8, 12, 25]))]
-        for insert in (self._advert, self._extras, self._form, self._sidebar, self._notice):
+        for insert in (self._advert, self._extras, self._appeal, self._sidebar, self._notice):
             blocks.insert(self.randint(0, len(blocks)), self._some(insert, 0.2, named=True))
-        blocks.insert(self.randint(0, len(blocks)), self._some(self._hidden, 0.1))
+        for insert in (self._hidden, self._form):
+            blocks.insert(self.randint(0, len(blocks)), self._some(insert, 0.2))
         if self.random() < 0.15:
             cut = self.randint(0, len(blocks))
             halves = blocks[:cut], blocks[cut:]
@@ -90,6 +102,8 @@ class _Site(random.Random):
             f"<ul><li>{'<li>'.join(items)}</ul>": 2,
             f"<blockquote><p>{self._words(5, 50)}</p></blockquote>": 1,
             f"<pre>{self._words(3, 60)}</pre>": 1,
+            f"<div><pre>{self._words(3, 60)}</pre><button></button></div>": 0.3,
+            f"<p>{self._line(5, 80)}<button></button></p>": 0.3,
             f"<table><tr>{cells}<tr>{cells}</table>": 1,
             f"{self._line(1, 90)}<hr>": 1 if self._busy else 8,
         }
@@ -123,9 +137,15 @@ class _Site(random.Random):
         inner = self._heading() + self._links(10) + teaser
         return self._part("extra", inner, named and bool(teaser))
 
-    def _form(self, named: bool = False) -> str:
-        controls = f"<label>{self._words(1, 4)}</label><input><button>{self._words(1, 2)}</button>"
-        return self._part("form", self._some(lambda: self._note(4, 30), 0.8) + controls, named)
+    def _appeal(self, named: bool = False) -> str:
+        inner = self._heading() + self._note(4, 40) + self._some(self._link, 0.6)
+        return self._part(self.choice(["form", "extra"]), inner, named)
+
+    def _form(self) -> str:
+        label = f"<label>{self._words(1, 4)}</label>" * (self.random() < 0.5)
+        controls = f"{label}<input><button>{self._words(1, 2)}</button>"
+        inner = self._some(lambda: self._note(4, 30), 1.2) + controls
+        return self.choice([self._part("form", inner), f'<div {ANNOTATION}="0">{inner}</div>'])
 
     def _hidden(self) -> str:
         tag = self.choice(["div", "p"])
@@ -135,9 +155,10 @@ class _Site(random.Random):
         tag, signed = self.choice(["div", "article", "li"]), self.random() < 0.8
         each_named = self.random() < 0.5 * self._named
         name = self.choice([self._link(), self._words(1, 4)])
-        signature, comments = self.choice([name, f"<div>{name}</div>"]), []
-        for _ in range(self.choice([1, 2, 4, 8])):
-            text = signature * signed + f"<p>{self._line(4, 110)}</p>"
+        signature, comments = self.choice([name, f"<div>{name}</div>", f"<p>{name}</p>"]), []
+        body = self.choice(["{}", "{}", '<div class="post-body">{}</div>'])
+        for _ in range(self.choices([1, 2, 4, 8, 30], [4, 4, 4, 3, 1])[0]):
+            text = signature * signed + body.format(f"<p>{self._line(4, 110)}</p>")
             plain = f"<{tag}>{text}</{tag}>"
             comments.append(self._part("comment", text, True) if each_named else plain)
         if each_named and self.random() < 0.3:

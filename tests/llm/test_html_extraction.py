@@ -11,8 +11,10 @@ from duebook.llm.dom import parse_pages
 from duebook.llm.dom_features import Tree
 from duebook.llm.html_extraction import decode, extract_main_text, general_extractor
 from duebook.llm.layouts import compose_page
+from duebook.llm.markup import BIT, read_attributes
 from duebook.sizing import local_frame
 from tests.llm.corpora import same_rows, with_clashing_columns
+from tests.llm.sites import SITES
 
 # All pages, their articles and the reader comments on them are made up.
 FIRST = "The harbour reopened on Monday after a winter of repairs, and the first ferry was on time."
@@ -62,12 +64,34 @@ def extracted(spark, model, pages):
         ("<p>a<b>b</b>\n c<br>d<p>e &amp;lt; &#233;&nbsp;f &am", ["ab c d", "e &lt; é f &am"]),
         ("<title>t</title><script>'</p><p>x'</SCRIPT >a<!-- <p>b -->c<style>p{}", ["ac"]),
         ("<div title='>'>a<p>b</p>c</i></li>1 < 2</div><svg/>d<a href=", [*"abc", "1 < 2", "d"]),
+        ("a<br>b<br> <br>c<br><br><br>d", ["a b", "c", "d"]),
+        ("<p>a <span hidden>b<span>c</span>d</span><x-tip>e</x-tip> f", ["a e f"]),
+        ("<p>a<button>never closed<p>b <span class=ad>c</p>d", ["a", "b", "d"]),
+        ("<x-page><x-card>a</x-card><x-card><p>b</x-card>c</x-page>", [*"abc"]),
     ],
 )
 def test_blocks_are_read_from_sloppy_markup(page, blocks):
     assert list(filter(None, parse_pages([page]).texts)) == blocks
 
 
+@pytest.mark.parametrize(
+    "tag, attributes, kinds",
+    [
+        ("div", "id=topnav", ["menu_word"]),
+        ("div", "class='SiteFooter adbox'", ["footer_word", "advert_word"]),
+        ("div", "class='commentary address overflow-hidden'", []),
+        ("div", "class='post has-sidebar tag-legal comments-open'", ["content_word"]),
+        ("div", "class='article-body paywall'", ["content_word"]),
+        ("div", "class=post-comments", ["content_word", "comment_word"]),
+        ("div", "aria-label='Why we share a cookie' data-main=1", []),
+        ("h2", "id=legal-notice", []),
+        ("cookie-bar", "aria-hidden=true", ["notice_word", "hidden"]),
+    ],
+)
+def test_what_attributes_suggest(tag, attributes, kinds):
+    assert read_attributes(tag, attributes)[0] == sum(BIT[kind] for kind in kinds)
+
+
 def test_boosting_learns_an_interaction():
     features = np.random.default_rng(0).random((5, 6000), np.float32)
     labels = (features[0] > 0.3) ^ (features[3] > 0.6)
@@ -90,6 +114,12 @@ def test_hand_written_layouts(spark, model):
     assert found == dict.fromkeys(LAYOUTS, article)
 
 
+def test_common_kinds_of_site(spark, model):
+    pages, articles = zip(*SITES.values())
+    found = (text.split("\n\n") for text in extracted(spark, model, pages))
+    assert dict(zip(SITES, found)) == dict(zip(SITES, articles))
+
+
 def test_accuracy_on_composed_pages_that_were_not_trained_on(spark, model):
     pages, right, either = [compose_page(seed) for seed in range(5000, 5200)], 0, 0
     unmarked = [re.sub(' data-main="."', "", page) for page in pages]
