@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,10 @@ _MAX_PIECES = 50_000
 _SAMPLE_BYTES_PER_PIECE = 4 << 10
 # How often key combinations must repeat before looking up each only once is the cheaper way.
 _MIN_REPEATS = 10
+# Every part costs a scan of the rows, so their number must not grow with the data for ever.
+_MAX_PARTS = 16
+# Room in a part for the error of the estimates by which it is sized.
+_PART_MARGIN = 1.2
 
 
 @dataclass(frozen=True, eq=False)
@@ -100,7 +105,7 @@ def attach_repeating(
     """
     large = _too_large_to_broadcast(rows, lookups)
     keys = tuple(lookup.key for lookup in large)
-    if len(large) < 3 or not _repeat_often(rows, keys):
+    if len(large) < 3 or not _repeated_combinations(rows, keys):
         return attach(rows, *lookups, spread_by=spread_by, regroup_by=regroup_by)
 
     def packed(side: DataFrame) -> DataFrame:
@@ -113,6 +118,40 @@ def attach_repeating(
     return joined.select("*", "_keys.*").drop("_keys")
 
 
+def broadcast_parts(
+    rows: DataFrame, *lookups: Lookup, into: str
+) -> list[tuple[DataFrame, list[DataFrame]]]:
+    """Cut ``rows`` into parts, each with no more of the lookups' tables than can be broadcast.
+
+    Rows are dealt out by their keys, and a part gets the rows of each large table that it refers
+    to; those are written ``into`` a new folder. Joining one part after another then shuffles none
+    of ``rows``. If they seldom repeat their keys, or it would take too many parts, a shuffle is the
+    better way, and everything comes back as one part.
+    """
+    large = _too_large_to_broadcast(rows, lookups)
+    keys = tuple(lookup.key for lookup in large)
+    count = 0
+    if large and (combinations := _repeated_combinations(rows, keys)):
+        share_per_row = max(lookup.parts / max(lookup.table.count(), 1) for lookup in large)
+        count = ceil(combinations * share_per_row * _PART_MARGIN)
+    if not 0 < count <= _MAX_PARTS:
+        return [(rows, [lookup.table for lookup in lookups])]
+
+    part = F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+    used = materialize(rows.select(*keys).distinct(), f"{into}/keys").withColumn("_part", part)
+
+    def by_part(lookup: Lookup) -> list[DataFrame]:
+        if lookup not in large:
+            return [lookup.table] * count
+        needed = lookup.table.join(used.select(lookup.key, "_part").distinct(), lookup.key)
+        needed.write.partitionBy("_part").parquet(folder := f"{into}/table-{large.index(lookup)}")
+        needed = rows.sparkSession.read.schema(needed.schema).parquet(folder)
+        return [needed.where(F.col("_part") == number).drop("_part") for number in range(count)]
+
+    tables = side_by_side(rows.sparkSession, *(partial(by_part, lookup) for lookup in lookups))
+    return [(rows.where(part == n), [parts[n] for parts in tables]) for n in range(count)]
+
+
 def frequent_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that would overload a task (``_frequent``), and how many ``_ways`` to split each.
 
@@ -132,9 +171,10 @@ def _too_large_to_broadcast(rows: DataFrame, lookups: Sequence[Lookup]) -> list[
     return [lookup for lookup, parts in zip(lookups, sizes, strict=True) if parts > 1]
 
 
-def _repeat_often(rows: DataFrame, keys: tuple[str, ...]) -> bool:
+def _repeated_combinations(rows: DataFrame, keys: tuple[str, ...]) -> int | None:
+    """About how many combinations of ``keys`` there are; ``None`` unless they repeat often."""
     size, distinct = rows.agg(F.count("*"), F.approx_count_distinct(F.xxhash64(*keys))).first()
-    return size > distinct * _MIN_REPEATS
+    return distinct if size > distinct * _MIN_REPEATS else None
 
 
 def _salted_join(rows: DataFrame, lookup: Lookup, frequent: DataFrame) -> DataFrame:

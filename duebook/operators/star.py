@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from duebook.functions.keys import team_hash
 from duebook.functions.labels import with_labels
-from duebook.model import COMPANY, DIMENSIONS, FACT, SLICE, TEAM, Dimension
-from duebook.operators.lookup import Lookup, attach
+from duebook.model import COMPANY, DIMENSIONS, FACT, SLICE, TEAM, Dimension, Table
+from duebook.operators.lookup import Lookup, attach, broadcast_parts
 from duebook.operators.slices import in_slices
 from duebook.sources.warehouse import Tables, open_tables
 
 ROW_IDENTITY = ("numero_contrato", "fecha_carga")
 
+WantedColumns = Mapping[Dimension, Sequence[Column | str]]
+
 
 def staged_identity() -> list[Column | str]:
     """What spreads staged rows evenly. Unlike fact rows they can be copies of one another.
@@ -50,6 +52,17 @@ def _contract_rows(staged: DataFrame) -> DataFrame:
     return staged.where(F.isnotnull("numero_contrato")).withColumn(TEAM.natural_key, team_hash())
 
 
+@dataclass(frozen=True)
+class _GivenTables:
+    tables: Mapping[Table, DataFrame]
+
+    def holds(self, table: Table) -> bool:
+        return table in self.tables
+
+    def read(self, table: Table) -> DataFrame:
+        return self.tables[table]
+
+
 @dataclass(frozen=True)
 class Star:
     """Labelled fact rows, all or a selection of them, with the dimensions they refer to.
@@ -74,17 +87,24 @@ class Star:
         """Only the fact rows that meet a condition."""
         return self.with_fact(self.fact.where(condition))
 
-    def rows(self, columns: Mapping[Dimension, Sequence[Column | str]] | None = None) -> DataFrame:
+    def rows(self, columns: WantedColumns | None = None) -> DataFrame:
         """The fact rows with ``empresa`` and the wanted columns of other dimensions.
 
         Rows without a known company are dropped, and so are those without a known contract if the
         contract dimension is asked for. Columns of the other dimensions are null without a match.
         """
-        lookups = (
-            Lookup(self.tables.read(dim).select(dim.key, *wanted), dim.key, dim.mandatory)
-            for dim, wanted in {COMPANY: ["empresa"], **(columns or {})}.items()
-        )
-        return self.join(self.fact, *lookups)
+        return self.join(self.fact, *self._lookups(columns or {}).values())
+
+    def in_parts(self, columns: Mapping[Dimension, Sequence[str]], into: str) -> list["Star"]:
+        """Stars that share out the fact rows, with only these ``columns`` of the dimensions.
+
+        Used one after another, they spare a long history its shuffles; see ``broadcast_parts``.
+        """
+        lookups = self._lookups(columns)
+        return [
+            replace(self, fact=fact, tables=_GivenTables(dict(zip(lookups, tables, strict=True))))
+            for fact, tables in broadcast_parts(self.fact, *lookups.values(), into=into)
+        ]
 
     def last_day(self) -> date | None:
         """The latest reported day of any company; ``None`` for an empty fact."""
@@ -108,6 +128,12 @@ class Star:
         """The current portfolio: each company's own latest snapshot."""
         return self.in_slices(self.last_slices())
 
+    def _lookups(self, columns: WantedColumns) -> dict[Dimension, Lookup]:
+        return {
+            dim: Lookup(self.tables.read(dim).select(dim.key, *wanted), dim.key, dim.mandatory)
+            for dim, wanted in {COMPANY: ["empresa"], **columns}.items()
+        }
+
 
 def open_star(spark: SparkSession, folder: str) -> Star:
     """The whole star of the warehouse or export in ``folder``."""

@@ -11,10 +11,10 @@ from duebook.model import FACT, Table
 from duebook.operators.lookup import attach_lazily, attach_repeating
 from duebook.operators.star import ROW_IDENTITY, Star
 from duebook.reports.calendar import CALENDAR, calendar
-from duebook.reports.detail import DETAIL, MASKED_DETAIL, contract_detail, masked_detail
+from duebook.reports.detail import DETAIL, LOOKED_UP, MASKED_DETAIL, contract_detail, masked_detail
 from duebook.reports.portfolio import SUMMARY, class_summary
-from duebook.session import side_by_side
-from duebook.sources.warehouse import Draft, Warehouse
+from duebook.session import side_by_side, with_defaults
+from duebook.sources.warehouse import Draft, StoredTables, Warehouse
 
 PUBLISHED = {
     DETAIL: contract_detail,
@@ -23,6 +23,14 @@ PUBLISHED = {
     CALENDAR: calendar,
 }
 
+_WRITE_SETTINGS = {
+    # A task holds few days of a large fact. With a file open for each it need not sort its wide
+    # rows by day, which spills several times what it writes. Past this many days it sorts the rest.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Flat tables repeat the dimensions' texts on every day, and each refresh writes them anew.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def publish_view(star: Star, table: Table) -> DataFrame:
     """Register one of ``PUBLISHED`` as a SQL view of the session, and return it.
@@ -44,15 +52,17 @@ def publish(
     With ``days``, the tables that are stored by day are refreshed for those days only; their other
     days keep showing the dimensions as they were when last published.
     """
-    fact = warehouse.read(FACT)
+    stored = StoredTables(with_defaults(warehouse.spark, _WRITE_SETTINGS), warehouse.root)
+    fact = stored.read(FACT)
 
     def write(table: Table) -> Draft:
         join = partial(attach_repeating, spread_by=ROW_IDENTITY, regroup_by=table.slice_by)
-        star = Star(fact, warehouse, join)
-        if days is None or not table.slice_by:
-            return warehouse.write(table, PUBLISHED[table](star))
-        chosen = star.where(on_days(days))
-        return warehouse.write(table, PUBLISHED[table](chosen), [(day,) for day in days])
+        star, slices = Star(fact, stored, join), None
+        if days is not None and table.slice_by:
+            star, slices = star.where(on_days(days)), [(day,) for day in days]
+        columns = LOOKED_UP.get(table)
+        parts = star.in_parts(columns, warehouse.new_draft()) if columns else [star]
+        return warehouse.write(table, map(PUBLISHED[table], parts), slices)
 
     warehouse.install(*side_by_side(warehouse.spark, *(partial(write, table) for table in tables)))
     return [warehouse.read(table) for table in tables]

@@ -55,18 +55,22 @@ MASKED_DETAIL = Table(
     },
     slice_by=("fecha_carga",),
 )
-
-
-def contract_detail(star: Star) -> DataFrame:
-    """The flat detail that analysts import: the fact with its labels and six dimensions."""
-    columns = {
+# What each of the two tables reads of the dimensions.
+LOOKED_UP = {
+    DETAIL: {
         CONTRACT: CONTRACT.attributes,
         DEVICE: DEVICE.attributes,
         CLIENT: ("cedula", *NAME_COLUMNS),
         TEAM: TEAM_COLUMNS,
         DISTRIBUTOR: ("distribuidor",),
-    }
-    return star.rows(columns).select(*DETAIL.columns)
+    },
+    MASKED_DETAIL: {CLIENT: ("cedula", *CONTACT_COLUMNS)},
+}
+
+
+def contract_detail(star: Star) -> DataFrame:
+    """The flat detail that analysts import: the fact with its labels and six dimensions."""
+    return star.rows(LOOKED_UP[DETAIL]).select(*DETAIL.columns)
 
 
 def masked_detail(star: Star) -> DataFrame:

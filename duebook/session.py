@@ -1,6 +1,6 @@
 """Spark sessions, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -31,6 +31,19 @@ def session_builder(name: str = "duebook") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SESSION_SETTINGS)
 
 
+def with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of ``spark``, and with ``defaults`` for those it leaves unset.
+
+    ``spark`` itself stays as it is, since other jobs may be running in it.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs together, so that small ones fill the gaps that large ones leave.
 

@@ -168,11 +168,17 @@ class Warehouse(StoredTables):
             Folder(spark, root).create_text(_MARKER, json.dumps(settings))
         return cls(spark, root)
 
-    def write(self, table: Table, rows: DataFrame, slices: Iterable[tuple] | None = None) -> Draft:
+    def write(
+        self,
+        table: Table,
+        rows: DataFrame | Iterable[DataFrame],
+        slices: Iterable[tuple] | None = None,
+    ) -> Draft:
         """Write the rows that are to replace the given slices, or else the whole table.
 
         ``slices`` hold values of the table's ``slice_by`` columns and must cover all rows; a slice
         without rows is emptied. Rows are written by the tasks that hold them, without a shuffle.
+        Rows that are given in several parts are written one part after another.
         """
         folder = self._written(table, rows)
         if slices is not None:
@@ -235,10 +241,12 @@ class Warehouse(StoredTables):
         folders = (Folder(self.spark, f"{self.root}/{name}") for name in (_RETIRED, _DRAFTS))
         return [f"{folder.uri}/{name}" for folder in folders for name in folder.names()]
 
-    def _written(self, table: Table, rows: DataFrame, **options: int) -> str:
+    def _written(self, table: Table, rows: DataFrame | Iterable[DataFrame], **options: int) -> str:
         folder = self.new_draft()
-        rows = rows.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in table.types.items()))
-        rows.write.options(**options).partitionBy(*table.slice_by).parquet(folder)
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()]
+        for part in [rows] if isinstance(rows, DataFrame) else rows:
+            writer = part.selectExpr(*typed).write.mode("append").options(**options)
+            writer.partitionBy(*table.slice_by).parquet(folder)
         return folder
 
     def _finish_moves(self) -> None:
