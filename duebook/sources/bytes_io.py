@@ -24,6 +24,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 4 << 20
+# Decoding holds several copies of its bytes, so it takes fewer at a time.
+BATCH_BYTES = 1 << 20
 NOTE_SUFFIX = ".duebook-note"
 
 # Hadoop's names for file systems that Arrow knows by another.
@@ -161,6 +163,39 @@ def read_range(uri: str, stamp: str, start: int, end: int) -> bytes | None:
     return data if current_stamp(uri) == stamp else None
 
 
+def read_batches(uri: str, stamp: str, start: int, end: int) -> Iterator[bytes | None]:
+    """``read_range`` between two record boundaries, in batches of whole records.
+
+    A batch has up to ``BATCH_BYTES``, unless its first record needs more. ``None`` comes last.
+    """
+    files, path = locate(uri)
+    try:
+        with files.open_input_file(path) as source:
+            size = BATCH_BYTES
+            while start < end:
+                data = source.read_at(min(size, end - start), start)
+                if stamp_of(files.get_file_info(path)) != stamp:
+                    yield None
+                    return
+                is_last = start + size >= end
+                if length := end - start if is_last else int(record_ends(data).max(initial=0)):
+                    yield data[:length]
+                start, size = start + length, BATCH_BYTES if length else 2 * size
+    except FileNotFoundError:
+        yield None
+
+
+def read_piece(
+    uri: str, stamp: str, start: int, end: int, encoding: str, crlf: bool, single: bool = False
+) -> Iterator[pa.Array]:
+    """``to_records`` for the piece between two cuts, in memory that does not grow with it."""
+    span = (uri, stamp, start, end)
+    for data in [read_range(*span)] if single else read_batches(*span):
+        yield (records := to_records(data, encoding, crlf, single))
+        if records.null_count:
+            return
+
+
 def to_records(data: bytes | None, encoding: str, crlf: bool, single: bool = False) -> pa.Array:
     """Cut the bytes between two record boundaries into records without their line ends.
 

@@ -100,9 +100,10 @@ def read_records(inspected: DataFrame) -> DataFrame:
         for task in (task for batch in batches for task in batch["id"].to_pylist()):
             for file, (start, first), (end, following) in tasks.value[task]:
                 file_id, uri, stamp, encoding, crlf = file
-                data = bytes_io.read_range(uri, stamp, start, end)
-                texts = bytes_io.to_records(data, encoding, crlf, single=following == first + 1)
-                ids = [np.arange(len(texts)) + first, pa.repeat(file_id, len(texts))]
-                yield pa.record_batch([*ids, texts], ["registro_id", "archivo_id", "texto"])
+                single = following == first + 1
+                for texts in bytes_io.read_piece(uri, stamp, start, end, encoding, crlf, single):
+                    ids = [np.arange(len(texts)) + first, pa.repeat(file_id, len(texts))]
+                    yield pa.record_batch([*ids, texts], ["registro_id", "archivo_id", "texto"])
+                    first += len(texts)
 
     return spark.range(0, len(pieces), 1, max(len(pieces), 1)).mapInArrow(read, RECORDS.ddl)
