@@ -33,6 +33,8 @@ Lines = tuple[bytes, np.ndarray]
 REPORT_PREFIX, REPORT_SUFFIX = "RV_", ".csv"
 LOADING_ORDER = ("fecha_recibido", "empresa", "nombre_archivo", "archivo_id")
 
+_BUFFER_BYTES = 1 << 20
+
 
 def report_pattern(company: str) -> str:
     """The usual names of a company's reports, as a glob pattern."""
@@ -141,7 +143,9 @@ def _per_file(
             names = [entry.base_name for entry in entries if entry.base_name.startswith("part-")]
             for name in sorted(names, key=lambda name: int(name.split("-")[1])):
                 with system.open_input_file(f"{path}/{name}") as part:
-                    for batch in pq.ParquetFile(part).iter_batches(4096, use_threads=False):
+                    # Without a buffer of its own, the reader holds a whole row group at a time.
+                    reader = pq.ParquetFile(part, buffer_size=_BUFFER_BYTES, pre_buffer=False)
+                    for batch in reader.iter_batches(1024, use_threads=False):
                         yield lines_of(batch["texto"])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,13 @@
 """Large files pass through Python in small batches. Their content, damaged or not, is made up."""
 
+from random import Random
+
 import pyarrow as pa
 import pytest
 
 from duebook.model import DELIVERIES, RECORDS
 from duebook.queries import loads
-from duebook.sources import bytes_io, report_files
+from duebook.sources import bytes_io, deliveries, report_files
 from tests.support import day, export, rows_of
 
 COUNT, ADDRESS = 6000, "Calle ñ\n" * 100
@@ -70,3 +72,18 @@ def test_a_large_file_is_loaded_in_small_batches(spark, tmp_path, large_batches)
     summary = loads.daily_load_to_summary(spark, one_delivery(tmp_path, SOUND))
     assert rows_of(summary, "contratos", "total_por_cobrar") == [(COUNT, COUNT)]
     assert large_batches.value == 0
+
+
+def test_a_delivery_is_put_together_without_holding_a_row_group(spark, settings, tmp_path):
+    def measure(file, content):
+        before = pa.total_allocated_bytes()
+        seen = [(len(ends), pa.total_allocated_bytes() - before) for _, ends in content]
+        return {"lines": sum(lines for lines, _ in seen), "held": max(held for _, held in seen)}
+
+    random = Random(0)
+    folder = one_delivery(tmp_path, [random.randbytes(100).hex() for _ in range(160_000)])
+    tables = (spark.read.parquet(f"{folder}/{t.name}.parquet") for t in (DELIVERIES, RECORDS))
+    settings({"spark.sql.shuffle.partitions": 1})
+    (found,) = deliveries._per_file(*tables, measure, "lines bigint, held bigint").collect()
+    assert found.lines == 160_001
+    assert found.held < 12 << 20
