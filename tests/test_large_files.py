@@ -87,3 +87,10 @@ def test_a_delivery_is_put_together_without_holding_a_row_group(spark, settings,
     (found,) = deliveries._per_file(*tables, measure, "lines bigint, held bigint").collect()
     assert found.lines == 160_001
     assert found.held < 12 << 20
+
+
+def test_a_fault_deep_in_a_large_file_is_traced_in_small_batches(spark, tmp_path, large_batches):
+    folder = one_delivery(tmp_path, [*SOUND[:5000], "K;a;many", *SOUND[5000:]])
+    failed = loads.failed_load_diagnosis(spark, folder)
+    assert rows_of(failed, "posicion", "columna", "valor") == [(5001, "monto_por_cobrar", "many")]
+    assert large_batches.value == 0
