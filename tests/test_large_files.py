@@ -94,3 +94,10 @@ def test_a_fault_deep_in_a_large_file_is_traced_in_small_batches(spark, tmp_path
     failed = loads.failed_load_diagnosis(spark, folder)
     assert rows_of(failed, "posicion", "columna", "valor") == [(5001, "monto_por_cobrar", "many")]
     assert large_batches.value == 0
+
+
+def test_a_large_file_is_staged_whole_in_small_batches(spark, tmp_path, large_batches):
+    staged = loads.ingest_to_staging(spark, one_delivery(tmp_path, SOUND))
+    expected = [(f"K{number:04}", ADDRESS) for number in range(COUNT)]
+    assert rows_of(staged, "numero_contrato", "direccion_cliente") == expected
+    assert large_batches.value == 0
