@@ -54,7 +54,9 @@ class Intake:
 
 def identify_files(spark: SparkSession, files: Sequence[InboxFile], ledger: DataFrame) -> DataFrame:
     """One row per file, with its hash, day and layout, and whether it is ``in_ledger``."""
-    return pin(with_ledger_match(with_layout(inspect_files(spark, files)), ledger, "in_ledger"))
+    # Both steps run Python. In one task they would take two workers per core, which then stay.
+    inspected = pin(inspect_files(spark, files))
+    return pin(with_ledger_match(with_layout(inspected), ledger, "in_ledger"))
 
 
 def take_in(warehouse: Warehouse, identified: DataFrame, skip_known: bool = True) -> Intake:

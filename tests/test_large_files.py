@@ -1,5 +1,6 @@
 """Large files pass through Python in small batches. Their content, damaged or not, is made up."""
 
+import re
 from random import Random
 
 import pyarrow as pa
@@ -101,3 +102,18 @@ def test_a_large_file_is_staged_whole_in_small_batches(spark, tmp_path, large_ba
     expected = [(f"K{number:04}", ADDRESS) for number in range(COUNT)]
     assert rows_of(staged, "numero_contrato", "direccion_cliente") == expected
     assert large_batches.value == 0
+
+
+def test_a_load_takes_one_python_worker_per_task(spark, tmp_path, monkeypatch):
+    frames, python_steps = type(spark.range(1)), []
+    to_arrow = frames.toArrow
+
+    def watched(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        python_steps.append(len(re.findall("MapInArrow|ArrowEvalPython", plan)))
+        return to_arrow(rows)
+
+    monkeypatch.setattr(frames, "toArrow", watched)
+    failed = loads.failed_load_diagnosis(spark, one_delivery(tmp_path, ["K1;a;1", "K2;a;many"]))
+    assert rows_of(failed, "posicion", "columna", "valor") == [(2, "monto_por_cobrar", "many")]
+    assert max(python_steps) == 1
