@@ -23,8 +23,11 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_BYTES = 4 << 20
-# Decoding holds several copies of its bytes, so it takes fewer at a time.
+# A remote store answers each read with a request of its own, so files are fetched in large steps.
+FETCH_BYTES = 4 << 20
+# Finding record ends takes several 8-byte offsets per quote, many times the size of the block.
+BLOCK_BYTES = 128 << 10
+# Decoding holds several copies of its bytes.
 BATCH_BYTES = 1 << 20
 NOTE_SUFFIX = ".duebook-note"
 
@@ -64,7 +67,7 @@ def note_of(uri: str) -> dict | None:
 def read_blocks(uri: str) -> Iterator[bytes]:
     """A file's bytes, ``BLOCK_BYTES`` at a time."""
     files, path = locate(uri)
-    with files.open_input_stream(path, compression=None) as stream:
+    with files.open_input_stream(path, compression=None, buffer_size=FETCH_BYTES) as stream:
         while block := stream.read(BLOCK_BYTES):
             yield block
 

@@ -1,6 +1,8 @@
 """Large files pass through Python in small batches. Their content, damaged or not, is made up."""
 
+import hashlib
 import re
+import tracemalloc
 from random import Random
 
 import pyarrow as pa
@@ -117,3 +119,19 @@ def test_a_load_takes_one_python_worker_per_task(spark, tmp_path, monkeypatch):
     failed = loads.failed_load_diagnosis(spark, one_delivery(tmp_path, ["K1;a;1", "K2;a;many"]))
     assert rows_of(failed, "posicion", "columna", "valor") == [(2, "monto_por_cobrar", "many")]
     assert max(python_steps) == 1
+
+
+def test_hashing_a_larger_file_takes_no_more_memory(tmp_path):
+    line, peaks = b";".join([b'"a\nvalue"'] * 32) + b"\n", []
+    for count in (2_000, 20_000):
+        (file := tmp_path / f"{count}.csv").write_bytes(line * count)
+        tracemalloc.start()
+        try:
+            digest, cuts = bytes_io.hash_and_cut(bytes_io.read_blocks(str(file)), 1 << 20, b";")
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+        assert digest == hashlib.sha256(line * count).hexdigest()
+        assert max(cuts.values()) == count
+        assert all(offset == records * len(line) for offset, records in cuts.items())
+    assert peaks[1] < 1.1 * peaks[0]
